@@ -1,0 +1,61 @@
+"""Tables that are kept current by recomputing the pickup days that a batch touches."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.functions.literals import among_dates
+from tripmill.months import as_month
+from tripmill.schemas import Schema
+from tripmill.session import run_together
+from tripmill.sources.tables import MONTH, Table
+from tripmill.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class DailyView:
+    """A table whose rows for a day follow from the distinct valid trips picked up on that day.
+
+    The `inputs` columns of all valid rows seen so far are kept in a journal. `build` turns journal
+    rows into rows of `table`, whose day is the SQL expression `day`. All copies of a trip share
+    their pickup day and `build` counts them once, so the order of arrival does not matter and a
+    batch that is taken in twice changes nothing.
+    """
+
+    table: Table
+    inputs: Schema
+    build: Callable[[DataFrame], DataFrame]
+    day: str
+
+    @property
+    def journal(self) -> Table:
+        schema = {**self.inputs, "pickup_date": "date", MONTH: "date"}
+        comment = f"The valid rows behind {self.table.name}"
+        return Table("intermediate", f"{self.table.name}_journal", comment, schema, MONTH)
+
+    def take_in(self, warehouse: Warehouse, flagged: DataFrame) -> None:
+        """Add a batch of flagged rows. Months in which it has no valid row are not touched."""
+        valid = flagged.where("rejection_reason IS NULL").withColumn(
+            "pickup_date", F.expr("date(pickup_at)")
+        )
+        # Sorted by day, the journal's files let a scan skip the days that it does not need.
+        in_order = valid.sortWithinPartitions(MONTH, "pickup_date")
+        _, touched = run_together(
+            flagged.sparkSession,
+            lambda: warehouse.append(self.journal, in_order),
+            valid.select("pickup_date").distinct().collect,
+        )
+        days = [row.pickup_date for row in touched]
+        months = {as_month(day) for day in days}
+        if not months:
+            return
+
+        # A month without files is built whole: it is new, or a stop cut its replacement short.
+        missing = months.difference(warehouse.stored_months(self.table, months))
+        is_stale = among_dates("pickup_date", days) | among_dates(MONTH, missing)
+        rebuilt = self.build(warehouse.read(self.journal, months).where(is_stale))
+        rebuilt = rebuilt.withColumn(MONTH, F.expr(f"trunc({self.day}, 'month')"))
+        kept = warehouse.read(self.table, months).where(~among_dates(self.day, days))
+        warehouse.replace_partitions(self.table, kept.union(rebuilt.selectExpr(*self.table.schema)))
