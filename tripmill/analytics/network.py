@@ -45,9 +45,11 @@ def zone_flow_rank(facts: DataFrame, damping: float = 0.85) -> DataFrame:
     """Per zone, the long-run chance of finding there a taxi that keeps following its fares."""
     traffic = _traffic(facts)
     volumes = (
-        traffic.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (zone_key, out, in)")
+        traffic.selectExpr(
+            "stack(2, source, weight, 0L, target, 0L, weight) AS (zone_key, leaving, arriving)"
+        )
         .groupBy("zone_key")
-        .agg(F.expr("sum(out) AS nb_departures"), F.expr("sum(in) AS nb_arrivals"))
+        .agg(F.expr("sum(leaving) AS nb_departures"), F.expr("sum(arriving) AS nb_arrivals"))
     )
     return volumes.join(page_rank(traffic, damping).toDF("zone_key", "flow_score"), "zone_key")
 

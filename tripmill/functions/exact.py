@@ -45,7 +45,7 @@ def rounded_ratio(numerator: str, denominator: str, places: int, times: int = 1)
 
 def tally(column: str) -> Column:
     """Aggregate an amount into a tally of the same name."""
-    fraction = millionths(f"{column} - rint({column})")
+    fraction = millionths(f"nanvl({column} - rint({column}), 0D)")
     return F.expr(
         f"struct(sum(rint({column})) AS whole, sum({fraction}) AS millionths,"
         f" count({column}) AS n) AS {column}"

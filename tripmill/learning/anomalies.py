@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.quantiles import ranked_histogram, value_at
 from tripmill.schemas import BUSINESS_KEY
 from tripmill.sources.tables import Table
 
@@ -34,29 +35,49 @@ MEASURES = {
 NORMAL_TRIPS = Table(
     "marts",
     "normal_trips",
-    "The 10th, 50th and 90th percentile of each measure among peer trips",
-    {"peers": "string", "nb_trips": "bigint", **dict.fromkeys(MEASURES, "array<double>")},
+    "The median and spread of each measure among peers; a null rate code stands for all",
+    {
+        "distance_band": "bigint",
+        "rate_code_key": "bigint",
+        **dict.fromkeys(MEASURES, "struct<median: double, spread: double>"),
+    },
 )
 
-# Peer groups from the closest to the widest; a trip is judged by the first that is large enough.
-_BAND = "'band ' || coalesce(string(floor(2 * log2(trip_distance_miles))), 'unknown')"
-_PEER_GROUPS = (f"{_BAND} || ', rate ' || rate_code_key", _BAND, "'all'")
-
 # The distance between the 10th and the 90th percentile of a normal distribution, in deviations.
 _DECILE_RANGE = 2.563
 
 
+def _banded(facts: DataFrame) -> DataFrame:
+    """Add bands that grow by about 40% from a quarter mile up; no distance is a band too."""
+    band = "greatest(floor(2 * log2(trip_distance_miles / 0.25)), 0)"
+    return facts.selectExpr("*", f"if(trip_distance_miles IS NULL, -1, {band}) AS distance_band")
+
+
 def learn_normal_trips(facts: DataFrame, min_peers: int = 30) -> DataFrame:
-    """The rows of `NORMAL_TRIPS`."""
-    measured = facts.selectExpr(
-        f"explode(array({', '.join(_PEER_GROUPS)})) AS peers",
-        *(f"nanvl({measure.value}, NULL) AS {name}" for name, measure in MEASURES.items()),
+    """The rows of `NORMAL_TRIPS`. A tariff with fewer than `min_peers` in a band has no entry."""
+    # Values are counted in steps of a tenth of the least spread, which keeps the histograms small.
+    steps = {name: f"{measure.min_spread / 10}D" for name, measure in MEASURES.items()}
+    binned = ", ".join(
+        f"rint(({MEASURES[name].value}) / {step}) * {step}" for name, step in steps.items()
+    )
+    values = (
+        _banded(facts)
+        .selectExpr("distance_band", "rate_code_key", f"posexplode(array({binned})) AS (no, value)")
+        .selectExpr("* EXCEPT (rate_code_key)", "explode(array(rate_code_key, NULL)) AS rate_code_key")
+    )
+    peers = ("distance_band", "rate_code_key")
+    low, median, high = (value_at("value", f"group_size * {share}") for share in (0.1, 0.5, 0.9))
+    per_measure = (
+        ranked_histogram(values.where("NOT isnan(value)"), [*peers, "no"], "value")
+        .where(f"group_size >= {min_peers} OR rate_code_key IS NULL")
+        .groupBy(*peers, "no")
+        .agg(median.alias("median"), ((high - low) / _DECILE_RANGE).alias("spread"))
     )
-    deciles = (F.percentile_approx(name, [0.1, 0.5, 0.9], 200).alias(name) for name in MEASURES)
-    return (
-        measured.groupBy("peers")
-        .agg(F.expr("count(*) AS nb_trips"), *deciles)
-        .where(f"nb_trips >= {min_peers} OR peers = 'all'")
+    return per_measure.groupBy(*peers).agg(
+        *(
+            F.expr(f"max(struct(median, spread)) FILTER (WHERE no = {no}) AS {name}")
+            for no, name in enumerate(MEASURES)
+        )
     )
 
 
@@ -65,23 +86,24 @@ def score_trips(facts: DataFrame, normal: DataFrame, suspect_from: float = 6) ->
 
     `main_reason` names that measure. A measure that is null counts as usual, and NaN as extreme.
     """
-    # One entry per band and tariff with enough trips: a few hundred at most.
-    lookup = normal.selectExpr(
-        f"map_from_entries(collect_list(struct(peers, struct({', '.join(MEASURES)}))))"
+    entries = f"struct({', '.join(MEASURES)})"
+    by_tariff = normal.selectExpr("distance_band", "rate_code_key", f"{entries} AS close_peers")
+    by_band = normal.where("rate_code_key IS NULL").selectExpr("distance_band", f"{entries} AS peers")
+    judged = (
+        _banded(facts)
+        .join(by_tariff, ["distance_band", "rate_code_key"], "left")
+        .join(by_band, "distance_band", "left")
     )
-    closest = ", ".join(f"lookup[{peers}]" for peers in _PEER_GROUPS)
-    judged = facts.withColumn("lookup", lookup.scalar()).selectExpr("*", f"coalesce({closest}) AS usual")
 
     def deviation(name: str, measure: Measure) -> str:
-        low, median, high = (f"usual.{name}[{index}]" for index in range(3))
-        spread = f"greatest(({high} - {low}) / {_DECILE_RANGE}, {measure.min_spread})"
-        score = f"coalesce(nanvl(abs({measure.value} - {median}) / {spread}, double('inf')), 0)"
-        return f"struct({score} AS score, '{name}' AS reason)"
-
-    worst = f"greatest({', '.join(deviation(*item) for item in MEASURES.items())})"
-    return judged.selectExpr("trip_sk", *BUSINESS_KEY, f"{worst} AS worst").selectExpr(
-        "* EXCEPT (worst)",
-        "worst.score AS anomaly_score",
-        "worst.reason AS main_reason",
-        f"worst.score >= {suspect_from} AS is_suspect",
+        usual = f"coalesce(close_peers.{name}, peers.{name})"
+        miss = f"abs({measure.value} - {usual}.median) / greatest({usual}.spread, {measure.min_spread})"
+        return f"coalesce(nanvl({miss}, double('inf')), 0) AS {name}"
+
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in MEASURES)
+    return judged.selectExpr(*BUSINESS_KEY, *(deviation(*item) for item in MEASURES.items())).selectExpr(
+        *BUSINESS_KEY,
+        f"greatest({', '.join(MEASURES)}) AS anomaly_score",
+        f"CASE anomaly_score {reasons} END AS main_reason",
+        f"anomaly_score >= {suspect_from} AS is_suspect",
     )

@@ -32,6 +32,11 @@ _TIP_TRAITS = _CIRCUMSTANCES | {
     "fare_band": "floor(3 * log2(fare_amount))",
 }
 _HASHED_FEATURES = 1 << 14
+_SHRINKAGE = 3
+_PASSES = 20
+
+# Minutes per mile. A pace beyond these is a meter fault, and is learnt as the nearest of them.
+_BELIEVABLE_PACES = (0.75, 30)
 
 # What is assumed before any trip is seen: 4 to 6 minutes a mile, and even odds of a generous tip.
 _PRIOR_LOG_PACES = (math.log(4), math.log(6))
@@ -50,27 +55,36 @@ def _hashed(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     return hasher.transform(rows)
 
 
-def _training_set(cells: DataFrame, traits: Mapping[str, str], prior: tuple[float, ...]) -> DataFrame:
-    """Weighted cells as features. The prior keeps the fit defined when there is little to go on."""
+def _fit(
+    regression: LinearRegression | LogisticRegression,
+    cells: DataFrame,
+    traits: Mapping[str, str],
+    prior: tuple[float, ...],
+) -> LinearRegressionModel | LogisticRegressionModel:
+    """Fit weighted cells. The prior labels keep the fit defined when there is little to go on."""
     assumed = cells.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(prior))).alias("label"), F.lit(1).alias("weight")
     )
-    return _hashed(cut_lineage(cells).unionByName(assumed, allowMissingColumns=True), traits)
+    cells = cut_lineage(cells.unionByName(assumed, allowMissingColumns=True))
+    (trips,) = cells.agg(F.sum("weight")).first()
+    # Unscaled features under a penalty that fades with the data shrink the effects of rare zones
+    # and codes, and leave those of common ones alone.
+    regression.setParams(
+        weightCol="weight", standardization=False, regParam=_SHRINKAGE / trips, maxIter=_PASSES
+    )
+    return regression.fit(_hashed(cells, traits))
 
 
 def train_duration_model(facts: DataFrame, path: str) -> None:
     """Learn the logarithm of a trip's minutes per mile, and store the model at a new `path`."""
-    timed = facts.where("trip_distance_miles > 0 AND trip_duration_min > 0")
+    fastest, slowest = _BELIEVABLE_PACES
+    pace = f"least(greatest(trip_duration_min / trip_distance_miles, {fastest}), {slowest})"
     cells = (
-        _with_traits(timed, _CIRCUMSTANCES)
+        _with_traits(facts.where("trip_distance_miles > 0"), _CIRCUMSTANCES)
         .groupBy(*_CIRCUMSTANCES)
-        .agg(
-            F.expr("avg(ln(trip_duration_min / trip_distance_miles)) AS label"),
-            F.expr("count(*) AS weight"),
-        )
+        .agg(F.expr(f"avg(ln({pace})) AS label"), F.expr("count(*) AS weight"))
     )
-    regression = LinearRegression(weightCol="weight", regParam=0.01, solver="l-bfgs", maxIter=25)
-    regression.fit(_training_set(cells, _CIRCUMSTANCES, _PRIOR_LOG_PACES)).save(path)
+    _fit(LinearRegression(solver="l-bfgs"), cells, _CIRCUMSTANCES, _PRIOR_LOG_PACES).save(path)
 
 
 def predict_durations(facts: DataFrame, path: str) -> DataFrame:
@@ -94,8 +108,7 @@ def train_tip_model(facts: DataFrame, path: str) -> None:
         .groupBy(*_TIP_TRAITS, F.expr("double(is_generous) AS label"))
         .agg(F.expr("count(*) AS weight"))
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=20)
-    regression.fit(_training_set(cells, _TIP_TRAITS, _PRIOR_TIP_LABELS)).save(path)
+    _fit(LogisticRegression(), cells, _TIP_TRAITS, _PRIOR_TIP_LABELS).save(path)
 
 
 def predict_generous_tips(facts: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,10 @@ def trip_duration(pickup: str = "pickup_at", dropoff: str = "dropoff_at") -> Col
 
 def lasts_over(max_minutes: float) -> Column:
     """Whether a trip lasts longer than the limit."""
-    return seconds_between("pickup_at", "dropoff_at") > max_minutes * 60
+    max_seconds = max_minutes * 60
+    # Cutting the times adds at most a second, so one subtraction already clears most trips.
+    comes_close = F.expr("bigint(dropoff_at - pickup_at) + 1") > max_seconds
+    return comes_close & (seconds_between("pickup_at", "dropoff_at") > max_seconds)
 
 
 def distance_outside(max_miles: float) -> Column:
@@ -52,9 +55,17 @@ def first_broken(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in rules.items()))
 
 
+def dated_trips(staged: DataFrame) -> DataFrame:
+    """The staged trips that have a file month. No run ever picks up the others."""
+    # Catalyst copies a derived column's expression into every filter on it. Behind a generator
+    # the file name is parsed once per row and not once per use, which halves the cost of flagging.
+    once = F.expr("explode(array(source_file_month))")
+    return staged.withColumn("source_file_month", once).where("source_file_month IS NOT NULL")
+
+
 def flag_trips(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Staged trips that have a file month, with their duration and first broken rule."""
-    return staged.where("source_file_month IS NOT NULL").withColumns(
+    return dated_trips(staged).withColumns(
         {
             "trip_duration_min": trip_duration(),
             "rejection_reason": first_broken(rejection_rules(settings)),

@@ -79,8 +79,8 @@ AIRPORT_BOROUGH = "EWR"
 
 
 def code_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """The payment type, rate code and vendor dimensions, by name."""
-    return {codes.name: codes.table(spark) for codes in CODE_LISTS}
+    """The payment type, rate code and vendor dimensions by name, each to be stored as one file."""
+    return {codes.name: codes.table(spark).coalesce(1) for codes in CODE_LISTS}
 
 
 def dim_date(spark: SparkSession, start: date, end: date) -> DataFrame:

@@ -21,6 +21,11 @@ def flag_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return cleaning.flag_trips(DataFolder(spark, data_dir).staged(), settings)
 
 
+def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break no quality rule, with their copies still among them."""
+    return cleaning.valid_trips(DataFolder(spark, data_dir).flagged())
+
+
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid trip, with its surrogate key, calendar columns, speed and tip rate."""
     return facts.enrich_trips(DataFolder(spark, data_dir).flagged())

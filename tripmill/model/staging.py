@@ -49,6 +49,7 @@ def source_month(file_name: str) -> Column:
     start = len(TRIP_FILE_PREFIX) + 1
     is_usual = (
         f"startswith({file_name}, '{TRIP_FILE_PREFIX}')"
+        f" AND octet_length({file_name}) >= {start + 6}"
         f" AND substr({file_name}, {start + 4}, 1) = '-'"
     )
     found = f"regexp_substr({file_name}, '{MONTH_PATTERN}')"

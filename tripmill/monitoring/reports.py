@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import wall_time
+from tripmill.session import materialize
 from tripmill.sources.ledger import FAILED, LOADED
 
-_SALTS = 32
-
 
 def _in_days_before(time: str, as_of: datetime, days: int) -> Column:
     since = as_of - timedelta(days=days)
@@ -32,7 +31,9 @@ def load_history(
     )
 
 
-def outstanding_loads(ledger: DataFrame, max_attempts: int = 3) -> DataFrame:
+def outstanding_loads(
+    ledger: DataFrame, max_attempts: int = 3, failures_per_task: int = 50_000
+) -> DataFrame:
     """The files with a failure after their last successful load: the work list for a restart."""
     file = ["table_name", "file_name"]
     unsettled = (
@@ -40,14 +41,23 @@ def outstanding_loads(ledger: DataFrame, max_attempts: int = 3) -> DataFrame:
         .agg(
             F.expr(f"max(last_load_time) FILTER (WHERE status = '{LOADED}') AS last_loaded_at"),
             F.expr(f"max(last_load_time) FILTER (WHERE status = '{FAILED}') AS latest_failure"),
+            F.expr(f"ceil(count_if(status = '{FAILED}') / {failures_per_task}) AS salts"),
         )
         .where("latest_failure IS NOT NULL AND (latest_failure <= last_loaded_at) IS NOT TRUE")
     )
-    # A file stuck in a retry loop may own much of the ledger, so its failures meet it by salt.
-    failures = ledger.where(F.col("status") == FAILED).selectExpr(
-        *file, "last_load_time AS failed_at", f"pmod(hash(last_load_time), {_SALTS}) AS salt"
+    # A file stuck in a retry loop may own much of the ledger, so its failures are split by salt.
+    # There is at most one such file per `failures_per_task` rows, and Spark broadcasts them.
+    stuck = materialize(unsettled.where("salts > 1").select(*file, "salts"))
+    failures = (
+        ledger.where(F.col("status") == FAILED)
+        .join(stuck, file, "left")
+        .selectExpr(
+            *file,
+            "last_load_time AS failed_at",
+            "pmod(xxhash64(last_load_time), coalesce(salts, 1)) AS salt",
+        )
     )
-    salted = unsettled.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    salted = unsettled.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
     return (
         failures.distinct()
         .join(salted, [*file, "salt"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.session import cut_lineage, materialize
 
-_RANK_STEPS_PER_CHECK = 6
+_RANK_STEPS_PER_CHECK = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:

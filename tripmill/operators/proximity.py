@@ -1,38 +1,52 @@
 """Clusters of points that lie close together in two dimensions, found without comparing pairs."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.graph import connected_components
 
-# One of each pair of opposite steps to a neighbouring grid cell.
-_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# One of each pair of opposite steps to a neighbouring cell, with a point's offsets in its own cell
+# measured along that step. A straight step has only one offset that matters.
+_STEPS = {
+    (0, 1): ("0L", "dy"),
+    (1, 0): ("0L", "dx"),
+    (1, 1): ("dx", "dy"),
+    (1, -1): ("dx", "-dy"),
+}
 
 
-def cluster_nearby(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Add `cluster`, an id shared by exactly the points that a chain of links connects.
+def cluster_nearby(
+    points: DataFrame, keys: Sequence[str], reach: int, *measures: Column
+) -> DataFrame:
+    """Aggregate points into `measures` per grid cell, and give each cell the id of its `cluster`.
 
     Two points are linked if their keys are equal, nulls included, and their non-negative whole
-    coordinates `x` and `y` each differ by at most `reach`. On a grid of that width all points of a
-    cell are linked, so the graph to solve has cells for nodes, with at most eight links each,
-    however many points crowd together. `points` is read twice.
+    coordinates `x` and `y` each differ by at most `reach`; a cluster is what chains of links
+    connect. On a grid of that width all points of a cell are linked, so the graph to solve has
+    cells for nodes, with at most eight links each, however many points crowd together.
+    `points` is read twice.
     """
     cell = f"struct(struct({', '.join(keys)}) AS keys, x DIV {reach} AS i, y DIV {reach} AS j)"
-    placed = points.selectExpr("*", f"{cell} AS node")
-    components = connected_components(_linked_cells(placed, reach))
-    return placed.join(components, "node", "left").selectExpr(
-        *points.columns, "coalesce(component, node) AS cluster"
+    placed = points.selectExpr("*", f"{cell} AS node", f"x % {reach} AS dx", f"y % {reach} AS dy")
+    components = connected_components(_linked_cells(placed, math.isqrt(reach)))
+    return (
+        placed.groupBy("node")
+        .agg(*measures)
+        .join(components, "node", "left")
+        .selectExpr("node.keys.*", "coalesce(component, node) AS cluster", "* EXCEPT (node, component)")
     )
 
 
-def _linked_cells(placed: DataFrame, reach: int) -> DataFrame:
+def _linked_cells(placed: DataFrame, slice_width: int) -> DataFrame:
     """The neighbouring cells `a` and `b` that hold a linked pair of points.
 
-    Measure each point's offset in its cell along the step from `a` to `b`. A point of `b` is within
-    reach of a point of `a` exactly if neither of its offsets is the greater. A sweep along the
-    first offset, holding the lowest second offset seen in `b`, finds out if such a pair exists.
+    A point of `b` is within reach of a point of `a` exactly if neither of its offsets `u` and `v`
+    along the step is the greater. A sweep along `u` that holds the lowest `v` seen in `b` finds
+    out if there is such a pair. It runs within slices of `u` and then across them, so that no
+    window has to hold a crowded cell.
     """
 
     def moved(cell: str, times: str) -> str:
@@ -41,24 +55,34 @@ def _linked_cells(placed: DataFrame, reach: int) -> DataFrame:
             f" {cell}.j + {times} * dj AS j)"
         )
 
-    roles = ", ".join(f"({di}, {dj}, {in_b})" for di, dj in _STEPS for in_b in (0, 1))
-    sides = placed.selectExpr("node", "x", "y", f"inline(array({roles})) AS (di, dj, in_b)")
-    offsets = sides.selectExpr(
-        f"{moved('node', '-in_b')} AS a",
-        "di",
-        "dj",
-        "in_b",
-        f"di * (x % {reach}) AS u",
-        f"dj * (y % {reach}) AS v",
+    roles = ", ".join(
+        f"{di}, {dj}, {in_b}, {u}, {v}" for (di, dj), (u, v) in _STEPS.items() for in_b in (0, 1)
+    )
+    pair = ("a", "di", "dj")
+    extremes = (
+        placed.selectExpr("node", f"stack({2 * len(_STEPS)}, {roles}) AS (di, dj, in_b, u, v)")
+        .withColumn("a", F.expr(moved("node", "-in_b")))
+        .groupBy(*pair, "u")
+        .agg(
+            F.expr("max(v) FILTER (WHERE in_b = 0) AS highest_in_a"),
+            F.expr("min(v) FILTER (WHERE in_b = 1) AS lowest_in_b"),
+        )
+        .selectExpr("*", f"u DIV {slice_width} AS slice")
     )
-    extremes = offsets.groupBy("a", "di", "dj", "u").agg(
-        F.expr("max(v) FILTER (WHERE in_b = 0) AS highest_in_a"),
-        F.expr("min(v) FILTER (WHERE in_b = 1) AS lowest_in_b"),
+    in_slice = Window.partitionBy("slice", *pair).orderBy("u")
+    slices = (
+        extremes.withColumn("lowest_so_far", F.min("lowest_in_b").over(in_slice))
+        .groupBy("slice", *pair)
+        .agg(
+            F.expr("bool_or(lowest_so_far <= highest_in_a) AS linked_inside"),
+            F.expr("max(highest_in_a) AS highest_in_a"),
+            F.expr("min(lowest_in_b) AS lowest_in_b"),
+        )
     )
-    sweep = Window.partitionBy("a", "di", "dj").orderBy("u")
+    earlier = Window.partitionBy(*pair).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        extremes.withColumn("lowest_so_far", F.min("lowest_in_b").over(sweep))
-        .where("lowest_so_far <= highest_in_a")
-        .dropDuplicates(["a", "di", "dj"])
+        slices.withColumn("lowest_before", F.min("lowest_in_b").over(earlier))
+        .where("linked_inside OR lowest_before <= highest_in_a")
+        .dropDuplicates(list(pair))
         .selectExpr("a", f"{moved('a', '1')} AS b")
     )

@@ -1,19 +1,22 @@
-"""Operators along a time axis given in whole numbers, such as microseconds.
+"""Operators along a time axis of non-negative whole numbers, such as microseconds.
 
-None of them sorts all the rows of a key in one task. Rows are first counted per instant, and every
-window covers one key within one short period, so a busy key spreads over as many tasks as it has
-periods.
+Time is cut into periods and each period into slices. Rows are counted per instant, swept within
+their slice, and the slices' results are then swept within their period. With hours cut into slices
+of 60 ms, a slice has at most 60,000 instants and an hour 60,000 slices, so every window stays small
+even if most of the data falls into one minute.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICES_PER_PERIOD = 60
+SLICE = 60_000
 
 
-def overlap_per_period(intervals: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+def overlap_per_period(
+    intervals: DataFrame, keys: Sequence[str], period: int, slice_length: int = SLICE
+) -> DataFrame:
     """How the non-empty, half-open intervals from `start` to `end` overlap, per key and period.
 
     Returns `period_start`, `nb_open` (intervals open at some moment of it), `peak` (the most
@@ -24,29 +27,26 @@ def overlap_per_period(intervals: DataFrame, keys: Sequence[str], period: int) -
         "*", f"explode(sequence(start - start % {period}, end - 1, {period})) AS period_start"
     )
     edges = pieces.selectExpr(
-        *keys,
-        "period_start",
-        "stack(2, greatest(start - period_start, 0), 1, end - period_start, -1) AS (at, change)",
+        *keys, "period_start", "stack(2, greatest(start, period_start), 1, end, -1) AS (at, change)"
     )
     instants = (
-        edges.where(f"at < {period}")
+        edges.where(f"at < period_start + {period}")
         .groupBy(*keys, "period_start", "at")
         .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS nb_open"))
-        .selectExpr("*", f"at * {_SLICES_PER_PERIOD} DIV {period} AS slice")
+        .selectExpr("*", f"at DIV {slice_length} AS slice")
     )
-    # The running count is taken within slices first, and then from slice to slice.
-    in_slice = Window.partitionBy(*keys, "period_start", "slice").orderBy("at")
+    in_slice = Window.partitionBy("slice", "period_start", *keys).orderBy("at")
     slices = (
         instants.withColumn("rise", F.sum("change").over(in_slice))
-        .groupBy(*keys, "period_start", "slice")
+        .groupBy("slice", "period_start", *keys)
         .agg(
             F.expr("sum(change) AS change"),
             F.expr("max(rise) AS rise"),
             F.expr("sum(nb_open) AS nb_open"),
-            F.expr(f"sum(change * double({period} - at)) AS covered"),
+            F.expr(f"sum(change * double(period_start + {period} - at)) AS covered"),
         )
     )
-    in_period = Window.partitionBy(*keys, "period_start").orderBy("slice")
+    in_period = Window.partitionBy("period_start", *keys).orderBy("slice")
     return (
         slices.withColumn("open_after", F.sum("change").over(in_period))
         .groupBy(*keys, "period_start")
@@ -58,39 +58,43 @@ def overlap_per_period(intervals: DataFrame, keys: Sequence[str], period: int) -
     )
 
 
-def wait_for_next(events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
+def wait_for_next(
+    events: DataFrame, keys: Sequence[str], tolerance: int, slice_length: int = SLICE
+) -> DataFrame:
     """A forward as-of match among `events`, which have a time `at` and a flag `is_awaited`.
 
     Returns one row per key and instant `at` of the other events: `nb_waiting` counts them, and
     `wait` is the time until the next awaited event strictly after, or null beyond `tolerance`.
     """
-    # With periods as long as the tolerance, the match lies in the same period or is the first of
-    # the next. So each awaited event also reports to the end of the period before its own, where
-    # the aggregation keeps only the earliest.
-    period = f"at DIV {tolerance}"
-    reports = events.selectExpr(
-        *keys,
-        "if(is_awaited, at, NULL) AS awaited_at",
-        f"stack(2, {period}, at, true, {period} - 1, at - at % {tolerance}, is_awaited)"
-        " AS (period, instant, applies)",
-    )
+
+    def next_awaited(within: str, order: str) -> Column:
+        backwards = Window.partitionBy(within, *keys).orderBy(F.desc(order))
+        return F.min("awaited_at").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
     instants = (
-        reports.where("applies")
-        .groupBy(*keys, "period", "instant")
+        events.groupBy(*keys, "at")
         .agg(
-            F.expr("count_if(awaited_at IS NULL) AS nb_waiting"),
-            F.expr("min(awaited_at) AS awaited_at"),
+            F.expr("count_if(NOT is_awaited) AS nb_waiting"),
+            F.expr("min(at) FILTER (WHERE is_awaited) AS awaited_at"),
         )
+        .selectExpr("*", f"at DIV {slice_length} AS slice")
     )
-    later = (
-        Window.partitionBy(*keys, "period")
-        .orderBy(F.desc("instant"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    waiting = "collect_list(struct(at, nb_waiting, next_in_slice)) FILTER (WHERE nb_waiting > 0)"
+    slices = (
+        instants.withColumn("next_in_slice", next_awaited("slice", "at"))
+        .groupBy("slice", *keys)
+        .agg(F.expr("min(awaited_at) AS awaited_at"), F.expr(f"{waiting} AS waiting"))
+    )
+    # With periods no shorter than the tolerance, a match lies in the same period or in the next.
+    # So every slice also shows its first awaited event to the period before its own.
+    period = f"slice DIV {tolerance // slice_length + 1}"
+    shown = slices.selectExpr(
+        "* EXCEPT (waiting)", f"stack(2, {period}, waiting, {period} - 1, NULL) AS (period, waiting)"
     )
+    wait = "coalesce(next_in_slice, next_after_slice) - at"
     return (
-        instants.withColumn("wait", F.min("awaited_at").over(later) - F.col("instant"))
-        .where("nb_waiting > 0")
-        .selectExpr(
-            *keys, "instant AS at", "nb_waiting", f"if(wait <= {tolerance}, wait, NULL) AS wait"
-        )
+        shown.where("waiting IS NOT NULL OR awaited_at IS NOT NULL")
+        .withColumn("next_after_slice", next_awaited("period", "slice"))
+        .selectExpr(*keys, "next_after_slice", "inline(waiting)")
+        .selectExpr(*keys, "at", "nb_waiting", f"if({wait} <= {tolerance}, {wait}, NULL) AS wait")
     )

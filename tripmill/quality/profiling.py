@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import literal_rows
+from tripmill.model.cleaning import dated_trips
 from tripmill.operators.combine import union_all
 from tripmill.sources import filesystem
 from tripmill.sources.files import Delivery, read_trip_files
@@ -81,7 +82,7 @@ def observed_codes(raw: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Dat
 
 def profile_anomalies(staged: DataFrame) -> DataFrame:
     """Per file month: pickups outside it, negative totals and negative durations."""
-    marked = staged.where("source_file_month IS NOT NULL").selectExpr(
+    marked = dated_trips(staged).selectExpr(
         "source_file_month",
         "if(trunc(date(pickup_at), 'month') != source_file_month, pickup_at, NULL) AS outside_at",
         "if(total_amount < 0, total_amount, NULL) AS negative_total",
@@ -99,5 +100,5 @@ def profile_anomalies(staged: DataFrame) -> DataFrame:
 
 
 def preview_rows(rows: DataFrame, columns: Sequence[str], count: int = 5) -> DataFrame:
-    """A few rows to look at: drawn from all over the table, and the same ones every time."""
-    return rows.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(count)
+    """A few distinct rows to look at, drawn from all over the table and the same every time."""
+    return rows.select(*columns).distinct().orderBy(F.xxhash64(*columns), *columns).limit(count)

@@ -175,6 +175,12 @@ def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_anomalies(DataFolder(spark, data_dir).staged())
 
 
+def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """A few fares and totals from all over the raw trips, for a first look after a load."""
+    columns = ("_source_file", "fare_amount", "total_amount")
+    return profiling.preview_rows(DataFolder(spark, data_dir).raw_trips(), columns, count)
+
+
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were delivered more than once, and whether their copies disagree."""
     return repeats.duplicate_trip_audit(DataFolder(spark, data_dir).flagged())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULTS, Settings
 from tripmill.model.cleaning import (
+    dated_trips,
     distance_outside,
     first_broken,
     lasts_over,
@@ -22,7 +23,7 @@ def _outcome_counts(staged: DataFrame, conditions: dict[str, Column]) -> DataFra
     """`nb_rows` per file month and combination of outcomes: a few rows that stand for all trips."""
     outcomes = (condition.alias(name) for name, condition in conditions.items())
     return (
-        staged.where("source_file_month IS NOT NULL")
+        dated_trips(staged)
         .groupBy("source_file_month", *outcomes)
         .agg(F.expr("count(*) AS nb_rows"))
     )
@@ -36,7 +37,7 @@ def rule_violation_counts(staged: DataFrame, settings: Settings = DEFAULTS) -> D
     """Per file month, the rows that break each rule, whatever the other rules say."""
     counts = (F.count_if(rule).alias(name) for name, rule in rejection_rules(settings).items())
     return (
-        staged.where("source_file_month IS NOT NULL")
+        dated_trips(staged)
         .groupBy("source_file_month")
         .agg(F.expr("count(*) AS nb_rows"), *counts)
     )

@@ -81,14 +81,21 @@ def near_duplicate_trips(facts: DataFrame, max_drift_seconds: int = 60) -> DataF
     points = suspects.select(
         *BUSINESS_KEY, to_micros("pickup_at").alias("x"), to_micros("dropoff_at").alias("y")
     )
+    cells = cluster_nearby(
+        cut_lineage(points),
+        shared,
+        max_drift_seconds * MICROS_PER_SECOND,
+        F.expr("min(struct(pickup_at, dropoff_at)) AS first_member"),
+        F.expr("max(pickup_at) AS last_pickup_at"),
+        F.expr("count(*) AS nb_trips"),
+    )
     return (
-        cluster_nearby(cut_lineage(points), shared, max_drift_seconds * MICROS_PER_SECOND)
-        .groupBy(*shared, "cluster")
+        cells.groupBy(*shared, "cluster")
         .agg(
-            F.expr("min(pickup_at) AS pickup_at"),
-            F.expr("min_by(dropoff_at, struct(x, y)) AS dropoff_at"),
-            F.expr("max(pickup_at) AS last_pickup_at"),
-            F.expr("count(*) AS nb_trips"),
+            F.expr("min(first_member).pickup_at AS pickup_at"),
+            F.expr("min(first_member).dropoff_at AS dropoff_at"),
+            F.expr("max(last_pickup_at) AS last_pickup_at"),
+            F.expr("sum(nb_trips) AS nb_trips"),
         )
         .where("nb_trips > 1")
         .select(*BUSINESS_KEY, "last_pickup_at", "nb_trips")

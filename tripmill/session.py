@@ -14,17 +14,26 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 T = TypeVar("T")
 
 
-def build_session(app_name: str = "tripmill", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tripmill", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle width are left to `spark-submit`.
 
     Any other session works too: results depend neither on its time zone nor on ANSI mode.
     """
-    defaults = {
+    settings = {
         "spark.ui.enabled": "false",
+        # Split a skewed join even where that costs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording the Python call site of every column expression slows planning down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The steps of a run and the batches of a stream repeat the same generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        **(conf or {}),
     }
-    return SparkSession.builder.appName(app_name).config(map=defaults | dict(conf or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -150,7 +150,7 @@ def load_month(warehouse: Warehouse, inbox: Inbox, month: str | date) -> LoadRep
     delivery = inbox.delivery(trip_file_name(month))
     arrived = filesystem.exists(warehouse.spark, delivery.path)
     if not (arrived or ledger.already_loaded(warehouse, RAW_TRIPS, [delivery.name])):
-        raise FileNotFoundError(delivery.path)
+        raise FileNotFoundError(f"{delivery.path} has not been delivered")
     return load_once(warehouse, [delivery])
 
 
@@ -166,15 +166,20 @@ def load_report(warehouse: Warehouse, file_name: str | None = None) -> DataFrame
     )
 
 
+def _refuse_archive(warehouse: Warehouse) -> None:
+    if warehouse.archive(RAW_TRIPS) is not None:
+        raise ValueError("the raw trips include an archive, whose rows cannot be removed")
+
+
 def delete_file_rows(warehouse: Warehouse, file_name: str) -> None:
     """Take one file's rows out of the raw table. The ledger keeps it from loading again."""
+    _refuse_archive(warehouse)
     warehouse.clear_partition(RAW_TRIPS, file_name)
 
 
 def truncate_raw(warehouse: Warehouse) -> None:
     """Empty the raw trips and their load history, so that every file can load again."""
-    if warehouse.archive(RAW_TRIPS) is not None:
-        raise ValueError("raw trips that include an archive cannot be truncated")
+    _refuse_archive(warehouse)
     # History first: if the job stops here, a new load replaces the rows that are left.
     warehouse.clear_partition(LOAD_LEDGER, RAW_TRIPS.name)
     warehouse.truncate(RAW_TRIPS)

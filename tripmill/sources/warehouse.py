@@ -6,9 +6,11 @@ repeated without harm, and that is how a stopped job is resumed.
 
 import hashlib
 import re
+import threading
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,7 @@ class Warehouse:
         self._archives: dict[Table, DataFrame] = {}
         self._ready_layers: set[str] = set()
         self._ready_tables: set[Table] = set()
+        self._creation_lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession, archives: Mapping[Table, str] | None = None) -> "Warehouse":
@@ -70,11 +73,12 @@ class Warehouse:
 
     def ensure_tables(self, wanted: Iterable[Table] = ALL) -> None:
         """Create the layers and tables that are missing, keeping whatever is stored already."""
-        for table in wanted:
-            if table not in self._ready_tables:
-                self._ensure_layer(table.layer)
-                self._register(table)
-                self._ready_tables.add(table)
+        with self._creation_lock:
+            for table in wanted:
+                if table not in self._ready_tables:
+                    self._ensure_layer(table.layer)
+                    self._register(table)
+                    self._ready_tables.add(table)
 
     def read(self, table: Table, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or those of some of its month partitions."""
@@ -149,7 +153,7 @@ class Warehouse:
             return
         database, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
         if self.spark.catalog.databaseExists(database):
-            in_use = self.spark.catalog.getDatabase(database).locationUri
+            in_use = unquote(self.spark.catalog.getDatabase(database).locationUri)
             if filesystem.qualified(self.spark, in_use) != folder:
                 raise ValueError(f"the database {database} belongs to {in_use}, not to {folder}")
         else:
