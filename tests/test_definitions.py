@@ -20,8 +20,12 @@ def results(spark, rough_dir, request):
         for test in request.session.items
         if test.originalname == test_query_matches_its_sql.__name__
     ]
+
+    def run(name: str):
+        return QUERIES[name](spark, rough_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda n: QUERIES[n](spark, rough_dir).toArrow(), name) for name in selected}
+    yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 

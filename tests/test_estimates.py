@@ -17,9 +17,13 @@ from tripmill.schemas import ROUTE
 from tripmill.sources.data_folder import DataFolder
 
 
+def exact_facts(data_dir: str) -> pd.DataFrame:
+    return run_sql(definition("fct_trips"), data_dir).to_pandas()
+
+
 @pytest.fixture(scope="module")
 def facts(medium_dir) -> pd.DataFrame:
-    return run_sql(definition("fct_trips"), medium_dir).to_pandas()
+    return exact_facts(medium_dir)
 
 
 def table(frame) -> pd.DataFrame:
@@ -33,7 +37,8 @@ def minute(n: int) -> datetime:
 def test_revenue_quantiles_are_amounts_near_the_right_rank(spark, medium_dir, facts):
     billed = facts.dropna(subset="total_amount").fillna({"payment_type_key": -1})
     groups = billed.groupby(["pickup_zone_key", "payment_type_key"]).total_amount
-    found = rows_of(analytics.approx_revenue_quantiles(spark, medium_dir).fillna(-1, "payment_type_key"))
+    quantiles = analytics.approx_revenue_quantiles(spark, medium_dir)
+    found = rows_of(quantiles.fillna(-1, "payment_type_key"))
     assert len(found) == groups.ngroups
     for zone, payment, n, *estimates in found:
         amounts = np.sort(groups.get_group((zone, payment)))
@@ -67,7 +72,7 @@ def test_frequent_routes_are_all_found_and_closely_counted(spark, medium_dir, fa
 
 
 def test_flow_rank_solves_the_balance_equations(spark, rough_dir):
-    trips = run_sql(definition("fct_trips"), rough_dir).to_pandas()
+    trips = exact_facts(rough_dir)
     found = table(analytics.zone_flow_rank(spark, rough_dir)).set_index("zone_key")
     traffic = pd.crosstab(trips.pickup_zone_key, trips.dropoff_zone_key)
     traffic = traffic.reindex(index=found.index, columns=found.index, fill_value=0).to_numpy()
@@ -85,8 +90,10 @@ def test_tariffs_match_least_squares(spark, medium_dir, facts):
     for month, rows in usable.groupby("source_file_month"):
         design = np.c_[np.ones(len(rows)), rows.trip_distance_miles, rows.trip_duration_min]
         prices, (squares,), *_ = np.linalg.lstsq(design, rows.fare_amount, rcond=None)
-        expected[month] = pytest.approx([len(rows), *prices, np.sqrt(squares / len(rows))], rel=1e-9)
-    assert {month: fit for month, *fit in rows_of(learning.fare_model(spark, medium_dir))} == expected
+        rmse = np.sqrt(squares / len(rows))
+        expected[month] = pytest.approx([len(rows), *prices, rmse], rel=1e-9)
+    found = rows_of(learning.fare_model(spark, medium_dir))
+    assert {month: fit for month, *fit in found} == expected
 
 
 def test_a_tariff_needs_enough_trips_and_a_unique_fit(spark):
@@ -109,13 +116,14 @@ def test_a_tariff_needs_enough_trips_and_a_unique_fit(spark):
 
 
 def test_durations_of_later_trips_are_predicted_far_better_than_by_the_median(spark, small_dir):
-    trips = run_sql(definition("fct_trips"), small_dir).to_pandas().dropna(subset="trip_distance_miles")
+    trips = exact_facts(small_dir).dropna(subset="trip_distance_miles")
     earlier = trips[trips.pickup_at < "2025-03-01"]
     found = table(learning.trip_duration_model(spark, small_dir))
     assert len(found) == len(trips) - len(earlier)
     assert np.isfinite(found.predicted_min).all() and (found.predicted_min > 0).all()
     error = (found.predicted_min - found.trip_duration_min).abs().mean()
-    assert error <= 0.6 * (found.trip_duration_min - earlier.trip_duration_min.median()).abs().mean()
+    baseline = (found.trip_duration_min - earlier.trip_duration_min.median()).abs().mean()
+    assert error <= 0.6 * baseline
 
 
 def test_generous_tips_of_later_trips_are_ranked_and_calibrated(spark, medium_dir, facts):
@@ -170,13 +178,15 @@ def test_zone_clusters_are_tight_and_settled(spark, medium_dir, facts):
     found = table(learning.zone_profile_clusters(spark, medium_dir)).set_index("pickup_zone_key")
     sizes = facts.pickup_zone_key.value_counts()
     assert found.nb_trips.to_dict() == sizes[sizes >= 50].to_dict()
-    profiles = pd.crosstab(facts.pickup_zone_key, facts.pickup_hour, normalize="index").loc[found.index]
+    profiles = pd.crosstab(facts.pickup_zone_key, facts.pickup_hour, normalize="index")
+    profiles = profiles.loc[found.index]
     centres = profiles.groupby(found.cluster_key).mean()
     assert list(centres.index) == [zones.index.min() for _, zones in found.groupby("cluster_key")]
     assert len(centres) == 4
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(found.centre_distance) == pytest.approx(distances.min(axis=1))
-    assert (found.centre_distance**2).sum() <= 0.3 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    unclustered = ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert (found.centre_distance**2).sum() <= 0.3 * unclustered
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,9 @@ def half_away(value: Fraction, places: int) -> float:
 
 def test_ratios_are_rounded_like_exact_fractions(spark):
     rng = random.Random(1)
-    cents = [(rng.randint(-9999, 9999), rng.choice([8, 16, 160, 800, 3200, 977])) for _ in range(5000)]
+    cents = [
+        (rng.randint(-9999, 9999), rng.choice([8, 16, 160, 800, 3200, 977])) for _ in range(5000)
+    ]
     rows = literal_rows(
         spark,
         ((n, tip / 100, fare / 100) for n, (tip, fare) in enumerate(cents)),
@@ -33,10 +35,12 @@ def test_ratios_are_rounded_like_exact_fractions(spark):
 
 def test_merged_tallies_give_exact_sums_and_means(spark):
     rng = random.Random(2)
-    groups = [[rng.randint(-50_000, 50_000) for _ in range(rng.choice([2, 4, 7]))] for _ in range(2000)]
+    groups = [
+        [rng.randint(-50_000, 50_000) for _ in range(rng.choice([2, 4, 7]))] for _ in range(2000)
+    ]
     rows = literal_rows(
         spark,
-        ((g, n % 3, mills / 1000) for g, group in enumerate(groups) for n, mills in enumerate(group)),
+        ((g, mills % 3, mills / 1000) for g, group in enumerate(groups) for mills in group),
         {"g": "int", "part": "int", "amount": "double"},
     )
     merged = (
@@ -45,10 +49,14 @@ def test_merged_tallies_give_exact_sums_and_means(spark):
         .groupBy("g")
         .agg(exact.merge_tallies("amount"))
     )
-    found = rows_of(merged.select("g", exact.rounded_sum("amount", 2), exact.rounded_mean("amount", 3)))
+    found = rows_of(
+        merged.select("g", exact.rounded_sum("amount", 2), exact.rounded_mean("amount", 3))
+    )
     totals = [Fraction(sum(group), 1000) for group in groups]
     assert found == [
-        (g, half_away(total, 2), half_away(total / len(groups[g]), 3)) for g, total in enumerate(totals)
+        (g, half_away(total, 2), half_away(total / len(groups[g]), 3)) for g, total in enumerate(
+            totals
+        )
     ]
 
 

@@ -56,7 +56,9 @@ def test_columns_match_in_any_case_and_types_are_converted(warehouse, tmp_path):
     assert loader.load_once(warehouse, [odd_file, odd_file]).rows_added == 3
     columns = ("vendorid", "passenger_count", "ratecodeid", "fare_amount", "tip_amount")
     raw = warehouse.read(tables.RAW_TRIPS)
-    assert rows_of(raw, *columns) == [(1, 2, 1, 12.5, None), (2, 3, 3, -3, None), (3, -1, None, None, None)]
+    assert rows_of(raw, *columns) == [
+        (1, 2, 1, 12.5, None), (2, 3, 3, -3, None), (3, -1, None, None, None)
+    ]
     assert set(rows_of(raw, "_source_file", "tpep_pickup_datetime")) == {(odd_file.name, gap_time)}
 
     loader.delete_file_rows(warehouse, odd_file.name)
@@ -151,9 +153,12 @@ def test_zone_lists_load_as_a_csv_reader_sees_them(spark, rough_dir):
 
 
 def test_the_last_line_of_a_zone_wins(spark, rough_dir):
-    lookup = run_sql("SELECT locationid, borough, zone, service_zone FROM taxi_zone_lookup", rough_dir)
+    lookup = run_sql(
+        "SELECT locationid, borough, zone, service_zone FROM taxi_zone_lookup", rough_dir
+    )
     before = {key: texts for key, *texts in (row.values() for row in lookup.to_pylist())}
-    after = before | {key: texts for key, *texts, _ in accepted_zone_lines(rough_dir) if key is not None}
+    lines = accepted_zone_lines(rough_dir)
+    after = before | {key: texts for key, *texts, _ in lines if key is not None}
     pickups = run_sql(definition("fct_trips"), rough_dir)["pickup_zone_key"].to_pylist()
 
     def change(key: int) -> str:
@@ -170,7 +175,9 @@ def test_the_last_line_of_a_zone_wins(spark, rough_dir):
 def test_csv_files_on_disk_load_and_merge_once(spark, warehouse, tmp_path):
     # Ragged and damaged on purpose: these lists are made up for the test.
     texts = {
-        "a list+1.csv": '﻿ZONE,x,"LocationID"\r\n"Mill, ""Old""",,1,surplus\r\n\r\n N/A ,"",2\r\n""\r\n',
+        "a list+1.csv": (
+            '\ufeffZONE,x,"LocationID"\r\n"Mill, ""Old""",,1,surplus\r\n\r\n N/A ,"",2\r\n""\r\n'
+        ),
         "b.csv": "locationid,zone,borough\n2,First,North\n2,Last\n3,Docks,South\n",
         "c.csv": "locationid,zone\n4,Fine\n1.5,Half\n",
     }
@@ -183,7 +190,9 @@ def test_csv_files_on_disk_load_and_merge_once(spark, warehouse, tmp_path):
         (2, " N/A "),
     ]
 
-    warehouse.rebuild_table(tables.RAW_ZONES, raw_zones_of(spark, (1, "North", "Mill"), (9, "East", "Fen")))
+    warehouse.rebuild_table(
+        tables.RAW_ZONES, raw_zones_of(spark, (1, "North", "Mill"), (9, "East", "Fen"))
+    )
     entries = zone_lists.load_zone_lists(warehouse, read_lines(spark, paths))
     assert rows_of(entries, "file_name", "status", "row_count") == [
         ("a list+1.csv", "loaded", 3),

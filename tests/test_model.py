@@ -136,7 +136,10 @@ def test_derived_measures(spark):
         (trip(seconds=100, vendorid=1), (1.67, 72.0, 25.0, 2.5)),
         (trip(vendorid=None, payment_type=2), (10.0, 12.0, None, 5.75)),
         (trip(seconds=0.5, fare_amount=0.0, extra=None), (0.0, None, None, None)),
-        (trip(seconds=7200, trip_distance=2.01, fare_amount=200.0, tip_amount=2.01), (120.0, 1.01, 1.01, 5.75)),
+        (
+            trip(seconds=7200, trip_distance=2.01, fare_amount=200.0, tip_amount=2.01),
+            (120.0, 1.01, 1.01, 5.75),
+        ),
     ]
     facts = facts_of(spark, numbered([row for row, _ in cases]))
     measures = ("trip_duration_min", "avg_speed_mph", "tip_rate_pct", "surcharges_amount")
@@ -205,7 +208,7 @@ def test_airport_flag_is_null_where_a_missing_text_leaves_it_open(spark):
 
 
 def test_unlisted_payment_codes_merge_in_the_mart_but_not_in_the_ranking(spark):
-    rows = [trip(seconds=60 + code, payment_type=code) for code in (8, 9)] + [trip(payment_type=None)]
+    rows = [trip(seconds=60 + n, payment_type=code) for n, code in enumerate([8, 9, None])]
     facts = facts_of(spark, [*rows, trip("2025-02-01 08:00:00", total_amount=None)])
     daily = marts.mart_daily_revenue(facts, dim_date(spark, JANUARY, FEBRUARY))
     assert rows_of(daily, "payment_type_label", "nb_trips", "total_revenue") == [(None, 3, 62.25)]

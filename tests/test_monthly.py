@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.trips import month_of_trips, raw_of, rows_of, trip, write_trips
+from tests.trips import month_of_trips, raw_of, trip, write_trips
 from tripmill import ShareGate, Warehouse, cli
 from tripmill.config import DEFAULTS
 from tripmill.definitions import definition
@@ -40,7 +40,8 @@ def test_run_month_publishes_the_delivered_file(spark, rough_dir):
         sql = f"WITH yellow_tripdata AS ({june}) SELECT count(*), sum({money}) FROM ({rows})"
         return tuple(run_sql(sql, rough_dir).to_pylist()[0].values())
 
-    all_raw = f"SELECT count(*), sum(total_amount) FROM (FROM yellow_tripdata UNION ALL BY NAME {june})"
+    raw = f"FROM yellow_tripdata UNION ALL BY NAME {june}"
+    all_raw = f"SELECT count(*), sum(total_amount) FROM ({raw})"
     expected = {
         "raw": tuple(run_sql(all_raw, rough_dir).to_pylist()[0].values()),
         "flagged": totals("flag_trips", "total_amount"),
@@ -55,12 +56,15 @@ def test_run_month_publishes_the_delivered_file(spark, rough_dir):
         "mart_zone_hourly_demand": totals("mart_zone_hourly_demand", "total_revenue"),
         "mart_data_quality": totals("mart_data_quality"),
     }
-    found = {name: tuple(figures) for name, *figures in queries.run_month(spark, rough_dir).collect()}
+    found = {
+        name: tuple(figures) for name, *figures in queries.run_month(spark, rough_dir).collect()
+    }
     assert found == {name: pytest.approx(figures) for name, figures in expected.items()}
 
 
 def test_a_backfill_equals_running_its_months_one_by_one(spark, tmp_path):
-    rows = month_of_trips("2025-01", 9, 1) + month_of_trips("2025-02", 10, 1) + month_of_trips("2025-03", 2, 2)
+    rows = month_of_trips("2025-01", 9, 1) + month_of_trips("2025-02", 10, 1)
+    rows += month_of_trips("2025-03", 2, 2)
     together, singly = (loaded(Warehouse(spark, str(tmp_path / name)), rows) for name in "ab")
     # March was flagged once before, under a limit that gave it other statuses.
     for warehouse in (together, singly):
@@ -89,7 +93,8 @@ def test_each_failed_gate_leaves_the_later_tables_untouched(warehouse, monkeypat
     assert files_of(warehouse, *tables.ALL) == everything
 
     after_flagging = (tables.ENRICHED, tables.FACTS, *tables.DIMENSIONS, *tables.MARTS)
-    later_files, mart_files = files_of(warehouse, *after_flagging), files_of(warehouse, *tables.MARTS)
+    later_files = files_of(warehouse, *after_flagging)
+    mart_files = files_of(warehouse, *tables.MARTS)
     strict = replace(DEFAULTS, max_rejected_pct=5)
     assert monthly.process_month(warehouse, FEBRUARY, strict).failed_gate == "check_rejection_rate"
     assert files_of(warehouse, *after_flagging) == later_files
@@ -120,7 +125,8 @@ def test_late_files_change_only_their_months_and_the_marts_follow(spark, warehou
         trip(_source_file="undated.parquet"),
     ]
     earlier = warehouse.read(tables.RAW_TRIPS)
-    assert corrections.restate_after_late_files(warehouse, earlier, raw_of(spark, late)) == [FEBRUARY]
+    restated = corrections.restate_after_late_files(warehouse, earlier, raw_of(spark, late))
+    assert restated == [FEBRUARY]
     facts = warehouse.read(tables.FACTS)
     assert facts.count() == 9
     assert january < files_of(warehouse, tables.FACTS)

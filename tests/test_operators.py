@@ -61,7 +61,8 @@ def test_page_rank_matches_the_stationary_distribution(spark):
     weights[3] = 1
     step = 0.6 * weights / weights.sum(axis=1, keepdims=True) + 0.4 / 6
     found = rows_of(graph.page_rank(numbers(spark, edges, "source target weight"), damping=0.6))
-    assert [score for _, score in found] == pytest.approx(np.linalg.matrix_power(step, 200)[0], rel=1e-4)
+    stationary = np.linalg.matrix_power(step, 200)[0]
+    assert [score for _, score in found] == pytest.approx(stationary, rel=1e-4)
 
 
 def test_page_rank_of_nothing_is_empty(spark):
@@ -70,7 +71,9 @@ def test_page_rank_of_nothing_is_empty(spark):
 
 def test_nearby_points_cluster_as_if_all_pairs_were_compared(spark):
     rng = random.Random(6)
-    points = [(rng.choice([None, 1, 2]), rng.randrange(220), rng.randrange(220)) for _ in range(900)]
+    points = [
+        (rng.choice([None, 1, 2]), rng.randrange(220), rng.randrange(220)) for _ in range(900)
+    ]
     links = [
         (m, n)
         for (m, a), (n, b) in itertools.combinations(enumerate(points), 2)
@@ -103,8 +106,9 @@ def test_waits_match_searching_all_events(spark, tolerance, slice_length):
     rng = random.Random(8)
     events = [(rng.randrange(3), rng.randrange(600), rng.random() < 0.15) for _ in range(1200)]
     expected = []
-    for (key, at), count in sorted(Counter((k, at) for k, at, awaited in events if not awaited).items()):
-        waits = [t - at for k, t, awaited in events if awaited and k == key and 0 < t - at <= tolerance]
+    waiting = Counter((key, at) for key, at, is_awaited in events if not is_awaited)
+    for (key, at), count in sorted(waiting.items()):
+        waits = [wait for wait in range(1, tolerance + 1) if (key, at + wait, True) in events]
         expected.append((key, at, count, min(waits, default=None)))
     rows = literal_rows(spark, events, {"k": "bigint", "at": "bigint", "is_awaited": "boolean"})
     assert rows_of(timeline.wait_for_next(rows, ["k"], tolerance, slice_length)) == expected
@@ -116,7 +120,9 @@ def test_quantiles_match_numpy(spark):
     values = [(g, value) for g, group in enumerate(groups) for value in [*group, None]]
     histogram = quantiles.ranked_histogram(numbers(spark, values, "g v"), ["g"], "v")
     found = histogram.groupBy("g", "group_size").agg(quantiles.quantile("v", 0.9))
-    assert [row[2] for row in rows_of(found)] == pytest.approx([np.quantile(g, 0.9) for g in groups])
+    assert [row[2] for row in rows_of(found)] == pytest.approx(
+        [np.quantile(g, 0.9) for g in groups]
+    )
 
 
 def test_narrowing_keeps_whole_groups_and_matches_nulls(spark):

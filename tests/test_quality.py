@@ -30,11 +30,14 @@ def test_null_keys_and_keys_shared_between_months_are_caught(spark):
     per_month = gates.check_unique_key(rows, QUARTER)
     assert rows_of(per_month, "run_month", "passed") == list(zip(QUARTER, [False, True, True]))
     overall = gates.check_unique_key_overall(rows.dropna())
-    assert rows_of(overall) == [("2025-01", 1, 1, True), ("2025-02", 1, 1, True), ("all", 2, 1, False)]
+    assert rows_of(overall) == [
+        ("2025-01", 1, 1, True), ("2025-02", 1, 1, True), ("all", 2, 1, False)
+    ]
 
 
 def test_a_missing_raw_column_is_reported_and_not_raised(spark):
-    trips = raw_of(spark, [trip()]).drop("extra", "_loaded_at").withColumnRenamed("vendorid", "VendorID")
+    trips = raw_of(spark, [trip()]).drop("extra", "_loaded_at")
+    trips = trips.withColumnRenamed("vendorid", "VendorID")
     zones = raw_zones_of(spark, (1, "North", "Docks"), (1, "North", "Quay"))
     failed = gates.check_raw_contract(trips, zones, listed_zones=2).where("NOT passed")
     assert rows_of(failed.drop("passed")) == [
@@ -99,7 +102,7 @@ def test_source_profile_matches_the_files(spark, rough_dir):
 
 def test_the_audit_sample_has_exact_sizes_and_only_real_rows(spark, rough_dir):
     population = Counter(
-        (row["source_file"], row["rejection_reason"] or "valid", *(row[name] for name in BUSINESS_KEY))
+        (row["source_file"], row["rejection_reason"] or "valid", *map(row.get, BUSINESS_KEY))
         for row in run_sql(definition("flag_trips"), rough_dir).to_pylist()
     )
     sample = rows_of(queries.stratified_audit_sample(spark, rough_dir))

@@ -49,11 +49,13 @@ def deliver_with_crash(deliver, monkeypatch):
     return run
 
 
-def test_a_late_original_replaces_its_copy_and_other_months_stay(warehouse, deliver, deliver_with_crash):
+def test_a_late_original_replaces_its_copy_and_other_months_stay(
+    warehouse, deliver, deliver_with_crash
+):
     def february_files() -> list[str]:
         return [file for file in warehouse.read(tables.FACTS).inputFiles() if "=2025-02-01" in file]
 
-    others = trip("2025-01-20 08:00:00", tip_amount=5.0), trip("2025-02-02 08:00:00", tip_amount=7.0)
+    others = trip("2025-01-20 08:00", tip_amount=5.0), trip("2025-02-02 08:00", tip_amount=7.0)
     deliver(live_tables.upsert_facts, RESENT, *others)
     assert rows_of(warehouse.read(tables.FACTS), "tip_amount") == [(0.0,), (5.0,), (7.0,)]
     february = february_files()
@@ -76,7 +78,12 @@ def test_a_group_left_without_trips_leaves_the_daily_mart(warehouse, deliver):
 
 
 def test_a_late_trip_joins_two_spells_even_after_a_month_was_lost(warehouse, deliver):
-    times = ["2025-01-05 12:00:00", "2025-01-31 23:40:00", "2025-02-01 00:10:00", "2025-02-01 00:25:00.000001"]
+    times = [
+        "2025-01-05 12:00:00",
+        "2025-01-31 23:40:00",
+        "2025-02-01 00:10:00",
+        "2025-02-01 00:25:00.000001",
+    ]
     deliver(live_tables.track_busy_spells, *map(trip, times))
     assert warehouse.read(live_tables.BUSY_SPELLS).count() == 4
 
@@ -91,7 +98,9 @@ def test_a_late_trip_joins_two_spells_even_after_a_month_was_lost(warehouse, del
     ]
 
 
-def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(warehouse, deliver, deliver_with_crash):
+def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
+    warehouse, deliver, deliver_with_crash
+):
     rows = [trip(), trip(seconds=0), trip(seconds=0, _source_file=None)]
     deliver(intake.flag_and_quarantine, *rows)
     deliver_with_crash(intake.flag_and_quarantine, *rows[:2])

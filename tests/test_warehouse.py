@@ -69,7 +69,9 @@ def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path):
 
 def test_scratch_data_lies_in_the_shared_folder(spark):
     folder = session.shared_folder(spark)
-    assert all(folder.split(":")[-1] in file for file in session.materialize(spark.range(3)).inputFiles())
+    assert all(
+        folder.split(":")[-1] in file for file in session.materialize(spark.range(3)).inputFiles()
+    )
     assert session.scratch_folder(spark, "a") != session.scratch_folder(spark, "a")
 
 

@@ -17,7 +17,7 @@ MISSING_LABEL = "Inconnu"
 
 
 def top_demand(facts: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame:
-    """The busiest combinations of pickup zone, hour and payment type, and what a trip earns there."""
+    """The busiest combinations of pickup zone, hour and payment type, with their earnings."""
     grain = ("pickup_zone_key", "pickup_hour", "payment_type_key")
     busiest_first = [F.desc("nb_trips"), *map(F.asc_nulls_last, grain)]
     top = (

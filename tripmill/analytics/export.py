@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tripmill.model.dimensions import CODE_LISTS, join_calendar, join_codes, join_zone
 from tripmill.schemas import BUSINESS_KEY
 from tripmill.sources.tables import MONTH, Table
+from tripmill.sources.warehouse import Warehouse
 
 TRIP_EXPORT = Table(
     "marts",
@@ -34,3 +35,11 @@ def label_trips(facts: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFra
         names = {f"{end}_zone_name": "zone_name", f"{end}_borough": "borough"}
         trips = join_zone(trips, zones, f"{end}_zone_key", **names)
     return trips.selectExpr(*TRIP_EXPORT.schema)
+
+
+def export_trips(
+    warehouse: Warehouse, facts: DataFrame, zones: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """Replace the export, which has one folder per file month, and read it back."""
+    warehouse.rebuild_table(TRIP_EXPORT, label_trips(facts, zones, dates))
+    return warehouse.read(TRIP_EXPORT)

@@ -101,5 +101,5 @@ def zone_service_areas(facts: DataFrame) -> DataFrame:
     areas = members.groupBy("component").agg(
         F.expr("min(node) AS area_key"), F.expr("count(*) AS area_size")
     )
-    placed = members.join(areas, "component").selectExpr("node AS zone_key", "area_key", "area_size")
-    return partners.join(placed, "zone_key")
+    placed = members.join(areas, "component").withColumnRenamed("node", "zone_key")
+    return partners.join(placed.drop("component"), "zone_key")

@@ -6,7 +6,7 @@ from tripmill.analytics import demand, export, fleet, network, revenue, sketches
 from tripmill.config import DEFAULTS, Settings
 from tripmill.model.dimensions import dim_date
 from tripmill.sources.data_folder import DataFolder
-from tripmill.sources.warehouse import stored
+from tripmill.sources.warehouse import Warehouse, stored
 
 
 def top_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +49,9 @@ def payment_mix_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payment_mix_by_zone(facts)
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each borough's daily revenue with a seven-day mean, month-to-date total and weekly change."""
     data = DataFolder(spark, data_dir)
     facts = data.facts(months=settings.calendar_months)
@@ -122,9 +124,11 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_routes(DataFolder(spark, data_dir).facts())
 
 
-def star_trip_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def star_trip_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every trip with the labels of all five dimensions, stored by file month and read back."""
     data = DataFolder(spark, data_dir)
     facts = data.facts("rate_code_key", "payment_type_key", "tip_amount")
     dates = dim_date(spark, settings.calendar_start, settings.calendar_end)
-    return stored(export.TRIP_EXPORT, export.label_trips(facts, data.zones(), dates))
+    return export.export_trips(Warehouse.scratch(spark), facts, data.zones(), dates)

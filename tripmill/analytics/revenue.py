@@ -50,7 +50,8 @@ def payment_mix_by_zone(facts: DataFrame) -> DataFrame:
     """Per pickup zone, the use and mean revenue of each way to pay, and how well cards tip."""
     kinds = {"flex": FLEX_FARE, "card": CARD, "cash": CASH}
     paid_by = {kind: f"FILTER (WHERE payment_type_key = {code})" for kind, code in kinds.items()}
-    tipped = f"FILTER (WHERE payment_type_key = {CARD} AND fare_amount > 0 AND tip_amount IS NOT NULL)"
+    tip_is_known = f"payment_type_key = {CARD} AND tip_amount IS NOT NULL"
+    tipped = f"FILTER (WHERE {tip_is_known} AND fare_amount > 0)"
     measures = [
         *(f"count(*) {only} AS nb_{kind}" for kind, only in paid_by.items()),
         f"count(*) - count_if(payment_type_key IN {tuple(kinds.values())}) AS nb_other",

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for when exact figures would cost a shuffle of all trips."""
+"""Estimates from summaries of fixed size, where exact figures would need far larger shuffles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ DISTINCT_SKETCHES = Table(
 
 # 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
+_MERGING_TASKS = 256
 
 
 def approx_revenue_quantiles(facts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -73,9 +74,17 @@ def approx_frequent_routes(facts: DataFrame, min_share: float = 0.002) -> DataFr
     most_reported = round(2 / min_share)
     # The sketch errs by at most 3.5 / capacity of all trips.
     capacity = round(20 / min_share)
-    routes = f"approx_top_k(concat_ws(' ', {', '.join(ROUTE)}), {most_reported}, {capacity})"
+    route = f"concat_ws(' ', {', '.join(ROUTE)})"
+    # The tasks' sketches are merged in two steps, so that no one task receives all of them.
+    merged = facts.groupBy(F.expr(f"pmod(spark_partition_id(), {_MERGING_TASKS})")).agg(
+        F.expr(f"approx_top_k_accumulate({route}, {capacity}) AS sketch"),
+        F.expr("count(*) AS nb_trips"),
+    )
+    routes = f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {most_reported})"
+    # Spark fails to combine no sketches at all. With a constant key, tasks without rows never try.
     return (
-        facts.selectExpr(f"{routes} AS routes", "count(*) AS nb_all_trips")
+        merged.groupBy(F.lit("all"))
+        .agg(F.expr(f"{routes} AS routes"), F.expr("sum(nb_trips) AS nb_all_trips"))
         .selectExpr("inline(routes)", "nb_all_trips")
         .where(f"count >= {0.75 * min_share}D * nb_all_trips")
         .selectExpr(

@@ -52,7 +52,8 @@ def _show(rows: DataFrame) -> int:
 def _report(results: Iterable[monthly.MonthResult]) -> int:
     status = DONE
     for result in results:
-        print(month_label(result.month), result.outcome, *(f"{k}={v}" for k, v in result.figures.items()))
+        figures = (f"{name}={value}" for name, value in result.figures.items())
+        print(month_label(result.month), result.outcome, *figures)
         status = status if result.published else REFUSED
     return status
 
@@ -129,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
-        options = commands.add_parser(name, parents=parents, help=job.__doc__, description=job.__doc__)
+        options = commands.add_parser(
+            name, parents=parents, help=job.__doc__, description=job.__doc__
+        )
         options.set_defaults(job=job)
         return options
 

@@ -63,7 +63,7 @@ def learn_normal_trips(facts: DataFrame, min_peers: int = 30) -> DataFrame:
     values = (
         _banded(facts)
         .selectExpr("distance_band", "rate_code_key", f"posexplode(array({binned})) AS (no, value)")
-        .selectExpr("* EXCEPT (rate_code_key)", "explode(array(rate_code_key, NULL)) AS rate_code_key")
+        .withColumn("rate_code_key", F.expr("explode(array(rate_code_key, NULL))"))
     )
     peers = ("distance_band", "rate_code_key")
     low, median, high = (value_at("value", f"group_size * {share}") for share in (0.1, 0.5, 0.9))
@@ -88,7 +88,8 @@ def score_trips(facts: DataFrame, normal: DataFrame, suspect_from: float = 6) ->
     """
     entries = f"struct({', '.join(MEASURES)})"
     by_tariff = normal.selectExpr("distance_band", "rate_code_key", f"{entries} AS close_peers")
-    by_band = normal.where("rate_code_key IS NULL").selectExpr("distance_band", f"{entries} AS peers")
+    any_tariff = normal.where("rate_code_key IS NULL")
+    by_band = any_tariff.selectExpr("distance_band", f"{entries} AS peers")
     judged = (
         _banded(facts)
         .join(by_tariff, ["distance_band", "rate_code_key"], "left")
@@ -97,11 +98,13 @@ def score_trips(facts: DataFrame, normal: DataFrame, suspect_from: float = 6) ->
 
     def deviation(name: str, measure: Measure) -> str:
         usual = f"coalesce(close_peers.{name}, peers.{name})"
-        miss = f"abs({measure.value} - {usual}.median) / greatest({usual}.spread, {measure.min_spread})"
+        spread = f"greatest({usual}.spread, {measure.min_spread})"
+        miss = f"abs({measure.value} - {usual}.median) / {spread}"
         return f"coalesce(nanvl({miss}, double('inf')), 0) AS {name}"
 
     reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in MEASURES)
-    return judged.selectExpr(*BUSINESS_KEY, *(deviation(*item) for item in MEASURES.items())).selectExpr(
+    deviations = judged.selectExpr(*BUSINESS_KEY, *(deviation(*item) for item in MEASURES.items()))
+    return deviations.selectExpr(
         *BUSINESS_KEY,
         f"greatest({', '.join(MEASURES)}) AS anomaly_score",
         f"CASE anomaly_score {reasons} END AS main_reason",

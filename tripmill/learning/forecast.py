@@ -28,12 +28,9 @@ def forecast_week(
         f"if(day_no < 0, pow(2, day_no / {half_life_days}), NULL) AS weight",
     )
     # The weight of the history of each day of the week. Days without any trip count as missing.
-    exposure = (
-        counts.where("day_no < 0")
-        .select("day_no", "weight")
-        .distinct()
-        .agg(F.array(*(F.expr(f"sum(weight) FILTER (WHERE pmod(day_no, 7) = {n})") for n in range(7))))
-    )
+    weekdays = ", ".join(f"sum(weight) FILTER (WHERE pmod(day_no, 7) = {n})" for n in range(7))
+    days = counts.where("day_no < 0").select("day_no", "weight").distinct()
+    exposure = days.selectExpr(f"array({weekdays})")
     per_zone = (
         counts.groupBy("pickup_zone_key", "slot")
         .agg(

@@ -16,7 +16,10 @@ def fit_tariffs(facts: DataFrame, min_trips: int = 10) -> DataFrame:
     The fit is null for a month with fewer than `min_trips` trips or without a unique solution.
     """
     trips = facts.where(f"rate_code_key = {STANDARD_RATE}").selectExpr(
-        "source_file_month", "trip_distance_miles AS d", "trip_duration_min AS t", "fare_amount AS f"
+        "source_file_month",
+        "trip_distance_miles AS d",
+        "trip_duration_min AS t",
+        "fare_amount AS f",
     )
     moments = (
         trips.where("d IS NOT NULL AND f IS NOT NULL")

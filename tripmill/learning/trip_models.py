@@ -24,11 +24,11 @@ _CIRCUMSTANCES = {
     "origin": "pickup_zone_key",
     "destination": "dropoff_zone_key",
     "time_slot": "pickup_hour + if(is_weekend, 24, 0)",
-    "tariff": "rate_code_key",
     "distance_band": "floor(3 * log2(trip_distance_miles))",
 }
 _TIP_TRAITS = _CIRCUMSTANCES | {
     "vendor": "vendor_key",
+    "tariff": "rate_code_key",
     "fare_band": "floor(3 * log2(fare_amount))",
 }
 _HASHED_FEATURES = 1 << 14
@@ -98,7 +98,8 @@ def predict_durations(facts: DataFrame, path: str) -> DataFrame:
 
 def _card_trips(facts: DataFrame) -> DataFrame:
     tipped = facts.where("tip_rate_pct IS NOT NULL")
-    return _with_traits(tipped, _TIP_TRAITS | {"is_generous": f"tip_rate_pct >= {GENEROUS_TIP_PCT}"})
+    is_generous = F.col("tip_rate_pct") >= GENEROUS_TIP_PCT
+    return _with_traits(tipped, _TIP_TRAITS).withColumn("is_generous", is_generous)
 
 
 def train_tip_model(facts: DataFrame, path: str) -> None:

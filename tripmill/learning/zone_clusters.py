@@ -49,14 +49,18 @@ def cluster_zones(facts: DataFrame, clusters: int = 4, min_trips: int = 50) -> D
 
     A cluster goes by its smallest zone key. There are never more clusters than distinct profiles.
     """
+    if clusters < 2:
+        raise ValueError(f"at least two clusters are needed, not {clusters}")
     profiles = cut_lineage(hourly_profiles(facts, min_trips))
     clusters = min(clusters, profiles.select("profile").distinct().count())
-    if clusters > 1:
-        profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = _best_split(profiles, clusters).transform(profiles)
-    else:
-        assigned = profiles.withColumn("prediction", F.lit(0))
+    if clusters <= 1:
+        only_key = profiles.agg(F.min("pickup_zone_key")).scalar()
+        return profiles.drop("profile").withColumns(
+            {"cluster_key": only_key, "centre_distance": F.lit(0.0)}
+        )
 
+    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    assigned = _best_split(profiles, clusters).transform(profiles)
     means = ", ".join(f"avg(profile[{hour}])" for hour in range(24))
     centres = assigned.groupBy("prediction").agg(
         F.expr("min(pickup_zone_key) AS cluster_key"), F.expr(f"array({means}) AS centre")

@@ -128,7 +128,9 @@ def join_zone(rows: DataFrame, zones: DataFrame, key: str, **attributes: str) ->
     return rows.join(zones.selectExpr(f"zone_key AS {key}", *picked), key, "left")
 
 
-def join_calendar(rows: DataFrame, dates: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
-    """Add calendar `attributes` by `pickup_date_key`; by default, drop days outside the calendar."""
+def join_calendar(
+    rows: DataFrame, dates: DataFrame, *attributes: str, how: str = "inner"
+) -> DataFrame:
+    """Add calendar `attributes` by `pickup_date_key`; by default, drop unlisted days."""
     calendar = dates.selectExpr("date_key AS pickup_date_key", *attributes)
     return rows.join(calendar, "pickup_date_key", how)

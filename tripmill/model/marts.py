@@ -74,7 +74,7 @@ def mart_daily_revenue(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def demand_summary(facts: DataFrame) -> DataFrame:
-    """Trips, active days and tallies of the demand measures per file month, zone, hour and day type.
+    """Trips, active days and tallies of the measures per file month, zone, hour and day type.
 
     A fact lies in its file month, so one bit per day of the month counts distinct days without
     a second shuffle, and the counts of different months add up.

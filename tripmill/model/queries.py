@@ -41,7 +41,7 @@ def dim_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     """The stored calendar, with the number of trips on each of its days."""
     calendar = stored(tables.DIM_DATE, _calendar(spark, settings))
     trips = DataFolder(spark, data_dir).facts(months=settings.calendar_months)
-    counts = trips.groupBy(F.expr("pickup_date_key AS date_key")).agg(F.expr("count(*) AS nb_trips"))
+    counts = trips.groupBy("pickup_date_key").count().toDF("date_key", "nb_trips")
     return calendar.join(counts, "date_key", "left").fillna(0, "nb_trips")
 
 
@@ -58,7 +58,9 @@ def code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         {tables.CODE_DIMENSIONS[name]: rows for name, rows in dimensions.code_tables(spark).items()}
     )
     listed = union_all(
-        warehouse.read(table).select(F.lit(name), "*").toDF("dimension_name", "code_key", "code_label")
+        warehouse.read(table)
+        .select(F.lit(name), "*")
+        .toDF("dimension_name", "code_key", "code_label")
         for name, table in tables.CODE_DIMENSIONS.items()
     )
     trips = DataFolder(spark, data_dir).facts("payment_type_key", "rate_code_key")
@@ -73,7 +75,9 @@ def code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.join(uses, ["dimension_name", "code_key"], "left").fillna(0, "nb_trips")
 
 
-def mart_daily_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mart_daily_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored mart of trips, money and miles per calendar day and payment type."""
     trips = DataFolder(spark, data_dir).facts(
         "payment_type_key", "tip_amount", "surcharges_amount", months=settings.calendar_months

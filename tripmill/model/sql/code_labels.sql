@@ -1,12 +1,22 @@
 -- The codes of the trip record format, with their published labels.
-SELECT 'payment_type' AS dimension_name, unnest([0, 1, 2, 3, 4, 5, 6]::BIGINT[]) AS code_key,
-    unnest(['Flex Fare trip', 'Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown',
-        'Voided trip']) AS code_label
-UNION ALL
-SELECT 'rate_code', unnest([1, 2, 3, 4, 5, 6, 99]),
-    unnest(['Standard rate', 'JFK', 'Newark', 'Nassau or Westchester', 'Negotiated fare',
-        'Group ride', 'Null or unknown'])
-UNION ALL
-SELECT 'vendor', unnest([1, 2, 6, 7]),
-    unnest(['Creative Mobile Technologies, LLC', 'Curb Mobility, LLC', 'Myle Technologies Inc',
-        'Helix'])
+SELECT dimension_name, CAST(code_key AS BIGINT) AS code_key, code_label
+FROM (VALUES
+    ('payment_type', 0, 'Flex Fare trip'),
+    ('payment_type', 1, 'Credit card'),
+    ('payment_type', 2, 'Cash'),
+    ('payment_type', 3, 'No charge'),
+    ('payment_type', 4, 'Dispute'),
+    ('payment_type', 5, 'Unknown'),
+    ('payment_type', 6, 'Voided trip'),
+    ('rate_code', 1, 'Standard rate'),
+    ('rate_code', 2, 'JFK'),
+    ('rate_code', 3, 'Newark'),
+    ('rate_code', 4, 'Nassau or Westchester'),
+    ('rate_code', 5, 'Negotiated fare'),
+    ('rate_code', 6, 'Group ride'),
+    ('rate_code', 99, 'Null or unknown'),
+    ('vendor', 1, 'Creative Mobile Technologies, LLC'),
+    ('vendor', 2, 'Curb Mobility, LLC'),
+    ('vendor', 6, 'Myle Technologies Inc'),
+    ('vendor', 7, 'Helix')
+) AS codes(dimension_name, code_key, code_label)

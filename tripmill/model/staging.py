@@ -78,17 +78,13 @@ def _require_columns(raw: DataFrame, schema: schemas.Schema) -> None:
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Raw trips under their business names, with defaults filled and their file month."""
     _require_columns(raw, schemas.RAW_TRIPS)
-    derived = {
-        "is_store_and_forward": F.expr("store_and_fwd_flag = 'Y'"),
-        "source_file_month": source_month("_source_file"),
-    }
-    columns = [
-        derived[name].alias(name)
-        if name in derived
-        else F.expr(f"CAST({RAW_NAMES.get(name, name)} AS {kind}) AS {name}")
+    sources = RAW_NAMES | {"is_store_and_forward": "store_and_fwd_flag = 'Y'"}
+    columns = (
+        f"CAST({sources.get(name, name)} AS {kind}) AS {name}"
         for name, kind in schemas.STAGED_TRIPS.items()
-    ]
-    return fill_defaults(raw.select(columns), NULL_DEFAULTS)
+    )
+    dated = raw.withColumn("source_file_month", source_month("_source_file"))
+    return fill_defaults(dated.selectExpr(*columns), NULL_DEFAULTS)
 
 
 def stage_zones(raw_zones: DataFrame) -> DataFrame:

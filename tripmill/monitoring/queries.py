@@ -45,4 +45,5 @@ def usage_rollup(
 def daily_load_cost(spark: SparkSession, data_dir: str, name: str = LOADING_RESOURCE) -> DataFrame:
     """Each day's compute credits against the rows loaded that day."""
     data = DataFolder(spark, data_dir)
-    return reports.daily_load_cost(data.table("warehouse_metering"), data.table("load_ledger"), name)
+    metering, ledger = data.table("warehouse_metering"), data.table("load_ledger")
+    return reports.daily_load_cost(metering, ledger, name)

@@ -103,7 +103,7 @@ def daily_load_cost(metering: DataFrame, ledger: DataFrame, name: str) -> DataFr
             F.expr("coalesce(sum(credits_used), 0) AS credits"),
             F.expr("count(is_attempt) AS nb_attempts"),
             F.expr(f"count_if(status = '{FAILED}') AS nb_failed"),
-            F.expr(f"coalesce(sum(row_count) FILTER (WHERE status = '{LOADED}'), 0) AS rows_loaded"),
+            F.expr(f"coalesce(sum(if(status = '{LOADED}', row_count, 0)), 0) AS rows_loaded"),
         )
         .selectExpr("*", "try_divide(credits, rows_loaded) * 1e6 AS credits_per_million_rows")
     )

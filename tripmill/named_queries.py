@@ -1,4 +1,4 @@
-"""Finding a query by name. Each package's `queries` module holds functions of `(spark, data_dir)`."""
+"""Finding a query by name. Each package's `queries` are functions of `(spark, data_dir)`."""
 
 import importlib
 import inspect

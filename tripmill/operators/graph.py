@@ -52,15 +52,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     `edges` has those three columns, one row per pair and no negative cost. Each step extends the
     paths that have just improved by all known paths, doubling the number of edges covered.
     """
-    best = cut_lineage(edges.where("source != target").selectExpr("*", "true AS improved"))
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    best = materialize(edges.where("source != target").selectExpr("*", "true AS improved"))
     while not (fresh := best.where("improved")).isEmpty():
+        # Few rows make much work here, and Spark would size the tasks by the rows.
         extended = (
-            fresh.selectExpr("source", "target AS via", "cost AS first_part")
+            fresh.repartition(tasks, "source")
+            .selectExpr("source", "target AS via", "cost AS first_part")
             .join(best.selectExpr("source AS via", "target", "cost"), "via")
             .where("source != target")
             .selectExpr("source", "target", "first_part + cost AS cost", "NULL AS known_cost")
         )
-        best = cut_lineage(
+        best = materialize(
             extended.union(best.select("source", "target", "cost", "cost"))
             .groupBy("source", "target")
             .agg(

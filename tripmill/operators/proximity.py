@@ -36,7 +36,8 @@ def cluster_nearby(
         placed.groupBy("node")
         .agg(*measures)
         .join(components, "node", "left")
-        .selectExpr("node.keys.*", "coalesce(component, node) AS cluster", "* EXCEPT (node, component)")
+        .withColumn("cluster", F.coalesce("component", "node"))
+        .selectExpr("node.keys.*", "* EXCEPT (node, component)")
     )
 
 

@@ -51,8 +51,8 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
             "_time", F.expr(f"aggregate(sequence(1, _no), 0D, (t, i) -> t + {gap_before('i')})")
         )
     )
+    # Joined as a struct, groups match even where they hold nulls.
     drawn = _lowest(copies, group, "_time", size).withColumn("_group", F.struct(*group))
     sizes = distinct.groupBy(*group).agg(F.sum("_copies").alias("group_size"))
-    return drawn.join(sizes.select(F.struct(*group).alias("_group"), "group_size"), "_group").select(
-        *rows.columns, F.col("place").alias("sample_no"), "group_size"
-    )
+    sized = drawn.join(sizes.select(F.struct(*group).alias("_group"), "group_size"), "_group")
+    return sized.select(*rows.columns, F.col("place").alias("sample_no"), "group_size")

@@ -89,7 +89,8 @@ def wait_for_next(
     # So every slice also shows its first awaited event to the period before its own.
     period = f"slice DIV {tolerance // slice_length + 1}"
     shown = slices.selectExpr(
-        "* EXCEPT (waiting)", f"stack(2, {period}, waiting, {period} - 1, NULL) AS (period, waiting)"
+        "* EXCEPT (waiting)",
+        f"stack(2, {period}, waiting, {period} - 1, NULL) AS (period, waiting)",
     )
     wait = "coalesce(next_in_slice, next_after_slice) - at"
     return (

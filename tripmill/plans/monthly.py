@@ -74,6 +74,7 @@ class MonthlyRun:
         self.settings = settings
         self.months = sorted({as_month(month) for month in months})
         self._failures: dict[date, MonthResult] = {}
+        self._flagged_months: list[date] = []
         self._earlier_statuses: DataFrame | None = None
         self._is_cleaned = False
 
@@ -109,8 +110,7 @@ class MonthlyRun:
             run_together(self.warehouse.spark, self._store_facts, self._rebuild_dimensions)
             self._check_facts()
         if self.passing:
-            merges = [partial(mart.merge_months, self.warehouse, self.passing) for mart in FACT_MARTS]
-            run_together(self.warehouse.spark, *merges, self._rebuild_quality_mart)
+            self._rebuild_marts()
         return [self._failures.get(month, MonthResult(month)) for month in self.months]
 
     def _apply_gate(self, gate: str, verdicts: DataFrame) -> None:
@@ -130,7 +130,9 @@ class MonthlyRun:
     def _flag(self, raw: DataFrame) -> None:
         warehouse, months = self.warehouse, self.passing
         if flagged_before := warehouse.stored_months(tables.STATUS_SUMMARY, months[1:]):
-            self._earlier_statuses = cut_lineage(warehouse.read(tables.STATUS_SUMMARY, flagged_before))
+            earlier = warehouse.read(tables.STATUS_SUMMARY, flagged_before)
+            self._earlier_statuses = cut_lineage(earlier)
+        self._flagged_months = months
         flagged = flag_trips(stage_trips(raw_of_months(raw, months)), self.settings)
         warehouse.replace_months(tables.FLAGGED, flagged, months)
         statuses = marts.status_summary(warehouse.read(tables.FLAGGED, months))
@@ -152,27 +154,28 @@ class MonthlyRun:
 
     def _check_facts(self) -> None:
         read = self.warehouse.read
-        self._apply_gate("check_unique_key", gates.check_unique_key(read(tables.FACTS), self.passing))
+        verdicts = gates.check_unique_key(read(tables.FACTS), self.passing)
+        self._apply_gate("check_unique_key", verdicts)
         if self.passing and self.settings.extra_gates:
-            verdicts = gates.check_share_gates(
-                read(tables.ENRICHED, self.passing), read(tables.DIM_ZONE), self.settings.extra_gates
-            )
+            trips, zones = read(tables.ENRICHED, self.passing), read(tables.DIM_ZONE)
+            verdicts = gates.check_share_gates(trips, zones, self.settings.extra_gates)
             verdicts = verdicts.withColumnRenamed(tables.MONTH, "run_month").drop("month_passed")
             self._apply_gate("check_share_gates", verdicts)
 
+    def _rebuild_marts(self) -> None:
+        merges = (partial(mart.merge_months, self.warehouse, self.passing) for mart in FACT_MARTS)
+        run_together(self.warehouse.spark, *merges, self._rebuild_quality_mart)
+
     def _rebuild_quality_mart(self) -> None:
         # Run one by one, the failed months at the end would only be flagged after the last
         # rebuild of this mart. So it shows them as they were before the run.
-        is_later = among_dates(tables.MONTH, (m for m in self._flagged() if m > self.passing[-1]))
+        later = [month for month in self._flagged_months if month > self.passing[-1]]
+        is_later = among_dates(tables.MONTH, later)
         statuses = self.warehouse.read(tables.STATUS_SUMMARY).where(~is_later)
         if self._earlier_statuses is not None:
             statuses = statuses.union(self._earlier_statuses.where(is_later))
         self.warehouse.rebuild_table(tables.DATA_QUALITY, marts.assemble_data_quality(statuses))
 
-    def _flagged(self) -> list[date]:
-        missing = {m for m, result in self._failures.items() if result.outcome == "month_missing"}
-        return [month for month in self.months if month not in missing]
-
 
 def process_month(
     warehouse: Warehouse, month: str | date, settings: Settings = DEFAULTS

@@ -132,7 +132,7 @@ def replace_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand mart after merging each month in turn, replaying February and withdrawing April."""
+    """The demand mart after merging month by month, replaying February and withdrawing April."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
     raw = data.raw_trips()
     warehouse.rebuild_tables({tables.FACTS: facts_from_raw(raw), tables.DIM_ZONE: data.zones()})

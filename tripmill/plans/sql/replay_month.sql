@@ -12,7 +12,8 @@ SELECT table_name, nb_rows AS rows_before, nb_rows AS rows_after, revenue AS rev
 FROM (
     SELECT 'raw', count(*), sum(total_amount) FROM yellow_tripdata
     UNION ALL
-    SELECT 'flagged', count(*), sum(total_amount) FROM flag_trips JOIN runs USING (source_file_month)
+    SELECT 'flagged', count(*), sum(total_amount)
+    FROM flag_trips JOIN runs USING (source_file_month)
     UNION ALL
     SELECT unnest(['enriched', 'fct_trips']), count(*), sum(total_amount) FROM facts
     UNION ALL
@@ -24,5 +25,6 @@ FROM (
     FROM mart_daily_revenue WHERE full_date IN (SELECT pickup_date FROM facts)
 ) AS totals(table_name, nb_rows, revenue)
 UNION ALL
-SELECT 'mart_data_quality', count(*) FILTER (shown_before), count(*) FILTER (shown_after), NULL, NULL
+SELECT 'mart_data_quality', count(*) FILTER (shown_before), count(*) FILTER (shown_after),
+    NULL, NULL
 FROM mart_data_quality JOIN runs USING (source_file_month)

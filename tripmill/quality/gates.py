@@ -1,4 +1,4 @@
-"""Yes-or-no checks. Each returns `passed` with the figures behind it; only true counts as a pass."""
+"""Yes-or-no checks. Each returns `passed` with the figures behind it; a null does not pass."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -82,7 +82,9 @@ def check_unique_key_overall(rows: DataFrame, key: str = "trip_sk") -> DataFrame
     )
 
 
-def check_share_gates(enriched: DataFrame, zones: DataFrame, gates: Sequence[ShareGate]) -> DataFrame:
+def check_share_gates(
+    enriched: DataFrame, zones: DataFrame, gates: Sequence[ShareGate]
+) -> DataFrame:
     """Per month with trips and per gate: do strictly fewer trips meet its condition than allowed?
 
     A zone is known if `zones` lists it as a real place. All gates share one pass over the trips.
@@ -153,7 +155,7 @@ def _violations(
 
 
 def check_amount_decimals(raw: DataFrame) -> DataFrame:
-    """Per file: did fares and totals keep their decimals? Shows one row, with decimals if it can."""
+    """Per file: did fares and totals keep their decimals? Shows one row, with them if it can."""
     marked = raw.selectExpr(
         "_source_file AS source_file",
         "fare_amount",

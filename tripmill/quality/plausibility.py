@@ -30,10 +30,13 @@ def fare_outliers(facts: DataFrame, min_trips: int = 10, spreads: float = 3) ->
     )
     fare, q1, q3 = map(millionths, ("fare_amount", "q1_fare", "q3_fare"))
     margin = f"{spreads} * ({q3} - {q1})"
-    side = f"CASE WHEN {fare} > {q3} + {margin} THEN 'high' WHEN {fare} < {q1} - {margin} THEN 'low' END"
+    side = F.expr(f"""
+        CASE WHEN {fare} > {q3} + {margin} THEN 'high'
+             WHEN {fare} < {q1} - {margin} THEN 'low' END
+    """)
     return (
         facts.join(materialize(quartiles), list(ROUTE))
-        .selectExpr(*BUSINESS_KEY, "nb_route_trips", "q1_fare", "q3_fare", f"{side} AS outlier_side")
+        .select(*BUSINESS_KEY, "nb_route_trips", "q1_fare", "q3_fare", side.alias("outlier_side"))
         .where("outlier_side IS NOT NULL")
     )
 

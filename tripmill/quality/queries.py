@@ -12,6 +12,7 @@ from tripmill.model.cleaning import valid_trips
 from tripmill.model.dimensions import dim_date
 from tripmill.model.facts import enrich_trips
 from tripmill.months import month_range
+from tripmill.operators.combine import union_all
 from tripmill.quality import gates, plausibility, profiling, reconciliation, rejections, repeats
 from tripmill.schemas import BUSINESS_KEY
 from tripmill.sources.data_folder import DELIVERED_TABLES, DataFolder
@@ -57,8 +58,10 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate: no trip key occurs twice, per month and overall, before and after deduplication."""
     data = DataFolder(spark, data_dir)
     valid = valid_trips(data.flagged()).withColumn("trip_sk", surrogate_key(BUSINESS_KEY))
-    before, after = map(gates.check_unique_key_overall, (valid, data.facts()))
-    return before.selectExpr("'valid' AS relation_name", "*").union(after.selectExpr("'facts'", "*"))
+    return union_all(
+        gates.check_unique_key_overall(rows).selectExpr(f"'{name}' AS relation_name", "*")
+        for name, rows in {"valid": valid, "facts": data.facts()}.items()
+    )
 
 
 def check_raw_contract(spark: SparkSession, data_dir: str) -> DataFrame:

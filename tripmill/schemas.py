@@ -26,7 +26,12 @@ TRIP_FILE = {
     "airport_fee": "double",
     "cbd_congestion_fee": "double",
 }
-ZONE_FILE = {"locationid": "bigint", "borough": "string", "zone": "string", "service_zone": "string"}
+ZONE_FILE = {
+    "locationid": "bigint",
+    "borough": "string",
+    "zone": "string",
+    "service_zone": "string",
+}
 LINEAGE = {"_source_file": "string", "_loaded_at": "timestamp_ntz"}
 
 RAW_TRIPS = TRIP_FILE | LINEAGE

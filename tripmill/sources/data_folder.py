@@ -52,8 +52,8 @@ class DataFolder:
 
     def facts(self, *details: str, months: Collection[date] | None = None) -> DataFrame:
         """The facts of all or some file months. For `details`, see `facts_from_raw`."""
-        raw = self.raw_trips()
-        return facts_from_raw(raw if months is None else raw_of_months(raw, months), details=details)
+        raw = self.raw_trips() if months is None else raw_of_months(self.raw_trips(), months)
+        return facts_from_raw(raw, details=details)
 
     def zones(self) -> DataFrame:
         return dim_zone(stage_zones(self.raw_zones()))

@@ -45,8 +45,9 @@ class LoadAborted(RuntimeError):
     """A load was refused and added nothing. `attempts` says what was found in each file."""
 
     def __init__(self, attempts: Sequence[Attempt]):
-        faults = (f"{entry.file_name}: {entry.first_error}" for entry in attempts if entry.first_error)
-        super().__init__(f"nothing was loaded; {'; '.join(faults)}")
+        faulty = (entry for entry in attempts if entry.first_error)
+        faults = "; ".join(f"{entry.file_name}: {entry.first_error}" for entry in faulty)
+        super().__init__(f"nothing was loaded; {faults}")
         self.attempts = tuple(attempts)
 
 

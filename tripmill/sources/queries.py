@@ -126,7 +126,7 @@ def load_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone dimension after merging the zone lists, with each change and the trips it touches."""
+    """The zone dimension after merging the zone lists, with each change and its trips."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
     warehouse.rebuild_table(tables.RAW_ZONES, data.raw_zones())
     zone_lists.load_zone_lists(warehouse, data.table("zone_csv_lines"))

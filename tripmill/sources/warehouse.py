@@ -55,7 +55,9 @@ class Warehouse:
         self._creation_lock = threading.Lock()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, archives: Mapping[Table, str] | None = None) -> "Warehouse":
+    def scratch(
+        cls, spark: SparkSession, archives: Mapping[Table, str] | None = None
+    ) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), archives=archives)
 
@@ -162,7 +164,8 @@ class Warehouse:
 
     def _register(self, table: Table) -> None:
         name, folder = self.sql_name(table), self.location(table)
-        partitioning = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
+        column = table.partition_column
+        partitioning = f"PARTITIONED BY ({column})" if column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}"
             f" COMMENT {_quoted(table.comment)} LOCATION {_quoted(folder)}"

@@ -36,8 +36,8 @@ def load_zone_lists(
     load. Returns the new ledger entries, in which a refused file has the status `failed`.
     """
     now = wall_time(loaded_at or ledger.load_time())
-    pending = lines.join(ledger.successful_loads(warehouse, RAW_ZONE_LISTS), "file_name", "left_anti")
-    texts = parse_by_header(pending, schemas.ZONE_FILE)
+    loaded = ledger.successful_loads(warehouse, RAW_ZONE_LISTS)
+    texts = parse_by_header(lines.join(loaded, "file_name", "left_anti"), schemas.ZONE_FILE)
     findings = (
         texts.withColumn("bad", bad_values(texts, schemas.ZONE_FILE, round_text=False))
         .groupBy("file_name")

@@ -20,7 +20,9 @@ from tripmill.streaming.arrivals import start
 NO_FILE_MONTH = "no_file_month"
 
 _JUDGED = schemas.STAGED_TRIPS | {"status": "string", "batch_id": "bigint"}
-ACCEPTED = Table("intermediate", "accepted", "Streamed rows that break no rule", _JUDGED, "batch_id")
+ACCEPTED = Table(
+    "intermediate", "accepted", "Streamed rows that break no rule", _JUDGED, "batch_id"
+)
 QUARANTINE = Table(
     "intermediate", "quarantine", "Streamed rows held back, with the reason", _JUDGED, "batch_id"
 )
