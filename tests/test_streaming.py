@@ -66,6 +66,14 @@ def test_a_late_original_replaces_its_copy_and_other_months_stay(
     assert february_files() == february != []
 
 
+def test_a_new_day_is_added_without_rewriting_its_month(warehouse, deliver):
+    deliver(live_tables.upsert_facts, trip("2025-01-15 08:00"))
+    first_files = set(warehouse.read(tables.FACTS).inputFiles())
+    deliver(live_tables.upsert_facts, trip("2025-01-16 08:00"))
+    assert first_files < set(warehouse.read(tables.FACTS).inputFiles())
+    assert warehouse.read(tables.FACTS).count() == 2
+
+
 def test_a_group_left_without_trips_leaves_the_daily_mart(warehouse, deliver):
     mart = live_tables.LIVE_DAILY_REVENUE
     deliver(live_tables.track_daily_revenue, RESENT, trip("2025-01-20 08:00:00", payment_type=4))

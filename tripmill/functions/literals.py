@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from tripmill.schemas import Schema, ddl
 
 
+def quoted(text: str) -> str:
+    """SQL for a string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def wall_time(value: datetime) -> Column:
     """A `timestamp_ntz` literal. `F.lit` would read the value in the machine's time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat()}'")

@@ -15,18 +15,19 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
-def _whole_seconds(time: str) -> str:
+def whole_seconds(time: str) -> str:
+    """SQL for `time` as a count of whole seconds from a fixed midnight."""
     return f"CAST({time} - {_ORIGIN} AS BIGINT)"
 
 
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from `start` to `end`, each first cut to a whole second."""
-    return F.expr(f"{_whole_seconds(end)} - {_whole_seconds(start)}")
+    return F.expr(f"{whole_seconds(end)} - {whole_seconds(start)}")
 
 
 def period_number(time: str, seconds: int) -> Column:
     """Which of the consecutive periods of `seconds` seconds holds `time`."""
-    return F.expr(f"{_whole_seconds(time)} DIV {seconds}")
+    return F.expr(f"{whole_seconds(time)} DIV {seconds}")
 
 
 def to_micros(time: str) -> Column:

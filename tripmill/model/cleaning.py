@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULTS, Settings
-from tripmill.functions.wallclock import seconds_between
+from tripmill.functions.literals import quoted
+from tripmill.functions.wallclock import seconds_between, whole_seconds
 
 VALID = "valid"
 
@@ -16,43 +17,45 @@ def trip_duration(pickup: str = "pickup_at", dropoff: str = "dropoff_at") -> Col
     return seconds_between(pickup, dropoff) / 60
 
 
-def lasts_over(max_minutes: float) -> Column:
-    """Whether a trip lasts longer than the limit."""
-    max_seconds = max_minutes * 60
+def lasts_over(max_minutes: float) -> str:
+    """SQL for whether a trip lasts longer than the limit, counted in whole seconds."""
+    limit = f"double('{round(max_minutes * 60, 6)}')"
     # Cutting the times adds at most a second, so one subtraction already clears most trips.
-    comes_close = F.expr("bigint(dropoff_at - pickup_at) + 1") > max_seconds
-    return comes_close & (seconds_between("pickup_at", "dropoff_at") > max_seconds)
+    comes_close = f"bigint(dropoff_at - pickup_at) + 1 > {limit}"
+    seconds = f"{whole_seconds('dropoff_at')} - {whole_seconds('pickup_at')}"
+    return f"{comes_close} AND {seconds} > {limit}"
 
 
-def distance_outside(max_miles: float) -> Column:
-    """Whether a trip has no positive distance, or one above the limit."""
-    return F.expr(f"trip_distance_miles <= 0 OR trip_distance_miles > double('{float(max_miles)}')")
+def distance_outside(max_miles: float) -> str:
+    """SQL for whether a trip has no positive distance, or one above the limit."""
+    return f"trip_distance_miles <= 0 OR trip_distance_miles > double('{float(max_miles)}')"
 
 
-def rejection_rules(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """The conditions that reject a staged trip, by name and in order of precedence.
+def rejection_rules(settings: Settings = DEFAULTS) -> dict[str, str]:
+    """The SQL conditions that reject a staged trip, by name and in order of precedence.
 
     A condition that is null does not hold, so a missing distance or amount rejects nothing.
     """
     rules = {
-        "timestamp_null": F.expr("pickup_at IS NULL OR dropoff_at IS NULL"),
-        "duration_non_positive": F.expr("dropoff_at <= pickup_at"),
+        "timestamp_null": "pickup_at IS NULL OR dropoff_at IS NULL",
+        "duration_non_positive": "dropoff_at <= pickup_at",
         "duration_too_long": lasts_over(settings.max_trip_duration_min),
-        "pickup_outside_file_month": F.expr("trunc(date(pickup_at), 'month') != source_file_month"),
+        "pickup_outside_file_month": "trunc(date(pickup_at), 'month') != source_file_month",
         "distance_out_of_range": distance_outside(settings.max_trip_distance_miles),
-        "amount_non_positive": F.expr("fare_amount < 0 OR total_amount <= 0"),
-        "zone_null": F.expr("pickup_zone_key IS NULL OR dropoff_zone_key IS NULL"),
+        "amount_non_positive": "fare_amount < 0 OR total_amount <= 0",
+        "zone_null": "pickup_zone_key IS NULL OR dropoff_zone_key IS NULL",
     }
     for rule in settings.extra_rules:
         if rule.name in rules or rule.name == VALID:
             raise ValueError(f"the rule name {rule.name!r} is taken")
-        rules[rule.name] = F.expr(rule.condition)
+        rules[rule.name] = rule.condition
     return rules
 
 
-def first_broken(rules: Mapping[str, Column]) -> Column:
+def first_broken(rules: Mapping[str, str]) -> Column:
     """The name of the first rule that holds, or null if none does."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in rules.items()))
+    cases = (f"WHEN {condition} THEN {quoted(name)}" for name, condition in rules.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def dated_trips(staged: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def source_month(file_name: str) -> Column:
     """)
 
 
-def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+def fill_defaults(rows: DataFrame, defaults: Mapping[str, int]) -> DataFrame:
     """Replace nulls by a default per column. Unlike `fillna`, this leaves NaN as it is."""
     return rows.withColumns(
-        {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
+        {name: F.expr(f"coalesce({name}, {default})") for name, default in defaults.items()}
     )
 
 

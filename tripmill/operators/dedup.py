@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,9 +15,9 @@ def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     if not order:
         return rows.dropDuplicates(list(keys))
-    by_precedence = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-    numbered = rows.withColumn("_copy_no", F.row_number().over(by_precedence))
-    return numbered.where("_copy_no = 1").drop("_copy_no")
+    precedence = ", ".join(f"{name} NULLS LAST" for name in order)
+    copy_no = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {precedence})")
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
 def first_by(column: str, order: Sequence[str]) -> Column:

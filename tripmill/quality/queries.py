@@ -88,7 +88,9 @@ def reconcile_counts(
 ) -> DataFrame:
     """The row counts of the main tables beside the counts that the caller expects."""
     data = DataFolder(spark, data_dir)
-    flagged, facts = data.flagged(), data.facts("tip_rate_pct")
+    flagged = data.flagged()
+    # No count depends on which copy of a trip is kept, so its tip need not be settled.
+    facts = data.facts().selectExpr("*", "double(NULL) AS tip_rate_pct")
     tables = {
         "raw": data.raw_trips(),
         "zones": data.raw_zones(),

@@ -19,9 +19,9 @@ from tripmill.quality.gates import with_rejection_verdict
 from tripmill.schemas import BUSINESS_KEY
 
 
-def _outcome_counts(staged: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+def _outcome_counts(staged: DataFrame, conditions: dict[str, str]) -> DataFrame:
     """`nb_rows` per file month and combination of outcomes: a few rows that stand for all trips."""
-    outcomes = (condition.alias(name) for name, condition in conditions.items())
+    outcomes = (F.expr(condition).alias(name) for name, condition in conditions.items())
     return (
         dated_trips(staged)
         .groupBy("source_file_month", *outcomes)
@@ -35,7 +35,8 @@ def _rows_where(condition: Column) -> Column:
 
 def rule_violation_counts(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per file month, the rows that break each rule, whatever the other rules say."""
-    counts = (F.count_if(rule).alias(name) for name, rule in rejection_rules(settings).items())
+    rules = rejection_rules(settings)
+    counts = (F.expr(f"count_if({rule})").alias(name) for name, rule in rules.items())
     return (
         dated_trips(staged)
         .groupBy("source_file_month")
@@ -89,7 +90,7 @@ def threshold_sensitivity(
         pairs = F.map_from_arrays(F.lit(list(limits)), per_limit)
         outcomes = outcomes.select("*", F.explode(pairs).alias(limit_column, name))
 
-    reason = first_broken({name: F.col(name) for name in rules})
+    reason = first_broken({name: f"`{name}`" for name in rules})
     counts = outcomes.groupBy("source_file_month", "max_distance_miles", "max_duration_min").agg(
         F.expr("sum(nb_rows) AS nb_rows"),
         _rows_where(reason.isNotNull()).alias("nb_rejected"),

@@ -5,6 +5,7 @@ so a load that stops in between is simply asked for again and doubles nothing.
 """
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -27,6 +28,11 @@ from tripmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Spark's errors that lie with a file. Any other, such as a lost cluster, is no reason to refuse it.
+_UNREADABLE_FILE = re.compile(
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|PARQUET_TYPE|COLUMN_ALREADY).*"
+)
+
 
 class Attempt(NamedTuple):
     """One ledger entry."""
@@ -93,18 +99,19 @@ def write_rows(
     try:
         files = read_trip_files(warehouse.spark, deliveries)
         findings = _inspect(files)
+        if any(found.error_count for found in findings):
+            raise LoadAborted([attempt(name, ledger.FAILED, 0, *rest) for name, *rest in findings])
+        rows = union_all(
+            attach_lineage(conform_schema(file, TRIP_FILE), name, loaded_at)
+            for name, file in files.items()
+        )
+        warehouse.replace_partitions(RAW_TRIPS, rows)
     except (PySparkException, Py4JJavaError) as error:
-        reason = str(getattr(error, "java_exception", error)).splitlines()[0]
-        unread = [attempt(file.name, ledger.FAILED, 0, None, None, reason) for file in deliveries]
+        if not (fault := _UNREADABLE_FILE.search(str(error))):
+            raise
+        unread = [attempt(file.name, ledger.FAILED, 0, None, None, fault[0]) for file in deliveries]
         raise LoadAborted(unread) from error
-    if any(found.error_count for found in findings):
-        raise LoadAborted([attempt(name, ledger.FAILED, 0, *rest) for name, *rest in findings])
 
-    rows = union_all(
-        attach_lineage(conform_schema(file, TRIP_FILE), name, loaded_at)
-        for name, file in files.items()
-    )
-    warehouse.replace_partitions(RAW_TRIPS, rows)
     for found in findings:
         if found.row_parsed == 0:
             warehouse.clear_partition(RAW_TRIPS, found.file_name)

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.functions.literals import among_dates
+from tripmill.functions.literals import among_dates, literal_rows, quoted
 from tripmill.months import as_month
 from tripmill.schemas import ddl
 from tripmill.session import run_together, scratch_folder
@@ -117,7 +117,7 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Empty the table, keeping its schema."""
-        self.rebuild_table(table, self._no_rows(table.schema))
+        self.rebuild_table(table, literal_rows(self.spark, [], table.schema))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`. If the job fails, they stay as they were."""
@@ -129,7 +129,7 @@ class Warehouse:
         nulls = ", ".join(["NULL"] * (len(table.schema) - 1))
         self.spark.sql(
             f"INSERT OVERWRITE {self.sql_name(table)}"
-            f" PARTITION ({table.partition_column} = {_quoted(str(value))})"
+            f" PARTITION ({table.partition_column} = {quoted(str(value))})"
             f" SELECT {nulls} WHERE false"
         )
 
@@ -159,7 +159,7 @@ class Warehouse:
             if filesystem.qualified(self.spark, in_use) != folder:
                 raise ValueError(f"the database {database} belongs to {in_use}, not to {folder}")
         else:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(folder)}")
         self._ready_layers.add(layer)
 
     def _register(self, table: Table) -> None:
@@ -168,11 +168,11 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({column})" if column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}"
-            f" COMMENT {_quoted(table.comment)} LOCATION {_quoted(folder)}"
+            f" COMMENT {quoted(table.comment)} LOCATION {quoted(folder)}"
         )
         # The files are the truth: the catalog may be new, or another session may have written.
         if filesystem.exists(self.spark, folder):
-            if table.partition_column:
+            if column:
                 self.spark.catalog.recoverPartitions(name)
             else:
                 self.spark.catalog.refreshTable(name)
@@ -182,9 +182,6 @@ class Warehouse:
         files = {month: filesystem.any_file(self.spark, f"{prefix}{month}") for month in months}
         return {month: file for month, file in files.items() if file}
 
-    def _no_rows(self, columns: Iterable[str]) -> DataFrame:
-        return self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in columns))
-
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         # The mode is an option of the statement, because `insertInto` ignores writer options
         # and changing the session's setting would affect other jobs.
@@ -205,8 +202,3 @@ def stored(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.rebuild_table(table, rows)
     return warehouse.read(table)
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ class DailyView:
         missing = months.difference(warehouse.stored_months(self.table, months))
         is_stale = among_dates("pickup_date", days) | among_dates(MONTH, missing)
         rebuilt = self.build(warehouse.read(self.journal, months).where(is_stale))
-        rebuilt = rebuilt.withColumn(MONTH, F.expr(f"trunc({self.day}, 'month')"))
-        kept = warehouse.read(self.table, months).where(~among_dates(self.day, days))
-        warehouse.replace_partitions(self.table, kept.union(rebuilt.selectExpr(*self.table.schema)))
+        self._store(warehouse, rebuilt, days, months)
+
+    def _store(
+        self, warehouse: Warehouse, rows: DataFrame, days: list[date], months: set[date]
+    ) -> None:
+        """Put `rows` in place of the stored `days`. New days are added without any rewriting."""
+        rows = rows.withColumn(MONTH, F.expr(f"trunc({self.day}, 'month')"))
+        stored, is_replaced = warehouse.read(self.table, months), among_dates(self.day, days)
+        if stored.where(is_replaced).isEmpty():
+            warehouse.append(self.table, rows)
+        else:
+            merged = stored.where(~is_replaced).union(rows.selectExpr(*self.table.schema))
+            warehouse.replace_partitions(self.table, merged)

@@ -66,7 +66,7 @@ def flag_and_quarantine(
 
     A batch replaces its own partition of both tables, so one that is run again lands only once.
     """
-    rules = {NO_FILE_MONTH: F.expr("source_file_month IS NULL"), **rejection_rules(settings)}
+    rules = {NO_FILE_MONTH: "source_file_month IS NULL", **rejection_rules(settings)}
     judged = stage_trips(raw).withColumn("status", F.coalesce(first_broken(rules), F.lit(VALID)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
