@@ -1,5 +1,6 @@
 """Stored tables, and the shared folder behind scratch data."""
 
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -47,14 +48,19 @@ def test_replacing_months_leaves_the_others_alone(spark, warehouse, set_conf, se
     assert warehouse.reopened().read(NOTES).isEmpty()
 
 
-def test_a_failed_replacement_keeps_the_old_month(spark, warehouse):
-    warehouse.append(NOTES, notes(spark, (JANUARY, 1)))
+@pytest.mark.parametrize("table", [NOTES, replace(NOTES, partition_column=None)])
+def test_a_failed_replacement_keeps_the_old_rows_and_an_empty_one_does_not(spark, warehouse, table):
+    warehouse.rebuild_table(table, notes(spark, (FEBRUARY, 0)))
+    warehouse.rebuild_table(table, notes(spark, (JANUARY, 1)))
+    assert rows_of(warehouse.read(table)) == [(JANUARY, 1)]
     failing = spark.range(100).select(
         F.lit(JANUARY).alias("month"), F.expr("if(id = 99, raise_error('lost'), id) AS n")
     )
     with pytest.raises(PySparkException):
-        warehouse.replace_month(NOTES, failing, JANUARY)
-    assert rows_of(warehouse.reopened().read(NOTES)) == [(JANUARY, 1)]
+        warehouse.rebuild_table(table, failing)
+    assert rows_of(warehouse.reopened().read(table)) == [(JANUARY, 1)]
+    warehouse.rebuild_table(table, notes(spark))
+    assert warehouse.read(table).isEmpty()
 
 
 def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.exact import rounded_mean, rounded_sum, tally
 from tripmill.functions.wallclock import hour_start
 from tripmill.model.dimensions import PAYMENT_TYPES, join_codes, join_zone
+from tripmill.session import cut_lineage
 
 # What the management report prints for a zone name, and for any other label, that is missing.
 MISSING_ZONE = "Inconnue"
@@ -52,6 +53,7 @@ def zone_ranking(facts: DataFrame, zones: DataFrame) -> DataFrame:
         F.expr("avg(total_amount) AS avg_revenue_per_trip"),
     )
     named = join_zone(per_zone, zones, "pickup_zone_key", zone_name="zone_name", borough="borough")
+    # The overall ranking is one sorted list, with one row per zone.
     busiest_first = "ORDER BY nb_trips DESC, pickup_zone_key"
     return named.selectExpr(
         "pickup_zone_key",
@@ -88,7 +90,7 @@ def zone_peak_hours(facts: DataFrame, hours: int = 3) -> DataFrame:
 
 def zone_month_over_month(facts: DataFrame) -> DataFrame:
     """Each zone's trips per day and rank in every month with facts, against the month before."""
-    counts = facts.groupBy("pickup_zone_key", "source_file_month").count()
+    counts = cut_lineage(facts.groupBy("pickup_zone_key", "source_file_month").count())
     # Both collections hold at most one entry per calendar month.
     all_months = counts.agg(F.collect_set("source_file_month")).scalar()
     per_zone = counts.groupBy("pickup_zone_key").agg(
@@ -118,10 +120,9 @@ def zone_month_over_month(facts: DataFrame) -> DataFrame:
 
 
 def hourly_pickups(facts: DataFrame) -> DataFrame:
-    """`nb_trips` per pickup zone, date and hour, for the hours that have any."""
-    return facts.groupBy("pickup_zone_key", "pickup_date", "pickup_hour").agg(
-        F.expr("count(*) AS nb_trips")
-    )
+    """`nb_trips` per pickup zone, date and hour that has any, computed once for several uses."""
+    hours = facts.groupBy("pickup_zone_key", "pickup_date", "pickup_hour")
+    return cut_lineage(hours.agg(F.expr("count(*) AS nb_trips")))
 
 
 def demand_spikes(facts: DataFrame, weeks: int = 4, min_score: float = 3) -> DataFrame:

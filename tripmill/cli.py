@@ -17,7 +17,7 @@ from tripmill.months import as_month, month_label, trip_file_name
 from tripmill.named_queries import named_queries
 from tripmill.plans import monthly
 from tripmill.session import build_session
-from tripmill.sources import ledger, loader, tables, zone_lists
+from tripmill.sources import filesystem, ledger, loader, tables, zone_lists
 from tripmill.sources.csv_lines import read_lines
 from tripmill.sources.files import Inbox
 from tripmill.sources.warehouse import Warehouse
@@ -60,6 +60,8 @@ def _report(results: Iterable[monthly.MonthResult]) -> int:
 
 def load_zones(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load zone lists from CSV files and merge them into the zones."""
+    if absent := [path for path in args.files if not filesystem.exists(spark, path)]:
+        raise FileNotFoundError(f"no such file: {', '.join(absent)}")
     warehouse = _warehouse(spark, args)
     entries = zone_lists.load_zone_lists(warehouse, read_lines(spark, args.files))
     zone_lists.upsert_zones(warehouse)

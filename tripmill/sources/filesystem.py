@@ -1,4 +1,4 @@
-"""Questions to whichever Hadoop file system holds a path: local, HDFS or an object store."""
+"""Small operations on whichever Hadoop file system holds a path: local, HDFS or an object store."""
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +34,13 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return next((path for path in paths if path.endswith(".parquet")), None)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and its parents, unless it exists."""
+    system, location = _resolve(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, making the target's parent folder if need be."""
     system, location = _resolve(spark, source)

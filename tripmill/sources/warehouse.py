@@ -1,7 +1,8 @@
 """A folder of Parquet tables, registered in Spark's catalog with one database per layer.
 
-Parquet has no transactions, so a warehouse takes one writing job at a time. Every write can be
-repeated without harm, and that is how a stopped job is resumed.
+Every replacement goes through Spark's dynamic partition overwrite, which writes the new files aside
+and swaps them in at the end, so a job that fails leaves the old rows in place. Parquet has no
+transactions beyond that: a warehouse takes one writing job at a time.
 """
 
 import hashlib
@@ -13,6 +14,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.functions.literals import among_dates, literal_rows, quoted
 from tripmill.months import as_month
@@ -71,7 +73,8 @@ class Warehouse:
 
     def location(self, table: Table) -> str:
         """The folder that holds the table's files."""
-        return f"{self.root}/{table.layer}/{table.name}"
+        folder = f"{self.root}/{table.layer}/{table.name}"
+        return folder if table.partition_column else f"{folder}/version=current"
 
     def ensure_tables(self, wanted: Iterable[Table] = ALL) -> None:
         """Create the layers and tables that are missing, keeping whatever is stored already."""
@@ -99,17 +102,22 @@ class Warehouse:
 
     def stored_months(self, table: Table, months: Iterable[date]) -> list[date]:
         """Those of `months` for which the table has files."""
-        return list(self._file_per_month(table, months))
+        return list(self._file_per_partition(table, months))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._insert(table, rows, f"INTO {self.sql_name(table)}")
+        self._insert(table, rows, overwrite=False)
 
     def rebuild_table(self, table: Table, rows: DataFrame) -> None:
         """Replace all of the table by `rows`."""
         if table in self._archive_paths:
             raise ValueError(f"{table.name} has an archive, which cannot be replaced")
-        self._overwrite(table, rows, "static")
+        self.ensure_tables([table])
+        if table.partition_column:
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
+            self._replace_exactly(table, rows, [row.partition.split("=")[1] for row in listed])
+        else:
+            self._replace_unpartitioned(table, rows)
 
     def rebuild_tables(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -120,31 +128,26 @@ class Warehouse:
         self.rebuild_table(table, literal_rows(self.spark, [], table.schema))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`. If the job fails, they stay as they were."""
-        self._overwrite(table, rows, "dynamic")
+        """Replace the partitions that occur in `rows`, and no others."""
+        self._insert(table, rows, overwrite=True)
 
     def clear_partition(self, table: Table, value: str | date) -> None:
         """Empty one partition."""
         self.ensure_tables([table])
+        name = self.sql_name(table)
+        partition = f"PARTITION ({table.partition_column} = {quoted(str(value))})"
         nulls = ", ".join(["NULL"] * (len(table.schema) - 1))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.sql_name(table)}"
-            f" PARTITION ({table.partition_column} = {quoted(str(value))})"
-            f" SELECT {nulls} WHERE false"
-        )
+        self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[date]) -> None:
         """Make each of `months` hold exactly its share of `rows`, which may be nothing.
 
         Other months are left as they are, whatever `rows` holds.
         """
-        old_files = self._file_per_month(table, months)
-        self.replace_partitions(table, rows.where(among_dates(table.partition_column, months)))
-        # Spark only replaces the months that received rows: an old file that is still there
-        # shows that its month received none.
-        for month, old_file in old_files.items():
-            if filesystem.exists(self.spark, old_file):
-                self.clear_partition(table, month)
+        self._replace_exactly(
+            table, rows.where(among_dates(table.partition_column, months)), months
+        )
 
     def replace_month(self, table: Table, rows: DataFrame, month: str | date) -> None:
         """`replace_months` for a single month."""
@@ -164,39 +167,63 @@ class Warehouse:
 
     def _register(self, table: Table) -> None:
         name, folder = self.sql_name(table), self.location(table)
+        was_stored = filesystem.exists(self.spark, folder)
+        filesystem.make_folder(self.spark, folder)
         column = table.partition_column
-        partitioning = f"PARTITIONED BY ({column})" if column else ""
+        dynamic = "OPTIONS (partitionOverwriteMode 'dynamic')"
+        partitioning = f"{dynamic} PARTITIONED BY ({column})" if column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}"
             f" COMMENT {quoted(table.comment)} LOCATION {quoted(folder)}"
         )
         # The files are the truth: the catalog may be new, or another session may have written.
-        if filesystem.exists(self.spark, folder):
-            if column:
-                self.spark.catalog.recoverPartitions(name)
-            else:
-                self.spark.catalog.refreshTable(name)
+        if was_stored and column:
+            self.spark.catalog.recoverPartitions(name)
+        elif was_stored:
+            self.spark.catalog.refreshTable(name)
 
-    def _file_per_month(self, table: Table, months: Iterable[date]) -> dict[date, str]:
+    def _file_per_partition(self, table: Table, values: Iterable[date | str]) -> dict:
+        """Some file of each partition that has any; `values` are spelt as in the folder names."""
         prefix = f"{self.location(table)}/{table.partition_column}="
-        files = {month: filesystem.any_file(self.spark, f"{prefix}{month}") for month in months}
-        return {month: file for month, file in files.items() if file}
-
-    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
-        # The mode is an option of the statement, because `insertInto` ignores writer options
-        # and changing the session's setting would affect other jobs.
-        options = f"WITH ('partitionOverwriteMode' = '{mode}')"
-        self._insert(table, rows, f"OVERWRITE {self.sql_name(table)} {options}")
+        files = {value: filesystem.any_file(self.spark, f"{prefix}{value}") for value in values}
+        return {value: file for value, file in files.items() if file}
+
+    def _replace_exactly(self, table: Table, rows: DataFrame, values: Iterable[date | str]) -> None:
+        old_files = self._file_per_partition(table, values)
+        self.replace_partitions(table, rows)
+        # Spark only replaces the partitions that received rows: an old file that is still there
+        # shows that its partition received none.
+        for value, old_file in old_files.items():
+            if filesystem.exists(self.spark, old_file):
+                self.clear_partition(table, unquote(str(value)))
+
+    def _replace_unpartitioned(self, table: Table, rows: DataFrame) -> None:
+        # A plain overwrite deletes first and writes afterwards. So the table's folder is written
+        # as the only partition of the folder above it.
+        folder = self.location(table)
+        old_file = filesystem.any_file(self.spark, folder)
+        writer = _in_table_order(table, rows).withColumn("version", F.lit("current")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            folder.rpartition("/")[0], mode="overwrite", partitionBy="version"
+        )
+        if old_file and filesystem.exists(self.spark, old_file):
+            self._insert(table, literal_rows(self.spark, [], table.schema), overwrite=True)
+        self.spark.catalog.refreshTable(self.sql_name(table))
 
-    def _insert(self, table: Table, rows: DataFrame, target: str) -> None:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self.ensure_tables([table])
-        columns = ", ".join(table.schema)
-        rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT {columns} FROM {{rows}}", rows=rows)
+        _in_table_order(table, rows).write.insertInto(self.sql_name(table), overwrite)
         # A micro-batch comes with a session of its own, whose writes this one does not notice.
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.sql_name(table))
 
 
+def _in_table_order(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns with their types, in the catalog's order: the partition column last."""
+    names = sorted(table.schema, key=lambda name: name == table.partition_column)
+    return rows.selectExpr(*(f"CAST({name} AS {table.schema[name]}) AS {name}" for name in names))
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Write `rows` as `table` of a new scratch warehouse and read them back."""
     warehouse = Warehouse.scratch(rows.sparkSession)
