@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.trips import facts_of, rows_of, trip
+from tests.trips import facts_of, flagged_of, rows_of, trip
 from tripmill.analytics import queries as analytics
 from tripmill.analytics import sketches
 from tripmill.definitions import definition
@@ -71,6 +71,33 @@ def test_frequent_routes_are_all_found_and_closely_counted(spark, medium_dir, fa
     assert (found.approx_trips - exact[found.index]).abs().max() <= threshold / 4
 
 
+def test_sketches_are_exact_on_a_few_odd_trips(spark):
+    rows = [
+        trip(total_amount=10.0),
+        trip(total_amount=10.0),
+        trip(total_amount=30.0),
+        trip(total_amount=20.0, vendorid=None),
+        trip(total_amount=5.0, fare_amount=None, payment_type=None, dolocationid=-1),
+        trip(total_amount=None, fare_amount=5.0, payment_type=None, dolocationid=-1),
+        trip(total_amount=-10.0, dolocationid=3),
+    ]
+    trips = facts_of(spark, rows)
+    assert rows_of(sketches.approx_revenue_quantiles(trips)) == [
+        (10, None, 1, 5, 5, 5),
+        (10, 1, 3, 20, 30, 30),
+    ]
+    assert rows_of(sketches.approx_frequent_routes(trips)) == [(10, -1, 2, 5), (10, 237, 3, 5)]
+    monthly = sketches.sketch_months(flagged_of(spark, rows))
+    assert rows_of(sketches.approx_distinct_trips(monthly)) == [
+        ("2025-01", 6, 5, 2), ("all", 6, 5, 2)
+    ]
+
+
+def test_sketches_of_no_trips(spark, empty_dir):
+    assert rows_of(analytics.approx_distinct_trips(spark, empty_dir)) == [("all", 0, 0, 0)]
+    assert rows_of(analytics.approx_frequent_routes(spark, empty_dir)) == []
+
+
 def test_flow_rank_solves_the_balance_equations(spark, rough_dir):
     trips = exact_facts(rough_dir)
     found = table(analytics.zone_flow_rank(spark, rough_dir)).set_index("zone_key")
@@ -136,6 +163,35 @@ def test_generous_tips_of_later_trips_are_ranked_and_calibrated(spark, medium_di
     assert found.generous_probability.mean() == pytest.approx(found.is_generous.mean(), abs=0.05)
 
 
+def test_stored_models_find_a_planted_pattern_without_peeking(spark, tmp_path):
+    def habit(n: int, zone: int, **changes) -> dict:
+        usual = {"seconds": 1200, "tip_amount": 3.0} if zone == 1 else {
+            "seconds": 300, "tip_amount": 0.0
+        }
+        return trip(minute(n), pulocationid=zone, **usual | changes)
+
+    seen = [habit(n, zone=n % 2) for n in range(400)]
+    seen += [
+        habit(0, 1, seconds=0.1), habit(0, 1, trip_distance=None), habit(0, 1, tip_amount=None)
+    ]
+    durations, tips = str(tmp_path / "durations"), str(tmp_path / "tips")
+    trip_models.train_duration_model(facts_of(spark, seen), durations)
+    trip_models.train_tip_model(facts_of(spark, seen), tips)
+
+    contrary = habit(30, 1, seconds=60, tip_amount=0.0, total_amount=17.75)
+    unseen = facts_of(spark, [habit(30, 0), habit(30, 1), contrary])
+    minutes = rows_of(
+        trip_models.predict_durations(unseen, durations), "pickup_zone_key", "predicted_min"
+    )
+    assert [value for _, value in minutes] == pytest.approx([5, 20, 20], rel=0.1)
+    assert minutes[1] == minutes[2]
+    chances = rows_of(
+        trip_models.predict_generous_tips(unseen, tips), "pickup_zone_key", "generous_probability"
+    )
+    assert [value for _, value in chances] == pytest.approx([0, 1, 1], abs=0.1)
+    assert chances[1] == chances[2]
+
+
 def test_models_learnt_from_nothing_still_score_odd_trips(spark, tmp_path):
     odd = facts_of(spark, [trip(vendorid=None, pulocationid=-5, ratecodeid=None, fare_amount=1e9)])
     durations, tips = str(tmp_path / "durations"), str(tmp_path / "tips")
@@ -165,6 +221,17 @@ def test_the_forecast_beats_last_week_and_the_flat_mean(spark, medium_dir, facts
     assert squared_error(found.predicted_trips) <= 0.97 * squared_error(flat)
 
 
+def test_a_steady_weekly_pattern_is_forecast_as_it_is(spark):
+    mondays = [trip(minute(week * 7 * 1440 + 480 + n)) for week in range(3) for n in (0, 1, 1)]
+    new_zone = trip("2025-01-27 08:00", pulocationid=11)
+    trips = facts_of(spark, [*mondays, new_zone, trip("2025-01-27 08:30", total_amount=None)])
+    week = forecast.forecast_week(trips, date(2025, 1, 25))
+    assert week.count() == 168
+    assert rows_of(week.where("nb_trips > 0 OR predicted_trips != 0")) == [
+        (10, datetime(2025, 1, 27, 8), 1, pytest.approx(2))
+    ]
+
+
 def test_the_forecast_does_not_look_ahead(spark, rough_dir):
     trips, first_day = DataFolder(spark, rough_dir).facts(), date(2025, 3, 4)
     informed, blind = (

@@ -121,6 +121,7 @@ def test_an_archive_counts_as_loaded_and_is_never_changed(spark, tmp_path):
     archive = write_trips(tmp_path / "old.parquet", month_of_trips("2025-01", 3), schemas.RAW_TRIPS)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), archives={tables.RAW_TRIPS: archive})
     inbox = Inbox(str(tmp_path))
+    write_trips(tmp_path / "yellow_tripdata_2025-01.parquet", [trip()])
     assert loader.load_month(warehouse, inbox, "2025-01").outcome == "skipped"
     with pytest.raises(FileNotFoundError):
         loader.load_month(warehouse, inbox, "2025-02")

@@ -122,7 +122,8 @@ def test_near_copies_chain_across_a_month_end_to_the_microsecond(spark):
         "2025-02-01 00:00:30",
         "2025-02-01 00:01:30.000001",
     ]
-    rows = [trip(pickup, vendorid=None) for pickup in pickups]
+    zeros = [0.0, -0.0, 0.0, 0.0]
+    rows = [trip(pickup, vendorid=None, fare_amount=zero) for pickup, zero in zip(pickups, zeros)]
     rows += [trip(pickups[0], vendorid=1), trip(pickups[0], seconds=660.000001, vendorid=1)]
     clusters = repeats.near_duplicate_trips(facts_of(spark, rows))
     assert rows_of(clusters, "pickup_at", "last_pickup_at", "nb_trips") == [

@@ -29,19 +29,29 @@ def cluster_nearby(
     cells for nodes, with at most eight links each, however many points crowd together.
     `points` is read twice.
     """
-    cell = f"struct(struct({', '.join(keys)}) AS keys, x DIV {reach} AS i, y DIV {reach} AS j)"
-    placed = points.selectExpr("*", f"{cell} AS node", f"x % {reach} AS dx", f"y % {reach} AS dy")
-    components = connected_components(_linked_cells(placed, math.isqrt(reach)))
+    placed = points.selectExpr(
+        "*",
+        f"x DIV {reach} AS i",
+        f"y DIV {reach} AS j",
+        f"x % {reach} AS dx",
+        f"y % {reach} AS dy",
+    )
+    components = connected_components(_linked_cells(placed, keys, math.isqrt(reach)))
     return (
-        placed.groupBy("node")
+        placed.groupBy("i", "j", *keys)
         .agg(*measures)
+        .withColumn("node", _cell_id("i", "j", keys))
         .join(components, "node", "left")
         .withColumn("cluster", F.coalesce("component", "node"))
-        .selectExpr("node.keys.*", "* EXCEPT (node, component)")
+        .drop("i", "j", "node", "component")
     )
 
 
-def _linked_cells(placed: DataFrame, slice_width: int) -> DataFrame:
+def _cell_id(i: str, j: str, keys: Sequence[str]) -> Column:
+    return F.expr(f"to_csv(struct({i}, {j}, {', '.join(keys)}))")
+
+
+def _linked_cells(placed: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
     """The neighbouring cells `a` and `b` that hold a linked pair of points.
 
     A point of `b` is within reach of a point of `a` exactly if neither of its offsets `u` and `v`
@@ -49,20 +59,14 @@ def _linked_cells(placed: DataFrame, slice_width: int) -> DataFrame:
     out if there is such a pair. It runs within slices of `u` and then across them, so that no
     window has to hold a crowded cell.
     """
-
-    def moved(cell: str, times: str) -> str:
-        return (
-            f"struct({cell}.keys AS keys, {cell}.i + {times} * di AS i,"
-            f" {cell}.j + {times} * dj AS j)"
-        )
-
     roles = ", ".join(
         f"{di}, {dj}, {in_b}, {u}, {v}" for (di, dj), (u, v) in _STEPS.items() for in_b in (0, 1)
     )
-    pair = ("a", "di", "dj")
+    # A pair of cells goes by the position of `a` and the step to `b`.
+    pair = ("i", "j", "di", "dj", *keys)
     extremes = (
-        placed.selectExpr("node", f"stack({2 * len(_STEPS)}, {roles}) AS (di, dj, in_b, u, v)")
-        .withColumn("a", F.expr(moved("node", "-in_b")))
+        placed.selectExpr("*", f"stack({2 * len(_STEPS)}, {roles}) AS (di, dj, in_b, u, v)")
+        .withColumns({"i": F.expr("i - in_b * di"), "j": F.expr("j - in_b * dj")})
         .groupBy(*pair, "u")
         .agg(
             F.expr("max(v) FILTER (WHERE in_b = 0) AS highest_in_a"),
@@ -85,5 +89,5 @@ def _linked_cells(placed: DataFrame, slice_width: int) -> DataFrame:
         slices.withColumn("lowest_before", F.min("lowest_in_b").over(earlier))
         .where("linked_inside OR lowest_before <= highest_in_a")
         .dropDuplicates(list(pair))
-        .selectExpr("a", f"{moved('a', '1')} AS b")
+        .select(_cell_id("i", "j", keys).alias("a"), _cell_id("i + di", "j + dj", keys).alias("b"))
     )

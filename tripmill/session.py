@@ -25,6 +25,8 @@ def build_session(
         "spark.ui.enabled": "false",
         # Split a skewed join even where that costs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Let Spark remove a checkpoint once nothing uses it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression slows planning down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # The steps of a run and the batches of a stream repeat the same generated code.

@@ -152,12 +152,10 @@ def load_once(
 def load_month(warehouse: Warehouse, inbox: Inbox, month: str | date) -> LoadReport:
     """Load the month's main file, unless it is loaded already.
 
-    Raises `BadMonth` for a malformed month, and `FileNotFoundError` if the file is neither in the
-    inbox nor loaded. A month can therefore be run again after its file has left the inbox.
+    Raises `BadMonth` for a malformed month, and `FileNotFoundError` if the file has not arrived.
     """
     delivery = inbox.delivery(trip_file_name(month))
-    arrived = filesystem.exists(warehouse.spark, delivery.path)
-    if not (arrived or ledger.already_loaded(warehouse, RAW_TRIPS, [delivery.name])):
+    if not filesystem.exists(warehouse.spark, delivery.path):
         raise FileNotFoundError(f"{delivery.path} has not been delivered")
     return load_once(warehouse, [delivery])
 
