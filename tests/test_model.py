@@ -52,7 +52,7 @@ def test_file_month_is_the_first_one_in_the_name(spark):
         None: None,
     }
     names = literal_rows(spark, zip(expected), {"name": "string"})
-    assert dict(rows_of(names.select("name", source_month("name")))) == expected
+    assert dict(rows_of(names.selectExpr("name", source_month("name")))) == expected
 
 
 @pytest.mark.parametrize("ansi", [True, False])

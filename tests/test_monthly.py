@@ -81,7 +81,7 @@ def test_a_backfill_equals_running_its_months_one_by_one(spark, tmp_path):
     assert monthly.backfill_months(singly, "2025-01", "2025-04", months_per_pass=1) == results
     for table in monthly.TRIP_TABLES + tables.MARTS:
         assert_same_rows(together.read(table), singly.read(table))
-    assert spark.table(f"{together.name}_stg_trips").count() == len(rows)
+    assert spark.table(f"{together.name}_staging.stg_trips").count() == len(rows)
 
 
 def test_each_failed_gate_leaves_the_later_tables_untouched(warehouse, monkeypatch):

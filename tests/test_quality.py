@@ -70,9 +70,9 @@ def test_shown_amounts_are_rows_of_the_table(spark, rough_dir):
     table = set(rows_of(spark.read.parquet(f"{rough_dir}/yellow_tripdata.parquet"), *columns))
     examples = queries.check_amount_decimals(spark, rough_dir)
     assert set(rows_of(examples, "source_file", "example_fare", "example_total")) <= table
-    preview = set(rows_of(queries.preview_rows(spark, rough_dir)))
+    preview = rows_of(queries.preview_rows(spark, rough_dir), *columns)
     assert len(preview) == 5
-    assert preview <= table
+    assert set(preview) <= table
 
 
 def test_source_profile_matches_the_files(spark, rough_dir):

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.trips import rows_of, trip, write_trips
-from tripmill import Warehouse, schemas
+from tests.trips import raw_zones_of, rows_of, trip, write_trips
+from tripmill import Warehouse, cli, schemas
 from tripmill.sources import tables
 from tripmill.streaming import intake, live_tables
 from tripmill.streaming.arrivals import read_raw_stream
@@ -120,6 +120,17 @@ def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
     ]
 
 
+def test_the_command_line_catches_up_the_hourly_demand(spark, warehouse, tmp_path):
+    warehouse.rebuild_table(tables.RAW_ZONES, raw_zones_of(spark, (10, "North", "Docks")))
+    inbox = tmp_path / "inbox"
+    for name, rows in {"a": [RESENT], "b": [ORIGINAL, trip(total_amount=None)]}.items():
+        write_trips(inbox / f"{name}.parquet", rows, schemas.RAW_TRIPS)
+        assert cli.main(["stream", "demand", str(inbox), "--warehouse", warehouse.root]) == cli.DONE
+    assert rows_of(warehouse.read(live_tables.LIVE_ZONE_DEMAND).drop(tables.MONTH)) == [
+        (10, datetime(2025, 1, 15, 8), "Docks", "North", 2, 20.75)
+    ]
+
+
 def test_a_running_stream_feeds_a_raw_archive(spark, warehouse, tmp_path: Path):
     write_trips(tmp_path / "inbox" / "a.parquet", [trip()], schemas.RAW_TRIPS)
     stream = read_raw_stream(spark, str(tmp_path / "inbox"))

@@ -6,7 +6,7 @@ missing or damaged, or a gate failed. Trying again will not help then, unlike af
 
 import argparse
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from tripmill.sources import filesystem, ledger, loader, tables, zone_lists
 from tripmill.sources.csv_lines import read_lines
 from tripmill.sources.files import Inbox
 from tripmill.sources.warehouse import Warehouse
+from tripmill.streaming import intake, live_tables
+from tripmill.streaming.arrivals import read_raw_stream
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,16 @@ _SETTING_TYPES = {
     "calendar_end": date.fromisoformat,
 }
 
+_STREAMS = {
+    "raw": lambda raw, warehouse, _, interval: intake.load_raw(raw, warehouse, interval),
+    "quarantine": intake.flag_and_quarantine,
+    "alerts": intake.watch_rejections,
+    "facts": live_tables.upsert_facts,
+    "revenue": live_tables.track_daily_revenue,
+    "demand": live_tables.track_zone_demand,
+    "spells": live_tables.track_busy_spells,
+}
+
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     archives = {tables.RAW_TRIPS: args.raw_archive} if args.raw_archive else None
@@ -104,6 +116,14 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(top_demand(facts, warehouse.read(tables.DIM_ZONE)))
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a streaming job on the raw trips that arrive in a folder."""
+    arriving = read_raw_stream(spark, args.folder)
+    warehouse, settings = _warehouse(spark, args), _settings(args)
+    _STREAMS[args.stream](arriving, warehouse, settings, args.interval).awaitTermination()
+    return DONE
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query on a folder of input tables."""
     rows = named_queries()[args.query](spark, args.data_dir)
@@ -130,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         options = commands.add_parser(
             name, parents=parents, help=job.__doc__, description=job.__doc__
@@ -146,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("last", type=as_month, help="YYYY-MM, included")
     command(replay, month, storage, settings)
     command(report, storage, settings)
+    streams = command(stream, storage, settings)
+    streams.add_argument("stream", choices=list(_STREAMS))
+    streams.add_argument("folder", help="where Parquet files with the raw trip columns arrive")
+    streams.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
     named = command(query)
     named.add_argument("query", choices=list(named_queries()), metavar="query", help="%(choices)s")
     named.add_argument("data_dir", help="the folder that holds each table as <name>.parquet")

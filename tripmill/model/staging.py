@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill import schemas
@@ -38,36 +38,54 @@ NULL_DEFAULTS = {
     "cbd_congestion_fee_amount": 0,
 }
 
+STAGED_ZONE_COLUMNS = (
+    "CAST(locationid AS BIGINT) AS zone_key",
+    "zone AS zone_name",
+    "borough",
+    "service_zone",
+    "_source_file AS source_file",
+    "_loaded_at AS loaded_at",
+)
 
-def source_month(file_name: str) -> Column:
-    """The month named by the first `dddd-dd` in a file name, or null if there is none.
+
+def source_month(file_name: str) -> str:
+    """SQL for the month named by the first `dddd-dd` in a file name, or null if there is none.
 
     An impossible month, such as 2025-13, fails the job.
     """
-    # Nearly all rows have the usual name, whose month sits at a known place. Reading it there
-    # costs a fifth of the pattern search.
+    # Nearly all rows have the usual name, whose month can be read in place without a search.
     start = len(TRIP_FILE_PREFIX) + 1
     is_usual = (
         f"startswith({file_name}, '{TRIP_FILE_PREFIX}')"
         f" AND octet_length({file_name}) >= {start + 6}"
         f" AND substr({file_name}, {start + 4}, 1) = '-'"
     )
-    found = f"regexp_substr({file_name}, '{MONTH_PATTERN}')"
-    return F.expr(f"""
-        coalesce(
-            if({is_usual}, try_cast(substr({file_name}, {start}, 7) || '-01' AS DATE), NULL),
-            try_cast({found} || '-01' AS DATE),
-            if({file_name} RLIKE '{MONTH_PATTERN}',
-               raise_error('impossible month in file name ' || {file_name}), NULL)
-        )
-    """)
-
-
-def fill_defaults(rows: DataFrame, defaults: Mapping[str, int]) -> DataFrame:
-    """Replace nulls by a default per column. Unlike `fillna`, this leaves NaN as it is."""
-    return rows.withColumns(
-        {name: F.expr(f"coalesce({name}, {default})") for name, default in defaults.items()}
-    )
+    return f"""coalesce(
+        if({is_usual}, try_cast(substr({file_name}, {start}, 7) || '-01' AS DATE), NULL),
+        try_cast(regexp_substr({file_name}, '{MONTH_PATTERN}') || '-01' AS DATE),
+        if({file_name} RLIKE '{MONTH_PATTERN}',
+           raise_error('impossible month in file name ' || {file_name}), NULL)
+    )"""
+
+
+def fill_defaults(columns: Mapping[str, str], defaults: Mapping[str, int]) -> dict[str, str]:
+    """SQL per column in which nulls take the column's default. Unlike `fillna`, it leaves NaN."""
+    return {
+        name: f"coalesce({value}, {defaults[name]})" if name in defaults else value
+        for name, value in columns.items()
+    }
+
+
+def staged_trip_columns() -> list[str]:
+    """The select list that stages raw trips, for a DataFrame or for a view in the catalog."""
+    sources = {name: RAW_NAMES.get(name, name) for name in schemas.STAGED_TRIPS} | {
+        "is_store_and_forward": "store_and_fwd_flag = 'Y'",
+        "source_file_month": source_month("_source_file"),
+    }
+    filled = fill_defaults(sources, NULL_DEFAULTS)
+    return [
+        f"CAST({filled[name]} AS {kind}) AS {name}" for name, kind in schemas.STAGED_TRIPS.items()
+    ]
 
 
 def _require_columns(raw: DataFrame, schema: schemas.Schema) -> None:
@@ -78,26 +96,13 @@ def _require_columns(raw: DataFrame, schema: schemas.Schema) -> None:
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Raw trips under their business names, with defaults filled and their file month."""
     _require_columns(raw, schemas.RAW_TRIPS)
-    sources = RAW_NAMES | {"is_store_and_forward": "store_and_fwd_flag = 'Y'"}
-    columns = (
-        f"CAST({sources.get(name, name)} AS {kind}) AS {name}"
-        for name, kind in schemas.STAGED_TRIPS.items()
-    )
-    dated = raw.withColumn("source_file_month", source_month("_source_file"))
-    return fill_defaults(dated.selectExpr(*columns), NULL_DEFAULTS)
+    return raw.selectExpr(*staged_trip_columns())
 
 
 def stage_zones(raw_zones: DataFrame) -> DataFrame:
     """Raw zones under their business names, with their lineage."""
     _require_columns(raw_zones, schemas.RAW_ZONES)
-    return raw_zones.selectExpr(
-        "CAST(locationid AS BIGINT) AS zone_key",
-        "zone AS zone_name",
-        "borough",
-        "service_zone",
-        "_source_file AS source_file",
-        "_loaded_at AS loaded_at",
-    )
+    return raw_zones.selectExpr(*STAGED_ZONE_COLUMNS)
 
 
 def raw_of_months(raw: DataFrame, months: Collection[date]) -> DataFrame:
@@ -105,8 +110,7 @@ def raw_of_months(raw: DataFrame, months: Collection[date]) -> DataFrame:
     # Implied by the test of the month, but simple enough for the scan to skip row groups with.
     mentions = [f"contains(_source_file, '{month_label(month)}')" for month in months]
     candidates = raw.where(" OR ".join(mentions) or "false")
-    dated = candidates.withColumn("_month", source_month("_source_file"))
-    return dated.where(among_dates("_month", months)).drop("_month")
+    return candidates.where(among_dates(source_month("_source_file"), months))
 
 
 def month_slice(rows: DataFrame, start: str | date, end: str | date | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from tripmill.sources.warehouse import Warehouse
 
 def file_months(raw: DataFrame) -> list[date]:
     """The months that the file names in `raw` point to, oldest first."""
-    months = raw.select("_source_file").distinct().select(source_month("_source_file"))
+    months = raw.select("_source_file").distinct().selectExpr(source_month("_source_file"))
     return sorted(month for (month,) in months.distinct().collect() if month)
 
 

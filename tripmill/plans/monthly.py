@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 
 from tripmill.config import DEFAULTS, Settings
 from tripmill.functions.literals import among_dates, literal_rows
-from tripmill.model import dimensions, marts
+from tripmill.model import dimensions, marts, staging
 from tripmill.model.cleaning import flag_trips
 from tripmill.model.facts import enrich_trips, fct_trips
-from tripmill.model.staging import raw_of_months, stage_trips, stage_zones
 from tripmill.months import as_month, month_label, month_range
 from tripmill.operators.combine import union_all
 from tripmill.plans.fact_marts import FACT_MARTS
@@ -29,7 +28,7 @@ from tripmill.session import cut_lineage, run_together
 from tripmill.sources import tables
 from tripmill.sources.files import Inbox
 from tripmill.sources.loader import load_month
-from tripmill.sources.warehouse import Warehouse, publish_view
+from tripmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +89,7 @@ class MonthlyRun:
         if self.passing:
             self._apply_gate("check_month_loaded", gates.check_month_loaded(raw, self.months))
         if self.passing:
-            run_together(warehouse.spark, partial(self._flag, raw), partial(self._stage, raw))
+            run_together(warehouse.spark, partial(self._flag, raw), self._stage)
             flagged = warehouse.read(tables.FLAGGED)
             verdicts = gates.check_rejection_rate(
                 flagged, self.passing, self.settings.max_rejected_pct
@@ -120,10 +119,10 @@ class MonthlyRun:
             log.warning("%s stopped at %s: %s", month_label(month), gate, figures)
             self._failures.setdefault(month, MonthResult(month, gate, figures))
 
-    def _stage(self, raw: DataFrame) -> None:
+    def _stage(self) -> None:
         warehouse = self.warehouse
-        publish_view(stage_trips(raw), f"{warehouse.name}_stg_trips")
-        publish_view(stage_zones(warehouse.read(tables.RAW_ZONES)), f"{warehouse.name}_stg_zones")
+        warehouse.create_staging_view("stg_trips", tables.RAW_TRIPS, staging.staged_trip_columns())
+        warehouse.create_staging_view("stg_zones", tables.RAW_ZONES, staging.STAGED_ZONE_COLUMNS)
         codes = dimensions.code_tables(warehouse.spark)
         warehouse.rebuild_tables({tables.CODE_TABLES[name]: rows for name, rows in codes.items()})
 
@@ -133,7 +132,7 @@ class MonthlyRun:
             earlier = warehouse.read(tables.STATUS_SUMMARY, flagged_before)
             self._earlier_statuses = cut_lineage(earlier)
         self._flagged_months = months
-        flagged = flag_trips(stage_trips(raw_of_months(raw, months)), self.settings)
+        flagged = flag_trips(staging.stage_trips(staging.raw_of_months(raw, months)), self.settings)
         warehouse.replace_months(tables.FLAGGED, flagged, months)
         statuses = marts.status_summary(warehouse.read(tables.FLAGGED, months))
         warehouse.replace_months(tables.STATUS_SUMMARY, statuses, months)
@@ -141,7 +140,7 @@ class MonthlyRun:
     def _rebuild_dimensions(self) -> None:
         warehouse, settings = self.warehouse, self.settings
         dates = dimensions.dim_date(warehouse.spark, settings.calendar_start, settings.calendar_end)
-        zones = dimensions.dim_zone(stage_zones(warehouse.read(tables.RAW_ZONES)))
+        zones = dimensions.dim_zone(staging.stage_zones(warehouse.read(tables.RAW_ZONES)))
         codes = {
             tables.CODE_DIMENSIONS[name]: warehouse.read(table)
             for name, table in tables.CODE_TABLES.items()

@@ -17,9 +17,11 @@ FROM (
     UNION ALL
     SELECT unnest(['enriched', 'fct_trips']), count(*), sum(total_amount) FROM facts
     UNION ALL
-    SELECT 'mart_zone_hourly_demand', count(DISTINCT (pickup_zone_key, pickup_hour, is_weekend)),
-        sum(total_amount)
-    FROM facts
+    SELECT 'mart_zone_hourly_demand', count(*), sum(total_revenue)
+    FROM (
+        SELECT round(sum(round(total_amount * 1e6)) / 1e4) / 100 AS total_revenue
+        FROM facts GROUP BY pickup_zone_key, pickup_hour, is_weekend
+    )
     UNION ALL
     SELECT 'mart_daily_revenue', count(*), sum(total_revenue)
     FROM mart_daily_revenue WHERE full_date IN (SELECT pickup_date FROM facts)

@@ -100,5 +100,5 @@ def profile_anomalies(staged: DataFrame) -> DataFrame:
 
 
 def preview_rows(rows: DataFrame, columns: Sequence[str], count: int = 5) -> DataFrame:
-    """A few distinct rows to look at, drawn from all over the table and the same every time."""
-    return rows.select(*columns).distinct().orderBy(F.xxhash64(*columns), *columns).limit(count)
+    """A few rows to look at, drawn from all over the table and the same every time."""
+    return rows.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(count)

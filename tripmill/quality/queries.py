@@ -182,7 +182,7 @@ def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A few fares and totals from all over the raw trips, for a first look after a load."""
-    columns = ("_source_file", "fare_amount", "total_amount")
+    columns = ("_source_file", "tpep_pickup_datetime", "fare_amount", "total_amount")
     return profiling.preview_rows(DataFolder(spark, data_dir).raw_trips(), columns, count)
 
 

@@ -1,7 +1,6 @@
 """A folder of input tables, each at `<name>.parquet`, as the named queries read it."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,29 +24,38 @@ DELIVERED_TABLES = {
 }
 
 
-@dataclass(frozen=True)
 class DataFolder:
     """Lazy access to the input tables and to the model's layers on top of them."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        """Where the table `name` is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table `name`. Its files are listed once, however often it is asked for."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
 
     def raw_trips(self) -> DataFrame:
+        """Every row of every loaded trip file."""
         return self.table(tables.RAW_TRIPS.name)
 
     def raw_zones(self) -> DataFrame:
+        """The zone list as it was loaded."""
         return self.table(tables.RAW_ZONES.name)
 
     def staged(self) -> DataFrame:
+        """The raw trips under their business names."""
         return stage_trips(self.raw_trips())
 
     def flagged(self) -> DataFrame:
+        """The trips with their rejection reason under the default limits."""
         return flag_trips(self.staged())
 
     def facts(self, *details: str, months: Collection[date] | None = None) -> DataFrame:
@@ -56,6 +64,7 @@ class DataFolder:
         return facts_from_raw(raw, details=details)
 
     def zones(self) -> DataFrame:
+        """The zone dimension."""
         return dim_zone(stage_zones(self.raw_zones()))
 
     def inbox(self) -> Inbox:

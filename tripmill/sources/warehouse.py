@@ -85,6 +85,21 @@ class Warehouse:
                     self._register(table)
                     self._ready_tables.add(table)
 
+    def create_staging_view(self, name: str, table: Table, columns: Iterable[str]) -> None:
+        """Publish a select list over `table` as the view `<warehouse>_staging.<name>`."""
+        self.ensure_tables([table])
+        with self._creation_lock:
+            self._ensure_layer("staging")
+        sources = [self.sql_name(table)]
+        if table in self._archive_paths:
+            path = filesystem.qualified(self.spark, self._archive_paths[table])
+            sources.append(f"parquet.`{path}`")
+        rows = " UNION ALL ".join(f"SELECT {', '.join(table.schema)} FROM {s}" for s in sources)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name}_staging.{name}"
+            f" AS SELECT {', '.join(columns)} FROM ({rows})"
+        )
+
     def read(self, table: Table, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or those of some of its month partitions."""
         self.ensure_tables([table])

@@ -12,7 +12,7 @@ from tripmill.model.cleaning import flag_trips
 from tripmill.model.dimensions import dim_date, join_zone
 from tripmill.model.facts import enrich_trips, fct_trips
 from tripmill.model.marts import mart_daily_revenue
-from tripmill.model.staging import raw_of_months, stage_trips
+from tripmill.model.staging import raw_of_months, stage_trips, stage_zones
 from tripmill.schemas import BUSINESS_KEY, FLAGGED_TRIPS
 from tripmill.sources import tables
 from tripmill.sources.tables import MONTH, Table
@@ -94,13 +94,12 @@ def track_daily_revenue(
 
 
 def track_zone_demand(
-    raw: DataFrame,
-    warehouse: Warehouse,
-    zones: DataFrame,
-    settings: Settings = DEFAULTS,
-    interval: str | None = None,
+    raw: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `LIVE_ZONE_DEMAND` current, up to and including the hour that is still running."""
+    """Keep `LIVE_ZONE_DEMAND` current, up to and including the hour that is still running.
+
+    A day takes its zone names from the warehouse's raw zones whenever it is recomputed.
+    """
 
     def hourly(rows: DataFrame) -> DataFrame:
         counts = (
@@ -108,6 +107,7 @@ def track_zone_demand(
             .groupBy("pickup_zone_key", F.window("pickup_at", "1 hour").start.alias("window_start"))
             .agg(F.expr("count(*) AS nb_trips"), F.expr("sum(total_amount) AS total_revenue"))
         )
+        zones = stage_zones(warehouse.reopened().read(tables.RAW_ZONES))
         return join_zone(counts, zones, "pickup_zone_key", zone_name="zone_name", borough="borough")
 
     view = DailyView(LIVE_ZONE_DEMAND, BUSINESS_KEY, hourly, day="date(window_start)")

@@ -62,8 +62,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, deliveries: int = 3
 
 def stream_zone_demand(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Pickups and revenue per zone and clock hour, counted from a stream."""
-    zones = DataFolder(spark, data_dir).zones()
-    warehouse = _after_replay(spark, data_dir, live_tables.track_zone_demand, deliveries, zones)
+    warehouse = _after_replay(spark, data_dir, live_tables.track_zone_demand, deliveries)
     return warehouse.read(live_tables.LIVE_ZONE_DEMAND).drop(tables.MONTH)
 
 
@@ -76,12 +75,11 @@ def stream_busy_spells(spark: SparkSession, data_dir: str, deliveries: int = 2)
 def _after_replay(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[..., StreamingQuery],
+    job: Callable[[DataFrame, Warehouse], StreamingQuery],
     deliveries: int,
-    *arguments: object,
 ) -> Warehouse:
     """A new warehouse in which `job` has taken in all raw trips, each start from storage alone."""
-    warehouse = Warehouse.scratch(spark)
-    raw = DataFolder(spark, data_dir).raw_trips()
-    replay(raw, lambda stream: job(stream, warehouse.reopened(), *arguments), deliveries)
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, {tables.RAW_ZONES: data.path(tables.RAW_ZONES.name)})
+    replay(data.raw_trips(), lambda stream: job(stream, warehouse.reopened()), deliveries)
     return warehouse
