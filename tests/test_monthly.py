@@ -149,7 +149,10 @@ def test_the_command_line_takes_a_month_from_files_to_the_report(spark, tmp_path
     assert run("load-zones", str(tmp_path / "zones.csv"), *storage)[0] == cli.DONE
     assert run("run-month", "2025-01", *delivery) == (cli.DONE, "2025-01 published\n")
     assert "skipped: 0 rows added, 20 held" in run("load-month", "2025-01", *delivery)[1]
-    assert "Docks" in run("report", *storage)[1]
+    write_trips(tmp_path / "late_2025-03.parquet", [trip()])
+    both = ("late_2025-03.parquet", "yellow_tripdata_2025-01.parquet")
+    assert run("load-files", *both, *delivery)[1] == "1 rows added, 1 file(s) skipped\n"
+    assert "Docks" in run("show-report", *storage)[1]
     assert run("load-zones", str(tmp_path / "absent.csv"), *storage)[0] == cli.REFUSED
     assert run("run-month", "2025-02", *delivery)[0] == cli.REFUSED
     assert run("backfill", "2025-01", "2025-01", "--max-rejected-pct", "5", *storage) == (

@@ -90,6 +90,14 @@ def load_month(spark: SparkSession, args: argparse.Namespace) -> int:
     return DONE
 
 
+def load_files(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load trip files of any name, such as late ones, all or nothing. Replay their months next."""
+    deliveries = [Inbox(args.inbox).delivery(name) for name in args.names]
+    report = loader.load_once(_warehouse(spark, args), deliveries)
+    print(f"{report.rows_added} rows added, {len(report.skipped)} file(s) skipped")
+    return DONE
+
+
 def run_month(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load, check, clean and publish one month."""
     warehouse = _warehouse(spark, args)
@@ -109,7 +117,7 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report([result])
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> int:
+def show_report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show where and when demand is highest, from the stored facts of the calendar's months."""
     warehouse = _warehouse(spark, args)
     facts = warehouse.read(tables.FACTS, _settings(args).calendar_months)
@@ -160,12 +168,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(load_zones, storage).add_argument("files", nargs="+")
     command(load_month, month, inbox, storage)
+    command(load_files, inbox, storage).add_argument("names", nargs="+")
     command(run_month, month, inbox, storage, settings)
     months = command(backfill, storage, settings)
     months.add_argument("first", type=as_month, help="YYYY-MM")
     months.add_argument("last", type=as_month, help="YYYY-MM, included")
     command(replay, month, storage, settings)
-    command(report, storage, settings)
+    command(show_report, storage, settings)
     streams = command(stream, storage, settings)
     streams.add_argument("stream", choices=list(_STREAMS))
     streams.add_argument("folder", help="where Parquet files with the raw trip columns arrive")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripmill import schemas
 from tripmill.config import ShareGate
 from tripmill.functions.literals import among_dates, literal_rows
+from tripmill.model.cleaning import valid_trips
 from tripmill.model.dimensions import join_zone
 from tripmill.months import MONTH_PATTERN, trip_file_name
 
@@ -41,6 +42,33 @@ def check_month_loaded(raw: DataFrame, months: Collection[date]) -> DataFrame:
     )
 
 
+def check_day_coverage(flagged: DataFrame, min_share: float = 0.25) -> DataFrame:
+    """Per month with valid rows: has every day at least `min_share` of the median day's rows?
+
+    This catches a file that was cut short or lost some days, which still counts as loaded.
+    """
+    month_days = "sequence(source_file_month, last_day(source_file_month))"
+    is_thin = f"coalesce(rows_on[day], 0) < {min_share} * median_day_rows"
+    return (
+        valid_trips(flagged)
+        .groupBy("source_file_month", F.expr("date(pickup_at) AS day"))
+        .count()
+        .groupBy("source_file_month")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(day, count))) AS rows_on"),
+            F.expr("median(count) AS median_day_rows"),
+        )
+        .selectExpr("*", f"filter({month_days}, day -> {is_thin}) AS thin_days")
+        .selectExpr(
+            "source_file_month",
+            "median_day_rows",
+            "size(thin_days) AS nb_thin_days",
+            "array_min(thin_days) AS first_thin_day",
+            "size(thin_days) = 0 AS passed",
+        )
+    )
+
+
 def with_rejection_verdict(counts: DataFrame, max_pct: float) -> DataFrame:
     """Add `rejected_pct` and `passed` to `nb_rows` and `nb_rejected`; both null without rows."""
     share = F.expr("try_divide(nb_rejected * 100, nb_rows)")

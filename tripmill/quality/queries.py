@@ -44,6 +44,11 @@ def check_month_loaded(
     return gates.check_month_loaded(DataFolder(spark, data_dir).raw_trips(), months)
 
 
+def check_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate: no day of a month is missing or has far fewer valid rows than the others."""
+    return gates.check_day_coverage(DataFolder(spark, data_dir).flagged())
+
+
 def check_rejection_rate(
     spark: SparkSession,
     data_dir: str,
@@ -196,6 +201,12 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.reversal_matching(DataFolder(spark, data_dir).staged())
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue as published, and after taking off the charges that were reversed."""
+    data = DataFolder(spark, data_dir)
+    return repeats.net_daily_revenue(data.facts(), repeats.reversal_matching(data.staged()))
+
+
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of facts that are probably one trip, sent again with a drifting clock."""
     return repeats.near_duplicate_trips(DataFolder(spark, data_dir).facts())

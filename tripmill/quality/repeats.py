@@ -64,6 +64,28 @@ def reversal_matching(staged: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def net_daily_revenue(facts: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Each day's published revenue less the facts that `reversal_matching` found cancelled.
+
+    One reversal cancels one fact at most.
+    """
+    cancelled = reversals.where("nb_facts > 0").selectExpr(
+        "date(pickup_at) AS pickup_date", "least(nb_reversals, nb_facts) AS nb_cancelled", "amount"
+    )
+    return (
+        facts.select("pickup_date", "total_amount")
+        .unionByName(cancelled, allowMissingColumns=True)
+        .groupBy("pickup_date")
+        .agg(
+            F.expr("count_if(nb_cancelled IS NULL) AS nb_trips"),
+            F.expr("coalesce(sum(nb_cancelled), 0) AS nb_cancelled"),
+            F.expr("coalesce(sum(total_amount), 0) AS gross_revenue"),
+            F.expr("coalesce(sum(nb_cancelled * amount), 0) AS cancelled_revenue"),
+        )
+        .selectExpr("*", "gross_revenue - cancelled_revenue AS net_revenue")
+    )
+
+
 def near_duplicate_trips(facts: DataFrame, max_drift_seconds: int = 60) -> DataFrame:
     """Clusters of facts that are probably one trip, sent again with a drifting clock.
 
