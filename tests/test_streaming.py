@@ -1,5 +1,6 @@
 """Streaming jobs across deliveries, restarts and batches that are run twice."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -120,6 +121,14 @@ def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
     ]
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(warehouse, deliver, tmp_path):
+    deliver(intake.load_raw, trip())
+    old_file = write_trips(tmp_path / "inbox" / "old.parquet", [trip()], schemas.RAW_TRIPS)
+    os.utime(old_file, (1e9, 1e9))
+    deliver(intake.load_raw)
+    assert intake.read_streamed_raw(warehouse).count() == 2
+
+
 def test_the_command_line_catches_up_the_hourly_demand(spark, warehouse, tmp_path):
     warehouse.rebuild_table(tables.RAW_ZONES, raw_zones_of(spark, (10, "North", "Docks")))
     inbox = tmp_path / "inbox"

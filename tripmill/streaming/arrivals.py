@@ -14,7 +14,12 @@ from tripmill.sources.warehouse import Warehouse
 
 def read_raw_stream(spark: SparkSession, folder: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files with the raw trip schema that appear anywhere under `folder`."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
+    options = {
+        "recursiveFileLookup": True,
+        "maxBytesPerTrigger": max_batch_bytes,
+        # By default Spark ignores a file that was written a week before the newest one it knows.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(ddl(RAW_TRIPS)).options(**options).parquet(folder)
 
 
