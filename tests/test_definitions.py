@@ -1,6 +1,7 @@
 """Every query whose result SQL can state is held to that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -57,4 +58,6 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
 
 
 def test_every_query_says_what_it_does():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []

@@ -148,8 +148,9 @@ def test_a_running_stream_feeds_a_raw_archive(spark, warehouse, tmp_path: Path):
         query.processAllAvailable()
         written = write_trips(tmp_path / "b.parquet", [trip(), trip()], schemas.RAW_TRIPS)
         Path(written).rename(tmp_path / "inbox" / "b.parquet")
-        while intake.read_streamed_raw(warehouse).count() < 3 and query.isActive:
-            query.processAllAvailable()
+        # The first wait can end with a look at the inbox that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
     finally:
         query.stop()
     archives = {tables.RAW_TRIPS: intake.streamed_raw_path(warehouse)}

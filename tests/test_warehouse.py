@@ -1,7 +1,9 @@
 """Stored tables, and the shared folder behind scratch data."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -63,6 +65,16 @@ def test_a_failed_replacement_keeps_the_old_rows_and_an_empty_one_does_not(spark
     assert warehouse.read(table).isEmpty()
 
 
+def test_the_leftovers_of_a_killed_append_are_not_committed_by_the_next(spark, warehouse):
+    warehouse.append(NOTES, notes(spark, (JANUARY, 1)))
+    folder = Path(warehouse.location(NOTES).removeprefix("file:"))
+    finished_task = folder / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    shutil.copytree(folder / f"month={JANUARY}", finished_task / f"month={FEBRUARY}")
+
+    warehouse.reopened().append(NOTES, notes(spark, (FEBRUARY, 1)))
+    assert rows_of(warehouse.read(NOTES)) == [(JANUARY, 1), (FEBRUARY, 1)]
+
+
 def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path):
     root = str(tmp_path / "a folder's {name}")
     Warehouse(spark, root).append(NOTES, notes(spark, (JANUARY, 1)))

@@ -162,6 +162,8 @@ class MonthlyRun:
             self._apply_gate("check_share_gates", verdicts)
 
     def _rebuild_marts(self) -> None:
+        for month in sorted(set(self.passing) - set(self.settings.calendar_months)):
+            log.warning("%s lies outside the calendar and its daily mart", month_label(month))
         merges = (partial(mart.merge_months, self.warehouse, self.passing) for mart in FACT_MARTS)
         run_together(self.warehouse.spark, *merges, self._rebuild_quality_mart)
 

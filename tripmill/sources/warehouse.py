@@ -7,6 +7,7 @@ transactions beyond that: a warehouse takes one writing job at a time.
 
 import hashlib
 import re
+import secrets
 import threading
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
@@ -121,7 +122,13 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._insert(table, rows, overwrite=False)
+        self.ensure_tables([table])
+        # Hadoop commits all finished tasks that it finds under a job's attempt number. With the
+        # usual number 0, those would include the leftovers of a job that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = _in_table_order(table, rows).write.options(**attempt)
+        writer.parquet(self.location(table), mode="append", partitionBy=table.partition_column)
+        self._notice_files(table)
 
     def rebuild_table(self, table: Table, rows: DataFrame) -> None:
         """Replace all of the table by `rows`."""
@@ -144,7 +151,7 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and no others."""
-        self._insert(table, rows, overwrite=True)
+        self._insert_overwrite(table, rows)
 
     def clear_partition(self, table: Table, value: str | date) -> None:
         """Empty one partition."""
@@ -160,9 +167,8 @@ class Warehouse:
 
         Other months are left as they are, whatever `rows` holds.
         """
-        self._replace_exactly(
-            table, rows.where(among_dates(table.partition_column, months)), months
-        )
+        of_months = rows.where(among_dates(table.partition_column, months))
+        self._replace_exactly(table, of_months, months)
 
     def replace_month(self, table: Table, rows: DataFrame, month: str | date) -> None:
         """`replace_months` for a single month."""
@@ -192,10 +198,14 @@ class Warehouse:
             f" COMMENT {quoted(table.comment)} LOCATION {quoted(folder)}"
         )
         # The files are the truth: the catalog may be new, or another session may have written.
-        if was_stored and column:
-            self.spark.catalog.recoverPartitions(name)
-        elif was_stored:
-            self.spark.catalog.refreshTable(name)
+        if was_stored:
+            self._notice_files(table)
+
+    def _notice_files(self, table: Table) -> None:
+        if table.partition_column:
+            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        else:
+            self.spark.catalog.refreshTable(self.sql_name(table))
 
     def _file_per_partition(self, table: Table, values: Iterable[date | str]) -> dict:
         """Some file of each partition that has any; `values` are spelt as in the folder names."""
@@ -222,12 +232,12 @@ class Warehouse:
             folder.rpartition("/")[0], mode="overwrite", partitionBy="version"
         )
         if old_file and filesystem.exists(self.spark, old_file):
-            self._insert(table, literal_rows(self.spark, [], table.schema), overwrite=True)
-        self.spark.catalog.refreshTable(self.sql_name(table))
+            self._insert_overwrite(table, literal_rows(self.spark, [], table.schema))
+        self._notice_files(table)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _insert_overwrite(self, table: Table, rows: DataFrame) -> None:
         self.ensure_tables([table])
-        _in_table_order(table, rows).write.insertInto(self.sql_name(table), overwrite)
+        _in_table_order(table, rows).write.insertInto(self.sql_name(table), overwrite=True)
         # A micro-batch comes with a session of its own, whose writes this one does not notice.
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.sql_name(table))
