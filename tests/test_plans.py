@@ -5,9 +5,12 @@ from datetime import date
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.trips import facts_of, month_of_trips, raw_of
+from tripmill.definitions import definition
 from tripmill.model.staging import raw_of_months
 from tripmill.named_queries import named_queries
+from tripmill.operators import combine
 from tripmill.sources import tables
 from tripmill.sources.data_folder import DataFolder
 
@@ -88,6 +91,20 @@ def test_trips_are_scanned_once_and_never_shuffled_for_a_join(spark, small_dir,
     assert not [step for step in operators(plan) if slow.search(step)]
 
 
+@pytest.mark.parametrize(("size", "join"), [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_up_to_its_checked_size(spark, set_conf, plan_of, size, join):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    side = combine.broadcast_if_small(spark.range(size), max_rows=5)
+    assert join in operators(plan_of(spark.range(100).join(side.select("id"), "id")))
+
+
+def test_the_audits_of_repeats_hold_without_any_broadcast(spark, rough_dir, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(combine, "broadcast_if_small", lambda rows, max_rows: rows)
+    for name in ("duplicate_trip_audit", "reversal_matching"):
+        assert_matches_sql(named_queries()[name](spark, rough_dir), definition(name), rough_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "order"),
     [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tripmill.model.dimensions import CODE_LISTS, join_calendar, join_codes, join_zone
+from tripmill.operators.combine import broadcast_if_small
 from tripmill.schemas import BUSINESS_KEY
 from tripmill.sources.tables import MONTH, Table
 from tripmill.sources.warehouse import Warehouse
@@ -30,6 +31,7 @@ TRIP_EXPORT = Table(
 
 def label_trips(facts: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFrame:
     """The rows of `TRIP_EXPORT`: one per fact, with null for a label that no dimension has."""
+    zones, dates = broadcast_if_small(zones), broadcast_if_small(dates)
     trips = join_calendar(join_codes(facts, *CODE_LISTS), dates, "day_name", how="left")
     for end in ("pickup", "dropoff"):
         names = {f"{end}_zone_name": "zone_name", f"{end}_borough": "borough"}

@@ -11,6 +11,7 @@ from tripmill.functions.wallclock import (
     to_micros,
 )
 from tripmill.model.dimensions import join_zone
+from tripmill.operators.combine import broadcast_if_small
 from tripmill.operators.timeline import overlap_per_period, wait_for_next
 
 
@@ -45,7 +46,8 @@ def fleet_allocation(facts: DataFrame, zones: DataFrame, fleet_size: int) -> Dat
 
 def trips_in_progress(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup borough and clock hour: the trips under way, their peak and their minutes."""
-    trips = join_zone(facts, zones, "pickup_zone_key", borough="borough").select(
+    placed = join_zone(facts, broadcast_if_small(zones), "pickup_zone_key", borough="borough")
+    trips = placed.select(
         "borough", to_micros("pickup_at").alias("start"), to_micros("dropoff_at").alias("end")
     )
     return overlap_per_period(trips, ["borough"], MICROS_PER_HOUR).select(

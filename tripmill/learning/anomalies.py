@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.combine import broadcast_if_small
 from tripmill.operators.quantiles import ranked_histogram, value_at
 from tripmill.schemas import BUSINESS_KEY
 from tripmill.sources.tables import Table
@@ -86,6 +87,7 @@ def score_trips(facts: DataFrame, normal: DataFrame, suspect_from: float = 6) ->
 
     `main_reason` names that measure. A measure that is null counts as usual, and NaN as extreme.
     """
+    normal = broadcast_if_small(normal)
     entries = f"struct({', '.join(MEASURES)})"
     by_tariff = normal.selectExpr("distance_band", "rate_code_key", f"{entries} AS close_peers")
     any_tariff = normal.where("rate_code_key IS NULL")

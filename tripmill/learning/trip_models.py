@@ -1,6 +1,6 @@
 """Models that predict a trip's duration and the chance of a generous tip.
 
-Both are linear in a few categorical traits of a trip. Trips with equal traits are counted together
+Both are linear in a few coarse traits of a trip. Trips with equal traits are counted together
 before training, so the solver's passes run over those cells and not over the trips. Traits are
 hashed, which needs no vocabulary and lets a stored model score zones and codes that it never saw.
 """
@@ -20,11 +20,15 @@ from tripmill.session import cut_lineage
 
 GENEROUS_TIP_PCT = 20
 
+# The one trait that is a number and not a category, so that rare bands can follow the others.
+_TREND = "distance_trend"
+
 _CIRCUMSTANCES = {
     "origin": "pickup_zone_key",
     "destination": "dropoff_zone_key",
     "time_slot": "pickup_hour + if(is_weekend, 24, 0)",
     "distance_band": "floor(3 * log2(trip_distance_miles))",
+    _TREND: "coalesce(floor(3 * log2(trip_distance_miles)), 0) / 6",
 }
 _TIP_TRAITS = _CIRCUMSTANCES | {
     "vendor": "vendor_key",
@@ -48,9 +52,11 @@ def _with_traits(facts: DataFrame, traits: Mapping[str, str]) -> DataFrame:
 
 
 def _hashed(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
-    names = list(traits)
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="features"
+        numFeatures=_HASHED_FEATURES,
+        inputCols=list(traits),
+        categoricalCols=[name for name in traits if name != _TREND],
+        outputCol="features",
     )
     return hasher.transform(rows)
 

@@ -122,7 +122,7 @@ def join_codes(rows: DataFrame, *code_lists: CodeList) -> DataFrame:
 def join_zone(rows: DataFrame, zones: DataFrame, key: str, **attributes: str) -> DataFrame:
     """Add `attributes`, given as `new_name="zone column"`, of the zone in column `key`.
 
-    Unlisted zones get nulls. Spark checks the size of `zones` and broadcasts it when it is small.
+    Unlisted zones get nulls. If `rows` are single trips, pass `broadcast_if_small(zones)`.
     """
     picked = (f"{column} AS {name}" for name, column in attributes.items())
     return rows.join(zones.selectExpr(f"zone_key AS {key}", *picked), key, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import wall_time
+from tripmill.operators.combine import broadcast_if_small
 from tripmill.session import materialize
 from tripmill.sources.ledger import FAILED, LOADED
 
@@ -46,8 +47,8 @@ def outstanding_loads(
         .where("latest_failure IS NOT NULL AND (latest_failure <= last_loaded_at) IS NOT TRUE")
     )
     # A file stuck in a retry loop may own much of the ledger, so its failures are split by salt.
-    # There is at most one such file per `failures_per_task` rows, and Spark broadcasts them.
-    stuck = materialize(unsettled.where("salts > 1").select(*file, "salts"))
+    # There is at most one such file per `failures_per_task` rows.
+    stuck = broadcast_if_small(materialize(unsettled.where("salts > 1").select(*file, "salts")))
     failures = (
         ledger.where(F.col("status") == FAILED)
         .join(stuck, file, "left")

@@ -1,4 +1,4 @@
-"""Stacking frames, and narrowing a large frame to the few keys that matter."""
+"""Stacking frames, joining small ones, and narrowing a large one to the keys that matter."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -15,8 +15,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Count `rows`, which should be stored, and mark them for broadcast if there are few enough.
+
+    That spares the large side of a join a shuffle on keys that may be skewed. Beyond `max_rows`
+    both sides are shuffled, and adaptive execution splits the hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def _with_fingerprint_in(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
-    return rows.join(materialize(wanted), fingerprint(keys) == F.col("_fingerprint"), "left_semi")
+    # A fingerprint is one long, so many more of them fit than rows of a dimension.
+    wanted = broadcast_if_small(materialize(wanted), max_rows=2_000_000)
+    return rows.join(wanted, fingerprint(keys) == F.col("_fingerprint"), "left_semi")
 
 
 def narrow_to_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from tripmill.functions.literals import among_dates, literal_rows
 from tripmill.model.cleaning import valid_trips
 from tripmill.model.dimensions import join_zone
 from tripmill.months import MONTH_PATTERN, trip_file_name
+from tripmill.operators.combine import broadcast_if_small
 
 LISTED_ZONES = 265
 
@@ -119,7 +120,7 @@ def check_share_gates(
     """
     if not gates:
         raise ValueError("at least one gate is needed")
-    trips = enriched
+    trips, zones = enriched, broadcast_if_small(zones)
     for end in ("pickup", "dropoff"):
         flag = f"{end}_zone_known"
         trips = join_zone(trips, zones, f"{end}_zone_key", **{flag: "NOT is_unknown_zone"})

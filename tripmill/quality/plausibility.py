@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.exact import millionths
+from tripmill.operators.combine import broadcast_if_small
 from tripmill.operators.quantiles import ranked_histogram, value_at
 from tripmill.schemas import BUSINESS_KEY, ROUTE
 from tripmill.session import materialize
@@ -35,7 +36,7 @@ def fare_outliers(facts: DataFrame, min_trips: int = 10, spreads: float = 3) ->
              WHEN {fare} < {q1} - {margin} THEN 'low' END
     """)
     return (
-        facts.join(materialize(quartiles), list(ROUTE))
+        facts.join(broadcast_if_small(materialize(quartiles)), list(ROUTE))
         .select(*BUSINESS_KEY, "nb_route_trips", "q1_fare", "q3_fare", side.alias("outlier_side"))
         .where("outlier_side IS NOT NULL")
     )
