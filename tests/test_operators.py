@@ -52,15 +52,22 @@ def test_shortest_paths_match_floyd_warshall(spark):
     ]
 
 
-def test_page_rank_matches_the_stationary_distribution(spark):
-    # Node 3 has no way out, node 4 only a loop, and nothing leads to node 5.
-    edges = [(0, 1, 5), (1, 0, 1), (1, 2, 3), (2, 2, 2), (2, 3, 1), (4, 4, 7), (5, 0, 1)]
+@pytest.mark.parametrize(
+    ("damping", "edges"),
+    [
+        # Node 3 has no way out, node 4 only a loop, and nothing leads to node 5.
+        (0.6, [(0, 1, 5), (1, 0, 1), (1, 2, 3), (2, 2, 2), (2, 3, 1), (4, 4, 7), (5, 0, 1)]),
+        # A tail into a cycle, in which the scores swing back and forth.
+        (0.85, [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (4, 5, 1), (5, 4, 1)]),
+    ],
+)
+def test_page_rank_matches_the_stationary_distribution(spark, damping, edges):
     weights = np.zeros((6, 6))
     for source, target, weight in edges:
         weights[source, target] = weight
-    weights[3] = 1
-    step = 0.6 * weights / weights.sum(axis=1, keepdims=True) + 0.4 / 6
-    found = rows_of(graph.page_rank(numbers(spark, edges, "source target weight"), damping=0.6))
+    weights[weights.sum(axis=1) == 0] = 1
+    step = damping * weights / weights.sum(axis=1, keepdims=True) + (1 - damping) / 6
+    found = rows_of(graph.page_rank(numbers(spark, edges, "source target weight"), damping))
     stationary = np.linalg.matrix_power(step, 200)[0]
     assert [score for _, score in found] == pytest.approx(stationary, rel=1e-4)
 

@@ -4,6 +4,8 @@ Each runs until its result is settled and cuts its lineage in shared storage on
 stay short and a lost executor costs one step at most.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     `edges` has `source`, `target` and a positive `weight`. A walk that ends in a node without
     edges restarts anywhere, which is the same as letting it vanish and rescaling at the end.
     """
-    restart = 1 - damping
     totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
     # A weightless loop keeps each node, and its previous score, in every step.
     moves = materialize(
@@ -92,19 +93,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         .groupBy("node", "target")
         .agg(F.expr("sum(chance) AS chance"))
     )
+    scores = _settle(moves, damping, tolerance)
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select("node", (F.col("score") / total).alias("score"))
+
+
+def _settle(moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Pass scores along `moves` until they are provably within half of `tolerance`."""
+    restart = 1 - damping
     by_target = F.expr("target AS node")
+    new_score = f"{restart}D + sum(chance * score)"
     update = (
-        F.expr(f"{restart}D + sum(chance * score) AS score"),
-        F.expr("max(score) FILTER (WHERE node = target) AS previous"),
+        F.expr(new_score),
+        F.expr(f"{new_score} - max(score) FILTER (WHERE node = target)"),
+        F.expr("max(change) FILTER (WHERE node = target)"),
     )
-    scores = moves.where("node = target").selectExpr("node", "1D AS score")
-    # If no score moves by more than e * restart in a step, each is within a relative e of its
-    # limit. Rescaling can double that error.
-    unsettled = f"abs(score - previous) > {restart * tolerance / 2}D"
+    scores = moves.where("node = target").selectExpr("node", "1D AS score", "0D AS change")
+    last_jump_at = math.inf
     while True:
         for _ in range(_RANK_STEPS_PER_CHECK):
-            scores = moves.join(scores, "node").groupBy(by_target).agg(*update)
+            stepped = moves.join(scores, "node").groupBy(by_target).agg(*update)
+            scores = stepped.toDF("node", "score", "change", "earlier_change")
         scores = cut_lineage(scores)
-        if scores.where(unsettled).isEmpty():
-            total = scores.agg(F.sum("score")).scalar()
-            return scores.select("node", (F.col("score") / total).alias("score"))
+        largest_change, decay = scores.selectExpr(
+            "coalesce(max(abs(change)), 0)",
+            "try_divide(sum(change * earlier_change), sum(earlier_change * earlier_change))",
+        ).first()
+        # If no score moves by more than e * restart, each is within a relative e of its limit.
+        if largest_change <= restart * tolerance / 2:
+            return scores
+        # The changes shrink geometrically, so jump ahead by the rest of their series (Aitken).
+        # Jumping only after the changes have halved keeps a bad jump from recurring for ever.
+        if largest_change <= last_jump_at / 2:
+            last_jump_at, decay = largest_change, min(decay, damping)
+            scores = scores.withColumn("score", F.expr(f"score + change * {decay / (1 - decay)}D"))
