@@ -18,16 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` linked to another by the undirected links `a`-`b`, its `component`.
 
     A component goes by one of its nodes. Every step merges each node into the first of its
-    neighbours under a fresh random order, which shrinks any graph, long chains included, by a
-    constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    neighbours. Every second step takes a fresh random order, which shrinks any graph, long chains
+    included, by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). The
+    others take the natural order, which finishes a star around its smallest node at once.
     """
     merges = []
     remaining = materialize(links.where("a != b").select("a", "b"))
     while not merges or not remaining.isEmpty():
+        order = f"xxhash64({len(merges)}, near)" if len(merges) % 2 else "near"
         leaders = (
             remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
             .groupBy("node")
-            .agg(F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS component"))
+            .agg(F.expr(f"min_by(near, {order}) AS component"))
         )
         merges.append(leaders)
         remaining = materialize(
