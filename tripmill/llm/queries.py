@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmill.llm.bpe import encode_documents
+from tripmill.llm.chosen_path import NearSearch
 from tripmill.llm.columns import doc_id, whole_text
+from tripmill.llm.language_model import train_language_model
 from tripmill.llm.mixing import plan_mix
+from tripmill.llm.near_dedup import near_duplicate_groups
 from tripmill.llm.quality_rules import assess_quality
 from tripmill.llm.secret_scan import BASE_RULES, find_secrets
 from tripmill.llm.sharding import Packing, assign_shards
+from tripmill.llm.suffix_dedup import remove_repeats
+from tripmill.llm.token_counts import count_tokens
+from tripmill.llm.tokenizer_files import tokenizer_path
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +50,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard index of 0.8 on word pairs, and whether it leads it."""
+    return near_duplicate_groups(read_documents(spark, data_dir), NearSearch(shingle_words=2))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and failed rules; `base_failed` if it is short or repeats itself."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,6 +68,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether those exceed 512."""
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_path(BYTE_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's word-level BPE ids and of the text that they decode to."""
+    return encode_with_digests(read_documents(spark, data_dir)).drop("token_ids")
+
+
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """The word-level BPE ids of `docs`, with digests by which a reader can check ids and text."""
+    return encode_documents(docs, tokenizer_path(WORD_TOKENIZER), with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document scored by a model that learnt from six sevenths of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 7 <=> 2")
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 40 shards of nearly equal bytes, words and rows."""
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
@@ -69,6 +122,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, when 50-byte repeats of earlier documents are cut."""
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus, under `cyclic_weights`, takes of each document."""
     docs = read_documents(spark, data_dir)
