@@ -60,6 +60,27 @@ def test_merged_tallies_give_exact_sums_and_means(spark):
     ]
 
 
+def test_amounts_with_many_places_lose_none_of_them(spark):
+    rng = random.Random(3)
+    pairs = [(1.0049996, 1.005), (1.0, 0.0123456), (3.0, 4e-7), (1.0049999999999997, 1.005)]
+    pairs += [(0.1 + 0.2, 1.7099999999999999), (123456789012.345, 0.1), (-0.0050001, 1e-7)]
+    for places in [*range(17)] * 50:
+        pairs.append((round(rng.uniform(-9, 9), places), rng.choice([0.8, rng.random()])))
+    pairs += [(n / 1e9, round(2.01 - n / 1e9, 9)) for n in range(1, 2000, 7)]
+    schema = {"n": "int", "a": "double", "b": "double"}
+    rows = literal_rows(spark, ((n, *pair) for n, pair in enumerate(pairs)), schema)
+    decimals = [[Fraction(repr(amount)) for amount in pair] for pair in pairs]
+
+    per_row = rows.select("n", exact.rounded_ratio("a", "b", 2, times=100), exact.exact_sum("ab"))
+    assert rows_of(per_row) == [
+        (n, half_away(100 * a / b, 2), float(a + b)) for n, (a, b) in enumerate(decimals)
+    ]
+    tallies = rows.selectExpr("n", "stack(2, a, b) AS x").groupBy("n").agg(exact.tally("x"))
+    assert rows_of(tallies.select("n", exact.rounded_sum("x", 2), exact.rounded_mean("x", 2))) == [
+        (n, half_away(a + b, 2), half_away((a + b) / 2, 2)) for n, (a, b) in enumerate(decimals)
+    ]
+
+
 def test_tallies_handle_ties_nulls_and_extremes(spark):
     groups = {
         "a tie": [1.0, 1.01],

@@ -1,78 +1,126 @@
 """Sums and roundings of decimal amounts that do not depend on row order.
 
 Amounts are stored as doubles, so adding them up drifts with the order of the rows and a mean of
-exactly 1.005 may come out as 1.00 or 1.01. Here an amount is read to six decimal places and held
-as whole numbers, which doubles add without error up to 2**53. One division of whole numbers then
-tells a true tie from a near miss, and ties go away from zero. Unlike Spark's wide decimals, this
-keeps aggregation buffers primitive and lets NaN and infinity pass through instead of failing.
+exactly 1.005 may come out as 1.00 or 1.01. Here an amount stands for the decimal that it prints as,
+and ties go away from zero.
+
+Nearly all amounts are whole numbers of millionths, which doubles add and divide without doubt. The
+others take a slower way through Spark's decimals, with 23 places: every digit that a double has
+from a millionth upwards. What no decimal holds, such as NaN, falls back to floating point.
 
 A *tally* is the exact sum and the count of a column's non-null values. Tallies can be stored and
 merged, which is what lets a mart be assembled from monthly summaries.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TALLY_TYPE = "struct<whole: double, millionths: double, n: bigint>"
+# `rest` is what lies past the sixth place, in units of 1e-18.
+TALLY_TYPE = "struct<whole: double, millionths: double, rest: double, n: bigint>"
 
 
 def millionths(amount: str) -> str:
-    """SQL for an amount as a whole number of millionths, in which it compares exactly."""
+    """SQL for an amount as a whole number of millionths; exact unless it `needs_decimals`."""
     return f"rint(({amount}) * 1e6)"
 
 
-def _total_millionths(tally_column: str) -> str:
-    return f"({tally_column}.whole * 1e6 + {tally_column}.millionths)"
+def needs_decimals(*amounts: str) -> str:
+    """SQL for whether any amount has more than six places, or too many digits for doubles."""
+    tests = (f"{millionths(amount)} / 1e6 != {amount} OR abs({amount}) > 1e4" for amount in amounts)
+    return f"({' OR '.join(tests)})"
+
+
+def as_decimal(amount: str) -> str:
+    """SQL for the decimal that an amount prints as; null from ten billion upwards."""
+    return f"try_cast({amount} AS DECIMAL(33, 23))"
 
 
-def _from_last_digits(value: str, places: int) -> Column:
-    """Round `value`, counted in units of the last kept digit, and put the decimal point back."""
+def exact_sum(terms: Sequence[str]) -> Column:
+    """The double nearest to the decimal sum of up to six amounts: 0.1 and 0.2 make 0.3."""
+    floating = " + ".join(terms)
+    in_decimals = f"coalesce(double({' + '.join(map(as_decimal, terms))}), {floating})"
+    return F.expr(f"if({needs_decimals(*terms)}, {in_decimals}, {millionths(floating)} / 1e6)")
+
+
+def _whole_quotient(numerator: str, denominator: str, places: int, times: int) -> str:
+    """One division of whole numbers tells a true tie from a near miss."""
+    value = f"try_divide(({numerator}) * {times * 10**places}D, {denominator})"
     is_tie = f"abs({value} - rint({value})) = 0.5D"
-    nearest = f"if({is_tie}, {value} + signum({value}) * 0.5D, rint({value}))"
-    return F.expr(f"{nearest} / 1e{places} + 0D")
+    return f"if({is_tie}, {value} + signum({value}) * 0.5D, rint({value})) / 1e{places} + 0D"
+
+
+def _decimal_quotient(
+    numerator: str, denominator: str, estimate: str, places: int, times: int
+) -> str:
+    """Cutting a quotient off after one more digit is exact, and that digit decides the rounding."""
+    digits = f"({numerator} * {times}BD) div nullif({denominator} * 1e-{places + 1}BD, 0)"
+    exact = f"if(abs({estimate}) * {times} < 1e{17 - places}, round({digits}, -1), NULL)"
+    return f"coalesce({exact} div 10 / 1e{places}, round({estimate} * {times}, {places})) + 0D"
 
 
 def rounded_quotient(numerator: str, denominator: str, places: int, times: int = 1) -> Column:
     """`times * numerator / denominator` for whole numbers, rounded; null for a zero divisor."""
-    scaled = f"({numerator}) * {times * 10**places}D"
-    return _from_last_digits(f"try_divide({scaled}, {denominator})", places)
+    return F.expr(_whole_quotient(numerator, denominator, places, times))
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, times: int = 1) -> Column:
     """`rounded_quotient` for two decimal amounts."""
-    return rounded_quotient(millionths(numerator), millionths(denominator), places, times)
+    estimate = f"try_divide({numerator}, {denominator})"
+    slow = _decimal_quotient(*map(as_decimal, (numerator, denominator)), estimate, places, times)
+    quick = _whole_quotient(millionths(numerator), millionths(denominator), places, times)
+    return F.expr(f"if({needs_decimals(numerator, denominator)}, {slow}, {quick})")
 
 
 def tally(column: str) -> Column:
     """Aggregate an amount into a tally of the same name."""
-    fraction = millionths(f"nanvl({column} - rint({column}), 0D)")
+    whole, fraction = f"rint({column})", millionths(f"nanvl({column} - rint({column}), 0D)")
+    exact = f"try_cast({column} AS DECIMAL(37, 23)) - try_cast({whole} AS DECIMAL(14))"
+    missed = f"CAST({exact} AS DECIMAL(24, 23)) * 1000000BD - CAST({fraction} AS DECIMAL(7))"
+    rest = f"double(CAST({missed} AS DECIMAL(23, 17)) * 1000000000000BD)"
     return F.expr(
-        f"struct(sum(rint({column})) AS whole, sum({fraction}) AS millionths,"
+        f"struct(sum({whole}) AS whole, sum({fraction}) AS millionths,"
+        f" sum(if({needs_decimals(column)}, {rest}, NULL)) AS rest,"
         f" count({column}) AS n) AS {column}"
     )
 
 
 def merge_tallies(column: str) -> Column:
     """Aggregate tallies into one of the same name."""
-    return F.expr(
-        f"struct(sum({column}.whole) AS whole, sum({column}.millionths) AS millionths,"
-        f" sum({column}.n) AS n) AS {column}"
-    )
+    sums = (f"sum({column}.{part}) AS {part}" for part in ("whole", "millionths", "rest", "n"))
+    return F.expr(f"struct({', '.join(sums)}) AS {column}")
+
+
+def _total(tally_column: str) -> str:
+    # Multiplying decimals this wide would cost places, so the point of the rest is moved in text.
+    rest = f"string(CAST(coalesce({tally_column}.rest, 0) AS DECIMAL(33))) || 'e-18'"
+    return f"""try_cast(
+        try_cast({tally_column}.whole AS DECIMAL(15))
+        + CAST({tally_column}.millionths AS DECIMAL(17)) * 1e-6BD
+        + CAST({rest} AS DECIMAL(33, 18))
+        AS DECIMAL(33, 18))"""
+
+
+def _estimate(tally_column: str) -> str:
+    rest = f"coalesce({tally_column}.rest, 0) / 1e18"
+    return f"({tally_column}.whole + {tally_column}.millionths / 1e6 + {rest})"
 
 
 def rounded_sum(tally_column: str, places: int) -> Column:
     """The sum in a tally, rounded; null if it holds no value."""
-    return _from_last_digits(f"({_total_millionths(tally_column)} / 1e{6 - places})", places)
+    exact, estimate = _total(tally_column), _estimate(tally_column)
+    return F.expr(f"coalesce(double(round({exact}, {places})), {estimate})")
 
 
 def rounded_mean(tally_column: str, places: int) -> Column:
     """The mean of a tally, rounded; null if it holds no value."""
-    divisor = f"{tally_column}.n * 1e{6 - places}"
-    return _from_last_digits(f"try_divide({_total_millionths(tally_column)}, {divisor})", places)
+    count = f"{tally_column}.n"
+    estimate = f"try_divide({_estimate(tally_column)}, {count})"
+    return F.expr(_decimal_quotient(_total(tally_column), count, estimate, places, 1))
 
 
 def rounded_ratio_of_sums(numerator: str, denominator: str, places: int, times: int = 1) -> Column:
     """`rounded_quotient` for the sums in two tallies."""
-    return rounded_quotient(
-        _total_millionths(numerator), _total_millionths(denominator), places, times
-    )
+    estimate = f"try_divide({_estimate(numerator)}, {_estimate(denominator)})"
+    return F.expr(_decimal_quotient(_total(numerator), _total(denominator), estimate, places, times))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULTS, Settings
 from tripmill.functions import wallclock
-from tripmill.functions.exact import rounded_quotient, rounded_ratio
+from tripmill.functions.exact import exact_sum, rounded_quotient, rounded_ratio
 from tripmill.functions.keys import surrogate_key
 from tripmill.model.cleaning import flag_trips, valid_trips
 from tripmill.model.dimensions import CARD, VENDOR_WITH_FEES_IN_EXTRA
@@ -16,7 +16,8 @@ from tripmill.operators.dedup import dedup_keep_first
 from tripmill.schemas import BUSINESS_KEY, ENRICHED_TRIPS, FACTS, STAGED_TRIPS
 
 # The business key, most selective column first. A valid trip lies in its file month, so adding
-# the month splits no key, and it lets a filter on the month pass through to the scan.
+# the month splits no key, and a filter on the month can prune a stored flagged table. It does not
+# reach the raw table through flagging; choose raw months with `raw_of_months`.
 DEDUP_KEY = tuple(dict.fromkeys(["pickup_at", *BUSINESS_KEY, "source_file_month"]))
 
 # Among the copies of a trip the earliest loaded wins; the other columns settle ties.
@@ -63,13 +64,12 @@ def card_tip_rate() -> Column:
 
 def total_surcharges() -> Column:
     """Surcharges and fees together, counting once the fees that one vendor also puts in extra."""
-    fees = f"if(vendor_key = {VENDOR_WITH_FEES_IN_EXTRA}, 0D, {' + '.join(FEES)})"
-    return F.expr(" + ".join([*SURCHARGES, fees]))
+    fees = (f"if(vendor_key = {VENDOR_WITH_FEES_IN_EXTRA}, 0D, {fee})" for fee in FEES)
+    return exact_sum([*SURCHARGES, *fees])
 
 
-def enrich_trips(flagged: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
-    """One row per valid trip, with its surrogate key, calendar columns, speed and tip rate."""
-    trips = dedup_keep_first(valid_trips(flagged), DEDUP_KEY, precedence)
+def with_derived_columns(trips: DataFrame) -> DataFrame:
+    """Distinct valid trips with their surrogate key, calendar columns, speed and tip rate."""
     derived = {
         "trip_sk": surrogate_key(BUSINESS_KEY),
         "tip_rate_pct": card_tip_rate(),
@@ -79,6 +79,11 @@ def enrich_trips(flagged: DataFrame, precedence: Sequence[str] = PRECEDENCE) ->
     return trips.withColumns(derived).selectExpr(*ENRICHED_TRIPS)
 
 
+def enrich_trips(flagged: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+    """One row per valid trip, `with_derived_columns`."""
+    return with_derived_columns(dedup_keep_first(valid_trips(flagged), DEDUP_KEY, precedence))
+
+
 def fct_trips(enriched: DataFrame) -> DataFrame:
     """The fact table of the star schema."""
     return enriched.withColumn("surcharges_amount", total_surcharges()).selectExpr(*FACTS)

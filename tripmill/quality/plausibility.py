@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.exact import millionths
+from tripmill.functions.exact import as_decimal, millionths, needs_decimals
 from tripmill.operators.combine import broadcast_if_small
 from tripmill.operators.quantiles import ranked_histogram, value_at
 from tripmill.schemas import BUSINESS_KEY, ROUTE
@@ -29,12 +29,16 @@ def fare_outliers(facts: DataFrame, min_trips: int = 10, spreads: float = 3) ->
             value_at("fare_amount", "ceil(group_size * 3 / 4)").alias("q3_fare"),
         )
     )
-    fare, q1, q3 = map(millionths, ("fare_amount", "q1_fare", "q3_fare"))
-    margin = f"{spreads} * ({q3} - {q1})"
-    side = F.expr(f"""
-        CASE WHEN {fare} > {q3} + {margin} THEN 'high'
-             WHEN {fare} < {q1} - {margin} THEN 'low' END
-    """)
+    amounts = ("fare_amount", "q1_fare", "q3_fare")
+
+    def exactly(test: str) -> str:
+        in_decimals = f"coalesce({test.format(*map(as_decimal, amounts))}, {test.format(*amounts)})"
+        in_millionths = test.format(*map(millionths, amounts))
+        return f"if({needs_decimals(*amounts)}, {in_decimals}, {in_millionths})"
+
+    is_high = exactly(f"{{0}} - {{2}} > {spreads} * ({{2}} - {{1}})")
+    is_low = exactly(f"{{1}} - {{0}} > {spreads} * ({{2}} - {{1}})")
+    side = F.expr(f"CASE WHEN {is_high} THEN 'high' WHEN {is_low} THEN 'low' END")
     return (
         facts.join(broadcast_if_small(materialize(quartiles)), list(ROUTE))
         .select(*BUSINESS_KEY, "nb_route_trips", "q1_fare", "q3_fare", side.alias("outlier_side"))
