@@ -201,6 +201,16 @@ def test_models_learnt_from_nothing_still_score_odd_trips(spark, tmp_path):
     assert trip_models.predict_generous_tips(odd, tips).first().generous_probability == 0.5
 
 
+def test_training_ends_on_its_tolerance_and_fails_if_it_is_cut_short(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    trips = DataFolder(spark, small_dir).facts()
+    monkeypatch.setattr(trip_models, "MAX_PASSES", 3)
+    for train in (trip_models.train_duration_model, trip_models.train_tip_model):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            train(trips, str(tmp_path / "model"))
+
+
 def test_the_forecast_beats_last_week_and_the_flat_mean(spark, medium_dir, facts):
     found = table(learning.zone_demand_forecast(spark, medium_dir))
     history = facts[facts.pickup_at < "2025-03-25"]
@@ -273,6 +283,8 @@ def test_planted_anomalies_are_the_suspects_and_are_explained(spark):
         trip(dolocationid=2, fare_amount=120.0, tip_amount=27.0, total_amount=152.75, ratecodeid=5),
         trip(dolocationid=3, total_amount=95.0),
         trip(dolocationid=4, passenger_count=112),
+        trip(dolocationid=5, seconds=0.4),
+        trip(dolocationid=6, seconds=60, trip_distance=95, fare_amount=400, total_amount=408.75),
     ]
     trips = facts_of(spark, usual + planted)
     scores = anomalies.score_trips(trips, anomalies.learn_normal_trips(trips))
@@ -283,6 +295,8 @@ def test_planted_anomalies_are_the_suspects_and_are_explained(spark):
         (2, "fare"),
         (3, "unexplained_total"),
         (4, "riders"),
+        (5, "speed"),
+        (6, "speed"),
     ]
 
 
@@ -290,3 +304,5 @@ def test_every_fact_is_scored_and_few_are_suspect(spark, medium_dir, facts):
     found = table(learning.trip_anomaly_scores(spark, medium_dir))
     assert len(found) == found.anomaly_score.count() == len(facts)
     assert 0 < found.is_suspect.mean() < 0.01
+    instant = found[found.dropoff_at - found.pickup_at < pd.Timedelta(seconds=1)]
+    assert set(instant[instant.trip_distance_miles >= 0.5].is_suspect) == {True}

@@ -1,7 +1,8 @@
 """Trips that pass every rule but are unlike their peers.
 
-Peers share a tariff and a band of distances. What is normal among them is learnt as medians and
-spreads, which the anomalies themselves barely move, and every score can be traced to a measure.
+Peers share a tariff and a band of distances; where those are few, the whole band stands in, and then
+all trips. What is normal among them is learnt as medians and spreads, which the anomalies
+themselves barely move, and every score can be traced to a measure.
 """
 
 from typing import NamedTuple
@@ -22,9 +23,13 @@ class Measure(NamedTuple):
     min_spread: float
 
 
+# The published speed goes by whole seconds, and so is null for the fastest trips of all.
+_SECONDS = "double(CAST(dropoff_at - pickup_at AS DECIMAL(18, 6)))"
+
+# The fare is taken per mile, so that trips of any length can serve as peers.
 MEASURES = {
-    "speed": Measure("ln(avg_speed_mph + 0.1)", 0.1),
-    "fare": Measure("ln(fare_amount + 1)", 0.1),
+    "speed": Measure(f"ln(try_divide(trip_distance_miles * 3600, {_SECONDS}) + 0.1)", 0.1),
+    "fare": Measure("ln((fare_amount + 1) / (coalesce(trip_distance_miles, 0) + 1))", 0.1),
     "tip": Measure("tip_amount / (fare_amount + 1)", 0.1),
     "tolls": Measure("tolls_amount", 4.0),
     "unexplained_total": Measure(
@@ -36,7 +41,7 @@ MEASURES = {
 NORMAL_TRIPS = Table(
     "marts",
     "normal_trips",
-    "The median and spread of each measure among peers; a null rate code stands for all",
+    "The median and spread of each measure among peers; a null band or rate code stands for all",
     {
         "distance_band": "bigint",
         "rate_code_key": "bigint",
@@ -55,22 +60,28 @@ def _banded(facts: DataFrame) -> DataFrame:
 
 
 def learn_normal_trips(facts: DataFrame, min_peers: int = 30) -> DataFrame:
-    """The rows of `NORMAL_TRIPS`. A tariff with fewer than `min_peers` in a band has no entry."""
+    """The rows of `NORMAL_TRIPS`. A tariff or band with fewer than `min_peers` has no entry."""
     # Values are counted in steps of a tenth of the least spread, which keeps the histograms small.
     steps = {name: f"{measure.min_spread / 10}D" for name, measure in MEASURES.items()}
     binned = ", ".join(
         f"rint(({MEASURES[name].value}) / {step}) * {step}" for name, step in steps.items()
     )
-    values = (
+    peers = ("distance_band", "rate_code_key")
+    # Counted first, the trips are not multiplied by their three circles of peers.
+    circles = "stack(3, 0, distance_band, rate_code_key, 1, distance_band, NULL, 2, NULL, NULL)"
+    counts = (
         _banded(facts)
-        .selectExpr("distance_band", "rate_code_key", f"posexplode(array({binned})) AS (no, value)")
-        .withColumn("rate_code_key", F.expr("explode(array(rate_code_key, NULL))"))
+        .selectExpr(*peers, f"posexplode(array({binned})) AS (no, value)")
+        .where("NOT isnan(value)")
+        .groupBy(*peers, "no", "value")
+        .count()
+        .selectExpr(f"{circles} AS (circle, {', '.join(peers)})", "no", "value", "count")
+        .where("circle > 0 OR rate_code_key IS NOT NULL")
     )
-    peers = ("distance_band", "rate_code_key")
     low, median, high = (value_at("value", f"group_size * {share}") for share in (0.1, 0.5, 0.9))
     per_measure = (
-        ranked_histogram(values.where("NOT isnan(value)"), [*peers, "no"], "value")
-        .where(f"group_size >= {min_peers} OR rate_code_key IS NULL")
+        ranked_histogram(counts, [*peers, "no"], "value", weight="count")
+        .where(f"group_size >= {min_peers} OR distance_band IS NULL")
         .groupBy(*peers, "no")
         .agg(median.alias("median"), ((high - low) / _DECILE_RANGE).alias("spread"))
     )
@@ -92,14 +103,16 @@ def score_trips(facts: DataFrame, normal: DataFrame, suspect_from: float = 6) ->
     by_tariff = normal.selectExpr("distance_band", "rate_code_key", f"{entries} AS close_peers")
     any_tariff = normal.where("rate_code_key IS NULL")
     by_band = any_tariff.selectExpr("distance_band", f"{entries} AS peers")
+    everyone = normal.where("distance_band IS NULL").selectExpr(entries).scalar()
     judged = (
         _banded(facts)
         .join(by_tariff, ["distance_band", "rate_code_key"], "left")
         .join(by_band, "distance_band", "left")
+        .withColumn("everyone", everyone)
     )
 
     def deviation(name: str, measure: Measure) -> str:
-        usual = f"coalesce(close_peers.{name}, peers.{name})"
+        usual = f"coalesce(close_peers.{name}, peers.{name}, everyone.{name})"
         spread = f"greatest({usual}.spread, {measure.min_spread})"
         miss = f"abs({measure.value} - {usual}.median) / {spread}"
         return f"coalesce(nanvl({miss}, double('inf')), 0) AS {name}"

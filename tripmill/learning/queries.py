@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.learning import anomalies, forecast, tariff, trip_models, zone_clusters
-from tripmill.session import scratch_folder
+from tripmill.schemas import BUSINESS_KEY
+from tripmill.session import materialize, scratch_folder
 from tripmill.sources.data_folder import DataFolder
 from tripmill.sources.warehouse import stored
 
@@ -52,9 +53,8 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact scored against a stored picture of normal trips."""
-    facts = DataFolder(spark, data_dir).facts(
-        "rate_code_key", "passenger_count", "tip_amount", "tolls_amount", "surcharges_amount"
-    )
+    details = "rate_code_key passenger_count tip_amount tolls_amount surcharges_amount".split()
+    facts = materialize(DataFolder(spark, data_dir).facts(*details).select(*BUSINESS_KEY, *details))
     normal = stored(anomalies.NORMAL_TRIPS, anomalies.learn_normal_trips(facts))
     return anomalies.score_trips(facts, normal)
 

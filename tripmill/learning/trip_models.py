@@ -37,10 +37,10 @@ _TIP_TRAITS = _CIRCUMSTANCES | {
 }
 _HASHED_FEATURES = 1 << 14
 _SHRINKAGE = 3
-_PASSES = 20
 
-# Minutes per mile. A pace beyond these is a meter fault, and is learnt as the nearest of them.
-_BELIEVABLE_PACES = (0.75, 30)
+# Training ends when the loss improves by less than this share, and fails if it never does.
+TOLERANCE = 1e-6
+MAX_PASSES = 5000
 
 # What is assumed before any trip is seen: 4 to 6 minutes a mile, and even odds of a generous tip.
 _PRIOR_LOG_PACES = (math.log(4), math.log(6))
@@ -76,14 +76,27 @@ def _fit(
     # Unscaled features under a penalty that fades with the data shrink the effects of rare zones
     # and codes, and leave those of common ones alone.
     regression.setParams(
-        weightCol="weight", standardization=False, regParam=_SHRINKAGE / trips, maxIter=_PASSES
+        weightCol="weight",
+        standardization=False,
+        regParam=_SHRINKAGE / trips,
+        tol=TOLERANCE,
+        maxIter=MAX_PASSES,
     )
-    return regression.fit(_hashed(cells, traits))
+    model = regression.fit(_hashed(cells, traits))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise RuntimeError(f"training did not converge in {MAX_PASSES} passes")
+    return model
 
 
-def train_duration_model(facts: DataFrame, path: str) -> None:
-    """Learn the logarithm of a trip's minutes per mile, and store the model at a new `path`."""
-    fastest, slowest = _BELIEVABLE_PACES
+def train_duration_model(
+    facts: DataFrame, path: str, believable_paces: tuple[float, float] = (0.75, 30)
+) -> None:
+    """Learn the logarithm of a trip's minutes per mile, and store the model at a new `path`.
+
+    A pace outside `believable_paces`, by default 80 down to 2 miles an hour, is taken for a meter
+    fault and learnt as the nearer of the two. Every trip counts, but none can drag a zone along.
+    """
+    fastest, slowest = believable_paces
     pace = f"least(greatest(trip_duration_min / trip_distance_miles, {fastest}), {slowest})"
     cells = (
         _with_traits(facts.where("trip_distance_miles > 0"), _CIRCUMSTANCES)

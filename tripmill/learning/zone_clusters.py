@@ -11,6 +11,7 @@ from tripmill.session import cut_lineage, run_together
 
 _STARTS_AT_ONCE = 4
 _MAX_STARTS = 40
+_MAX_PASSES = 1000
 
 
 def hourly_profiles(facts: DataFrame, min_trips: int) -> DataFrame:
@@ -33,7 +34,11 @@ def _best_split(profiles: DataFrame, clusters: int) -> KMeansModel:
     """The tightest of several converged k-means runs that leave no cluster empty."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=4, tol=1e-9, maxIter=1000).fit(profiles)
+        search = KMeans(k=clusters, seed=seed, initSteps=4, tol=1e-9, maxIter=_MAX_PASSES)
+        model = search.fit(profiles)
+        if model.summary.numIter >= _MAX_PASSES:
+            raise RuntimeError(f"k-means did not converge in {_MAX_PASSES} passes")
+        return model
 
     for first_seed in range(0, _MAX_STARTS, _STARTS_AT_ONCE):
         seeds = range(first_seed, first_seed + _STARTS_AT_ONCE)

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 
 def ranked_histogram(
-    rows: DataFrame, group: Sequence[str], value: str, *measures: Column
+    rows: DataFrame, group: Sequence[str], value: str, *measures: Column, weight: str = "1"
 ) -> DataFrame:
     """One row per group and non-null `value`, ready for `value_at` and `quantile`.
 
     `nb_rows` counts the rows with that value, `last_position` those up to and including it, and
     `group_size` all of the group's. Further aggregates can be carried along as `measures`.
+    Each row stands for `weight` rows.
     """
     counts = (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*group, value)
-        .agg(F.expr("count(*) AS nb_rows"), *measures)
+        .agg(F.expr(f"sum({weight}) AS nb_rows"), *measures)
     )
     whole_group = Window.partitionBy(*group)
     return counts.withColumns(
