@@ -6,7 +6,23 @@ from pathlib import Path
 import pytest
 
 from tests import folders
-from tripmill import Warehouse, build_session
+from tests.trips import write_trips
+from tripmill import Warehouse, build_session, schemas
+
+# Made-up zones: id, borough and name.
+ZONES = [
+    (10, "North", "Docks"),
+    (11, "North", "City Airport"),
+    (237, "South", "Market"),
+    (264, None, None),
+    (265, None, None),
+]
+
+
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
@@ -30,12 +46,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +69,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a named query on a folder that holds the given raw trips and the `ZONES`."""
+
+    def run(query, trips: list[dict], **arguments):
+        zones = [dict(zip(schemas.RAW_ZONES, zone)) for zone in ZONES]
+        write_trips(tmp_path / "yellow_tripdata.parquet", trips, schemas.RAW_TRIPS)
+        write_trips(tmp_path / "taxi_zone_lookup.parquet", zones, schemas.RAW_ZONES)
+        return query(spark, str(tmp_path), **arguments)
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings for the length of one test."""

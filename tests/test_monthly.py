@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.trips import month_of_trips, raw_of, trip, write_trips
-from tripmill import ShareGate, Warehouse, cli
+from tripmill import Inbox, ShareGate, Warehouse, cli
 from tripmill.config import DEFAULTS
 from tripmill.definitions import definition
 from tripmill.model import marts
@@ -97,6 +97,8 @@ def test_each_failed_gate_leaves_the_later_tables_untouched(warehouse, monkeypat
     mart_files = files_of(warehouse, *tables.MARTS)
     strict = replace(DEFAULTS, max_rejected_pct=5)
     assert monthly.process_month(warehouse, FEBRUARY, strict).failed_gate == "check_rejection_rate"
+    thorough = replace(DEFAULTS, min_day_share=0.25)
+    assert monthly.process_month(warehouse, FEBRUARY, thorough).outcome == "thin_days"
     assert files_of(warehouse, *after_flagging) == later_files
 
     choosy = replace(DEFAULTS, extra_gates=(ShareGate("off_map", "NOT pickup_zone_known", 50),))
@@ -109,6 +111,22 @@ def test_each_failed_gate_leaves_the_later_tables_untouched(warehouse, monkeypat
     assert files_of(warehouse, *tables.MARTS) == mart_files
 
 
+def test_a_run_publishes_all_stored_facts_and_can_be_repeated(spark, warehouse, tmp_path):
+    corrections.recompute_facts(warehouse, raw_of(spark, month_of_trips("2025-01", 7)), [JANUARY])
+    write_trips(tmp_path / "yellow_tripdata_2025-02.parquet", month_of_trips("2025-02", 5))
+    watched, states = monthly.TRIP_TABLES + tables.DIMENSIONS + tables.MARTS, []
+    for _ in range(2):
+        assert monthly.run_month(warehouse, Inbox(str(tmp_path)), FEBRUARY).published
+        states.append({table: warehouse.read(table).toArrow() for table in watched})
+        states[-1]["january"] = warehouse.files(tables.DEMAND_SUMMARY, JANUARY)
+    first, second = states
+    for mart in (tables.DAILY_REVENUE, tables.ZONE_HOURLY_DEMAND):
+        assert sum(first[mart]["nb_trips"].to_pylist()) == 12
+    for table in watched:
+        assert_same_rows(first[table], second[table])
+    assert first["january"] == second["january"]
+
+
 def test_a_run_cannot_publish_before_its_gates(warehouse):
     with pytest.raises(RuntimeError, match="clean"):
         monthly.MonthlyRun(warehouse, [JANUARY]).publish()

@@ -11,6 +11,8 @@ from tripmill.definitions import definition
 from tripmill.model.staging import raw_of_months
 from tripmill.named_queries import named_queries
 from tripmill.operators import combine
+from tripmill.quality import gates
+from tripmill.session import cut_lineage
 from tripmill.sources import tables
 from tripmill.sources.data_folder import DataFolder
 
@@ -59,6 +61,8 @@ def test_a_month_is_read_without_touching_the_files_of_others(spark, warehouse,
     [
         ("top_demand", "StringContains(_source_file,2025-01)"),
         ("quality_for_file", "EqualTo(_source_file,yellow_tripdata_2025-01.parquet)"),
+        ("check_rejection_rate", "StringContains(_source_file,2025-01)"),
+        ("airport_trip_earnings", "In(pulocationid"),
         ("check_month_loaded", "In(_source_file"),
         ("usage_rollup", "EqualTo(warehouse_name,TRIPS_WH)"),
     ],
@@ -98,11 +102,35 @@ def test_a_side_is_broadcast_only_up_to_its_checked_size(spark, set_conf, plan_o
     assert join in operators(plan_of(spark.range(100).join(side.select("id"), "id")))
 
 
-def test_the_audits_of_repeats_hold_without_any_broadcast(spark, rough_dir, set_conf, monkeypatch):
+@pytest.mark.parametrize("name", ["duplicate_trip_audit", "reversal_matching"])
+def test_the_audits_of_repeats_shuffle_nothing_to_narrow_and_survive_a_full_filter(
+    spark, rough_dir, set_conf, plan_of, monkeypatch, name
+):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(combine, "broadcast_if_small", lambda rows, max_rows: rows)
-    for name in ("duplicate_trip_audit", "reversal_matching"):
-        assert_matches_sql(named_queries()[name](spark, rough_dir), definition(name), rough_dir)
+    monkeypatch.setattr(combine, "_FILTER_WORDS", 2)
+    audit = named_queries()[name](spark, rough_dir)
+    assert [step for step in operators(plan_of(audit)) if "Join" in step] == ["BroadcastHashJoin"]
+    assert_matches_sql(audit, definition(name), rough_dir)
+
+
+def test_keys_are_checked_in_one_pass_and_not_doubled(spark, small_dir, plan_of, monkeypatch):
+    passes = []
+    monkeypatch.setattr(gates, "cut_lineage", lambda rows: passes.append(rows) or cut_lineage(rows))
+    verdicts = gates.check_unique_key_overall(DataFolder(spark, small_dir).facts())
+    assert len(passes) == 1 and "Expand" not in operators(plan_of(passes[0]))
+    assert "yellow_tripdata" not in plan_of(verdicts)
+
+
+def test_six_tables_are_counted_in_three_scans(spark, small_dir, plan_of):
+    plan = plan_of(named_queries()["reconcile_counts"](spark, small_dir))
+    assert len(re.findall(r"Location: .*yellow_tripdata", plan)) == 3
+
+
+def test_a_small_month_is_one_file_however_many_tasks_made_it(spark, small_dir, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 64)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    facts = named_queries()["fct_trips"](spark, small_dir)
+    assert len(facts.inputFiles()) == facts.select(tables.MONTH).distinct().count()
 
 
 @pytest.mark.parametrize(

@@ -1,16 +1,17 @@
 """Streaming jobs across deliveries, restarts and batches that are run twice."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.trips import raw_zones_of, rows_of, trip, write_trips
+from tests.trips import raw_of, raw_zones_of, rows_of, trip, write_trips
 from tripmill import Warehouse, cli, schemas
+from tripmill.plans import corrections, monthly
 from tripmill.sources import tables
-from tripmill.streaming import intake, live_tables
+from tripmill.streaming import intake, journal, live_tables
 from tripmill.streaming.arrivals import read_raw_stream
 
 ORIGINAL = trip(_loaded_at=datetime(2025, 2, 1), tip_amount=3.0, payment_type=1)
@@ -35,7 +36,7 @@ def deliver(spark, warehouse, tmp_path):
 @pytest.fixture
 def deliver_with_crash(deliver, monkeypatch):
     """Like `deliver`, but the job dies after writing and before its batch is committed."""
-    write = Warehouse.replace_partitions
+    write = Warehouse._insert_overwrite
 
     def write_and_die(*arguments) -> None:
         write(*arguments)
@@ -43,7 +44,7 @@ def deliver_with_crash(deliver, monkeypatch):
 
     def run(job, *rows: dict) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Warehouse, "replace_partitions", write_and_die)
+            patch.setattr(Warehouse, "_insert_overwrite", write_and_die)
             deliver(job, *rows)
         deliver(job)
 
@@ -67,26 +68,50 @@ def test_a_late_original_replaces_its_copy_and_other_months_stay(
     assert february_files() == february != []
 
 
-def test_a_new_day_is_added_without_rewriting_its_month(warehouse, deliver):
-    deliver(live_tables.upsert_facts, trip("2025-01-15 08:00"))
+def test_new_trips_rewrite_no_facts_and_the_journal_is_compacted(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(journal, "MAX_FILES_PER_DAY", 1)
+    remembered = live_tables.FACT_JOURNAL.table
+    deliver(live_tables.upsert_facts, ORIGINAL, trip("2025-01-16 08:00"))
     first_files = set(warehouse.read(tables.FACTS).inputFiles())
-    deliver(live_tables.upsert_facts, trip("2025-01-16 08:00"))
+    other_day = warehouse.files(remembered, date(2025, 1, 16))
+
+    deliver(live_tables.upsert_facts, RESENT, trip("2025-01-15 09:00"))
     assert first_files < set(warehouse.read(tables.FACTS).inputFiles())
-    assert warehouse.read(tables.FACTS).count() == 2
+    assert warehouse.read(tables.FACTS).count() == warehouse.read(remembered).count() == 3
+    assert len(warehouse.files(remembered, date(2025, 1, 15))) == 1
+    assert warehouse.files(remembered, date(2025, 1, 16)) == other_day
+
+
+def test_facts_that_were_stored_before_the_stream_stay(spark, warehouse, deliver):
+    published = [ORIGINAL | {"total_amount": 20.75 + n} for n in range(50)]
+    warehouse.append(tables.RAW_TRIPS, raw_of(spark, published))
+    assert monthly.process_month(warehouse, "2025-01").published
+    corrected = trip("2025-02-01", tip_amount=3.0)
+    corrections.recompute_facts(warehouse, raw_of(spark, [corrected]), [date(2025, 2, 1)])
+
+    tied = published[1] | {"tip_amount": 4.0}
+    later = corrected | {"tip_amount": 0.0, "_loaded_at": None}
+    earlier = published[2] | {"tip_amount": 9.0, "_loaded_at": datetime(2025, 1, 20)}
+    deliver(live_tables.upsert_facts, RESENT, tied, later, earlier, trip("2025-01-15 09:00"))
+    assert rows_of(warehouse.read(tables.FACTS), "tip_amount") == [(3.0,)] * 51 + [(9.0,)]
+    assert cli.main(["refresh-marts", "--warehouse", warehouse.root]) == cli.DONE
+    assert rows_of(warehouse.read(tables.DAILY_REVENUE), "nb_trips") == [(1,), (51,)]
 
 
 def test_a_group_left_without_trips_leaves_the_daily_mart(warehouse, deliver):
     mart = live_tables.LIVE_DAILY_REVENUE
     deliver(live_tables.track_daily_revenue, RESENT, trip("2025-01-20 08:00:00", payment_type=4))
     assert rows_of(warehouse.read(mart), "payment_type_label") == [("Cash",), ("Dispute",)]
+    other_day = warehouse.files(mart, date(2025, 1, 20))
     deliver(live_tables.track_daily_revenue, ORIGINAL)
+    assert warehouse.files(mart, date(2025, 1, 20)) == other_day != []
     assert rows_of(warehouse.read(mart), "payment_type_label", "nb_trips") == [
         ("Credit card", 1),
         ("Dispute", 1),
     ]
 
 
-def test_a_late_trip_joins_two_spells_even_after_a_month_was_lost(warehouse, deliver):
+def test_a_late_trip_joins_two_spells_and_spares_others(warehouse, deliver, deliver_with_crash):
     times = [
         "2025-01-05 12:00:00",
         "2025-01-31 23:40:00",
@@ -96,8 +121,9 @@ def test_a_late_trip_joins_two_spells_even_after_a_month_was_lost(warehouse, del
     deliver(live_tables.track_busy_spells, *map(trip, times))
     assert warehouse.read(live_tables.BUSY_SPELLS).count() == 4
 
-    warehouse.clear_partition(live_tables.SPELL_PIECES, "2025-01-01")
-    deliver(live_tables.track_busy_spells, trip("2025-01-31 23:55:00"), trip(times[1]))
+    distant = warehouse.files(live_tables.BUSY_SPELLS, date(2025, 1, 5))
+    deliver_with_crash(live_tables.track_busy_spells, trip("2025-01-31 23:55:00"), trip(times[1]))
+    assert warehouse.files(live_tables.BUSY_SPELLS, date(2025, 1, 5)) == distant != []
     alone, first, last, just_too_late = map(datetime.fromisoformat, times)
     spells = warehouse.read(live_tables.BUSY_SPELLS)
     assert rows_of(spells, "first_pickup_at", "last_pickup_at", "nb_trips") == [
@@ -107,6 +133,24 @@ def test_a_late_trip_joins_two_spells_even_after_a_month_was_lost(warehouse, del
     ]
 
 
+def test_a_spell_of_many_days_is_joined_from_end_to_end(warehouse, deliver):
+    rows = [trip(datetime(2025, 1, 1) + timedelta(minutes=15 * n)) for n in range(96 * 12)]
+    middle = rows.pop(96 * 6)
+    deliver(live_tables.track_busy_spells, *rows)
+    deliver(live_tables.track_busy_spells, middle)
+    assert rows_of(warehouse.read(live_tables.BUSY_SPELLS), "nb_trips") == [(96 * 12,)]
+
+
+def test_a_file_without_lineage_gets_its_own_name_and_time(warehouse, deliver, tmp_path):
+    plain = write_trips(tmp_path / "inbox" / "trips 2025-01+.parquet", [trip()])
+    os.utime(plain, (1e9, 1e9))
+    deliver(intake.load_raw, trip(_source_file=None, _loaded_at=None))
+    assert rows_of(intake.read_streamed_raw(warehouse), *schemas.LINEAGE) == [
+        (None, None),
+        ("trips 2025-01+.parquet", datetime(2001, 9, 9, 1, 46, 40)),
+    ]
+
+
 def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
     warehouse, deliver, deliver_with_crash
 ):
@@ -135,7 +179,7 @@ def test_the_command_line_catches_up_the_hourly_demand(spark, warehouse, tmp_pat
     for name, rows in {"a": [RESENT], "b": [ORIGINAL, trip(total_amount=None)]}.items():
         write_trips(inbox / f"{name}.parquet", rows, schemas.RAW_TRIPS)
         assert cli.main(["stream", "demand", str(inbox), "--warehouse", warehouse.root]) == cli.DONE
-    assert rows_of(warehouse.read(live_tables.LIVE_ZONE_DEMAND).drop(tables.MONTH)) == [
+    assert rows_of(warehouse.read(live_tables.LIVE_ZONE_DEMAND).drop(journal.DAY)) == [
         (10, datetime(2025, 1, 15, 8), "Docks", "North", 2, 20.75)
     ]
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.analytics import demand, export, fleet, network, revenue, sketches
+from tripmill.analytics import demand, district_fee, export, fleet, network, revenue, sketches
 from tripmill.config import DEFAULTS, Settings
 from tripmill.model.dimensions import dim_date
+from tripmill.model.facts import enrich_trips, facts_from_raw
 from tripmill.sources.data_folder import DataFolder
 from tripmill.sources.warehouse import Warehouse, stored
 
@@ -63,7 +64,16 @@ def daily_revenue_trend(
 def airport_trip_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trips from and to each airport earn, by hour of the day."""
     data = DataFolder(spark, data_dir)
-    return revenue.airport_trip_earnings(data.facts("tolls_amount"), data.zones())
+    raw, zones = data.raw_trips(), data.zones()
+    # Copies of a trip share both zones, so the other trips can go before deduplication.
+    airports = [row.zone_key for row in zones.where("is_airport").collect()]
+    served = raw.where(raw["pulocationid"].isin(airports) | raw["dolocationid"].isin(airports))
+    return revenue.airport_trip_earnings(facts_from_raw(served, details=["tolls_amount"]), zones)
+
+
+def district_fee_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand, revenue and speed in the business district and outside, before and after its fee."""
+    return district_fee.district_fee_impact(enrich_trips(DataFolder(spark, data_dir).flagged()))
 
 
 def fleet_allocation(spark: SparkSession, data_dir: str, fleet_size: int = 180) -> DataFrame:

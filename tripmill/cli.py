@@ -1,7 +1,8 @@
 """The command line. Each command is one job, for a person or a scheduler to start.
 
 The exit status is 0 on success, 2 for wrong arguments, and 3 if the data was refused: a file is
-missing or damaged, or a gate failed. Trying again will not help then, unlike after any other error.
+missing or damaged, or a gate or a verification failed. Trying again will not help then, unlike
+after any other error.
 """
 
 import argparse
@@ -15,9 +16,11 @@ from tripmill.analytics.demand import top_demand
 from tripmill.config import DEFAULTS, Settings
 from tripmill.months import as_month, month_label, trip_file_name
 from tripmill.named_queries import named_queries
-from tripmill.plans import monthly
-from tripmill.session import build_session
-from tripmill.sources import filesystem, ledger, loader, tables, zone_lists
+from tripmill.plans import fact_marts, monthly, withdrawal
+from tripmill.quality import verification
+from tripmill.quality.rejections import quality_for_file
+from tripmill.session import build_session, scratch_space
+from tripmill.sources import compaction, filesystem, ledger, loader, tables, zone_lists
 from tripmill.sources.csv_lines import read_lines
 from tripmill.sources.files import Inbox
 from tripmill.sources.warehouse import Warehouse
@@ -32,6 +35,7 @@ _SETTING_TYPES = {
     "max_trip_distance_miles": float,
     "max_trip_duration_min": float,
     "max_rejected_pct": float,
+    "min_day_share": float,
     "calendar_start": date.fromisoformat,
     "calendar_end": date.fromisoformat,
 }
@@ -46,6 +50,8 @@ _STREAMS = {
     "spells": live_tables.track_busy_spells,
 }
 
+_MONTHLY_TABLES = {table.name: table for table in (tables.FLAGGED, tables.ENRICHED, tables.FACTS)}
+
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     archives = {tables.RAW_TRIPS: args.raw_archive} if args.raw_archive else None
@@ -117,6 +123,50 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report([result])
 
 
+def import_history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take over a Parquet table of raw trips, and derive every layer from it without gates."""
+    warehouse = _warehouse(spark, args)
+    loader.import_raw(warehouse, spark.read.parquet(args.path))
+    monthly.rebuild_without_gates(warehouse, _settings(args))
+    return DONE
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take wrongly loaded trip files back out of every layer."""
+    changes = withdrawal.withdraw_files(_warehouse(spark, args), args.names)
+    if args.output:
+        changes.write.parquet(args.output)
+    return _show(changes.groupBy("file_before", "change_type").count())
+
+
+def verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Count each stored layer against the one before, and show the latest loads."""
+    warehouse = _warehouse(spark, args)
+    _show(verification.recorded_loads(warehouse))
+    if args.file:
+        _show(quality_for_file(warehouse.read(tables.DATA_QUALITY), args.file))
+    checks = sorted(verification.verify_warehouse(warehouse).collect())
+    failed = [check for check in checks if not check.passed]
+    for name, scope, expected, found, _ in failed:
+        print(f"{name} {scope} failed: expected {expected}, found {found}")
+    print(f"{len(checks) - len(failed)} of {len(checks)} checks passed")
+    return REFUSED if failed else DONE
+
+
+def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the marts up to date with the stored facts, such as those that a stream added."""
+    fact_marts.refresh_marts(_warehouse(spark, args))
+    return DONE
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the small files of a stored table."""
+    table, target_bytes = _MONTHLY_TABLES[args.table], args.target_mib << 20
+    months = compaction.compact_table(_warehouse(spark, args), table, target_bytes)
+    print(f"{len(months)} month(s) rewritten")
+    return DONE
+
+
 def show_report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show where and when demand is highest, from the stored facts of the calendar's months."""
     warehouse = _warehouse(spark, args)
@@ -174,6 +224,15 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=as_month, help="YYYY-MM")
     months.add_argument("last", type=as_month, help="YYYY-MM, included")
     command(replay, month, storage, settings)
+    command(import_history, storage, settings).add_argument("path")
+    withdrawn = command(withdraw, storage)
+    withdrawn.add_argument("names", nargs="+")
+    withdrawn.add_argument("--output", help="a new folder for the list of changed facts")
+    command(verify, storage).add_argument("--file", help="also show this file's stored quality")
+    command(refresh_marts, storage)
+    compacted = command(compact, storage)
+    compacted.add_argument("table", choices=list(_MONTHLY_TABLES))
+    compacted.add_argument("--target-mib", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
     command(show_report, storage, settings)
     streams = command(stream, storage, settings)
     streams.add_argument("stream", choices=list(_STREAMS))
@@ -191,7 +250,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        return args.job(build_session(), args)
+        with scratch_space():
+            return args.job(build_session(), args)
     except (FileNotFoundError, loader.LoadAborted) as refusal:
         log.error("%s", refusal)
         return REFUSED

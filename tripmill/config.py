@@ -29,11 +29,15 @@ class ShareGate:
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of a run. The calendar includes its start and excludes its end."""
+    """Parameters of a run. The calendar includes its start and excludes its end.
+
+    With a `min_day_share`, a month fails if any day has less than that share of a full day's rows.
+    """
 
     max_trip_distance_miles: float = 100
     max_trip_duration_min: float = 180
     max_rejected_pct: float = 10
+    min_day_share: float | None = None
     calendar_start: date = date(2025, 1, 1)
     calendar_end: date = date(2025, 4, 1)
     extra_rules: tuple[Rule, ...] = ()

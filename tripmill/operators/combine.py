@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tripmill.functions.keys import fingerprint
 from tripmill.session import materialize
 
+_FILTER_WORDS = 1 << 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, matched by column name."""
@@ -25,25 +27,34 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
 
 def _with_fingerprint_in(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
-    # A fingerprint is one long, so many more of them fit than rows of a dimension.
-    wanted = broadcast_if_small(materialize(wanted), max_rows=2_000_000)
-    return rows.join(wanted, fingerprint(keys) == F.col("_fingerprint"), "left_semi")
+    """Pass `rows` through a Bloom filter of the `wanted` fingerprints, without shuffling them.
+
+    The filter is a table of at most `_FILTER_WORDS` longs, so it can always be broadcast. As it
+    fills up, from some ten million keys on, it merely lets more surplus rows through.
+    """
+    word = f"pmod(shiftright(_fingerprint, 24), {_FILTER_WORDS})"
+    places = (f"int(shiftright(_fingerprint, {shift}) & 63)" for shift in (0, 6, 12, 18))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
+    marked = rows.withColumn("_fingerprint", fingerprint(keys))
+    # Stored first, because Spark gives a broadcast only a few minutes to be computed.
+    return marked.join(F.broadcast(materialize(words)), passes, "left_semi").drop("_fingerprint")
 
 
 def narrow_to_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, nulls equal, occurs in `others`, and possibly a few more.
+    """The rows whose key, nulls equal, occurs in `others`, and possibly some more.
 
-    Keys are compared by fingerprint, so this is a cheap first pass ahead of an exact grouping:
-    it never loses a row, and a collision only lets a surplus key through, with all of its rows.
+    This is a cheap first pass ahead of an exact grouping: it never loses a row, and a surplus key
+    gets through with all of its rows or with none.
     """
-    wanted = others.select(fingerprint(keys).alias("_fingerprint")).distinct()
-    return _with_fingerprint_in(rows, keys, wanted)
+    return _with_fingerprint_in(rows, keys, others.select(fingerprint(keys).alias("_fingerprint")))
 
 
 def narrow_to_repeated_keys(
     rows: DataFrame, keys: Sequence[str], or_any: Column | None = None
 ) -> DataFrame:
-    """The rows whose key occurs twice or more, and possibly a few more; see `narrow_to_keys_of`.
+    """The rows whose key occurs twice or more, and possibly some more; see `narrow_to_keys_of`.
 
     A key is also kept if one of its rows meets `or_any`.
     """

@@ -1,6 +1,7 @@
 """Correcting stored facts outside the monthly run. No gate applies.
 
-Months that a mart already holds are brought up to date in it; other months stay out of the marts.
+Months that a mart already holds are brought up to date in it. The others enter it with the next
+monthly run or refresh.
 """
 
 from collections.abc import Collection

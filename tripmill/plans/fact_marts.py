@@ -1,55 +1,94 @@
-"""Keeping the marts on the facts current, at a cost that does not grow with their history."""
+"""Keeping the marts current, at a cost that does not grow with their history."""
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tripmill.model import marts
+from tripmill.session import run_together
 from tripmill.sources import tables
 from tripmill.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class FactMart:
-    """A stored mart, assembled from one stored summary per month and a dimension."""
+class Mart:
+    """A stored mart, assembled from its dimensions and one stored summary per month of `source`."""
 
     table: tables.Table
+    source: tables.Table
     summaries: tables.Table
-    dimension: tables.Table
+    dimensions: tuple[tables.Table, ...]
     summarise: Callable[[DataFrame], DataFrame]
-    assemble: Callable[[DataFrame, DataFrame], DataFrame]
+    assemble: Callable[..., DataFrame]
 
-    def merge_months(self, warehouse: Warehouse, months: Collection[date]) -> None:
-        """Take in the stored facts of `months`, in place of what those months added before."""
-        summary = self.summarise(warehouse.read(tables.FACTS, months))
+    def stale_months(self, warehouse: Warehouse) -> set[date]:
+        """The months whose summary is absent, older than their rows, or left over without rows."""
+
+        def is_current(month: date) -> bool:
+            rows, summary = (
+                [file.modified for file in warehouse.files(table, month)]
+                for table in (self.source, self.summaries)
+            )
+            return max(rows) < min(summary) if rows and summary else rows == summary
+
+        months = {*warehouse.stored_dates(self.source), *warehouse.stored_dates(self.summaries)}
+        return {month for month in months if not is_current(month)}
+
+    def summarise_months(self, warehouse: Warehouse, months: Collection[date]) -> None:
+        """Replace the summaries of `months` by those of their stored rows."""
+        summary = self.summarise(warehouse.read(self.source, months))
         warehouse.replace_months(self.summaries, summary, months)
+
+    def merge_months(self, warehouse: Warehouse, months: Collection[date]) -> None:
+        """Take in the stored rows of `months`, in place of what those months added before."""
+        self.summarise_months(warehouse, months)
         self.rebuild(warehouse)
 
     def withdraw_month(self, warehouse: Warehouse, month: date) -> None:
-        """Take a month out of the mart. Its facts stay stored."""
+        """Take a month out of the mart. Its rows stay stored, so a refresh brings it back."""
         warehouse.clear_partition(self.summaries, month)
         self.rebuild(warehouse)
 
     def rebuild(self, warehouse: Warehouse) -> None:
         """Assemble the whole mart from the summaries of all its months."""
-        mart = self.assemble(warehouse.read(self.summaries), warehouse.read(self.dimension))
-        warehouse.rebuild_table(self.table, mart)
+        inputs = map(warehouse.read, (self.summaries, *self.dimensions))
+        warehouse.rebuild_table(self.table, self.assemble(*inputs))
 
 
-REVENUE_MART = FactMart(
+REVENUE_MART = Mart(
     tables.DAILY_REVENUE,
+    tables.FACTS,
     tables.REVENUE_SUMMARY,
-    tables.DIM_DATE,
+    (tables.DIM_DATE,),
     marts.revenue_summary,
     marts.assemble_daily_revenue,
 )
-DEMAND_MART = FactMart(
+DEMAND_MART = Mart(
     tables.ZONE_HOURLY_DEMAND,
+    tables.FACTS,
     tables.DEMAND_SUMMARY,
-    tables.DIM_ZONE,
+    (tables.DIM_ZONE,),
     marts.demand_summary,
     marts.assemble_zone_hourly_demand,
 )
+QUALITY_MART = Mart(
+    tables.DATA_QUALITY,
+    tables.FLAGGED,
+    tables.STATUS_SUMMARY,
+    (),
+    marts.status_summary,
+    marts.assemble_data_quality,
+)
 FACT_MARTS = (REVENUE_MART, DEMAND_MART)
+
+
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Rebuild the three marts from everything stored, reading only the months that changed."""
+    merges = (
+        partial(mart.merge_months, warehouse, mart.stale_months(warehouse))
+        for mart in (*FACT_MARTS, QUALITY_MART)
+    )
+    run_together(warehouse.spark, *merges)

@@ -1,6 +1,6 @@
 """The monthly job: load, check, clean and publish.
 
-    load -> [month loaded?] -> flag -> [few rejects?] -> enrich
+    load -> [month loaded?] -> flag -> [few rejects? no thin days?] -> enrich
          -> dimensions and facts -> [unique key? custom gates?] -> marts
 
 A month that fails a gate goes no further, and the gate is not tried again. Every step replaces
@@ -22,7 +22,7 @@ from tripmill.model.cleaning import flag_trips
 from tripmill.model.facts import enrich_trips, fct_trips
 from tripmill.months import as_month, month_label, month_range
 from tripmill.operators.combine import union_all
-from tripmill.plans.fact_marts import FACT_MARTS
+from tripmill.plans.fact_marts import FACT_MARTS, QUALITY_MART, Mart, refresh_marts
 from tripmill.quality import gates
 from tripmill.session import cut_lineage, run_together
 from tripmill.sources import tables
@@ -36,6 +36,7 @@ PUBLISHED = "published"
 OUTCOME_OF_FAILED_GATE = {
     "check_month_loaded": "month_missing",
     "check_rejection_rate": "too_many_rejects",
+    "check_day_coverage": "thin_days",
     "check_unique_key": "duplicate_keys",
     "check_share_gates": "custom_gate_failed",
 }
@@ -74,6 +75,7 @@ class MonthlyRun:
         self.months = sorted({as_month(month) for month in months})
         self._failures: dict[date, MonthResult] = {}
         self._flagged_months: list[date] = []
+        self._fact_months: list[date] = []
         self._earlier_statuses: DataFrame | None = None
         self._is_cleaned = False
 
@@ -83,18 +85,21 @@ class MonthlyRun:
         return [month for month in self.months if month not in self._failures]
 
     def clean(self) -> "MonthlyRun":
-        """Store the flagged and enriched rows, as far as the first two gates allow."""
+        """Store the flagged and enriched rows, as far as the gates before them allow."""
         warehouse = self.warehouse
         raw = warehouse.read(tables.RAW_TRIPS)
         if self.passing:
             self._apply_gate("check_month_loaded", gates.check_month_loaded(raw, self.months))
         if self.passing:
-            run_together(warehouse.spark, partial(self._flag, raw), self._stage)
+            run_together(warehouse.spark, partial(self._flag, raw), partial(_stage, warehouse))
             flagged = warehouse.read(tables.FLAGGED)
             verdicts = gates.check_rejection_rate(
                 flagged, self.passing, self.settings.max_rejected_pct
             )
             self._apply_gate("check_rejection_rate", verdicts)
+        if self.passing and (share := self.settings.min_day_share) is not None:
+            verdicts = gates.check_day_coverage(warehouse.read(tables.FLAGGED), self.passing, share)
+            self._apply_gate("check_day_coverage", verdicts)
         if self.passing:
             enriched = enrich_trips(warehouse.read(tables.FLAGGED, self.passing))
             warehouse.replace_months(tables.ENRICHED, enriched, self.passing)
@@ -106,7 +111,8 @@ class MonthlyRun:
         if not self._is_cleaned:
             raise RuntimeError("a run has to clean its months before it publishes them")
         if self.passing:
-            run_together(self.warehouse.spark, self._store_facts, self._rebuild_dimensions)
+            rebuild = partial(_rebuild_dimensions, self.warehouse, self.settings)
+            run_together(self.warehouse.spark, self._store_facts, rebuild)
             self._check_facts()
         if self.passing:
             self._rebuild_marts()
@@ -119,13 +125,6 @@ class MonthlyRun:
             log.warning("%s stopped at %s: %s", month_label(month), gate, figures)
             self._failures.setdefault(month, MonthResult(month, gate, figures))
 
-    def _stage(self) -> None:
-        warehouse = self.warehouse
-        warehouse.create_staging_view("stg_trips", tables.RAW_TRIPS, staging.staged_trip_columns())
-        warehouse.create_staging_view("stg_zones", tables.RAW_ZONES, staging.STAGED_ZONE_COLUMNS)
-        codes = dimensions.code_tables(warehouse.spark)
-        warehouse.rebuild_tables({tables.CODE_TABLES[name]: rows for name, rows in codes.items()})
-
     def _flag(self, raw: DataFrame) -> None:
         warehouse, months = self.warehouse, self.passing
         if flagged_before := warehouse.stored_months(tables.STATUS_SUMMARY, months[1:]):
@@ -134,20 +133,10 @@ class MonthlyRun:
         self._flagged_months = months
         flagged = flag_trips(staging.stage_trips(staging.raw_of_months(raw, months)), self.settings)
         warehouse.replace_months(tables.FLAGGED, flagged, months)
-        statuses = marts.status_summary(warehouse.read(tables.FLAGGED, months))
-        warehouse.replace_months(tables.STATUS_SUMMARY, statuses, months)
-
-    def _rebuild_dimensions(self) -> None:
-        warehouse, settings = self.warehouse, self.settings
-        dates = dimensions.dim_date(warehouse.spark, settings.calendar_start, settings.calendar_end)
-        zones = dimensions.dim_zone(staging.stage_zones(warehouse.read(tables.RAW_ZONES)))
-        codes = {
-            tables.CODE_DIMENSIONS[name]: warehouse.read(table)
-            for name, table in tables.CODE_TABLES.items()
-        }
-        warehouse.rebuild_tables({tables.DIM_DATE: dates, tables.DIM_ZONE: zones, **codes})
+        QUALITY_MART.summarise_months(warehouse, {*months, *QUALITY_MART.stale_months(warehouse)})
 
     def _store_facts(self) -> None:
+        self._fact_months = self.passing
         facts = fct_trips(self.warehouse.read(tables.ENRICHED, self.passing))
         self.warehouse.replace_months(tables.FACTS, facts, self.passing)
 
@@ -164,9 +153,15 @@ class MonthlyRun:
     def _rebuild_marts(self) -> None:
         for month in sorted(set(self.passing) - set(self.settings.calendar_months)):
             log.warning("%s lies outside the calendar and its daily mart", month_label(month))
-        merges = (partial(mart.merge_months, self.warehouse, self.passing) for mart in FACT_MARTS)
+        merges = (partial(self._rebuild_fact_mart, mart) for mart in FACT_MARTS)
         run_together(self.warehouse.spark, *merges, self._rebuild_quality_mart)
 
+    def _rebuild_fact_mart(self, mart: Mart) -> None:
+        """From all stored facts, except those that this run stored after its last good month."""
+        later = {month for month in self._fact_months if month > self.passing[-1]}
+        stale = mart.stale_months(self.warehouse) - later
+        mart.merge_months(self.warehouse, {*self.passing, *stale})
+
     def _rebuild_quality_mart(self) -> None:
         # Run one by one, the failed months at the end would only be flagged after the last
         # rebuild of this mart. So it shows them as they were before the run.
@@ -178,6 +173,34 @@ class MonthlyRun:
         self.warehouse.rebuild_table(tables.DATA_QUALITY, marts.assemble_data_quality(statuses))
 
 
+def _stage(warehouse: Warehouse) -> None:
+    warehouse.create_staging_view("stg_trips", tables.RAW_TRIPS, staging.staged_trip_columns())
+    warehouse.create_staging_view("stg_zones", tables.RAW_ZONES, staging.STAGED_ZONE_COLUMNS)
+    codes = dimensions.code_tables(warehouse.spark)
+    warehouse.rebuild_tables({tables.CODE_TABLES[name]: rows for name, rows in codes.items()})
+
+
+def _rebuild_dimensions(warehouse: Warehouse, settings: Settings) -> None:
+    dates = dimensions.dim_date(warehouse.spark, settings.calendar_start, settings.calendar_end)
+    zones = dimensions.dim_zone(staging.stage_zones(warehouse.read(tables.RAW_ZONES)))
+    codes = {
+        tables.CODE_DIMENSIONS[name]: warehouse.read(table)
+        for name, table in tables.CODE_TABLES.items()
+    }
+    warehouse.rebuild_tables({tables.DIM_DATE: dates, tables.DIM_ZONE: zones, **codes})
+
+
+def rebuild_without_gates(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+    """Derive every layer afresh from all raw trips, as after an import of trusted history."""
+    _stage(warehouse)
+    _rebuild_dimensions(warehouse, settings)
+    staged = staging.stage_trips(warehouse.read(tables.RAW_TRIPS))
+    warehouse.rebuild_table(tables.FLAGGED, flag_trips(staged, settings))
+    warehouse.rebuild_table(tables.ENRICHED, enrich_trips(warehouse.read(tables.FLAGGED)))
+    warehouse.rebuild_table(tables.FACTS, fct_trips(warehouse.read(tables.ENRICHED)))
+    refresh_marts(warehouse)
+
+
 def process_month(
     warehouse: Warehouse, month: str | date, settings: Settings = DEFAULTS
 ) -> MonthResult:

@@ -15,15 +15,16 @@ from tripmill.functions.literals import literal_rows
 from tripmill.model.facts import facts_from_raw
 from tripmill.months import MONTH_PATTERN, TRIP_FILE_PREFIX, as_month, month_range
 from tripmill.operators.combine import union_all
-from tripmill.plans import corrections, monthly
+from tripmill.plans import corrections, monthly, withdrawal
 from tripmill.plans.fact_marts import DEMAND_MART
 from tripmill.session import cut_lineage
-from tripmill.sources import tables
+from tripmill.sources import loader, tables
 from tripmill.sources.data_folder import DataFolder
 from tripmill.sources.tables import MONTH
 from tripmill.sources.warehouse import Warehouse
 
 FIRST_HALF_YEAR = replace(DEFAULTS, calendar_end=date(2025, 7, 1))
+WRONG_FILES = ("yellow_tripdata_2025-01.parquet", "yellow_tripdata_2025-03 (complément).parquet")
 
 
 def run_month(
@@ -142,6 +143,17 @@ def incremental_demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DEMAND_MART.table)
 
 
+def withdraw_source_file(
+    spark: SparkSession, data_dir: str, file_names: Sequence[str] = WRONG_FILES
+) -> DataFrame:
+    """Store every layer and take files back out; returns the facts that vanish or change file."""
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, {tables.RAW_ZONES: data.path(tables.RAW_ZONES.name)})
+    loader.import_raw(warehouse, data.raw_trips())
+    monthly.rebuild_without_gates(warehouse)
+    return withdrawal.withdraw_files(warehouse, file_names)
+
+
 def _fact_totals(warehouse: Warehouse, by: str, count_name: str, revenue_name: str) -> DataFrame:
     totals = F.expr(f"count(*) AS {count_name}"), F.expr(f"sum(total_amount) AS {revenue_name}")
     return warehouse.read(tables.FACTS).groupBy(by).agg(*totals)

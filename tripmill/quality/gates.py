@@ -13,6 +13,7 @@ from tripmill.model.cleaning import valid_trips
 from tripmill.model.dimensions import join_zone
 from tripmill.months import MONTH_PATTERN, trip_file_name
 from tripmill.operators.combine import broadcast_if_small
+from tripmill.session import cut_lineage
 
 LISTED_ZONES = 265
 
@@ -43,29 +44,30 @@ def check_month_loaded(raw: DataFrame, months: Collection[date]) -> DataFrame:
     )
 
 
-def check_day_coverage(flagged: DataFrame, min_share: float = 0.25) -> DataFrame:
-    """Per month with valid rows: has every day at least `min_share` of the median day's rows?
+def check_day_coverage(
+    flagged: DataFrame, months: Collection[date], min_share: float = 0.25
+) -> DataFrame:
+    """Per month: has every day valid rows, and at least `min_share` of those of a full day?
 
-    This catches a file that was cut short or lost some days, which still counts as loaded.
+    This catches a file that was cut short or lost some days, which still counts as loaded. A full
+    day is the 95th percentile of the days with rows, so it holds even if most days are thin.
     """
-    month_days = "sequence(source_file_month, last_day(source_file_month))"
-    is_thin = f"coalesce(rows_on[day], 0) < {min_share} * median_day_rows"
+    days = valid_trips(flagged).groupBy("source_file_month", F.expr("date(pickup_at) AS day"))
+    month_days = "sequence(run_month, last_day(run_month))"
+    is_thin = f"coalesce(rows_on[day] < {min_share} * full_day_rows, true)"
     return (
-        valid_trips(flagged)
-        .groupBy("source_file_month", F.expr("date(pickup_at) AS day"))
-        .count()
-        .groupBy("source_file_month")
+        _by_requested_month(days.count(), months, "day", "count")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(day, count))) AS rows_on"),
-            F.expr("median(count) AS median_day_rows"),
+            F.expr("map_from_entries(collect_list(if(is_row, (day, count), NULL))) AS rows_on"),
+            F.expr("percentile(count, 0.95) AS full_day_rows"),
         )
-        .selectExpr("*", f"filter({month_days}, day -> {is_thin}) AS thin_days")
+        .selectExpr("*", f"filter({month_days}, day -> {is_thin}) AS thin")
         .selectExpr(
-            "source_file_month",
-            "median_day_rows",
-            "size(thin_days) AS nb_thin_days",
-            "array_min(thin_days) AS first_thin_day",
-            "size(thin_days) = 0 AS passed",
+            "run_month",
+            "full_day_rows",
+            "size(thin) AS nb_thin_days",
+            "array_min(thin) AS first_thin_day",
+            "size(thin) = 0 AS passed",
         )
     )
 
@@ -93,20 +95,25 @@ def check_unique_key(rows: DataFrame, months: Collection[date], key: str = "trip
 
 
 def check_unique_key_overall(rows: DataFrame, key: str = "trip_sk") -> DataFrame:
-    """`check_unique_key` for each month that has rows and, as scope `all`, across the months."""
-    counts = rows.rollup("source_file_month").agg(
-        F.expr("grouping(source_file_month) = 1 AS is_total"),
-        F.expr("count(*) AS nb_rows"),
-        F.expr(f"count(DISTINCT {key}) AS nb_keys"),
+    """`check_unique_key` for each month that has rows and, as scope `all`, across the months.
+
+    One shuffle of the keys serves both scopes, unless a key turns up in several months.
+    """
+    month = "source_file_month"
+    spans = cut_lineage(
+        rows.groupBy(key)
+        .agg(F.count("*").alias("copies"), F.min(month).alias(month), F.max(month).alias("last"))
+        .groupBy(month, "last")
+        .agg(F.expr("sum(copies) AS nb_rows"), F.expr(f"count({key}) AS nb_keys"))
     )
-    scope = "if(is_total, 'all', substr(string(source_file_month), 1, 7)) AS month_scope"
-    # A rollup of no rows has no total.
-    empty_total = rows.sparkSession.sql("SELECT 'all', 0L, 0L")
+    monthly = spans
+    if not spans.where(f"{month} != last").isEmpty():
+        monthly = rows.groupBy(month).agg(
+            F.expr("count(*) AS nb_rows"), F.expr(f"count(DISTINCT {key}) AS nb_keys")
+        )
     return (
-        counts.selectExpr(scope, "nb_rows", "nb_keys")
-        .union(empty_total)
-        .groupBy("month_scope")
-        .agg(F.expr("sum(nb_rows) AS nb_rows"), F.expr("sum(nb_keys) AS nb_keys"))
+        monthly.selectExpr(f"substr(string({month}), 1, 7) AS month_scope", "nb_rows", "nb_keys")
+        .union(spans.selectExpr("'all'", "coalesce(sum(nb_rows), 0)", "coalesce(sum(nb_keys), 0)"))
         .selectExpr("*", "nb_rows = nb_keys AS passed")
     )
 

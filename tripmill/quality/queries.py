@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tripmill.months import month_range
 from tripmill.operators.combine import union_all
 from tripmill.quality import gates, plausibility, profiling, reconciliation, rejections, repeats
 from tripmill.schemas import BUSINESS_KEY
+from tripmill.session import materialize, run_together
 from tripmill.sources.data_folder import DELIVERED_TABLES, DataFolder
 from tripmill.sources.files import Delivery
 
@@ -44,9 +46,11 @@ def check_month_loaded(
     return gates.check_month_loaded(DataFolder(spark, data_dir).raw_trips(), months)
 
 
-def check_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate: no day of a month is missing or has far fewer valid rows than the others."""
-    return gates.check_day_coverage(DataFolder(spark, data_dir).flagged())
+def check_day_coverage(
+    spark: SparkSession, data_dir: str, months: Sequence[date] = CHECKED_MONTHS
+) -> DataFrame:
+    """Gate: no day of a month is missing or has far fewer valid rows than its full days."""
+    return gates.check_day_coverage(DataFolder(spark, data_dir).flagged(months), months)
 
 
 def check_rejection_rate(
@@ -56,16 +60,18 @@ def check_rejection_rate(
     max_pct: float = DEFAULTS.max_rejected_pct,
 ) -> DataFrame:
     """Gate: each month rejects strictly less than `max_pct` percent of its rows."""
-    return gates.check_rejection_rate(DataFolder(spark, data_dir).flagged(), months, max_pct)
+    return gates.check_rejection_rate(DataFolder(spark, data_dir).flagged(months), months, max_pct)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate: no trip key occurs twice, per month and overall, before and after deduplication."""
     data = DataFolder(spark, data_dir)
     valid = valid_trips(data.flagged()).withColumn("trip_sk", surrogate_key(BUSINESS_KEY))
+    relations = {"valid": valid, "facts": data.facts()}
+    checks = (partial(gates.check_unique_key_overall, rows) for rows in relations.values())
     return union_all(
-        gates.check_unique_key_overall(rows).selectExpr(f"'{name}' AS relation_name", "*")
-        for name, rows in {"valid": valid, "facts": data.facts()}.items()
+        verdicts.selectExpr(f"'{name}' AS relation_name", "*")
+        for name, verdicts in zip(relations, run_together(spark, *checks))
     )
 
 
@@ -93,18 +99,8 @@ def reconcile_counts(
 ) -> DataFrame:
     """The row counts of the main tables beside the counts that the caller expects."""
     data = DataFolder(spark, data_dir)
-    flagged = data.flagged()
-    # No count depends on which copy of a trip is kept, so its tip need not be settled.
-    facts = data.facts().selectExpr("*", "double(NULL) AS tip_rate_pct")
-    tables = {
-        "raw": data.raw_trips(),
-        "zones": data.raw_zones(),
-        "flagged": flagged,
-        "fct_trips": facts,
-        "mart_zone_hourly_demand": marts.mart_zone_hourly_demand(facts, data.zones()),
-        "mart_data_quality": marts.mart_data_quality(flagged),
-    }
-    return reconciliation.reconcile_counts(tables, expected)
+    counts = reconciliation.layer_counts(data.raw_trips(), data.raw_zones())
+    return reconciliation.reconcile_counts(counts, expected)
 
 
 def layer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,12 +205,13 @@ def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of facts that are probably one trip, sent again with a drifting clock."""
-    return repeats.near_duplicate_trips(DataFolder(spark, data_dir).facts())
+    return repeats.near_duplicate_trips(valid_trips(DataFolder(spark, data_dir).flagged()))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips whose fare is far outside the usual range for their route."""
-    return plausibility.fare_outliers(DataFolder(spark, data_dir).facts())
+    facts = materialize(DataFolder(spark, data_dir).facts().select(*BUSINESS_KEY))
+    return plausibility.fare_outliers(facts)
 
 
 def month_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:

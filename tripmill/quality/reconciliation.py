@@ -6,56 +6,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULTS, Settings
-from tripmill.functions.exact import rounded_ratio
-from tripmill.functions.literals import literal_rows
-from tripmill.model.cleaning import first_broken, rejection_rules
+from tripmill.functions.exact import exact_sum, rounded_ratio
+from tripmill.functions.literals import literal_rows, quoted
+from tripmill.model.cleaning import first_broken, flag_trips, rejection_rules, valid_trips
 from tripmill.model.dimensions import CODE_LISTS
-from tripmill.operators.combine import union_all
+from tripmill.model.facts import DEDUP_KEY, PRECEDENCE, facts_from_raw
+from tripmill.model.marts import DEMAND_GRAIN, status_summary
+from tripmill.model.staging import stage_trips
+from tripmill.operators.combine import narrow_to_repeated_keys, union_all
+from tripmill.operators.dedup import dedup_keep_first
 from tripmill.schemas import ROUTE
+from tripmill.session import materialize
 
 
-def reconcile_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
-    """The actual and expected number of rows of each table named in `expected`."""
-    counts = union_all(
-        tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.expr("count(*) AS nb_rows"),
-            F.expr(f"{int(count)}L AS expected_rows"),
-        )
-        for name, count in expected.items()
+def layer_counts(raw_trips: DataFrame, raw_zones: DataFrame) -> DataFrame:
+    """The `nb_rows` of each `table_name` that the raw tables lead to, without building a mart."""
+    statuses = status_summary(flag_trips(stage_trips(raw_trips)))
+    demand = facts_from_raw(raw_trips, details=()).groupBy(*DEMAND_GRAIN).count()
+    counts = (
+        raw_trips.selectExpr("map('raw', count(*))"),
+        raw_zones.selectExpr("map('zones', count(*))"),
+        statuses.selectExpr("map('flagged', sum(nb_rows), 'mart_data_quality', count(*))"),
+        demand.selectExpr("map('fct_trips', sum(count), 'mart_zone_hourly_demand', count(*))"),
+    )
+    stacked = union_all(count.toDF("counts") for count in counts)
+    return stacked.selectExpr("explode(counts) AS (table_name, nb_rows)").fillna(0)
+
+
+def reconcile_counts(counts: DataFrame, expected: Mapping[str, int]) -> DataFrame:
+    """The actual `nb_rows` and the expected number of each `table_name` that `expected` names."""
+    listed = ", ".join(f"{quoted(name)}, {int(count)}L" for name, count in expected.items())
+    return (
+        counts.selectExpr("table_name", "nb_rows", f"map({listed})[table_name] AS expected_rows")
+        .where("expected_rows IS NOT NULL")
+        .selectExpr("*", "nb_rows = expected_rows AS is_match")
     )
-    return counts.selectExpr("*", "nb_rows = expected_rows AS is_match")
 
 
 def layer_balance(staged: DataFrame, facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Where each file's raw rows went: to no month, rejected, dropped as copies, or published."""
+    """Where each file's raw rows went: to no month, rejected, dropped as copies, or published.
+
+    The copies are counted in `staged`, so a file's figures only add up if `facts` is complete.
+    """
     judged = staged.withColumn("reason", first_broken(rejection_rules(settings)))
     arrived = judged.groupBy("source_file").agg(
         F.expr("count(*) AS nb_raw"),
         F.expr("count_if(source_file_month IS NULL) AS nb_no_month"),
         F.expr("count_if(source_file_month IS NOT NULL AND reason IS NOT NULL) AS nb_rejected"),
     )
+    valid = valid_trips(flag_trips(staged, settings))
+    copies = materialize(narrow_to_repeated_keys(valid, DEDUP_KEY))
+    dropped = (
+        copies.selectExpr("source_file", "1 AS change")
+        .union(dedup_keep_first(copies, DEDUP_KEY, PRECEDENCE).selectExpr("source_file", "-1"))
+        .groupBy("source_file")
+        .agg(F.expr("sum(change) AS nb_duplicates"))
+    )
     published = facts.groupBy("source_file").agg(
         F.expr("count(*) AS nb_facts"), F.expr("sum(total_amount) AS fact_revenue")
     )
     return (
-        arrived.join(published, "source_file", "left")
-        .fillna(0, "nb_facts")
-        .selectExpr(
-            *arrived.columns,
-            "nb_raw - nb_no_month - nb_rejected - nb_facts AS nb_duplicates",
-            "nb_facts",
-            "fact_revenue",
-        )
+        arrived.join(dropped, "source_file", "left")
+        .join(published, "source_file", "left")
+        .fillna(0, ["nb_duplicates", "nb_facts"])
     )
 
 
 def surcharge_reconciliation(facts: DataFrame) -> DataFrame:
-    """Per month and vendor, by how many cents the billed totals miss the sum of their items."""
-    gap = "total_amount - fare_amount - tip_amount - tolls_amount - surcharges_amount"
-    cents = rounded_ratio(gap, "0.01D", places=0).try_cast("bigint")
+    """Per month and vendor, by how many cents the billed totals miss the sum of their items.
+
+    A gap too large for a whole number still counts as over or under, and makes both sums null.
+    """
+    items = ("fare_amount", "tip_amount", "tolls_amount", "surcharges_amount")
+
+    def summed(cents: str) -> str:
+        whole = f"try_cast({cents} AS BIGINT)"
+        return f"CASE count(gap) WHEN 0 THEN 0 WHEN count({whole}) THEN try_sum({whole}) END"
+
     return (
-        facts.withColumn("gap", cents)
+        facts.withColumn("gap", exact_sum(["total_amount", *(f"-{item}" for item in items)]))
+        .withColumn("gap", rounded_ratio("gap", "0.01D", places=0))
         .groupBy("source_file_month", "vendor_key")
         .agg(
             F.expr("count(*) AS nb_trips"),
@@ -63,8 +93,8 @@ def surcharge_reconciliation(facts: DataFrame) -> DataFrame:
             F.expr("count_if(gap > 0) AS nb_over"),
             F.expr("count_if(gap < 0) AS nb_under"),
             F.expr("count_if(gap IS NULL) AS nb_incomplete"),
-            F.expr("coalesce(sum(gap), 0) AS net_gap_cents"),
-            F.expr("coalesce(sum(abs(gap)), 0) AS abs_gap_cents"),
+            F.expr(f"{summed('gap')} AS net_gap_cents"),
+            F.expr(f"{summed('abs(gap)')} AS abs_gap_cents"),
         )
     )
 

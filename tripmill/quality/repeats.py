@@ -86,25 +86,25 @@ def net_daily_revenue(facts: DataFrame, reversals: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_trips(facts: DataFrame, max_drift_seconds: int = 60) -> DataFrame:
+def near_duplicate_trips(trips: DataFrame, max_drift_seconds: int = 60) -> DataFrame:
     """Clusters of facts that are probably one trip, sent again with a drifting clock.
 
     Two facts are linked if they differ in nothing but their times, each by at most
     `max_drift_seconds`. A cluster is whatever a chain of links connects, and goes by the times of
-    its first member.
+    its first member. `trips` are facts or valid rows: exact copies count once.
     """
     shared = [name for name in BUSINESS_KEY if name not in ("pickup_at", "dropoff_at")]
     drift = f"INTERVAL {max_drift_seconds} SECONDS"
     suspects = narrow_to_repeated_keys(
-        facts,
-        [*shared, "pickup_date"],
+        trips,
+        [*shared, "date(pickup_at)"],
         or_any=F.expr(f"date(pickup_at - {drift}) != date(pickup_at + {drift})"),
     )
     points = suspects.select(
         *BUSINESS_KEY, to_micros("pickup_at").alias("x"), to_micros("dropoff_at").alias("y")
     )
     cells = cluster_nearby(
-        cut_lineage(points),
+        cut_lineage(points.distinct()),
         shared,
         max_drift_seconds * MICROS_PER_SECOND,
         F.expr("min(struct(pickup_at, dropoff_at)) AS first_member"),

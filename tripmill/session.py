@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_scratch_space: ContextVar[ExitStack | None] = ContextVar("scratch_space", default=None)
+
 
 def build_session(
     app_name: str = "tripmill", conf: Mapping[str, str] | None = None
@@ -52,9 +58,33 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """On leaving, remove the scratch folders and scratch warehouses that were made inside.
+
+    Results that still read from them must be written or collected before that.
+    """
+    with ExitStack() as made:
+        made.callback(_scratch_space.reset, _scratch_space.set(made))
+        yield
+
+
+def on_leaving_scratch_space(clean_up: Callable[[], object]) -> None:
+    """Have the innermost `scratch_space`, if there is one, call `clean_up` at its end."""
+    if (made := _scratch_space.get()) is not None:
+        made.callback(clean_up)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tripmill-{label}-{uuid.uuid4().hex}"
+    """A free path in a new folder of the shared folder.
+
+    That folder goes at the end of the `scratch_space`, or else when the application ends.
+    """
+    folder = filesystem.TemporaryFolder(
+        spark, f"{shared_folder(spark)}/tripmill-{uuid.uuid4().hex}"
+    )
+    on_leaving_scratch_space(folder.remove)
+    return f"{folder.path}/{label}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -65,15 +95,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `cut_lineage`, but as Parquet, so that Spark knows the true size of the result.
 
     A later join broadcasts the result if that size is under Spark's broadcast threshold, which
-    spares the other side its shuffle, and shuffles both sides if it is not.
+    spares the other side its shuffle, and shuffles both sides if it is not. The result belongs to
+    the session `reader`, by default that of `rows`.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -82,5 +113,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     All of them finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(thread_name_prefix="tripmill") as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

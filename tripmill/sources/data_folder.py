@@ -54,14 +54,13 @@ class DataFolder:
         """The raw trips under their business names."""
         return stage_trips(self.raw_trips())
 
-    def flagged(self) -> DataFrame:
-        """The trips with their rejection reason under the default limits."""
-        return flag_trips(self.staged())
+    def flagged(self, months: Collection[date] | None = None) -> DataFrame:
+        """The trips of all or some file months, flagged under the default limits."""
+        return flag_trips(stage_trips(self._raw_of(months)))
 
     def facts(self, *details: str, months: Collection[date] | None = None) -> DataFrame:
         """The facts of all or some file months. For `details`, see `facts_from_raw`."""
-        raw = self.raw_trips() if months is None else raw_of_months(self.raw_trips(), months)
-        return facts_from_raw(raw, details=details)
+        return facts_from_raw(self._raw_of(months), details=details)
 
     def zones(self) -> DataFrame:
         """The zone dimension."""
@@ -76,3 +75,6 @@ class DataFolder:
         """A new warehouse whose raw trips and zones start as this folder's, read in place."""
         raw = (tables.RAW_TRIPS, tables.RAW_ZONES)
         return Warehouse.scratch(self.spark, {table: self.path(table.name) for table in raw})
+
+    def _raw_of(self, months: Collection[date] | None) -> DataFrame:
+        return self.raw_trips() if months is None else raw_of_months(self.raw_trips(), months)

@@ -1,13 +1,44 @@
 """Small operations on whichever Hadoop file system holds a path: local, HDFS or an object store."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A Parquet file, with its size in bytes and its modification time in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
+class TemporaryFolder:
+    """A folder that is created here, and removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _resolve(spark, path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"could not create {path} as a new folder")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _entries(spark: SparkSession, folder: str):
+    system, location = _resolve(spark, folder)
+    return system.listStatus(location) if system.exists(location) else ()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
     system, location = _resolve(spark, path)
@@ -28,12 +59,25 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def any_file(spark: SparkSession, folder: str) -> str | None:
     """The path of some Parquet file in `folder`, or None if it has none or does not exist."""
-    system, location = _resolve(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else ()
-    paths = (entry.getPath().toString() for entry in entries)
+    paths = (entry.getPath().toString() for entry in _entries(spark, folder))
     return next((path for path in paths if path.endswith(".parquet")), None)
 
 
+def data_files(spark: SparkSession, folder: str) -> list[DataFile]:
+    """The Parquet files directly in `folder`; none if it does not exist."""
+    named = ((entry.getPath().toString(), entry) for entry in _entries(spark, folder))
+    return [
+        DataFile(path, entry.getLen(), entry.getModificationTime())
+        for path, entry in named
+        if path.endswith(".parquet")
+    ]
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`; none if it does not exist."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, and its parents, unless it exists."""
     system, location = _resolve(spark, path)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.sources.tables import LOAD_LEDGER, Table
+from tripmill.sources.tables import IMPORTED_TRIPS, LOAD_LEDGER, RAW_TRIPS, Table
 from tripmill.sources.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -36,9 +36,11 @@ def successful_loads(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def already_loaded(warehouse: Warehouse, table: Table, names: Collection[str]) -> set[str]:
-    """Those of `names` that the ledger lists as loaded or that have rows in the table's archive."""
+    """Those of `names` that the ledger lists as loaded or that have archived or imported rows."""
     known = successful_loads(warehouse, table).select("file_name")
     if (archive := warehouse.archive(table)) is not None:
         known = known.union(archive.select("_source_file"))
+    if table == RAW_TRIPS and warehouse.stored_dates(IMPORTED_TRIPS):
+        known = known.union(warehouse.read(IMPORTED_TRIPS).select("_source_file"))
     found = known.where(F.col("file_name").isin(*names)).distinct()
     return {row.file_name for row in found.collect()}

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import literal_rows
+from tripmill.model.staging import source_month
 from tripmill.months import trip_file_name
 from tripmill.operators.combine import union_all
 from tripmill.schemas import TRIP_FILE
 from tripmill.sources import filesystem, ledger
 from tripmill.sources.conform import bad_values, conform_schema
 from tripmill.sources.files import Delivery, Inbox, attach_lineage, read_trip_files
-from tripmill.sources.tables import LOAD_LEDGER, RAW_TRIPS
+from tripmill.sources.tables import IMPORTED_TRIPS, LOAD_LEDGER, MONTH, RAW_TRIPS
 from tripmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ _UNREADABLE_FILE = re.compile(
     r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|PARQUET_TYPE|COLUMN_ALREADY).*"
 )
 
+# Where imported rows without a file month are stored.
+_UNDATED = date(1900, 1, 1)
+
 
 class Attempt(NamedTuple):
     """One ledger entry."""
@@ -177,10 +181,33 @@ def _refuse_archive(warehouse: Warehouse) -> None:
         raise ValueError("the raw trips include an archive, whose rows cannot be removed")
 
 
-def delete_file_rows(warehouse: Warehouse, file_name: str) -> None:
-    """Take one file's rows out of the raw table. The ledger keeps it from loading again."""
-    _refuse_archive(warehouse)
-    warehouse.clear_partition(RAW_TRIPS, file_name)
+def import_raw(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Take over raw trips that have their lineage already, in place of any earlier import.
+
+    They are stored by file month, since their file names may be null or unfit to name a folder.
+    """
+    month = F.coalesce(F.expr(source_month("_source_file")), F.lit(_UNDATED))
+    warehouse.rebuild_table(IMPORTED_TRIPS, raw.withColumn(MONTH, month))
+
+
+def delete_file_rows(warehouse: Warehouse, *file_names: str) -> None:
+    """Take the files' rows out of the raw table. The ledger keeps them from loading again."""
+    is_named = F.col("_source_file").isin(list(file_names)).eqNullSafe(True)
+    archive = warehouse.archive(RAW_TRIPS)
+    if archive is not None and not archive.where(is_named).isEmpty():
+        _refuse_archive(warehouse)
+    for file_name in file_names:
+        warehouse.clear_partition(RAW_TRIPS, file_name)
+
+    def imported_months() -> list[date]:
+        named = warehouse.read(IMPORTED_TRIPS).where(is_named)
+        return [month for (month,) in named.select(MONTH).distinct().collect()]
+
+    if warehouse.stored_dates(IMPORTED_TRIPS) and (months := imported_months()):
+        others = warehouse.read(IMPORTED_TRIPS, months).where(~is_named)
+        warehouse.rewrite_partitions(IMPORTED_TRIPS, others)
+        for month_without_others in imported_months():
+            warehouse.clear_partition(IMPORTED_TRIPS, month_without_others)
 
 
 def truncate_raw(warehouse: Warehouse) -> None:
@@ -189,6 +216,8 @@ def truncate_raw(warehouse: Warehouse) -> None:
     # History first: if the job stops here, a new load replaces the rows that are left.
     warehouse.clear_partition(LOAD_LEDGER, RAW_TRIPS.name)
     warehouse.truncate(RAW_TRIPS)
+    if warehouse.stored_dates(IMPORTED_TRIPS):
+        warehouse.truncate(IMPORTED_TRIPS)
 
 
 def truncate_and_reload(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> LoadReport:

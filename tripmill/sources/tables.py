@@ -28,6 +28,13 @@ RAW_TRIPS = Table(
     schemas.RAW_TRIPS,
     "_source_file",
 )
+IMPORTED_TRIPS = Table(
+    "raw",
+    "imported_trips",
+    "Raw trips that were taken over in bulk; they are read as part of the raw table",
+    schemas.RAW_TRIPS | {MONTH: "date"},
+    MONTH,
+)
 RAW_ZONE_LISTS = Table(
     "raw",
     "zone_lists",

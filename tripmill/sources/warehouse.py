@@ -9,7 +9,7 @@ import hashlib
 import re
 import secrets
 import threading
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.literals import among_dates, literal_rows, quoted
 from tripmill.months import as_month
+from tripmill.operators.combine import union_all
 from tripmill.schemas import ddl
-from tripmill.session import run_together, scratch_folder
+from tripmill.session import on_leaving_scratch_space, run_together, scratch_folder
 from tripmill.sources import filesystem
-from tripmill.sources.tables import ALL, Table
+from tripmill.sources.tables import ALL, IMPORTED_TRIPS, RAW_TRIPS, Table
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -61,8 +62,12 @@ class Warehouse:
     def scratch(
         cls, spark: SparkSession, archives: Mapping[Table, str] | None = None
     ) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), archives=archives)
+        """A new, empty warehouse in the session's shared folder; see `scratch_space`."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), archives=archives)
+        for layer in {table.layer for table in ALL}:
+            forget = f"DROP DATABASE IF EXISTS {warehouse.name}_{layer} CASCADE"
+            on_leaving_scratch_space(partial(spark.sql, forget))
+        return warehouse
 
     def reopened(self) -> "Warehouse":
         """The same warehouse as a restarted job finds it, with nothing held in memory."""
@@ -88,10 +93,9 @@ class Warehouse:
 
     def create_staging_view(self, name: str, table: Table, columns: Iterable[str]) -> None:
         """Publish a select list over `table` as the view `<warehouse>_staging.<name>`."""
-        self.ensure_tables([table])
         with self._creation_lock:
             self._ensure_layer("staging")
-        sources = [self.sql_name(table)]
+        sources = [self.sql_name(part) for part in self._parts(table)]
         if table in self._archive_paths:
             path = filesystem.qualified(self.spark, self._archive_paths[table])
             sources.append(f"parquet.`{path}`")
@@ -102,9 +106,9 @@ class Warehouse:
         )
 
     def read(self, table: Table, months: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, or those of some of its month partitions."""
-        self.ensure_tables([table])
-        rows = self.spark.table(self.sql_name(table)).selectExpr(*table.schema)
+        """The table's rows, or those of some of its month or day partitions."""
+        parts = (self.spark.table(self.sql_name(part)) for part in self._parts(table))
+        rows = union_all(part.selectExpr(*table.schema) for part in parts)
         if (archive := self.archive(table)) is not None:
             rows = rows.unionByName(archive)
         return rows if months is None else rows.where(among_dates(table.partition_column, months))
@@ -120,6 +124,16 @@ class Warehouse:
         """Those of `months` for which the table has files."""
         return list(self._file_per_partition(table, months))
 
+    def stored_dates(self, table: Table) -> list[date]:
+        """The months or days for which a table that is partitioned by date has a folder."""
+        return _partition_dates(self.spark, self.location(table))
+
+    def files(self, table: Table, value: date | None = None) -> list[filesystem.DataFile]:
+        """The files of one month or day, or of a table without partitions."""
+        folder = self.location(table)
+        partition = f"{folder}/{table.partition_column}={value}"
+        return filesystem.data_files(self.spark, partition if table.partition_column else folder)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.ensure_tables([table])
@@ -137,6 +151,8 @@ class Warehouse:
         self.ensure_tables([table])
         if table.partition_column:
             listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
+            # Gathered by partition, the rows make as many files as their size calls for.
+            rows = rows.hint("rebalance", table.partition_column)
             self._replace_exactly(table, rows, [row.partition.split("=")[1] for row in listed])
         else:
             self._replace_unpartitioned(table, rows)
@@ -153,6 +169,27 @@ class Warehouse:
         """Replace the partitions that occur in `rows`, and no others."""
         self._insert_overwrite(table, rows)
 
+    def rewrite_partitions(
+        self, table: Table, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """`replace_partitions` for months or days whose rows could not be derived a second time.
+
+        Spark swaps a partition by deleting the old folder and renaming the new one. To survive a
+        stop in between, `rows` are first saved as a spare copy, from which whoever opens the table
+        next completes the swap. `arrange` deals the rows into the files that the table is to get.
+        """
+        self.ensure_tables([table])
+        self._finish_rewrite(table)
+        writer = _in_table_order(table, rows).write.option("partitionOverwriteMode", "dynamic")
+        try:
+            writer.parquet(self._spare_folder(table), "overwrite", table.partition_column)
+            spare = self._spare_rows(table)
+            self._insert_overwrite(table, arrange(spare) if arrange else spare)
+        except BaseException:
+            self._ready_tables.discard(table)
+            raise
+        self._empty_spare(table)
+
     def clear_partition(self, table: Table, value: str | date) -> None:
         """Empty one partition."""
         self.ensure_tables([table])
@@ -174,6 +211,38 @@ class Warehouse:
         """`replace_months` for a single month."""
         self.replace_months(table, rows, [as_month(month)])
 
+    def _parts(self, table: Table) -> list[Table]:
+        """The stored tables that make up `table`, ready for use."""
+        has_import = table == RAW_TRIPS and self.stored_dates(IMPORTED_TRIPS)
+        parts = [table, IMPORTED_TRIPS] if has_import else [table]
+        self.ensure_tables(parts)
+        return parts
+
+    def _spare_folder(self, table: Table) -> str:
+        return f"{self.root}/spare/{table.name}"
+
+    def _spare_rows(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(ddl(table.schema)).parquet(self._spare_folder(table))
+
+    def _empty_spare(self, table: Table) -> None:
+        nothing = literal_rows(self.spark, [], table.schema).write
+        nothing.option("partitionOverwriteMode", "static").parquet(
+            self._spare_folder(table), "overwrite", table.partition_column
+        )
+
+    def _finish_rewrite(self, table: Table) -> None:
+        """Restore the partitions that a stopped rewrite left with fewer rows than their spare."""
+        if not _partition_dates(self.spark, self._spare_folder(table)):
+            return
+        name, column, spare = self.sql_name(table), table.partition_column, self._spare_rows(table)
+        held, saved = (
+            dict(rows.groupBy(column).count().collect()) for rows in (self.spark.table(name), spare)
+        )
+        short = [value for value, count in saved.items() if held.get(value, 0) < count]
+        restored = _in_table_order(table, spare.where(among_dates(column, short)))
+        restored.write.insertInto(name, overwrite=True)
+        self._empty_spare(table)
+
     def _ensure_layer(self, layer: str) -> None:
         if layer in self._ready_layers:
             return
@@ -200,6 +269,7 @@ class Warehouse:
         # The files are the truth: the catalog may be new, or another session may have written.
         if was_stored:
             self._notice_files(table)
+            self._finish_rewrite(table)
 
     def _notice_files(self, table: Table) -> None:
         if table.partition_column:
@@ -243,6 +313,11 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.sql_name(table))
 
 
+def _partition_dates(spark: SparkSession, folder: str) -> list[date]:
+    values = (name.partition("=")[2] for name in filesystem.names_in(spark, folder))
+    return sorted(date.fromisoformat(value) for value in values if value[:1].isdigit())
+
+
 def _in_table_order(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns with their types, in the catalog's order: the partition column last."""
     names = sorted(table.schema, key=lambda name: name == table.partition_column)

@@ -5,22 +5,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tripmill.schemas import RAW_TRIPS, ddl
+from tripmill.schemas import RAW_TRIPS, TRIP_FILE, ddl
 from tripmill.session import scratch_folder
 from tripmill.sources import filesystem
 from tripmill.sources.warehouse import Warehouse
 
+# Per lineage column: what the reader fills in if a file lacks it, and what then takes its place.
+_LINEAGE = {
+    "_source_file": ("'/'", "url_decode(replace(_metadata.file_name, '+', '%2B'))"),
+    "_loaded_at": (
+        "TIMESTAMP_NTZ '1700-01-01 00:00:00'",
+        "TIMESTAMP_NTZ '1970-01-01'"
+        " + unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND",
+    ),
+}
+
 
 def read_raw_stream(spark: SparkSession, folder: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files with the raw trip schema that appear anywhere under `folder`."""
+    """The Parquet files with the raw trip schema that appear anywhere under `folder`.
+
+    A file without the lineage columns gets its own name and modification time for them. Where a
+    file has those columns, their values stay as they are, nulls included.
+    """
     options = {
         "recursiveFileLookup": True,
         "maxBytesPerTrigger": max_batch_bytes,
         # By default Spark ignores a file that was written a week before the newest one it knows.
         "maxFileAge": "36500d",
     }
-    return spark.readStream.schema(ddl(RAW_TRIPS)).options(**options).parquet(folder)
+    schema = StructType.fromDDL(ddl(RAW_TRIPS))
+    for name, (absent, _) in _LINEAGE.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": absent}
+    rows = spark.readStream.schema(schema).options(**options).parquet(folder)
+    lineage = (
+        f"if({name} = {absent}, {from_file}, {name}) AS {name}"
+        for name, (absent, from_file) in _LINEAGE.items()
+    )
+    return rows.selectExpr(*TRIP_FILE, *lineage)
 
 
 def start(

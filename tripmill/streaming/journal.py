@@ -1,72 +1,91 @@
-"""Tables that are kept current by recomputing the pickup days that a batch touches."""
+"""What a stream remembers of the trips that it has seen: one row per trip, stored by pickup day.
 
-from collections.abc import Callable
+A batch is compared with the rows of its own keys on its own days, so it shuffles what it brings and
+not what is stored. New trips are appended. A day is only rewritten if one of its rows has to give
+way, or to merge its files.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import among_dates
-from tripmill.months import as_month
-from tripmill.schemas import Schema
-from tripmill.session import run_together
-from tripmill.sources.tables import MONTH, Table
+from tripmill.model.facts import PRECEDENCE
+from tripmill.operators.combine import narrow_to_keys_of
+from tripmill.operators.dedup import dedup_keep_first
+from tripmill.schemas import BUSINESS_KEY, Schema
+from tripmill.session import materialize
+from tripmill.sources.tables import Table
 from tripmill.sources.warehouse import Warehouse
 
+DAY = "pickup_date"
+MAX_FILES_PER_DAY = 32
+_SMALL_FILE_BYTES = 16 << 20
+_KEY = tuple(dict.fromkeys(["pickup_at", *BUSINESS_KEY]))
+
+
+class Arrival(NamedTuple):
+    """The `days` that a batch touched, and the journal's row for each of its `trips`."""
+
+    days: list[date]
+    trips: DataFrame
+
 
 @dataclass(frozen=True)
-class DailyView:
-    """A table whose rows for a day follow from the distinct valid trips picked up on that day.
+class Journal:
+    """Keeps the `columns` of each trip's preferred copy for the stream `name`."""
 
-    The `inputs` columns of all valid rows seen so far are kept in a journal. `build` turns journal
-    rows into rows of `table`, whose day is the SQL expression `day`. All copies of a trip share
-    their pickup day and `build` counts them once, so the order of arrival does not matter and a
-    batch that is taken in twice changes nothing.
-    """
+    name: str
+    columns: Schema
 
-    table: Table
-    inputs: Schema
-    build: Callable[[DataFrame], DataFrame]
-    day: str
+    @property
+    def table(self) -> Table:
+        schema, comment = {**self.columns, DAY: "date"}, f"The trips behind {self.name}"
+        return Table("intermediate", f"{self.name}_trips", comment, schema, DAY)
 
     @property
-    def journal(self) -> Table:
-        schema = {**self.inputs, "pickup_date": "date", MONTH: "date"}
-        comment = f"The valid rows behind {self.table.name}"
-        return Table("intermediate", f"{self.table.name}_journal", comment, schema, MONTH)
-
-    def take_in(self, warehouse: Warehouse, flagged: DataFrame) -> None:
-        """Add a batch of flagged rows. Months in which it has no valid row are not touched."""
-        valid = flagged.where("rejection_reason IS NULL").withColumn(
-            "pickup_date", F.expr("date(pickup_at)")
-        )
-        # Sorted by day, the journal's files let a scan skip the days that it does not need.
-        in_order = valid.sortWithinPartitions(MONTH, "pickup_date")
-        _, touched = run_together(
-            flagged.sparkSession,
-            lambda: warehouse.append(self.journal, in_order),
-            valid.select("pickup_date").distinct().collect,
+    def _precedence(self) -> Sequence[str]:
+        return [name for name in PRECEDENCE if name in self.columns]
+
+    def take_in(self, warehouse: Warehouse, flagged: DataFrame) -> Arrival:
+        """Add the valid rows of a batch. Taking the same batch in again changes nothing."""
+        valid = flagged.where("rejection_reason IS NULL").withColumn(DAY, F.expr("date(pickup_at)"))
+        distinct = dedup_keep_first(valid.select(*self.table.schema), _KEY, self._precedence)
+        # A batch comes with a session of its own, which does not notice the warehouse's writes.
+        incoming = materialize(distinct, reader=warehouse.spark)
+        days = _days_of(incoming)
+        known = narrow_to_keys_of(
+            warehouse.read(self.table, days), incoming, ["pickup_at", "dropoff_at"]
         )
-        days = [row.pickup_date for row in touched]
-        months = {as_month(day) for day in days}
-        if not months:
-            return
-
-        # A month without files is built whole: it is new, or a stop cut its replacement short.
-        missing = months.difference(warehouse.stored_months(self.table, months))
-        is_stale = among_dates("pickup_date", days) | among_dates(MONTH, missing)
-        rebuilt = self.build(warehouse.read(self.journal, months).where(is_stale))
-        self._store(warehouse, rebuilt, days, months)
-
-    def _store(
-        self, warehouse: Warehouse, rows: DataFrame, days: list[date], months: set[date]
-    ) -> None:
-        """Put `rows` in place of the stored `days`. New days are added without any rewriting."""
-        rows = rows.withColumn(MONTH, F.expr(f"trunc({self.day}, 'month')"))
-        stored, is_replaced = warehouse.read(self.table, months), among_dates(self.day, days)
-        if stored.where(is_replaced).isEmpty():
-            warehouse.append(self.table, rows)
-        else:
-            merged = stored.where(~is_replaced).union(rows.selectExpr(*self.table.schema))
-            warehouse.replace_partitions(self.table, merged)
+        both = incoming.selectExpr("*", "true AS is_incoming").union(known.selectExpr("*", "false"))
+        same_trip = Window.partitionBy(*_KEY)
+        met = both.withColumns(
+            {
+                "was_sent": F.bool_or("is_incoming").over(same_trip),
+                "is_new": F.bool_and("is_incoming").over(same_trip),
+            }
+        ).where("was_sent")
+        winners = materialize(dedup_keep_first(met, _KEY, [*self._precedence, "is_incoming"]))
+        self._store(warehouse, winners.where("is_incoming"), days)
+        return Arrival(days, winners.select(*self.table.schema))
+
+    def _store(self, warehouse: Warehouse, changes: DataFrame, days: list[date]) -> None:
+        def is_scattered(day: date) -> bool:
+            files = warehouse.files(self.table, day)
+            return sum(file.size < _SMALL_FILE_BYTES for file in files) >= MAX_FILES_PER_DAY
+
+        rewritten = {*_days_of(changes.where("NOT is_new")), *filter(is_scattered, days)}
+        changes, is_rewritten = changes.select(*self.table.schema), among_dates(DAY, rewritten)
+        warehouse.append(self.table, changes.where(~is_rewritten).hint("rebalance", DAY))
+        if rewritten:
+            rows = warehouse.read(self.table, rewritten).union(changes.where(is_rewritten))
+            rows = dedup_keep_first(rows, _KEY, self._precedence)
+            warehouse.rewrite_partitions(self.table, rows.hint("rebalance", DAY))
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    return sorted(day for (day,) in rows.select(DAY).distinct().collect())

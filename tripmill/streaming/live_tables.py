@@ -1,38 +1,38 @@
-"""Streams that count each trip once: facts, daily revenue, hourly demand and spells of demand."""
+"""Streams that count each trip once: facts, daily revenue, hourly demand and spells of demand.
 
+Each batch goes into the stream's journal first. The table is then brought in line with the journal,
+for that batch's trips or days only, so a batch that is run again after a stop does no harm.
+"""
+
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.config import DEFAULTS, Settings
-from tripmill.functions.wallclock import period_number
+from tripmill.functions.literals import among_dates
 from tripmill.model.cleaning import flag_trips
 from tripmill.model.dimensions import dim_date, join_zone
-from tripmill.model.facts import enrich_trips, fct_trips
+from tripmill.model.facts import PRECEDENCE, fct_trips, with_derived_columns
 from tripmill.model.marts import mart_daily_revenue
 from tripmill.model.staging import raw_of_months, stage_trips, stage_zones
+from tripmill.months import as_month
+from tripmill.operators.combine import narrow_to_keys_of
+from tripmill.operators.dedup import dedup_keep_first
 from tripmill.schemas import BUSINESS_KEY, FLAGGED_TRIPS
+from tripmill.session import materialize, scratch_space
 from tripmill.sources import tables
 from tripmill.sources.tables import MONTH, Table
 from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming.arrivals import start
-from tripmill.streaming.daily_view import DailyView
-
-_TAKINGS = {"nb_trips": "bigint", "total_revenue": "double"}
-_SPELL = {
-    "pickup_zone_key": "bigint",
-    "first_pickup_at": "timestamp_ntz",
-    "last_pickup_at": "timestamp_ntz",
-    **_TAKINGS,
-}
+from tripmill.streaming.journal import DAY, Arrival, Journal
+from tripmill.streaming.spells import BUSY_SPELLS, SPELL_PIECES, rejoin_spells, spell_pieces
 
 LIVE_DAILY_REVENUE = replace(
-    tables.DAILY_REVENUE,
-    name="live_daily_revenue",
-    schema={**tables.DAILY_REVENUE.schema, MONTH: "date"},
-    partition_column=MONTH,
+    tables.DAILY_REVENUE, name="live_daily_revenue", partition_column="full_date"
 )
 LIVE_ZONE_DEMAND = Table(
     "marts",
@@ -43,54 +43,39 @@ LIVE_ZONE_DEMAND = Table(
         "window_start": "timestamp_ntz",
         "zone_name": "string",
         "borough": "string",
-        **_TAKINGS,
-        MONTH: "date",
+        "nb_trips": "bigint",
+        "total_revenue": "double",
+        DAY: "date",
     },
-    MONTH,
+    DAY,
 )
-SPELL_PIECES = Table(
-    "intermediate",
-    "spell_pieces",
-    "The pickups of each zone in periods too short to hold a break",
-    {**_SPELL, MONTH: "date"},
-    MONTH,
-)
-BUSY_SPELLS = Table("marts", "busy_spells", "The unbroken spells of demand in each zone", _SPELL)
-
-
-def _maintain(
-    view: DailyView, raw: DataFrame, warehouse: Warehouse, settings: Settings, interval: str | None
-) -> StreamingQuery:
-    flagged = flag_trips(stage_trips(raw), settings)
-    writer = flagged.writeStream.foreachBatch(lambda batch, _: view.take_in(warehouse, batch))
-    return start(writer, warehouse, view.table.name, interval)
+FACT_JOURNAL = Journal(tables.FACTS.name, FLAGGED_TRIPS)
 
 
 def upsert_facts(
     raw: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the fact table current, in place of the monthly run and without its gates.
+    """Keep the fact table current, without the gates of the monthly run.
 
     A new trip is inserted, and a known one is replaced if the copy that arrives takes precedence.
+    Facts that a monthly run has published stay, and count as known.
     """
-    view = DailyView(
-        tables.FACTS, FLAGGED_TRIPS, lambda rows: fct_trips(enrich_trips(rows)), day="pickup_date"
-    )
-    return _maintain(view, raw, warehouse, settings, interval)
+    return _follow(FACT_JOURNAL, partial(_upsert, warehouse), raw, warehouse, settings, interval)
 
 
 def track_daily_revenue(
     raw: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `LIVE_DAILY_REVENUE` equal to the daily revenue mart of all rows that have arrived."""
+    journal = Journal(LIVE_DAILY_REVENUE.name, FLAGGED_TRIPS)
     dates = dim_date(warehouse.spark, settings.calendar_start, settings.calendar_end)
 
-    def revenue(rows: DataFrame) -> DataFrame:
-        return mart_daily_revenue(fct_trips(enrich_trips(rows)), dates)
+    def update(arrival: Arrival) -> None:
+        facts = fct_trips(with_derived_columns(warehouse.read(journal.table, arrival.days)))
+        _replace_days(warehouse, LIVE_DAILY_REVENUE, mart_daily_revenue(facts, dates))
 
-    view = DailyView(LIVE_DAILY_REVENUE, FLAGGED_TRIPS, revenue, day="full_date")
     in_calendar = raw_of_months(raw, settings.calendar_months)
-    return _maintain(view, in_calendar, warehouse, settings, interval)
+    return _follow(journal, update, in_calendar, warehouse, settings, interval)
 
 
 def track_zone_demand(
@@ -98,52 +83,22 @@ def track_zone_demand(
 ) -> StreamingQuery:
     """Keep `LIVE_ZONE_DEMAND` current, up to and including the hour that is still running.
 
-    A day takes its zone names from the warehouse's raw zones whenever it is recomputed.
+    A day takes its zone names from the warehouse's raw zones whenever it is counted again.
     """
+    journal = Journal(LIVE_ZONE_DEMAND.name, BUSINESS_KEY)
 
-    def hourly(rows: DataFrame) -> DataFrame:
+    def update(arrival: Arrival) -> None:
+        hour = F.window("pickup_at", "1 hour").start.alias("window_start")
         counts = (
-            rows.distinct()
-            .groupBy("pickup_zone_key", F.window("pickup_at", "1 hour").start.alias("window_start"))
+            warehouse.read(journal.table, arrival.days)
+            .groupBy("pickup_zone_key", DAY, hour)
             .agg(F.expr("count(*) AS nb_trips"), F.expr("sum(total_amount) AS total_revenue"))
         )
         zones = stage_zones(warehouse.reopened().read(tables.RAW_ZONES))
-        return join_zone(counts, zones, "pickup_zone_key", zone_name="zone_name", borough="borough")
-
-    view = DailyView(LIVE_ZONE_DEMAND, BUSINESS_KEY, hourly, day="date(window_start)")
-    return _maintain(view, raw, warehouse, settings, interval)
+        rows = join_zone(counts, zones, "pickup_zone_key", zone_name="zone_name", borough="borough")
+        _replace_days(warehouse, LIVE_ZONE_DEMAND, rows)
 
-
-def spell_pieces(trips: DataFrame, max_gap_min: int) -> DataFrame:
-    """Distinct trips reduced to one row per zone, day and period of `max_gap_min` minutes.
-
-    No break fits into such a period, so its trips all belong to one spell.
-    """
-    period = period_number("pickup_at", max_gap_min * 60)
-    return trips.groupBy("pickup_zone_key", F.expr("date(pickup_at)"), period).agg(
-        F.expr("min(pickup_at) AS first_pickup_at"),
-        F.expr("max(pickup_at) AS last_pickup_at"),
-        F.expr("count(*) AS nb_trips"),
-        F.expr("sum(total_amount) AS total_revenue"),
-    )
-
-
-def join_spell_pieces(pieces: DataFrame, max_gap_min: int) -> DataFrame:
-    """Spells from their pieces. A zone has a fixed number of pieces a day at most, however busy."""
-    in_order = Window.partitionBy("pickup_zone_key").orderBy("first_pickup_at")
-    gap = F.col("first_pickup_at") - F.lag("last_pickup_at").over(in_order)
-    return (
-        pieces.withColumn("follows_break", gap > F.expr(f"INTERVAL {max_gap_min} MINUTES"))
-        .withColumn("spell_no", F.count_if("follows_break").over(in_order))
-        .groupBy("pickup_zone_key", "spell_no")
-        .agg(
-            F.expr("min(first_pickup_at) AS first_pickup_at"),
-            F.expr("max(last_pickup_at) AS last_pickup_at"),
-            F.expr("sum(nb_trips) AS nb_trips"),
-            F.expr("sum(total_revenue) AS total_revenue"),
-        )
-        .drop("spell_no")
-    )
+    return _follow(journal, update, raw, warehouse, settings, interval)
 
 
 def track_busy_spells(
@@ -157,17 +112,65 @@ def track_busy_spells(
 
     Spells that are still open are stored too, and a late trip can join two spells into one.
     """
-    pieces = DailyView(
-        SPELL_PIECES,
-        BUSINESS_KEY,
-        lambda rows: spell_pieces(rows.distinct(), max_gap_min),
-        day="date(first_pickup_at)",
-    )
+    journal = Journal(BUSY_SPELLS.name, BUSINESS_KEY)
+
+    def update(arrival: Arrival) -> None:
+        trips = warehouse.read(journal.table, arrival.days)
+        _replace_days(warehouse, SPELL_PIECES, spell_pieces(trips, max_gap_min))
+        rejoin_spells(warehouse, arrival.days, max_gap_min)
+
+    return _follow(journal, update, raw, warehouse, settings, interval)
+
 
+def _follow(
+    journal: Journal,
+    update: Callable[[Arrival], None],
+    raw: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings,
+    interval: str | None,
+) -> StreamingQuery:
     def take_in(batch: DataFrame, _: int) -> None:
-        pieces.take_in(warehouse, batch)
-        spells = join_spell_pieces(warehouse.read(SPELL_PIECES), max_gap_min)
-        warehouse.rebuild_table(BUSY_SPELLS, spells)
+        with scratch_space():
+            arrival = journal.take_in(warehouse, batch)
+            if arrival.days:
+                update(arrival)
 
     writer = flag_trips(stage_trips(raw), settings).writeStream.foreachBatch(take_in)
-    return start(writer, warehouse, BUSY_SPELLS.name, interval)
+    return start(writer, warehouse, journal.name, interval)
+
+
+def _replace_days(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    warehouse.replace_partitions(table, rows.hint("rebalance", table.partition_column))
+
+
+def _upsert(warehouse: Warehouse, arrival: Arrival) -> None:
+    """Append the new trips. Only a month in which a stored fact gives way is written again."""
+    sent, months = with_derived_columns(arrival.trips), set(map(as_month, arrival.days))
+
+    def stored_twins(table: Table) -> DataFrame:
+        of_days = warehouse.read(table, months).where(among_dates(DAY, arrival.days))
+        return narrow_to_keys_of(of_days, arrival.trips, ["pickup_at", "dropoff_at"])
+
+    if warehouse.stored_months(tables.ENRICHED, months):
+        published = stored_twins(tables.ENRICHED).join(sent, "trip_sk", "left_semi")
+        sent = dedup_keep_first(sent.unionByName(published), ["trip_sk"], PRECEDENCE)
+    fact = f"struct({', '.join(tables.FACTS.schema)})"
+    # A fact that was stored with neither journal nor enriched row is judged by its load time.
+    is_older = "coalesce(stored.loaded_at < loaded_at, stored.loaded_at IS NOT NULL)"
+    twins = stored_twins(tables.FACTS).selectExpr("trip_sk", f"{fact} AS stored")
+    changes = materialize(
+        fct_trips(sent)
+        .join(twins, "trip_sk", "left")
+        .where(f"stored IS NULL OR NOT (stored = {fact} OR {is_older})")
+        .selectExpr(*tables.FACTS.schema, "stored IS NOT NULL AS replaces")
+    )
+
+    replaced = materialize(changes.where("replaces").select("trip_sk", MONTH))
+    rewritten = [month for (month,) in replaced.select(MONTH).distinct().collect()]
+    changes, is_rewritten = changes.drop("replaces"), among_dates(MONTH, rewritten)
+    warehouse.append(tables.FACTS, changes.where(~is_rewritten).hint("rebalance", MONTH))
+    if rewritten:
+        kept = warehouse.read(tables.FACTS, rewritten).join(replaced, "trip_sk", "left_anti")
+        added = changes.where(is_rewritten).hint("rebalance", MONTH)
+        warehouse.rewrite_partitions(tables.FACTS, kept.unionByName(added))

@@ -12,6 +12,8 @@ from tripmill.sources.data_folder import DataFolder
 from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming import intake, live_tables
 from tripmill.streaming.arrivals import replay
+from tripmill.streaming.journal import DAY
+from tripmill.streaming.spells import BUSY_SPELLS
 
 
 def stream_load_raw(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
@@ -57,19 +59,19 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, deliveries: int = 3)
 def stream_daily_revenue(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The daily revenue mart as a stream keeps it through late rows and copies."""
     warehouse = _after_replay(spark, data_dir, live_tables.track_daily_revenue, deliveries)
-    return warehouse.read(live_tables.LIVE_DAILY_REVENUE).drop(tables.MONTH)
+    return warehouse.read(live_tables.LIVE_DAILY_REVENUE)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Pickups and revenue per zone and clock hour, counted from a stream."""
     warehouse = _after_replay(spark, data_dir, live_tables.track_zone_demand, deliveries)
-    return warehouse.read(live_tables.LIVE_ZONE_DEMAND).drop(tables.MONTH)
+    return warehouse.read(live_tables.LIVE_ZONE_DEMAND).drop(DAY)
 
 
 def stream_busy_spells(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Each zone's unbroken spells of demand, found in a stream."""
     warehouse = _after_replay(spark, data_dir, live_tables.track_busy_spells, deliveries)
-    return warehouse.read(live_tables.BUSY_SPELLS)
+    return warehouse.read(BUSY_SPELLS).drop(DAY)
 
 
 def _after_replay(
