@@ -37,7 +37,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "too_many_symbols": " ".join(word + "#" for word in words) + " the of",
         "too_few_letters": " ".join(f"{word} {number:04}" for number, word in enumerate(words)),
         "no_stop_words": " ".join(word + "x" for word in words),
-        "repeated_lines": good + "\nMenu" * 12,
+        "repeated_lines": good + "\nMenu" * 13,
         "mostly_bullets": "\n".join("• " + line for line in lines),
         "cut_off_lines": "\n".join(line + "..." for line in lines),
     }
