@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmill.session import cut_lineage, materialize
 
 _RANK_STEPS_PER_CHECK = 4
+_LINKS_PER_TASK = 5000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,20 +25,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     remaining = materialize(links.where("a != b").select("a", "b"))
-    while not merges or not remaining.isEmpty():
+    while (left := remaining.count()) or not merges:
+        # The graph shrinks quickly, and a step should not have more tasks than it has work for.
+        tasks = 1 + left // _LINKS_PER_TASK
         order = f"xxhash64({len(merges)}, near)" if len(merges) % 2 else "near"
         leaders = (
             remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
             .groupBy("node")
             .agg(F.expr(f"min_by(near, {order}) AS component"))
         )
-        merges.append(leaders)
+        merges.append(leaders := materialize(leaders.coalesce(tasks)))
         remaining = materialize(
             remaining.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
+            .coalesce(tasks)
         )
 
     components = merges.pop()
