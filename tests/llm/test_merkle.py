@@ -20,8 +20,9 @@ def plain_root(text: str | None) -> str:
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
-    rows = odd_rows() + list(enumerate(["a\nb", "a\n\nb", "a\n\n\nb", "b\na", "a\nb\n", "a b", "\n"]))
-    roots = bag(fingerprint_documents(cluttered(documents(spark, rows))).select("doc_id", "tree.root"))
+    rows = [*odd_rows(), *enumerate(["a\nb", "a\n\nb", "a\n\n\nb", "b\na", "a\nb\n", "a b", "\n"])]
+    trees = fingerprint_documents(cluttered(documents(spark, rows)))
+    roots = bag(trees.select("doc_id", "tree.root"))
     assert roots == bag((doc_id, plain_root(text)) for doc_id, text in rows)
     assert len({root for _, root in roots}) == len({text or "" for _, text in rows})
 

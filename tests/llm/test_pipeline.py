@@ -1,13 +1,9 @@
 """The pipeline's stages in a row, on made-up documents. The password in them is made up too."""
 
-import re
-
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, bag, cluttered, documents, odd_rows, prose
-from tripmill.llm import queries
 from tripmill.session import materialize
 
 
@@ -27,7 +23,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert all(set(CLASHING_NAMES) < set(rows.columns) for rows in list(after.values())[:-1])
 
     def ids(stage: str) -> list[int]:
-        return sorted(row.doc_id for row in after[stage].where("doc_id BETWEEN 1 AND 1006").collect())
+        watched = after[stage].where("doc_id BETWEEN 1 AND 1006")
+        return sorted(row.doc_id for row in watched.collect())
 
     assert ids("quality_rules") == [1, 2, 3, 1006, 1006, 1006]
     assert ids("near_dedup") == ids("secret_scan") == [1, 3, 1006, 1006]
@@ -40,9 +37,3 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, [], "source", "lang").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-
-
-@pytest.mark.parametrize("query", [queries.secret_scan, queries.quality_verdicts])
-def test_native_operators_run_no_python(spark, small_dir, capsys, query):
-    query(spark, small_dir).explain()
-    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)

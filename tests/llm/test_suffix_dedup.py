@@ -11,6 +11,8 @@ from tests.llm.corpus import Row, bag, cluttered, documents, odd_rows, prose
 from tripmill.llm.suffix_array import SuffixSorter
 from tripmill.llm.suffix_dedup import remove_repeats
 
+PIECES = [b"\0", b"a", b"\xff", b"ab" * 20, b"\0" * 33, b"a" * 70]
+
 
 def every_window(rows: list[Row], size: int) -> list[tuple]:
     texts = [(i, float("inf") if i is None else i, (text or "").encode()) for i, text in rows]
@@ -31,7 +33,7 @@ def every_window(rows: list[Row], size: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=200, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20, b"\0" * 33, b"a" * 70]), min_size=1))
+@given(st.lists(st.sampled_from(PIECES), min_size=1))
 def test_suffixes_come_out_in_order(pieces):
     text = b"".join(pieces)
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), 40)
@@ -53,7 +55,8 @@ def test_removed_bytes_equal_those_of_every_window(spark, min_bytes):
 
 
 def test_a_phrase_in_every_document_is_dealt_again_without_loss(spark):
-    rows = [(i, f"{i % 1500:07} the very same forty-one bytes in all rows {i % 700:07}") for i in range(3000)]
+    phrase = "the very same forty-one bytes in all rows"
+    rows = [(i, f"{i % 1500:07} {phrase} {i % 700:07}") for i in range(3000)]
     found = remove_repeats(documents(spark, rows)).select("doc_id", "kept")
     assert bag(found) == bag((row[0], row[3]) for row in every_window(rows, 50))
 

@@ -66,7 +66,8 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark):
     tokenizer = Tokenizer.from_file(path)
     ids = [(i, tokenizer.encode(text or "", add_special_tokens=False).ids) for i, text in ROWS]
     expected = [
-        (i, len(own), np.array(own, "<u4").tobytes(), tokenizer.decode(own, False)) for i, own in ids
+        (i, len(own), np.array(own, "<u4").tobytes(), tokenizer.decode(own, False))
+        for i, own in ids
     ]
     encoded = encode_documents(cluttered(documents(spark, ROWS)), path, 200, with_decoded=True)
     encoded = spark.createDataFrame(encoded.toArrow())

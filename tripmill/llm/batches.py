@@ -22,7 +22,7 @@ class Words(NamedTuple):
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most `max_bytes` of `column` besides their first row."""
+    """The same rows in batches of at most `max_bytes` of `column` besides their first row."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         for start, end in pairwise([*run_starts(ends // max_bytes), len(batch)]):

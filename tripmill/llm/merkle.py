@@ -32,7 +32,9 @@ def merkle_tree(text: Column) -> Column:
 
     def section(part: Column) -> Column:
         leaves = F.transform(F.split(part, "\n"), lambda line: node("paragraph", line, line))
-        return let(leaves, lambda own: node("section", own["digest"], part, own.alias("paragraphs")))
+        return let(
+            leaves, lambda own: node("section", own["digest"], part, own.alias("paragraphs"))
+        )
 
     def tree(sections: Column) -> Column:
         root = digest("document", sections["digest"])

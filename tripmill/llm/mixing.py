@@ -16,6 +16,8 @@ from tripmill.session import materialize
 
 # How many tokens of a budget are left to the knapsack; the next is tried if the fit is not exact.
 _RESERVES = (1 << 12, 1 << 15, 1 << 18)
+# Per source and length: how often all its documents are taken, and how many of them once more.
+_QUOTAS = "source string, size long, source_size long, target double, laps int, more long"
 
 
 def plan_mix(
@@ -80,9 +82,7 @@ def _plan(
         lengths.join(targets, "origin")
         .select("origin.source", "size", "documents", "source_size", "target")
         .groupBy("source")
-        .applyInPandas(
-            _quotas, "source string, size long, source_size long, target double, laps int, more long"
-        )
+        .applyInPandas(_quotas, _QUOTAS)
         .withColumn("group", F.struct(_origin(), "size"))
     )
     once_more = (F.col("position") < F.col("more")).cast("int")

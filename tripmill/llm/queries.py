@@ -134,7 +134,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus, under `cyclic_weights`, takes of each document."""
+    """The words taken of each document by a mix as large as the corpus, under `cyclic_weights`."""
     docs = read_documents(spark, data_dir)
     return plan_mix(docs, cyclic_weights(docs), share=1.0, max_repeats=3).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"

@@ -66,7 +66,9 @@ def assign_shards(
     return numbered.select(row.alias("row")).select("row.*")
 
 
-def write_shards(docs: DataFrame, path: str, packing: Packing, tokens: Column | None = None) -> None:
+def write_shards(
+    docs: DataFrame, path: str, packing: Packing, tokens: Column | None = None
+) -> None:
     """Write all columns of `docs` to a new Parquet folder with one `shard=N` folder per shard.
 
     Shards are those of `assign_shards`, and a shard's files, read by name, are in slot order.

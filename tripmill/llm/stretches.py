@@ -1,8 +1,8 @@
 """Stretches: runs of consecutive suffixes that travel together as one piece of text.
 
 A suffix's window is its first bytes, as many as a repeat must have. Its anchor is the smallest hash
-of the shorter substrings of that window (Roberts et al., 2004). Equal windows have equal anchors, and
-neighbours mostly share theirs, so routing by anchor moves a few times the text and not fifty.
+of the shorter substrings of that window (Roberts et al., 2004). Equal windows have equal anchors,
+and neighbours mostly share theirs, so routing by anchor moves a few times the text and not fifty.
 
 A table of stretches has the document's `owner` and `variant`, the `offset` in it, and the `data`.
 """
@@ -81,7 +81,8 @@ def cut(stretches: pa.RecordBatch, runs: Runs, window: int) -> tuple[pa.RecordBa
 
 def later_copies(stretches: pa.RecordBatch) -> np.ndarray:
     """Whether each stretch is also there, byte for byte, under a smaller owner."""
-    codes, owners = stretches["data"].dictionary_encode().indices.to_numpy(), stretches["owner"].to_numpy()
+    codes = stretches["data"].dictionary_encode().indices.to_numpy()
+    owners = stretches["owner"].to_numpy()
     earliest = np.full(len(codes), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, owners)
     return owners > earliest[codes]

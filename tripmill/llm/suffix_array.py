@@ -1,8 +1,8 @@
 """Blockwise suffix sorting with a difference cover (Kärkkäinen, 2007).
 
 The suffixes at the cover's positions are ranked first. The others are then sorted one bucket at a
-time, by their first 16 bytes only. For any two suffixes there is a shift below 16 that takes both to
-ranked positions, so a longer tie is decided by one comparison of ranks, however long it is.
+time, by their first 16 bytes only. For any two suffixes there is a shift below 16 that takes both
+to ranked positions, so a longer tie is decided by one comparison of ranks, however long it is.
 """
 
 from collections.abc import Iterator

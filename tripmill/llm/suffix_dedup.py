@@ -35,8 +35,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class _Routing:
     """Which shard a suffix goes to.
 
-    Suffixes bound for a `crowded` shard are dealt again by a longer anchor, and at last by their whole
-    window. So a phrase that is in a third of all documents does not fill one shard.
+    Suffixes bound for a `crowded` shard are dealt again by a longer anchor, and at last by their
+    whole window. So a phrase that is in a third of all documents does not fill one shard.
     """
 
     window: int
@@ -63,14 +63,15 @@ class _Routing:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 << 20) -> DataFrame:
-    """Cut out every byte of each `min_bytes`-byte string that a document with a smaller id also has.
+    """Cut out each `min_bytes`-byte string that a document with a smaller id also has.
 
     Returns per row `doc_id`, `n_bytes`, the maximal `removed` spans of `start` and `end`, and the
-    `kept` bytes, which may have been cut inside a character. Strings are judged on the input and never
-    cross documents. A shard takes the suffixes of about `shard_bytes` of text.
+    `kept` bytes, which may have been cut inside a character. Strings are judged on the input and
+    never cross documents. A shard takes the suffixes of about `shard_bytes` of text.
 
-    A null text is empty. Repeats within one document stay. Rows with the same id, repeated rows among
-    them, take nothing from each other, and a null id counts as the largest. Other columns are ignored.
+    A null text is empty. Repeats within one document stay. Rows with the same id, repeated rows
+    among them, take nothing from each other, and a null id counts as the largest. Other columns
+    are ignored.
     """
     if min_bytes < 8:
         raise ValueError(f"min_bytes must be at least 8, not {min_bytes}")
@@ -97,7 +98,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 <<
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (
-            (shard.as_py(), parcel.as_buffer()) for batch in batches for shard, parcel in zip(*batch)
+            (shard.as_py(), parcel.as_buffer())
+            for batch in batches
+            for shard, parcel in zip(*batch)
         )
         for shard, own in groupby(parcels, itemgetter(0)):
             rows = (part for _, parcel in own for part in unpack(parcel))
@@ -113,8 +116,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 <<
         .groupBy("owner", "variant")
         .agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end) AS spans"))
     )
+    spans = _store_and_free_shuffles(spans)
     return (
-        texts.join(_store_and_free_shuffles(spans).hint("shuffle_hash"), ["owner", "variant"], "left")
+        texts.join(spans.hint("shuffle_hash"), ["owner", "variant"], "left")
         .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", "text")
         .mapInArrow(
             _cut_out,
@@ -167,7 +171,9 @@ def _avoid_crowds(routing: _Routing, pieces: DataFrame, total_bytes: int) -> _Ro
     return routing
 
 
-def _parcels(stretches: pa.RecordBatch, shards: np.ndarray, copies: pa.RecordBatch) -> pa.RecordBatch:
+def _parcels(
+    stretches: pa.RecordBatch, shards: np.ndarray, copies: pa.RecordBatch
+) -> pa.RecordBatch:
     """One parcel per shard. Spans that are already known pass through under a negative number."""
     firsts = run_starts(shards)
     addresses = shards[firsts].tolist()

@@ -83,7 +83,9 @@ class PreTokenizer:
         return len(self._tokenizer.encode(pre_token, add_special_tokens=False))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = FREQUENT_ENTRIES) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, frequent: int = FREQUENT_ENTRIES
+) -> DataFrame:
     """Per row: `doc_id`, `n_bytes` and the `n_tokens` that the `tokenizers` file gives its text.
 
     No tokens are added, and a special string in a text counts as its one token. The counts of up to
@@ -126,7 +128,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = FREQUENT_
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in slices(batches):
-            known = known or dict(zip(as_list(common.value["entry"]), as_list(common.value["pieces"])))
+            if not known:
+                known.update(zip(as_list(common.value["entry"]), as_list(common.value["pieces"])))
             rows = [_tally(pre_tokenizer(), known, text) for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], batch["n_bytes"], *zip(*rows)], _TALLY)
 
@@ -154,7 +157,7 @@ def _as_batch(seen: Counter[str]) -> pa.RecordBatch:
 
 
 def _tally(splitter: PreTokenizer, known: dict[str, int], text: str) -> tuple[int, list, list]:
-    """The tokens of a text's `known` pre-tokens, and the other pre-tokens with their frequencies."""
+    """The tokens of a text's `known` pre-tokens, and the others with their frequencies."""
     frequencies: Counter[str] = Counter()
     for passage in splitter.split(text):
         frequencies.update(passage)

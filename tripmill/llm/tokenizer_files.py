@@ -19,7 +19,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def share_tokenizer(spark: SparkSession, path: str, wrap: Callable[[Tokenizer], T]) -> Callable[[], T]:
+def share_tokenizer(
+    spark: SparkSession, path: str, wrap: Callable[[Tokenizer], T]
+) -> Callable[[], T]:
     """A function that gives a task `wrap(tokenizer)`, built once in each Python worker.
 
     Only the submitting machine needs the file. Truncation and padding are switched off.

@@ -36,14 +36,13 @@ def add_rare_entries(
 ) -> DataFrame:
     """Complete each document's sums with the entries that were not broadcast.
 
-    `tallies` lists those in `rare_entries` and `rare_frequencies`. Each of its columns that `values`
-    names grows by frequency times value, for every such entry that `vocabulary` has.
+    `tallies` lists those in `rare_entries` and `rare_frequencies`. Each column that `values` names
+    grows by frequency times value, for every such entry that `vocabulary` has.
     """
     stored = materialize(tallies.withColumn("row", F.monotonically_increasing_id()))
-    rare = stored.select(
-        "row", F.inline(F.arrays_zip("rare_entries", "rare_frequencies")).alias("entry", "frequency")
-    )
-    sums = [F.sum(F.col("frequency") * value).alias(f"rare_{name}") for name, value in values.items()]
+    pairs = F.arrays_zip("rare_entries", "rare_frequencies")
+    rare = stored.select("row", F.inline(pairs).alias("entry", "frequency"))
+    sums = [F.sum(rare.frequency * value).alias(f"rare_{name}") for name, value in values.items()]
     return (
         stored.join(rare.join(vocabulary, "entry").groupBy("row").agg(*sums), "row", "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in values})
