@@ -107,7 +107,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 <<
             yield from rows if shard < 0 else _search_shard(rows, routing)
 
     spans = (
-        pieces.mapInArrow(send, "shard long, parcel binary")
+        # What is folded depends on the order, and a task that is run again must send the same.
+        pieces.sortWithinPartitions("owner", "variant", "offset")
+        .mapInArrow(send, "shard long, parcel binary")
         .repartition(width, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(search, "owner long, variant long, start int, end int")
