@@ -39,6 +39,14 @@ def test_loads_are_level_and_only_an_oversized_group_is_split(spark):
     assert [text for text, own in homes.items() if len(own) > 1] == [hot]
 
 
+def test_more_shards_than_a_batch_has_groups_are_filled_evenly(spark):
+    text = "repeat(id || ' ', int(id % 5 + 1)) AS text"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", text)
+    placed = assign_shards(docs, Packing(300, batch_groups=250))
+    sizes = np.array([size for _, size in placed.groupBy("shard").sum("size").collect()])
+    assert len(sizes) == 300 and (abs(sizes / sizes.mean() - 1) < 0.05).all()
+
+
 def test_odd_rows_get_a_slot_each_and_are_written_in_slot_order(spark, tmp_path):
     docs = cluttered(documents(spark, odd_rows()))
     placed = assign_shards(docs, Packing(3), ["*"]).collect()

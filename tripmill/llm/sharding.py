@@ -2,7 +2,8 @@
 
 Equal texts form a group. Groups go, largest first, to the shard whose residual capacity has the
 highest dot product with their load (Panigrahy et al., 2011). The few heavy groups are placed first.
-The light ones are then dealt into batches, each of which fills its part of the room that is left.
+The light ones are then dealt into batches, each of which fills its part of the room that is left
+in some 64 shards, so neither the corpus nor the number of shards makes a task grow.
 """
 
 import math
@@ -22,6 +23,7 @@ _LOADS = ("size", "tokens", "rows")
 _ITEM = ["text_key", "part"]
 # An item above this share of a shard is heavy, so each load makes at most 16 per shard heavy.
 _HEAVY_SHARE = 1 / 16
+_SHARDS_PER_TEAM = 64
 
 
 @dataclass(frozen=True)
@@ -115,11 +117,13 @@ def _place(rows: DataFrame, measures: DataFrame, packing: Packing) -> DataFrame:
 
     items = materialize(with_part(measures).groupBy(*_ITEM).agg(*sums))
     room = np.ones((packing.shards, len(_LOADS)))
-    heavy = _pack(items.where(share > _HEAVY_SHARE), 1, room, capacity, packing.emphasis)
+    heavy = _pack(items.where(share > _HEAVY_SHARE), room, capacity, packing.emphasis)
     for shard, *loads in heavy.groupBy("shard").agg(*sums).collect():
         room[shard] -= np.array(loads) / capacity
-    batches = max(1, math.ceil(items.count() / packing.batch_groups))
-    light = _pack(items.where(share <= _HEAVY_SHARE), batches, room, capacity, packing.emphasis)
+    teams = math.ceil(packing.shards / _SHARDS_PER_TEAM)
+    batches = teams * (1 + items.count() // (teams * packing.batch_groups))
+    light = items.where(share <= _HEAVY_SHARE)
+    light = _pack(light, room, capacity, packing.emphasis, teams, batches)
 
     rows, heavy = with_part(rows), F.broadcast(heavy.select(*_ITEM, "shard"))
     others = rows.join(heavy, _ITEM, "left_anti").join(light.select(*_ITEM, "shard"), _ITEM)
@@ -127,12 +131,25 @@ def _place(rows: DataFrame, measures: DataFrame, packing: Packing) -> DataFrame:
 
 
 def _pack(
-    items: DataFrame, batches: int, room: np.ndarray, capacity: np.ndarray, emphasis: Sequence[float]
+    items: DataFrame,
+    room: np.ndarray,
+    capacity: np.ndarray,
+    emphasis: Sequence[float],
+    teams: int = 1,
+    batches: int = 1,
 ) -> DataFrame:
+    """Lay the shards' room end to end, cut it into equal `teams`, and give each its batches."""
+    widths = np.maximum(room @ emphasis, 1e-6)
+    ends = np.cumsum(widths)
+
     def pack_batch(batch: pd.DataFrame) -> pd.DataFrame:
+        start, end = (batch["batch"].iat[0] % teams + np.arange(2)) * ends[-1] / teams
+        shares = (np.minimum(ends, end) - np.maximum(ends - widths, start)) / widths
+        shards = np.flatnonzero(shares > 0)
+        own_room = room[shards] * shares[shards, None] * teams / batches
         batch = batch.sort_values(_ITEM)
         loads = batch[list(_LOADS)].to_numpy() / capacity
-        return batch.assign(shard=pack_vectors(loads, room / batches, np.array(emphasis)))
+        return batch.assign(shard=shards[pack_vectors(loads, own_room, np.array(emphasis))])
 
     dealt = items.withColumn("batch", F.pmod(F.xxhash64(*_ITEM), F.lit(batches)))
     schema = dealt.withColumn("shard", F.lit(0)).schema
