@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.llm.corpus import Row, bag, cluttered, documents, odd_rows, prose
 from tripmill.llm.chosen_path import NearSearch
 from tripmill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -13,7 +15,8 @@ def every_pair(rows: list[Row], width: int) -> list[tuple]:
 
     def shingles(text: str | None) -> set[tuple]:
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
@@ -35,7 +38,8 @@ def numbered(first: int, count: int) -> str:
     return " ".join(f"w{number}" for number in range(first, first + count))
 
 
-def test_groups_equal_those_of_every_pair(spark):
+@pytest.mark.parametrize("block_size", [16, 1024])
+def test_groups_equal_those_of_every_pair(spark, block_size):
     at_the_threshold = [numbered(100 * pair + shift, 10) for pair in range(60) for shift in (0, 1)]
     just_below = [numbered(7000, 9), numbered(7001, 9)]
     chain = [numbered(8000 + 8 * step, 100) for step in range(30)]
@@ -45,7 +49,8 @@ def test_groups_equal_those_of_every_pair(spark):
     texts += ["Same", " same\n", "É", "é", None, "", " ", "a a a", "a a"]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, -5))
-    found = near_duplicate_groups(documents(spark, rows), NearSearch(shingle_words=2, leaf_size=8))
+    search = NearSearch(shingle_words=2, leaf_size=8, block_size=block_size)
+    found = near_duplicate_groups(documents(spark, rows), search)
     assert bag(found) == bag(every_pair(rows, 2))
 
 

@@ -2,10 +2,11 @@
 
 In a tree, each node picks coordinates of the MinHash signature, 1 / threshold of them on average,
 and passes each text on to the child for its minwise token there. Similar texts keep sharing a node
-while others part. Nodes that have become small are compared exhaustively; the others branch on.
+while others part. Nodes that have become small are compared exhaustively; the others branch on,
+by shuffles while they are too large for a task, and then inside one.
 
-The texts are `vertices`, with a `vertex`, `n_shingles`, `signature` and `label`. Texts with the same
-label are known to be connected, and need no comparing.
+The texts are `vertices`, with a `vertex`, a `label` and their sketch. Texts with the same label are
+known to be connected, and need no comparing.
 """
 
 import math
@@ -18,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.batches import flat_bytes, lists_of, mix, ranges, slices, whole_groups
+from tripmill.llm.batches import flat_bytes, lists_of, mix, ranges, run_starts, slices, whole_groups
 from tripmill.llm.shingles import SIGNATURE_LENGTH, TOKEN
 from tripmill.operators.combine import union_all
 from tripmill.session import materialize
 
 # Nodes are counted, which takes a shuffle, only after this many levels.
 _LEVELS_PER_STEP = 4
-# The chance that the signatures of a pair at the threshold agree too little for it to be confirmed.
+# The chance that the signatures of a pair at the threshold agree too little to be followed up.
 _SIGNATURE_MISS = 1e-6
 _SIGNATURE_BYTES_PER_SLICE = 1 << 19
 
@@ -34,8 +35,9 @@ _SIGNATURE_BYTES_PER_SLICE = 1 << 19
 class NearSearch:
     """Texts are near if their sets of `shingle_words`-word shingles have this Jaccard `threshold`.
 
-    There are enough trees to find a pair at the threshold with the chance `recall`, even if its nodes
-    hold more than `leaf_size` texts all the way to `max_depth`. Other pairs fare far better.
+    There are enough trees to find a pair at the threshold with the chance `recall`, even if its
+    nodes hold more than `leaf_size` texts all the way to `max_depth`. Other pairs fare far better.
+    A task holds two blocks of about `block_size` texts of a node at most.
     """
 
     shingle_words: int = 5
@@ -43,13 +45,14 @@ class NearSearch:
     recall: float = 0.995
     leaf_size: int = 64
     max_depth: int = 12
+    block_size: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
-        if min(self.shingle_words, self.leaf_size, self.max_depth) < 1:
-            raise ValueError("shingle_words, leaf_size and max_depth must be positive")
+        if min(self.shingle_words, self.leaf_size, self.max_depth, self.block_size) < 1:
+            raise ValueError("the sizes and the depth must be positive")
 
     @property
     def steps(self) -> int:
@@ -85,15 +88,16 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
     def from_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "signature", _SIGNATURE_BYTES_PER_SLICE):
             rows = np.repeat(np.arange(len(batch)), len(roots))
-            yield _descend(batch, rows, np.tile(roots, len(batch)), search.threshold)
+            yield _next_members(batch, rows, np.tile(roots, len(batch)), search.threshold)
 
-    members = vertices.select("vertex", "signature").mapInArrow(from_roots, "vertex long, node long")
+    signed = vertices.select("vertex", "signature")
+    members = signed.mapInArrow(from_roots, "vertex long, node long")
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("vertex").alias("pivot"))
     return materialize(members.join(materialize(nodes.where("size > 1")), "node"))
 
 
 def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:
-    """Each member of a large node against its pivot, which links a crowd of copies in linear time."""
+    """Each member of a large node against its pivot: this links a crowd in linear time."""
     crowd = members.where(f"size > {search.leaf_size} AND vertex != pivot")
     return crowd.select("vertex", F.array("pivot").alias("partners"))
 
@@ -101,55 +105,59 @@ def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:
 def leaf_candidates(members: DataFrame, vertices: DataFrame, search: NearSearch) -> DataFrame:
     """Grow the trees on from `members` and return each `vertex` with `partners` from its leaves.
 
-    A node with one label is finished, and it is a leaf once few members lack its commonest label.
-    What is still large at the last step is compared in full all the same, block against block.
+    A node with one label is finished. It is left to single tasks once the members that lack its
+    commonest label fit a block. What is still large at the last step is compared in full.
     """
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            nodes = batch["node"].to_numpy()
-            yield _descend(batch.drop_columns("node"), np.arange(len(batch)), nodes, search.threshold)
+            rows, nodes = np.arange(len(batch)), batch["node"].to_numpy()
+            yield _next_members(batch.drop_columns("node"), rows, nodes, search.threshold)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            yield _finish_subtrees(batch, search)
 
     labels = vertices.select("vertex", "label")
-    members, leaves = members.select("vertex", "node").join(labels, "vertex"), []
-    for step in range(1, search.steps + 1):
+    members, subtrees = members.select("vertex", "node").join(labels, "vertex"), []
+    for steps_left in reversed(range(search.steps)):
         members = materialize(members.join(_mixed_nodes(members), "node"))
-        is_leaf = (F.col("minority") <= search.leaf_size) | F.lit(step == search.steps)
-        leaves.append(members.where(is_leaf))
-        if (large := members.where(~is_leaf)).isEmpty():
+        fits = (F.col("minority") <= search.block_size) | F.lit(not steps_left)
+        subtrees.append(members.where(fits).withColumn("steps_left", F.lit(steps_left)))
+        if (large := members.where(~fits)).isEmpty():
             break
-        members = (
+        members = materialize(
             large.select("vertex", "node")
             .join(vertices.select("vertex", "label", "signature"), "vertex")
             .mapInArrow(branch, "vertex long, label long, node long")
         )
-
-    least_agreement = search.least_agreement
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            yield _compare_in_tiles(batch, search.threshold, least_agreement)
-
     return (
-        _tiles(union_all(leaves), search.leaf_size)
-        .join(vertices.select("vertex", "label", "n_shingles", "signature"), "vertex")
+        _tiles(union_all(subtrees), search.block_size)
+        .join(vertices.select("vertex", "label", "n_shingles", "signature", "parities"), "vertex")
         .repartition("tile")
         .sortWithinPartitions("tile", "block", "vertex")
-        .mapInArrow(compare, "vertex long, partners array<long>")
+        .mapInArrow(finish, "vertex long, partners array<long>")
     )
 
 
 def _descend(
-    batch: pa.RecordBatch, rows: np.ndarray, nodes: np.ndarray, threshold: float
-) -> pa.RecordBatch:
-    """Take the `rows` of `batch` one step down from their `nodes`. A node is its path's hash."""
-    signatures, nodes = _signatures(batch), nodes.view(np.uint64)
+    signatures: np.ndarray, rows: np.ndarray, nodes: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take `rows` of `signatures` one step down from their `nodes`. A node is its path's hash."""
+    nodes = nodes.view(np.uint64)
     for _ in range(_LEVELS_PER_STEP):
         children = (1 / threshold + (nodes & 0xFFFF) / 0x10000).astype(np.intp)
         choices = mix(np.repeat(nodes, children) + ranges(1, children).astype(np.uint64))
         rows = np.repeat(rows, children)
         nodes = mix(choices + signatures[rows, choices % SIGNATURE_LENGTH])
-    return batch.drop_columns("signature").take(rows).append_column("node", nodes.view(np.int64))
+    return rows, nodes.view(np.int64)
+
+
+def _next_members(
+    batch: pa.RecordBatch, rows: np.ndarray, nodes: np.ndarray, threshold: float
+) -> pa.RecordBatch:
+    rows, nodes = _descend(_matrix(batch["signature"], TOKEN), rows, nodes, threshold)
+    return batch.drop_columns("signature").take(rows).append_column("node", nodes)
 
 
 def _mixed_nodes(members: DataFrame) -> DataFrame:
@@ -167,49 +175,70 @@ def _mixed_nodes(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
-    """Cut each leaf into blocks, and send each `block` to a `tile` with every block it must meet.
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Cut each node into blocks, and send each `block` to a `tile` with every block it must meet.
 
-    A small leaf is one block. In a larger one the main label has blocks of its own, which meet the
+    A small node is one block. In a larger one the main label has blocks of its own, which meet the
     blocks of the other labels but not each other.
     """
-    is_large = F.col("minority") + F.col("majority") > leaf_size
-    mixed = F.ceil(F.col("minority") / leaf_size)
-    plain = F.when(is_large, F.ceil(F.col("majority") / leaf_size)).otherwise(0)
+    is_large = F.col("minority") + F.col("majority") > block_size
+    mixed = F.ceil(F.col("minority") / block_size)
+    plain = F.when(is_large, F.ceil(F.col("majority") / block_size)).otherwise(0)
     is_plain, draw = is_large & (F.col("label") == F.col("main_label")), F.xxhash64("vertex")
     block = F.when(is_plain, mixed + F.pmod(draw, plain)).otherwise(F.pmod(draw, mixed))
     met = F.sequence(F.lit(0), F.when(is_plain, mixed).otherwise(mixed + plain) - 1)
     tile = F.xxhash64("node", F.least("block", "meets"), F.greatest("block", "meets"))
-    return (
-        leaves.select("node", "vertex", block.alias("block"), F.explode(met).alias("meets"))
-        .withColumn("tile", tile)
-        .drop("node")
-    )
-
-
-def _compare_in_tiles(batch: pa.RecordBatch, threshold: float, least_agreement: int) -> pa.RecordBatch:
-    """Hold every row against the rows 1, 2, 3... places before it, as far as its tile reaches."""
-    names = ("tile", "block", "meets", "vertex", "label", "n_shingles")
-    tile, block, meets, vertex, label, size = (batch[name].to_numpy() for name in names)
-    signatures, rows, pairs = _signatures(batch), np.arange(len(batch)), []
-    for distance in count(1):
-        rows = rows[rows >= distance]
-        rows = rows[tile[rows] == tile[rows - distance]]
-        own, other = rows, rows - distance
-        own = own[
-            (meets[own] == block[other])
-            & (label[own] != label[other])
-            & (np.minimum(size[own], size[other]) + 1 > threshold * np.maximum(size[own], size[other]))
-        ]
-        own = own[(signatures[own] == signatures[own - distance]).sum(axis=1) >= least_agreement]
-        pairs.append(own << 32 | own - distance)
-        if not len(rows):
-            break
-    found = np.sort(np.concatenate(pairs))
-    owners, counts = np.unique(found >> 32, return_counts=True)
-    partners = lists_of(vertex[found & 0xFFFFFFFF], counts)
+    placed = members.withColumn("block", block).withColumn("meets", F.explode(met))
+    return placed.select(tile.alias("tile"), "block", "meets", "vertex", "steps_left")
+
+
+def _finish_subtrees(batch: pa.RecordBatch, search: NearSearch) -> pa.RecordBatch:
+    """Branch each tile down to its leaves, and list each vertex's partners from those."""
+    names = ("vertex", "label", "steps_left")
+    vertex, label, steps_left = (batch[name].to_numpy() for name in names)
+    signatures, found = _matrix(batch["signature"], TOKEN), [np.empty(0, np.int64)]
+    rows, nodes = np.arange(len(batch)), batch["tile"].to_numpy()
+    while len(rows):
+        order = np.lexsort((rows, nodes))
+        rows, nodes = rows[order], nodes[order]
+        firsts = run_starts(nodes)
+        sizes = np.diff(firsts, append=len(rows))
+        differs = label[rows] != np.repeat(label[rows[firsts]], sizes)
+        is_mixed = np.repeat(np.logical_or.reduceat(differs, firsts), sizes)
+        is_leaf = np.repeat(sizes <= search.leaf_size, sizes) | (steps_left[rows] <= 0)
+        ends, goes_on = is_mixed & is_leaf, is_mixed & ~is_leaf
+        found += _likely_pairs(batch, rows[ends], nodes[ends], search)
+        rows, nodes = _descend(signatures, rows[goes_on], nodes[goes_on], search.threshold)
+        steps_left = steps_left - 1
+
+    pairs = np.sort(np.concatenate(found))
+    pairs = pairs[run_starts(pairs)]
+    owners, counts = np.unique(pairs >> 32, return_counts=True)
+    partners = lists_of(vertex[pairs & 0xFFFFFFFF], counts)
     return pa.record_batch({"vertex": vertex[owners], "partners": partners})
 
 
-def _signatures(batch: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(batch["signature"])[0].view(TOKEN).reshape(-1, SIGNATURE_LENGTH)
+def _likely_pairs(
+    batch: pa.RecordBatch, rows: np.ndarray, leaves: np.ndarray, search: NearSearch
+) -> Iterator[np.ndarray]:
+    """Hold every row against the rows 1, 2, 3... places before it, as far as its leaf reaches."""
+    names = ("block", "meets", "label", "n_shingles")
+    block, meets, label, size = (batch[name].to_numpy() for name in names)
+    signatures, parities = _matrix(batch["signature"], TOKEN), _matrix(batch["parities"], np.uint64)
+    # How many shingles two near sets may differ in, for each shingle that either has.
+    slack, least_agreement = (1 - search.threshold) / (1 + search.threshold), search.least_agreement
+    places = np.arange(len(rows))
+    for distance in count(1):
+        places = places[places >= distance]
+        if not len(places := places[leaves[places] == leaves[places - distance]]):
+            return
+        pairs = np.array([rows[places], rows[places - distance]])
+        pairs = pairs[:, (meets[pairs[0]] == block[pairs[1]]) & np.not_equal(*label[pairs])]
+        differences = np.bitwise_count(np.bitwise_xor(*parities[pairs])).sum(axis=1)
+        pairs = pairs[:, differences <= slack * size[pairs].sum(axis=0) + 1e-6]
+        pairs = pairs[:, np.equal(*signatures[pairs]).sum(axis=1) >= least_agreement]
+        yield pairs[0] << 32 | pairs[1]
+
+
+def _matrix(sketches: pa.BinaryArray, element: np.dtype) -> np.ndarray:
+    return flat_bytes(sketches)[0].view(element).reshape(len(sketches), -1)

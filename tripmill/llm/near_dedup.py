@@ -25,7 +25,10 @@ def near_duplicate_groups(docs: DataFrame, search: NearSearch = NearSearch()) ->
     columns are ignored.
     """
     return _with_winners(docs, search).selectExpr(
-        "identity.doc_id", "n_shingles", "winner.doc_id AS component_id", "identity = winner AS kept"
+        "identity.doc_id",
+        "n_shingles",
+        "winner.doc_id AS component_id",
+        "identity = winner AS kept",
     )
 
 
@@ -59,7 +62,7 @@ def _with_winners(docs: DataFrame, search: NearSearch) -> DataFrame:
     rows = materialize(sketch_texts(texts, search.shingle_words, search.seed))
     vertices = materialize(
         rows.where("n_shingles > 0")
-        .groupBy("identity.text_key", "n_shingles", "signature")
+        .groupBy("identity.text_key", "n_shingles", "signature", "parities")
         .agg(F.min("identity").alias("identity"))
         .withColumn("vertex", F.monotonically_increasing_id())
     ).withColumn("label", F.col("vertex"))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.llm.batches import as_list, mix, ranges, slices, split_words
 from tripmill.llm.numbering import shuffle_width
@@ -26,16 +27,20 @@ from tripmill.session import materialize
 SIGNATURE_LENGTH = 128
 TOKEN = np.dtype("<u2")
 
+_PARITY_BITS = 2048
 _SHINGLES_PER_STEP = 1024
 _SHINGLES_PER_TILE = 200_000
 
 
 def sketch_texts(rows: DataFrame, shingle_words: int, seed: int) -> DataFrame:
-    """Replace `text` by `n_shingles` and the `signature`: 16 bits of each minwise token.
+    """Replace `text` by `n_shingles`, a `signature` and `parities`.
 
-    Shingles are told apart by 64-bit hashes here, which is only wrong if two in one text collide.
+    The signature holds 16 bits of each minwise token. Each shingle flips one bit of the parities,
+    so two sets differ in at least as many shingles as bits (Sandes et al., 2020). Shingles are told
+    apart by 64-bit hashes here, which is only wrong if two in one text collide.
     """
-    orders = np.random.default_rng(seed).integers(1 << 32, size=SIGNATURE_LENGTH, dtype=np.uint32) | 1
+    orders = np.random.default_rng(seed).integers(1 << 32, size=SIGNATURE_LENGTH, dtype=np.uint32)
+    orders |= 1
 
     def signature(shingles: np.ndarray) -> bytes:
         keys, least = shingles.astype(np.uint32) | 1, np.full_like(orders, 0xFFFFFFFF)
@@ -44,13 +49,18 @@ def sketch_texts(rows: DataFrame, shingle_words: int, seed: int) -> DataFrame:
             np.minimum(least, permuted.min(axis=0), out=least)
         return (least >> 1).astype(TOKEN).tobytes()
 
+    def parities(shingles: np.ndarray) -> bytes:
+        flips = np.bincount((shingles >> 32).astype(np.intp) % _PARITY_BITS, minlength=_PARITY_BITS)
+        return np.packbits(flips & 1).tobytes()
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = _hashed_sets(batch["text"], shingle_words)
-            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(map(len, sets)))
-            yield sized.append_column("signature", pa.array(map(signature, sets)))
+            sketches = [pa.array(map(part, sets)) for part in (len, signature, parities)]
+            yield pa.record_batch(batch.drop_columns("text").columns + sketches, schema.names)
 
-    schema = rows.drop("text").schema.add("n_shingles", "long").add("signature", "binary")
+    added = StructType.fromDDL("n_shingles long, signature binary, parities binary")
+    schema = StructType([*rows.drop("text").schema, *added])
     return rows.mapInArrow(sketch, schema)
 
 
@@ -75,7 +85,11 @@ def shingle_set(text: bytes, shingle_words: int) -> set[bytes]:
 
 
 def confirm_links(
-    candidates: DataFrame, vertices: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
+    candidates: DataFrame,
+    vertices: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    least: Fraction,
 ) -> DataFrame:
     """Links `a`-`b` that connect the labels of all candidates with a Jaccard index of `least`.
 
@@ -136,6 +150,11 @@ def _spanning_links(
             continue
         for label, other in waiting.pop(row["vertex"]):
             low, high = sorted((leader(label), leader(row["label"])))
-            if low != high and (shared := len(own & other)) >= least * (len(own) + len(other) - shared):
+            if low != high and _jaccard(own, other) >= least:
                 leaders[high] = low
     return ((leader(label), label) for label in list(leaders))
+
+
+def _jaccard(one: set[bytes], other: set[bytes]) -> Fraction:
+    shared = len(one & other)
+    return Fraction(shared, len(one) + len(other) - shared)
