@@ -51,9 +51,8 @@ def drop_near_duplicates(docs: DataFrame, search: NearSearch = NearSearch()) ->
 
 def _identity() -> Column:
     """What tells rows apart, in the order in which they are preferred."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), doc_id(), text_key(whole_text()).alias("text_key")
-    ).alias("identity")
+    fields = F.struct(F.isnull("doc_id"), doc_id(), text_key(whole_text()))
+    return fields.cast("struct<unnamed boolean, doc_id long, text_key binary>").alias("identity")
 
 
 def _with_winners(docs: DataFrame, search: NearSearch) -> DataFrame:
