@@ -14,13 +14,17 @@ def plain_root(text: str | None) -> str:
         return sha256(":".join(parts).encode()).hexdigest()
 
     def section(part: str) -> str:
-        return digest("section", *(digest("paragraph", line) for line in part.split("\n")))
+        lines = re.split(r"\n(?!\r?\n)", part)
+        return digest("section", *(digest("paragraph", line) for line in lines))
 
-    return digest("document", *map(section, re.split(r"\n(?=\r?\n)", text or "")))
+    first, *rest = re.split(r"\n((?:\r?\n)+)", text or "")
+    sections = [first, *(blank + part for blank, part in zip(rest[::2], rest[1::2]))]
+    return digest("document", *map(section, sections))
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*odd_rows(), *enumerate(["a\nb", "a\n\nb", "a\n\n\nb", "b\na", "a\nb\n", "a b", "\n"])]
+    rows += [(7, "\n" * 1_000_000), (8, "a\r\n\r\n\r\nb\n\n")]
     trees = fingerprint_documents(cluttered(documents(spark, rows)))
     roots = bag(trees.select("doc_id", "tree.root"))
     assert roots == bag((doc_id, plain_root(text)) for doc_id, text in rows)

@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees (Merkle, 1987), with built-in functions alone.
 
-The leaves are paragraphs, that is, lines. A blank line starts a new section, and the root covers
-the sections. Equal roots mean equal texts, and the branches that differ lead to the edits.
+The leaves are paragraphs, that is, lines. A run of blank lines is one leaf and starts a new section,
+and the root covers the sections. Equal roots mean equal texts, and the branches that differ lead to
+the edits.
 """
 
 import operator
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tripmill.llm.columns import let, running, total, whole_text
 from tripmill.session import materialize
 
-_SECTION_BREAK = r"\n(?=\r?\n)"
+_SECTION_BREAK = r"\n(?<!\n\r?\n)(?=\r?\n)"
+_PARAGRAPH_BREAK = r"\n(?!\r?\n)"
 _DIGEST_CHARS = 64
 
 
@@ -31,7 +33,8 @@ def merkle_tree(text: Column) -> Column:
         return F.struct(digest(level, content).alias("digest"), chars, *children)
 
     def section(part: Column) -> Column:
-        leaves = F.transform(F.split(part, "\n"), lambda line: node("paragraph", line, line))
+        lines = F.split(part, _PARAGRAPH_BREAK)
+        leaves = F.transform(lines, lambda line: node("paragraph", line, line))
         return let(
             leaves, lambda own: node("section", own["digest"], part, own.alias("paragraphs"))
         )
