@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
-Each stage works on all that the one before kept. A stage treats nulls, empty and long texts, repeated
-rows and extra columns as its operator does, and no documents in means no rows out.
+Each stage works on all that the one before kept. A stage treats nulls, empty and long texts,
+repeated rows and extra columns as its operator does, and no documents in means no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, per group with a similarity of 0.8 on five-word shingles."""
+    """Keep the smallest id of each group with a similarity of 0.8 on five-word shingles, once."""
     return drop_near_duplicates(docs)
 
 
@@ -31,12 +31,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, up to three times under their own id, to meet the sources' weights."""
+    """Drop or repeat documents, up to three times under their own id, to meet the weights."""
     return mix_sources(docs, cyclic_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for each row of the mix, with digests of the ids and the decoded text."""
+    """One row of token ids for each row of the mix, with digests of ids and decoded text."""
     return encode_with_digests(docs)
 
 
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`; each result is stored as Parquet and read again."""
+    """Apply the stages to the table `documents`; each result is stored as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
