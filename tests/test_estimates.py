@@ -204,7 +204,7 @@ def test_models_learnt_from_nothing_still_score_odd_trips(spark, tmp_path):
 def test_training_ends_on_its_tolerance_and_fails_if_it_is_cut_short(
     spark, small_dir, tmp_path, monkeypatch
 ):
-    trips = DataFolder(spark, small_dir).facts()
+    trips = DataFolder(spark, small_dir).facts("rate_code_key", "tip_rate_pct")
     monkeypatch.setattr(trip_models, "MAX_PASSES", 3)
     for train in (trip_models.train_duration_model, trip_models.train_tip_model):
         with pytest.raises(RuntimeError, match="did not converge"):

@@ -123,4 +123,5 @@ def rounded_mean(tally_column: str, places: int) -> Column:
 def rounded_ratio_of_sums(numerator: str, denominator: str, places: int, times: int = 1) -> Column:
     """`rounded_quotient` for the sums in two tallies."""
     estimate = f"try_divide({_estimate(numerator)}, {_estimate(denominator)})"
-    return F.expr(_decimal_quotient(_total(numerator), _total(denominator), estimate, places, times))
+    totals = _total(numerator), _total(denominator)
+    return F.expr(_decimal_quotient(*totals, estimate, places, times))

@@ -1,7 +1,7 @@
 """Trips that pass every rule but are unlike their peers.
 
-Peers share a tariff and a band of distances; where those are few, the whole band stands in, and then
-all trips. What is normal among them is learnt as medians and spreads, which the anomalies
+Peers share a tariff and a band of distances; where those are few, the whole band stands in, and
+then all trips. What is normal among them is learnt as medians and spreads, which the anomalies
 themselves barely move, and every score can be traced to a measure.
 """
 

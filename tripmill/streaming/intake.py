@@ -10,14 +10,16 @@ from tripmill import schemas
 from tripmill.config import DEFAULTS, Settings
 from tripmill.model.cleaning import VALID, first_broken, flag_trips, rejection_rules
 from tripmill.model.staging import stage_trips
+from tripmill.operators.dedup import dedup_keep_first
 from tripmill.quality.gates import with_rejection_verdict
-from tripmill.session import run_together
+from tripmill.session import materialize, run_together, scratch_space
 from tripmill.sources import filesystem
 from tripmill.sources.tables import Table
 from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming.arrivals import start
 
 NO_FILE_MONTH = "no_file_month"
+WINDOW_MONTH = "window_month"
 
 _JUDGED = schemas.STAGED_TRIPS | {"status": "string", "batch_id": "bigint"}
 ACCEPTED = Table(
@@ -37,7 +39,9 @@ REJECTION_ALERTS = Table(
         "nb_rejected": "bigint",
         "rejected_pct": "double",
         "is_alert": "boolean",
+        WINDOW_MONTH: "date",
     },
+    WINDOW_MONTH,
 )
 
 
@@ -91,7 +95,8 @@ def watch_rejections(
 ) -> StreamingQuery:
     """Keep `REJECTION_ALERTS` current; a window alerts where it would fail the monthly gate.
 
-    The state is two counts per vendor and window, whatever the number of trips.
+    The state is two counts per vendor and window, whatever the number of trips. A batch rewrites
+    only the months in which it changes a window.
     """
     counts = (
         flag_trips(stage_trips(raw), settings)
@@ -99,9 +104,20 @@ def watch_rejections(
         .agg(F.expr("count(*) AS nb_rows"), F.expr("count(rejection_reason) AS nb_rejected"))
     )
     alerts = with_rejection_verdict(counts, settings.max_rejected_pct).selectExpr(
-        "*", "window.start AS window_start", "NOT passed AS is_alert"
-    )
-    writer = alerts.writeStream.outputMode("complete").foreachBatch(
-        lambda windows, _: warehouse.rebuild_table(REJECTION_ALERTS, windows)
+        "*",
+        "window.start AS window_start",
+        "NOT passed AS is_alert",
+        f"trunc(date(window.start), 'month') AS {WINDOW_MONTH}",
     )
+
+    def store(batch: DataFrame, _: int) -> None:
+        with scratch_space():
+            changed = materialize(batch.select(*REJECTION_ALERTS.schema), reader=warehouse.spark)
+            if months := [month for (month,) in changed.select(WINDOW_MONTH).distinct().collect()]:
+                stored = warehouse.read(REJECTION_ALERTS, months).selectExpr("*", "1 AS age")
+                both = stored.union(changed.selectExpr("*", "0"))
+                newest = dedup_keep_first(both, ["window_start", "vendor_key"], ["age"])
+                warehouse.rewrite_partitions(REJECTION_ALERTS, newest)
+
+    writer = alerts.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, warehouse, "watch_rejections", interval)

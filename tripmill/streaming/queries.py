@@ -48,7 +48,7 @@ def stream_flag_quarantine(spark: SparkSession, data_dir: str, deliveries: int =
 def stream_rejection_alerts(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Each vendor's rejection rate over sliding days, to catch a meter fault early."""
     warehouse = _after_replay(spark, data_dir, intake.watch_rejections, deliveries)
-    return warehouse.read(intake.REJECTION_ALERTS)
+    return warehouse.read(intake.REJECTION_ALERTS).drop(intake.WINDOW_MONTH)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
