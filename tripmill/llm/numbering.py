@@ -18,7 +18,9 @@ def shuffle_width(spark: SparkSession) -> int:
 def with_lane(rows: DataFrame) -> DataFrame:
     """Add the `lane`. How many there are changes the plan, but no row's number."""
     bits = shuffle_width(rows.sparkSession).bit_length()
-    return rows.withColumn("lane", F.shiftright("draw", 64 - bits))
+    # With the nullable type that the stored lanes will have, join and window share one shuffle.
+    group = F.col("group").cast(rows.schema["group"].dataType.simpleString())
+    return rows.withColumns({"group": group, "lane": F.shiftright("draw", 64 - bits)})
 
 
 def count_lanes(rows: DataFrame) -> DataFrame:
