@@ -43,7 +43,7 @@ def odd_rows() -> list[Row]:
         (1002, ""),
         (1003, " \t\r\n\v\f"),
         (1004, "one"),
-        (1005, "Ünï 😀 \x00 çode sp ace İ ſ\r\n\r\nnext\u0085line"),
+        (1005, "Ünï 😀 \x00 çode\u00a0sp\u2028ace İ ſ\r\n\r\nnext\u0085line"),
         (None, prose(902, 60)),
         (None, prose(903, 60)),
         (None, None),

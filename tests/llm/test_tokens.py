@@ -17,9 +17,10 @@ from tripmill.llm.tokenizer_files import tokenizer_path
 
 # Made-up scraps that are awkward to split, to normalise or to merge.
 SCRAPS = [
-    *"a ab the 's 'll ! ' 1 2024 . é é ̣ Σ İ 漢字 😀 ᄀ ᅡ \U0001e4d0 Ɤ".split(),
-    *[" ", "  ", "\n", "\r\n", " ", "\x1c", "\x85", "<|endoftext|>", "<|startoftext|>"],
-    *["a" * 150, "=" * 200, " " * 140, "̣" * 90, "ab" * 70],
+    *"a ab the 's 'll ! ' 1 2024 .".split(),
+    *"é e\u0301 \u0323 Σ İ 漢字 😀 \u1100 \u1161 \U0001e4d0 \ua7cb".split(),
+    *[" ", "  ", "\n", "\r\n", "\u00a0", "\x1c", "\x85", "<|endoftext|>", "<|startoftext|>"],
+    *["a" * 150, "=" * 200, " " * 140, "\u0323" * 90, "ab" * 70],
 ]
 ROWS = [
     *odd_rows(),

@@ -177,8 +177,9 @@ def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float)
             yield pa.record_batch({"block": np.arange(_BLOCKS), "task": task, "sums": sums})
 
     def add_up(group: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(part, np.float32) for part in group.sort_by("task")[2].to_pylist())
-        return group.sort_by("task").slice(0, 1).set_column(2, "sums", [[sums.tobytes()]])
+        group = group.sort_by("task")
+        sums = sum(np.frombuffer(part, np.float32) for part in as_list(group["sums"]))
+        return group.drop_columns("sums").slice(0, 1).append_column("sums", [[sums.tobytes()]])
 
     changes = texts.mapInArrow(learn, "block long, task long, sums binary")
     tasks, merged = texts.rdd.getNumPartitions(), 1

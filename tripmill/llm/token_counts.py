@@ -25,7 +25,7 @@ from tripmill.session import materialize
 _PRE_TOKEN = "'(?:[stmd]|re|ve|ll)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # Blocks whose letters and digits no recent version of Unicode has changed. Elsewhere two regex
 # engines may disagree, so the tokenizer's own, slower splitter decides.
-SETTLED_CHARACTERS = r"\x00-ԯḀ-⁯₠-₿　-ヿ一-龥가-힣"
+SETTLED_CHARACTERS = r"\x00-\u052f\u1e00-\u206f\u20a0-\u20bf\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
 _PASSAGE_CHARS = 1 << 18
 _ENTRIES_PER_FLUSH = 500_000
 
