@@ -44,7 +44,8 @@ class MaxEnt:
     ) -> "MaxEnt":
         """A model with 2 ** `hash_bits` rows for each kind of context."""
         rows = len(contexts) << hash_bits
-        return cls(contexts, shares, np.zeros((rows, FANOUT), np.float32), np.ones(rows, np.float32))
+        weights = np.zeros((rows, FANOUT), np.float32)
+        return cls(contexts, shares, weights, np.ones(rows, np.float32))
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token's slot, given the tokens before it."""
@@ -64,11 +65,9 @@ class MaxEnt:
             is_touched[rows] = True
             touched = np.flatnonzero(is_touched)
             compact[touched] = np.arange(len(touched))
-            gradients = np.zeros((FANOUT, len(touched)), np.float32)
-            targets = compact[rows]
-            for gradient, error in zip(gradients, np.ascontiguousarray(errors.T)):
-                for target in targets:
-                    np.add.at(gradient, target, error)
+            gradients, targets = np.empty((FANOUT, len(touched)), np.float32), compact[rows].ravel()
+            for outcome, error in enumerate(np.ascontiguousarray(errors.T, np.float64)):
+                gradients[outcome] = np.bincount(targets, np.tile(error, len(rows)))
             self.squared_gradients[touched] += np.square(gradients).mean(axis=0)
             gradients *= rate / np.sqrt(self.squared_gradients[touched])
             updated = self.weights.take(touched, axis=0) - gradients.T
