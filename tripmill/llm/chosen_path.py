@@ -92,8 +92,20 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
 
     signed = vertices.select("vertex", "signature")
     members = signed.mapInArrow(from_roots, "vertex long, node long")
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("vertex").alias("pivot"))
-    return materialize(members.join(materialize(nodes.where("size > 1")), "node"))
+    nodes = (
+        members.groupBy("node")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(vertex) AS pivot"),
+            F.expr("bit_xor(xxhash64(vertex)) AS company"),
+        )
+        .where("size > 1")
+        # Near copies meet in most trees, but leaves with the same members need comparing only once.
+        .groupBy("size", "pivot", F.expr(f"if(size <= {search.leaf_size}, company, node)"))
+        .agg(F.min("node").alias("node"))
+        .select("node", "size", "pivot")
+    )
+    return materialize(members.join(materialize(nodes), "node"))
 
 
 def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:
