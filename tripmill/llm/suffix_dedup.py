@@ -28,6 +28,7 @@ _ROUTED_BYTES = 6 << 20
 _UNFOLDED_BYTES = 64 << 20
 _SAMPLED_BYTES_PER_SHARD = 10_000
 _CROWDED_TIMES_MEAN = 3
+_SHARDS_PER_TASK = 2
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -87,8 +88,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 <<
         }
     )
     pieces = _pieces(texts, min_bytes)
-    width = shuffle_width(docs.sparkSession)
-    routing = _Routing(min_bytes, max(2 * width, math.ceil(total_bytes / shard_bytes)))
+    fewest = _SHARDS_PER_TASK * shuffle_width(docs.sparkSession)
+    routing = _Routing(min_bytes, max(fewest, math.ceil(total_bytes / shard_bytes)))
     routing = _avoid_crowds(routing, pieces, total_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +111,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 <<
         # What is folded depends on the order, and a task that is run again must send the same.
         pieces.sortWithinPartitions("owner", "variant", "offset")
         .mapInArrow(send, "shard long, parcel binary")
-        .repartition(width, "shard")
+        .repartitionById(math.ceil(routing.shards / _SHARDS_PER_TASK), F.col("shard").cast("int"))
         .sortWithinPartitions("shard")
         .mapInArrow(search, "owner long, variant long, start int, end int")
         # A document's spans come from all over, so merging them before the shuffle would not pay.
         .repartition("owner", "variant")
         .groupBy("owner", "variant")
-        .agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end) AS spans"))
+        # Packed with its end in place of its length, a span would hash like most of its neighbours.
+        .agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end - start) AS spans"))
     )
     spans = _store_and_free_shuffles(spans)
     return (
@@ -253,7 +255,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((packed, rows.to_numpy()))
         packed, rows = packed[order], rows.to_numpy()[order]
         starts = offsets[rows] + (packed >> 32)
-        reach = np.maximum.accumulate(offsets[rows] + (packed & 0xFFFFFFFF))
+        reach = np.maximum.accumulate(starts + (packed & 0xFFFFFFFF))
         is_first = np.ones(len(rows), bool)
         is_first[1:] = (starts[1:] > reach[:-1]) | (rows[1:] != rows[:-1])
         starts, ends, rows = starts[is_first], reach[np.roll(is_first, -1)], rows[is_first]
