@@ -5,8 +5,8 @@ and passes each text on to the child for its minwise token there. Similar texts
 while others part. Nodes that have become small are compared exhaustively; the others branch on,
 by shuffles while they are too large for a task, and then inside one.
 
-The texts are `vertices`, with a `vertex`, a `label` and their sketch. Texts with the same label are
-known to be connected, and need no comparing.
+The texts are `vertices`, with a `vertex` and their sketch. Texts with the same `label` are known to
+be connected, and need no comparing.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.batches import flat_bytes, lists_of, mix, ranges, run_starts, slices, whole_groups
 from tripmill.llm.shingles import SIGNATURE_LENGTH, TOKEN
-from tripmill.operators.combine import union_all
+from tripmill.operators.combine import narrow_to_keys_of, union_all
 from tripmill.session import materialize
 
 # Nodes are counted, which takes a shuffle, only after this many levels.
@@ -92,7 +92,7 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
 
     signed = vertices.select("vertex", "signature")
     members = signed.mapInArrow(from_roots, "vertex long, node long")
-    nodes = (
+    nodes = materialize(
         members.groupBy("node")
         .agg(
             F.expr("count(*) AS size"),
@@ -105,7 +105,8 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
         .agg(F.min("node").alias("node"))
         .select("node", "size", "pivot")
     )
-    return materialize(members.join(materialize(nodes), "node"))
+    # Nearly all texts are alone in their nodes, and need not be shuffled a second time to learn it.
+    return materialize(narrow_to_keys_of(members, nodes, ["node"]).join(nodes, "node"))
 
 
 def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:
@@ -114,7 +115,9 @@ def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:
     return crowd.select("vertex", F.array("pivot").alias("partners"))
 
 
-def leaf_candidates(members: DataFrame, vertices: DataFrame, search: NearSearch) -> DataFrame:
+def leaf_candidates(
+    members: DataFrame, vertices: DataFrame, labels: DataFrame, search: NearSearch
+) -> DataFrame:
     """Grow the trees on from `members` and return each `vertex` with `partners` from its leaves.
 
     A node with one label is finished. It is left to single tasks once the members that lack its
@@ -130,7 +133,6 @@ def leaf_candidates(members: DataFrame, vertices: DataFrame, search: NearSearch)
         for batch in whole_groups(batches, "tile"):
             yield _finish_subtrees(batch, search)
 
-    labels = vertices.select("vertex", "label")
     members, subtrees = members.select("vertex", "node").join(labels, "vertex"), []
     for steps_left in reversed(range(search.steps)):
         members = materialize(members.join(_mixed_nodes(members), "node"))
@@ -139,13 +141,13 @@ def leaf_candidates(members: DataFrame, vertices: DataFrame, search: NearSearch)
         if (large := members.where(~fits)).isEmpty():
             break
         members = materialize(
-            large.select("vertex", "node")
-            .join(vertices.select("vertex", "label", "signature"), "vertex")
+            large.select("vertex", "label", "node")
+            .join(vertices.select("vertex", "signature"), "vertex")
             .mapInArrow(branch, "vertex long, label long, node long")
         )
     return (
         _tiles(union_all(subtrees), search.block_size)
-        .join(vertices.select("vertex", "label", "n_shingles", "signature", "parities"), "vertex")
+        .join(vertices.select("vertex", "n_shingles", "signature", "parities"), "vertex")
         .repartition("tile")
         .sortWithinPartitions("tile", "block", "vertex")
         .mapInArrow(finish, "vertex long, partners array<long>")
@@ -201,7 +203,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     met = F.sequence(F.lit(0), F.when(is_plain, mixed).otherwise(mixed + plain) - 1)
     tile = F.xxhash64("node", F.least("block", "meets"), F.greatest("block", "meets"))
     placed = members.withColumn("block", block).withColumn("meets", F.explode(met))
-    return placed.select(tile.alias("tile"), "block", "meets", "vertex", "steps_left")
+    return placed.select(tile.alias("tile"), "block", "meets", "vertex", "label", "steps_left")
 
 
 def _finish_subtrees(batch: pa.RecordBatch, search: NearSearch) -> pa.RecordBatch:

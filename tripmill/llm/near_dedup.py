@@ -64,21 +64,25 @@ def _with_winners(docs: DataFrame, search: NearSearch) -> DataFrame:
         .groupBy("identity.text_key", "n_shingles", "signature", "parities")
         .agg(F.min("identity").alias("identity"))
         .withColumn("vertex", F.monotonically_increasing_id())
-    ).withColumn("label", F.col("vertex"))
+    )
 
     def relabel(candidates: DataFrame, known: DataFrame) -> DataFrame:
         least = Fraction(str(search.threshold))
         links = confirm_links(candidates, known, texts, search.shingle_words, least)
         components = materialize(connected_components(links).toDF("label", "component"))
-        relabelled = known.join(components, "label", "left")
-        return relabelled.withColumn("label", F.coalesce("component", "label")).drop("component")
+        return materialize(
+            known.join(components, "label", "left")
+            .withColumn("label", F.coalesce("component", "label"))
+            .drop("component")
+        )
 
     members = first_nodes(vertices, search)
-    vertices = materialize(relabel(pivot_candidates(members, search), vertices))
-    groups = relabel(leaf_candidates(members, vertices, search), vertices)
-    groups = materialize(groups.select("text_key", "identity", "label"))
+    groups = vertices.selectExpr("vertex", "vertex AS label", "n_shingles", "identity")
+    groups = relabel(pivot_candidates(members, search), groups)
+    labels = groups.select("vertex", "label")
+    groups = relabel(leaf_candidates(members, vertices, labels, search), groups)
     winners = materialize(groups.groupBy("label").agg(F.min("identity").alias("winner")))
-    by_text = groups.join(winners, "label").select("text_key", "winner")
+    by_text = groups.join(winners, "label").select("identity.text_key", "winner")
     return rows.join(by_text, F.col("identity.text_key") == F.col("text_key"), "left").select(
         "identity", "n_shingles", F.coalesce("winner", "identity").alias("winner")
     )
