@@ -29,6 +29,8 @@ from tripmill.session import materialize
 # No word is empty, so the empty entry can stand for the end of a document.
 _END = b""
 _OWN_SLOTS = SLOTS - 2 * FANOUT
+# Each distinct word of a slice is looked up once, so larger slices save work.
+_SLICE_BYTES = 6 << 20
 _BLOCKS = 64
 _FAN_IN = 128
 
@@ -61,7 +63,7 @@ class _Lexicon:
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of documents with their `Words`, the rank of each token, and their `Tokens`."""
         rank_of: dict[bytes, int] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
             rank_of = rank_of or {entry: rank for rank, entry in enumerate(as_list(self.entries))}
             words, rare = _tokenize(batch["text"]), len(self.entries)
             distinct = [rank_of.get(entry, rare) for entry in as_list(words.distinct)]
@@ -142,7 +144,7 @@ def _tokenize(texts: pa.StringArray) -> Words:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=_SLICE_BYTES):
         words = _tokenize(batch["text"])
         yield pa.record_batch({"entry": words.distinct, "occurrences": np.bincount(words.codes)})
 

@@ -17,6 +17,7 @@ FANOUT = 16
 SLOTS = FANOUT * FANOUT
 
 _BATCH_TOKENS = 8192
+_ODD_MULTIPLIER = 0x9E3779B1
 # Keeps every sum of weights within the range of a 32-bit exponential.
 _MAX_LOGIT = 40.0
 
@@ -65,12 +66,11 @@ class MaxEnt:
             is_touched[rows] = True
             touched = np.flatnonzero(is_touched)
             compact[touched] = np.arange(len(touched))
-            gradients, targets = np.empty((FANOUT, len(touched)), np.float32), compact[rows].ravel()
-            for outcome, error in enumerate(np.ascontiguousarray(errors.T, np.float64)):
-                gradients[outcome] = np.bincount(targets, np.tile(error, len(rows)))
-            self.squared_gradients[touched] += np.square(gradients).mean(axis=0)
-            gradients *= rate / np.sqrt(self.squared_gradients[touched])
-            updated = self.weights.take(touched, axis=0) - gradients.T
+            gradients = _sum_by_row(errors, compact[rows], len(touched))
+            self.squared_gradients[touched] += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
+            gradients *= (rate / np.sqrt(self.squared_gradients[touched]))[:, None]
+            updated = self.weights.take(touched, axis=0)
+            updated -= gradients
             self.weights[touched] = updated.clip(-limit, limit, out=updated)
 
     def _predict(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -78,16 +78,15 @@ class MaxEnt:
         by_class = self.shares.reshape(FANOUT, FANOUT)
         priors = np.vstack([by_class.sum(axis=1), by_class]).astype(np.float32)
         table_rows = len(self.weights) // len(self.contexts)
+        tables = table_rows * np.arange(len(self.contexts))[:, None]
+        hashes = np.array([_hash_context(tokens, context) for context in self.contexts])
+        hashes >>= 33 - table_rows.bit_length()
         for first in range(0, len(tokens.slots), _BATCH_TOKENS):
-            batch = np.arange(first, min(first + _BATCH_TOKENS, len(tokens.slots)))
+            batch = slice(first, first + _BATCH_TOKENS)
             classes, members = np.divmod(tokens.slots[batch], FANOUT)
-            steps = np.r_[np.zeros_like(classes), classes + 1]
-            rows = np.array(
-                [
-                    table * table_rows + (np.tile(hashes, 2) + steps & table_rows - 1)
-                    for table, hashes in enumerate(self._hashes(tokens, batch))
-                ]
-            )
+            # A context's row for the class is followed by its rows for the slots of each class.
+            steps = np.r_[np.zeros_like(classes), classes + 1].astype(np.uint32)
+            rows = tables + ((np.tile(hashes[:, batch], 2) + steps) & (table_rows - 1))
             chances = self.weights.take(rows[0], axis=0)
             for more in rows[1:]:
                 chances += self.weights.take(more, axis=0)
@@ -96,11 +95,20 @@ class MaxEnt:
             chances /= np.einsum("ij->i", chances)[:, None]
             yield rows, np.r_[classes, members], chances
 
-    def _hashes(self, tokens: Tokens, batch: np.ndarray) -> Iterator[np.ndarray]:
-        """Each context's hash at each token. Before the start of a document stands the id 0."""
-        for context in self.contexts:
-            hashes = np.zeros(len(batch), np.uint64)
-            for distance in context:
-                earlier = tokens.context_ids.take(batch - distance, mode="clip")
-                hashes = mix(hashes + 1 + earlier * (tokens.places[batch] >= distance))
-            yield (hashes >> 32).astype(np.intp)
+
+def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
+    """A hash, good in its high bits, at each token. Before a document's start stands the id 0."""
+    hashes = np.zeros(len(tokens.slots), np.uint32)
+    for distance in context:
+        hashes += np.roll(tokens.context_ids, distance) * (tokens.places >= distance)
+        hashes *= _ODD_MULTIPLIER
+    return hashes
+
+
+def _sum_by_row(errors: np.ndarray, targets: np.ndarray, rows: int) -> np.ndarray:
+    """Add each row of `errors` to all its `targets`; as complex numbers, two columns go at once."""
+    sums = np.zeros((FANOUT // 2, rows), np.complex64)
+    for column, values in zip(sums, np.ascontiguousarray(errors.view(np.complex64).T)):
+        for target in targets:
+            np.add.at(column, target, values)
+    return np.ascontiguousarray(sums.T).view(np.float32)
