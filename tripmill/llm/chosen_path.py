@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.batches import flat_bytes, lists_of, mix, ranges, run_starts, slices, whole_groups
 from tripmill.llm.shingles import SIGNATURE_LENGTH, TOKEN
-from tripmill.operators.combine import narrow_to_keys_of, union_all
+from tripmill.operators.combine import narrow_to_repeated_keys, union_all
 from tripmill.session import materialize
 
 # Nodes are counted, which takes a shuffle, only after this many levels.
@@ -92,6 +92,8 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
 
     signed = vertices.select("vertex", "signature")
     members = signed.mapInArrow(from_roots, "vertex long, node long")
+    # Nearly all texts are alone in their nodes, which counting the nodes is enough to tell.
+    members = materialize(narrow_to_repeated_keys(members, ["node"]))
     nodes = materialize(
         members.groupBy("node")
         .agg(
@@ -105,8 +107,7 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
         .agg(F.min("node").alias("node"))
         .select("node", "size", "pivot")
     )
-    # Nearly all texts are alone in their nodes, and need not be shuffled a second time to learn it.
-    return materialize(narrow_to_keys_of(members, nodes, ["node"]).join(nodes, "node"))
+    return materialize(members.join(nodes, "node"))
 
 
 def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:

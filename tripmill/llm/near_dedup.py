@@ -57,10 +57,10 @@ def _identity() -> Column:
 
 def _with_winners(docs: DataFrame, search: NearSearch) -> DataFrame:
     """Each row's `identity` and `n_shingles`, and the identity of its group's `winner`."""
-    texts = docs.select(_identity(), whole_text().alias("text"))
-    rows = materialize(sketch_texts(texts, search.shingle_words, search.seed))
+    texts = docs.select(_identity(), doc_id(), whole_text().alias("text"))
     vertices = materialize(
-        rows.where("n_shingles > 0")
+        sketch_texts(texts.drop("doc_id"), search.shingle_words, search.seed)
+        .where("n_shingles > 0")
         .groupBy("identity.text_key", "n_shingles", "signature", "parities")
         .agg(F.min("identity").alias("identity"))
         .withColumn("vertex", F.monotonically_increasing_id())
@@ -82,7 +82,7 @@ def _with_winners(docs: DataFrame, search: NearSearch) -> DataFrame:
     labels = groups.select("vertex", "label")
     groups = relabel(leaf_candidates(members, vertices, labels, search), groups)
     winners = materialize(groups.groupBy("label").agg(F.min("identity").alias("winner")))
-    by_text = groups.join(winners, "label").select("identity.text_key", "winner")
-    return rows.join(by_text, F.col("identity.text_key") == F.col("text_key"), "left").select(
-        "identity", "n_shingles", F.coalesce("winner", "identity").alias("winner")
+    by_text = groups.join(winners, "label").select("identity.text_key", "n_shingles", "winner")
+    return texts.join(by_text, F.expr("identity.text_key = text_key"), "left").selectExpr(
+        "identity", "coalesce(n_shingles, 0) AS n_shingles", "coalesce(winner, identity) AS winner"
     )

@@ -94,7 +94,7 @@ def confirm_links(
     """Links `a`-`b` that connect the labels of all candidates with a Jaccard index of `least`.
 
     `candidates` gives a `vertex` its `partners`, in any number of rows. `vertices` has each one's
-    `label`, `n_shingles` and `identity`, under which `texts` has its `text`.
+    `label`, `n_shingles` and `identity`, under which `texts` has its `doc_id` and `text`.
 
     Vertices are dealt into tiles of bounded size. A tile receives each partner's text once, however
     many of its vertices name it, and skips the pairs that it has already connected.
@@ -110,11 +110,12 @@ def confirm_links(
     tiles = max(4 * width, math.ceil(shingles / _SHINGLES_PER_TILE))
     owners = owners.withColumn("tile", F.pmod(F.xxhash64("vertex"), F.lit(tiles)))
     guests = owners.groupBy("tile").agg(F.explode(merged("partners")).alias("vertex"))
-    seats = materialize(owners.drop("n_shingles").unionByName(guests, allowMissingColumns=True))
-
-    wanted = vertices.join(seats, "vertex", "left_semi").select("vertex", "label", "identity")
-    found = texts.join(broadcast_if_small(materialize(wanted)), "identity")
-    found = materialize(found.select("vertex", "label", F.col("text").cast("binary")).distinct())
+    seats = owners.selectExpr("tile", "vertex", "false AS is_guest")
+    seats = seats.union(guests.selectExpr("tile", "vertex", "true"))
+    seats = materialize(seats.join(vertices.select("vertex", "label", "identity"), "vertex"))
+    seated = texts.join(broadcast_if_small(seats), "identity").drop("identity", "doc_id")
+    if texts.selectExpr("count(*) > count(DISTINCT doc_id)").first()[0]:
+        seated = seated.distinct()
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
@@ -122,10 +123,12 @@ def confirm_links(
             if links := list(_spanning_links(tile, shingle_words, least)):
                 yield pa.record_batch(list(map(pa.array, zip(*links))), ["a", "b"])
 
+    partners = owners.selectExpr("tile", "vertex", "partners", "X'' AS text")
     return (
-        seats.join(found, "vertex")
+        seated.withColumn("text", F.col("text").cast("binary"))
+        .unionByName(partners, allowMissingColumns=True)
         .repartition(width, "tile")
-        .sortWithinPartitions("tile", F.isnull("partners"), "vertex")
+        .sortWithinPartitions("tile", F.asc_nulls_first("is_guest"), "vertex")
         .mapInArrow(confirm, "a long, b long")
     )
 
@@ -133,8 +136,9 @@ def confirm_links(
 def _spanning_links(
     tile: Iterable[dict], shingle_words: int, least: Fraction
 ) -> Iterator[tuple[int, int]]:
-    """The tile's own vertices come first and are held; their partners then stream past."""
-    waiting: dict[int, list] = defaultdict(list)
+    """The lists of partners come first, then the tile's own texts; the guests stream past."""
+    waiting: dict[int, list[int]] = defaultdict(list)
+    held: dict[int, tuple[int, set[bytes]]] = {}
     leaders: dict[int, int] = {}
 
     def leader(label: int) -> int:
@@ -143,12 +147,15 @@ def _spanning_links(
         return label
 
     for row in tile:
-        own = shingle_set(row["text"], shingle_words)
         if row["partners"] is not None:
             for partner in row["partners"]:
-                waiting[partner].append((row["label"], own))
+                waiting[partner].append(row["vertex"])
+            continue
+        own = shingle_set(row["text"], shingle_words)
+        if not row["is_guest"]:
+            held[row["vertex"]] = (row["label"], own)
             continue
-        for label, other in waiting.pop(row["vertex"]):
+        for label, other in map(held.get, waiting.pop(row["vertex"])):
             low, high = sorted((leader(label), leader(row["label"])))
             if low != high and _jaccard(own, other) >= least:
                 leaders[high] = low
