@@ -1,6 +1,7 @@
 """Merkle fingerprints against a plain construction, and the edits that they locate."""
 
 import re
+from collections.abc import Iterator
 from hashlib import sha256
 
 from pyspark.sql import functions as F
@@ -9,13 +10,23 @@ from tests.llm.corpus import bag, cluttered, documents, odd_rows
 from tripmill.llm.merkle import fingerprint_documents, locate_edits, merkle_tree, tree_likeness
 
 
+def plain_sentences(line: str) -> Iterator[str]:
+    while line:
+        stops = (place for place, own in enumerate(line[16:128], 16) if own in ".!?。")
+        rest = line[next(stops, 128) :].lstrip(".!?。").lstrip(" \t\n\v\f\r")
+        yield line[: len(line) - len(rest)]
+        line = rest
+
+
 def plain_root(text: str | None) -> str:
     def digest(*parts: str) -> str:
         return sha256(":".join(parts).encode()).hexdigest()
 
+    def paragraph(line: str) -> str:
+        return digest("paragraph", *(digest("sentence", own) for own in plain_sentences(line)))
+
     def section(part: str) -> str:
-        lines = re.split(r"\n(?!\r?\n)", part)
-        return digest("section", *(digest("paragraph", line) for line in lines))
+        return digest("section", *map(paragraph, re.split(r"\n(?!\r?\n)", part)))
 
     first, *rest = re.split(r"\n((?:\r?\n)+)", text or "")
     sections = [first, *(blank + part for blank, part in zip(rest[::2], rest[1::2]))]
@@ -25,13 +36,14 @@ def plain_root(text: str | None) -> str:
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*odd_rows(), *enumerate(["a\nb", "a\n\nb", "a\n\n\nb", "b\na", "a\nb\n", "a b", "\n"])]
     rows += [(7, "\n" * 1_000_000), (8, "a\r\n\r\n\r\nb\n\n")]
+    rows += [(9, "😀" * 1000), (10, "a." * 500), (11, "漢字" * 20 + "。" + "かな" * 20)]
     trees = fingerprint_documents(cluttered(documents(spark, rows)))
     roots = bag(trees.select("doc_id", "tree.root"))
     assert roots == bag((doc_id, plain_root(text)) for doc_id, text in rows)
     assert len({root for _, root in roots}) == len({text or "" for _, text in rows})
 
 
-def test_likeness_is_the_share_of_common_paragraphs(spark):
+def test_likeness_is_the_share_of_common_sentences(spark):
     pairs = [
         ("aaaa\nbb", "aaaa\nbb", 1.0),
         (None, "", 1.0),
@@ -39,6 +51,8 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         ("aaaa\nbb", "bb\naaaa", 6 / 7),
         ("a\n\nb", "c\n\nd", 0.0),
         ("", "a", 0.0),
+        ("The first sentence stays. Old", "The first sentence stays. Fresh", 26 / 35),
+        ("x" * 128 + "old", "x" * 128 + "fresh", 128 / 137),
     ]
     docs = documents(spark, [(place, *pair[:2]) for place, pair in enumerate(pairs)], "other")
     likeness = tree_likeness(merkle_tree(F.col("text")), merkle_tree(F.col("other")))
@@ -53,6 +67,14 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     assert new[0][1][13:17] == "TWO!"
 
 
+def test_an_inserted_sentence_is_told_from_the_rest_of_its_paragraph(spark):
+    first, added, last = "😀 opens the paragraph. ", "This one was put in later! ", "And that ends it."
+    old, new = [(1, f"title\n{first}{last}")], [(1, f"title\n{first}{added}{last}\n")]
+    trees = (fingerprint_documents(documents(spark, rows)) for rows in (old, new))
+    assert bag(locate_edits(*trees, by_sentence=True)) == bag([(1, 0, 1, 1, 29, 56)])
+    assert new[0][1][29:56] == added
+
+
 def test_no_documents_have_no_edits(spark):
     nothing = fingerprint_documents(documents(spark, []))
     assert locate_edits(nothing, nothing).collect() == []

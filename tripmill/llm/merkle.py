@@ -1,8 +1,8 @@
 """Document fingerprints as Merkle trees (Merkle, 1987), with built-in functions alone.
 
-The leaves are paragraphs, that is, lines. A run of blank lines is one leaf and starts a new section,
-and the root covers the sections. Equal roots mean equal texts, and the branches that differ lead to
-the edits.
+The root covers sections, a section its paragraphs, and a paragraph its sentences. A paragraph is a
+line; a run of blank lines is one paragraph and starts a new section. Equal roots mean equal texts,
+and the branches that differ lead to the edits.
 """
 
 import operator
@@ -15,29 +15,37 @@ from tripmill.session import materialize
 
 _SECTION_BREAK = r"\n(?<!\n\r?\n)(?=\r?\n)"
 _PARAGRAPH_BREAK = r"\n(?!\r?\n)"
+# A sentence ends at the first stop past its 16th character, or else after 128 characters.
+_SENTENCE = r"(?s).{1,16}+[^.!?。]{0,112}+[.!?。]*+\s*+"
 _DIGEST_CHARS = 64
 
 
 def merkle_tree(text: Column) -> Column:
-    """The struct of `root` and `sections`; a section has a `digest`, `chars` and `paragraphs`.
+    """The struct of `root` and `sections`, which hold `paragraphs`, which hold `sentences`.
 
-    `chars` counts the line break that follows. Each level hashes under its own prefix, so no
-    paragraph can pose as a section. A null text has the tree of the empty text.
+    Every node has a `digest` and its `chars`; above a sentence, those count the line break that
+    follows. Each level hashes under its own prefix, so no paragraph can pose as a section. A null
+    text has the tree of the empty text.
     """
 
     def digest(level: str, content: Column) -> Column:
         return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
 
-    def node(level: str, content: Column, part: Column, *children: Column) -> Column:
-        chars = (F.length(part) + 1).alias("chars")
-        return F.struct(digest(level, content).alias("digest"), chars, *children)
+    def node(level: str, content: Column, chars: Column, *children: Column) -> Column:
+        return F.struct(digest(level, content).alias("digest"), chars.alias("chars"), *children)
+
+    def branch(level: str, part: Column, children: Column, name: str) -> Column:
+        chars = F.length(part) + 1
+        return let(children, lambda own: node(level, own["digest"], chars, own.alias(name)))
+
+    def paragraph(line: Column) -> Column:
+        sentences = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
+        leaves = F.transform(sentences, lambda own: node("sentence", own, F.length(own)))
+        return branch("paragraph", line, leaves, "sentences")
 
     def section(part: Column) -> Column:
-        lines = F.split(part, _PARAGRAPH_BREAK)
-        leaves = F.transform(lines, lambda line: node("paragraph", line, line))
-        return let(
-            leaves, lambda own: node("section", own["digest"], part, own.alias("paragraphs"))
-        )
+        paragraphs = F.transform(F.split(part, _PARAGRAPH_BREAK), paragraph)
+        return branch("section", part, paragraphs, "paragraphs")
 
     def tree(sections: Column) -> Column:
         root = digest("document", sections["digest"])
@@ -55,16 +63,16 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def tree_likeness(one: Column, other: Column) -> Column:
-    """1 for equal roots; else the share of the text, by distinct paragraphs, that both trees hold.
+    """1 for equal roots; else the share of the text, by distinct sentences, that both trees hold.
 
-    Paragraphs weigh what they measure. The differing root counts as one more character, which keeps
-    texts with the same paragraphs in another order just below 1.
+    Sentences weigh what they measure. The differing root counts as one more character, which keeps
+    texts with the same sentences in another order just below 1.
     """
 
     def leaves(tree: Column) -> Column:
         # Spark's set functions hash strings, but would compare structs pair by pair.
-        paragraphs = F.flatten(tree["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["chars"] - 1))
+        sentences = _sentences_of(tree["sections"])
+        return F.transform(sentences, lambda leaf: F.concat(leaf["digest"], leaf["chars"]))
 
     def chars(labels: Column) -> Column:
         suffix = F.lit(_DIGEST_CHARS + 1)
@@ -78,12 +86,13 @@ def tree_likeness(one: Column, other: Column) -> Column:
     return F.when(one["root"] == other["root"], 1.0).otherwise(unequal)
 
 
-def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
+def locate_edits(old: DataFrame, new: DataFrame, by_sentence: bool = False) -> DataFrame:
     """The paragraphs of `new` that the document of the same id in `old` does not have.
 
     Both come from `fingerprint_documents`; no text is read. The search descends only into roots and
     sections that differ. It returns `doc_id`, the `section` and `paragraph` numbers from 0, and
-    `start` and `end` in code points. Swap the arguments to find what was removed.
+    `start` and `end` in code points. `by_sentence` descends once more, and returns each new
+    `sentence` of those paragraphs instead. Swap the arguments to find what was removed.
 
     An id that is null or absent from `old` is new throughout. If `old` repeats an id, a paragraph
     of any of those rows is known; if `new` does, each row is reported.
@@ -109,6 +118,13 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     sections = unknown(sections, F.col("sections.digest"))
     paragraphs = children(sections, "paragraphs", "paragraph", "section")
     paragraphs = unknown(paragraphs, F.flatten("sections.paragraphs")["digest"])
-    return paragraphs.selectExpr(
-        "doc_id", "section", "paragraph", "start", "start + chars - 1 AS end"
-    )
+    path = ("section", "paragraph")
+    if not by_sentence:
+        return paragraphs.selectExpr("doc_id", *path, "start", "start + chars - 1 AS end")
+    sentences = children(paragraphs, "sentences", "sentence", *path)
+    sentences = unknown(sentences, _sentences_of(F.col("sections"))["digest"])
+    return sentences.selectExpr("doc_id", *path, "sentence", "start", "start + chars AS end")
+
+
+def _sentences_of(sections: Column) -> Column:
+    return F.flatten(F.flatten(sections["paragraphs"])["sentences"])
