@@ -132,6 +132,16 @@ def test_quantiles_match_numpy(spark):
     )
 
 
+def test_bands_change_no_rank(spark):
+    rng = random.Random(5)
+    odd = [None, 0.0, -0.0, 5e-324, -1e300, 1e300, *map(float, ["inf", "-inf", "nan", "nan"])]
+    values = [*odd, *(rng.gauss(0, 0.01) for _ in range(500)), *[12.5] * 3]
+    rows = spark.createDataFrame([(g, v) for g in (None, 1) for v in values], "g long, v double")
+    banded = quantiles.banded_histogram(rows, ["g"], "v")
+    ranked = quantiles.ranked_histogram(rows, ["g"], "v")
+    assert Counter(map(repr, banded.collect())) == Counter(map(repr, ranked.collect()))
+
+
 def test_narrowing_keeps_whole_groups_and_matches_nulls(spark):
     rows = numbers(spark, [(None, 1), (None, 2), (5, 3), (6, 4), (7, 5), (7, 6)], "k n")
     repeated = combine.narrow_to_repeated_keys(rows, ["k"], or_any=F.expr("n = 4"))

@@ -2,7 +2,8 @@
 
 Spark's `percentile` gathers a group's values in the memory of one task. Here the rows are first
 counted per distinct value, which spreads a large group over the cluster, and only those counts are
-sorted per group. That suits measures with a limited set of values, such as cents or seconds.
+sorted. For a measure with a limited set of values, such as seconds, they are sorted per group; for
+any other, per narrow band of a group's values.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A band spans about a thousandth of its values' size.
+_BANDS_PER_LOG_UNIT = 1024
+
 
 def ranked_histogram(
     rows: DataFrame, group: Sequence[str], value: str, *measures: Column, weight: str = "1"
@@ -20,13 +24,8 @@ def ranked_histogram(
     `group_size` all of the group's. Further aggregates can be carried along as `measures`.
     Each row stands for `weight` rows.
     """
-    counts = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*group, value)
-        .agg(F.expr(f"sum({weight}) AS nb_rows"), *measures)
-    )
     whole_group = Window.partitionBy(*group)
-    return counts.withColumns(
+    return _histogram(rows, group, value, *measures, weight=weight).withColumns(
         {
             "last_position": F.sum("nb_rows").over(whole_group.orderBy(value)),
             "group_size": F.sum("nb_rows").over(whole_group),
@@ -34,6 +33,37 @@ def ranked_histogram(
     )
 
 
+def banded_histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """`ranked_histogram` for a number that may differ in every row, so no task sorts a whole group.
+
+    The logarithmic bands of a group are ranked first, and then the values within each band.
+    """
+    band = f"rint(signum({value}) * log1p(abs(double({value}))) * {_BANDS_PER_LOG_UNIT})"
+    counts = _histogram(rows, group, value).withColumn("_band", F.expr(band))
+    # Inside a struct, null is a key like any other.
+    key = F.struct(*group, "_band").alias("_key")
+    bands = ranked_histogram(counts, group, "_band", weight="nb_rows").select(
+        key, F.expr("last_position - nb_rows AS _before"), "group_size"
+    )
+    in_band = F.sum("nb_rows").over(Window.partitionBy("_key").orderBy(value))
+    return (
+        counts.select("*", key)
+        .join(bands, "_key")
+        .withColumn("last_position", F.col("_before") + in_band)
+        .select(*group, value, "nb_rows", "last_position", "group_size")
+    )
+
+
+def _histogram(
+    rows: DataFrame, group: Sequence[str], value: str, *measures: Column, weight: str = "1"
+) -> DataFrame:
+    return (
+        rows.where(f"{value} IS NOT NULL")
+        .groupBy(*group, value)
+        .agg(F.expr(f"sum({weight}) AS nb_rows"), *measures)
+    )
+
+
 def value_at(value: str, position: str) -> Column:
     """Aggregate: the value at `position`, SQL over `group_size`, counted from 1 upwards."""
     return F.expr(f"min({value}) FILTER (WHERE last_position >= {position})")

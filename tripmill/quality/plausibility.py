@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.exact import as_decimal, millionths, needs_decimals
 from tripmill.operators.combine import broadcast_if_small
-from tripmill.operators.quantiles import ranked_histogram, value_at
+from tripmill.operators.quantiles import banded_histogram, value_at
 from tripmill.schemas import BUSINESS_KEY, ROUTE
 from tripmill.session import materialize
 
@@ -20,7 +20,7 @@ def fare_outliers(facts: DataFrame, min_trips: int = 10, spreads: float = 3) ->
     Quartiles are exact and taken per route; routes with fewer than `min_trips` are not judged.
     """
     quartiles = (
-        ranked_histogram(facts, ROUTE, "fare_amount")
+        banded_histogram(facts, ROUTE, "fare_amount")
         .where(f"group_size >= {min_trips}")
         .groupBy(*ROUTE)
         .agg(
