@@ -1,8 +1,10 @@
 """Streaming jobs across deliveries, restarts and batches that are run twice."""
 
 import os
-from datetime import date, datetime, timedelta
+import re
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,15 +38,14 @@ def deliver(spark, warehouse, tmp_path):
 @pytest.fixture
 def deliver_with_crash(deliver, monkeypatch):
     """Like `deliver`, but the job dies after writing and before its batch is committed."""
-    write = Warehouse._insert_overwrite
 
-    def write_and_die(*arguments) -> None:
-        write(*arguments)
-        raise OSError("the machine went away")
+    def run(job, *rows: dict, write=Warehouse._insert_overwrite) -> None:
+        def write_and_die(*arguments) -> None:
+            write(*arguments)
+            raise OSError("the machine went away")
 
-    def run(job, *rows: dict) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Warehouse, "_insert_overwrite", write_and_die)
+            patch.setattr(Warehouse, write.__name__, write_and_die)
             deliver(job, *rows)
         deliver(job)
 
@@ -156,7 +157,7 @@ def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
 ):
     rows = [trip(), trip(seconds=0), trip(seconds=0, _source_file=None)]
     deliver(intake.flag_and_quarantine, *rows)
-    deliver_with_crash(intake.flag_and_quarantine, *rows[:2])
+    deliver_with_crash(intake.flag_and_quarantine, *rows[:2], write=Warehouse.append)
     assert rows_of(warehouse.read(intake.ACCEPTED), "status") == [("valid",)] * 2
     assert rows_of(warehouse.read(intake.QUARANTINE), "status") == [
         ("duration_non_positive",),
@@ -165,6 +166,34 @@ def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
     ]
 
 
+def test_batches_share_the_partition_of_their_day_and_rewrite_nothing(warehouse, deliver):
+    started = datetime.now(UTC).date()
+    deliver(intake.flag_and_quarantine, trip())
+    first_files = set(warehouse.read(intake.ACCEPTED).inputFiles())
+    deliver(intake.flag_and_quarantine, trip())
+    assert first_files < set(warehouse.read(intake.ACCEPTED).inputFiles())
+    assert set(warehouse.stored_dates(intake.ACCEPTED)) <= {started, datetime.now(UTC).date()}
+    assert rows_of(warehouse.read(intake.ACCEPTED), "batch_id") == [(0,), (1,)]
+
+
+def test_a_batch_that_is_run_again_on_a_later_day_keeps_its_first_day(
+    warehouse, deliver, monkeypatch
+):
+    def die(*_) -> None:
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "append", die)
+        deliver(intake.flag_and_quarantine, trip())
+    # The batch's recorded clock is set back to a made-up time, which voids its checksum.
+    offsets = Path(urlparse(warehouse.root).path) / "stream_progress/flag_and_quarantine/offsets"
+    record = re.sub(r'(?<="batchTimestampMs":)\d+', "1000000000000", (offsets / "0").read_text())
+    (offsets / "0").write_text(record)
+    (offsets / ".0.crc").unlink(missing_ok=True)
+    deliver(intake.flag_and_quarantine)
+    assert rows_of(warehouse.read(intake.ACCEPTED), intake.ARRIVAL_DAY) == [(date(2001, 9, 9),)]
+
+
 def test_a_file_that_was_written_long_ago_is_still_taken_in(warehouse, deliver, tmp_path):
     deliver(intake.load_raw, trip())
     old_file = write_trips(tmp_path / "inbox" / "old.parquet", [trip()], schemas.RAW_TRIPS)

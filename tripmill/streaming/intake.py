@@ -1,5 +1,6 @@
 """Streams that handle rows one by one: storing them, sorting them and watching their quality."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,15 @@ from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming.arrivals import start
 
 NO_FILE_MONTH = "no_file_month"
+ARRIVAL_DAY = "arrival_date"
 WINDOW_MONTH = "window_month"
 
-_JUDGED = schemas.STAGED_TRIPS | {"status": "string", "batch_id": "bigint"}
+_JUDGED = schemas.STAGED_TRIPS | {"status": "string", "batch_id": "bigint", ARRIVAL_DAY: "date"}
 ACCEPTED = Table(
-    "intermediate", "accepted", "Streamed rows that break no rule", _JUDGED, "batch_id"
+    "intermediate", "accepted", "Streamed rows that break no rule", _JUDGED, ARRIVAL_DAY
 )
 QUARANTINE = Table(
-    "intermediate", "quarantine", "Streamed rows held back, with the reason", _JUDGED, "batch_id"
+    "intermediate", "quarantine", "Streamed rows held back, with the reason", _JUDGED, ARRIVAL_DAY
 )
 REJECTION_ALERTS = Table(
     "marts",
@@ -68,23 +70,40 @@ def flag_and_quarantine(
 ) -> StreamingQuery:
     """Store valid rows in `ACCEPTED` and all others, with their status, in `QUARANTINE`.
 
-    A batch replaces its own partition of both tables, so one that is run again lands only once.
+    Both have one partition per day of arrival, in UTC. A batch that is run again keeps its id and
+    its clock, by which it replaces whatever its first attempt left; so each row lands only once.
     """
     rules = {NO_FILE_MONTH: "source_file_month IS NULL", **rejection_rules(settings)}
-    judged = stage_trips(raw).withColumn("status", F.coalesce(first_broken(rules), F.lit(VALID)))
+    status = F.coalesce(first_broken(rules), F.lit(VALID))
+    today = F.expr("date_from_unix_date(int(unix_seconds(current_timestamp()) div 86400))")
+    judged = stage_trips(raw).withColumns({"status": status, ARRIVAL_DAY: today})
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        if (first := batch.select(ARRIVAL_DAY).first()) is None:
+            return
+        land = partial(_land_once, warehouse, first[ARRIVAL_DAY], batch_id)
         is_valid = F.col("status") == VALID
         run_together(
             batch.sparkSession,
-            partial(warehouse.replace_partitions, ACCEPTED, rows.where(is_valid)),
-            partial(warehouse.replace_partitions, QUARANTINE, rows.where(~is_valid)),
+            partial(land, ACCEPTED, batch.where(is_valid)),
+            partial(land, QUARANTINE, batch.where(~is_valid)),
         )
 
     return start(judged.writeStream.foreachBatch(store), warehouse, "flag_and_quarantine", interval)
 
 
+def _land_once(
+    warehouse: Warehouse, day: date, batch_id: int, table: Table, batch: DataFrame
+) -> None:
+    """Append a batch; only if some of it is stored already is its day written again."""
+    rows, stored = batch.withColumn("batch_id", F.lit(batch_id)), warehouse.read(table, [day])
+    is_own = F.col("batch_id") == batch_id
+    if stored.where(is_own).isEmpty():
+        warehouse.append(table, rows)
+    else:
+        warehouse.rewrite_partitions(table, stored.where(~is_own).unionByName(rows))
+
+
 def watch_rejections(
     raw: DataFrame,
     warehouse: Warehouse,
