@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpus import cluttered, documents, odd_rows, prose
 from tripmill.llm.language_model import Training, train_language_model
-from tripmill.llm.maxent import SLOTS, MaxEnt, Tokens
+from tripmill.llm.maxent import MaxEnt, Tokens
+from tripmill.llm.word_classes import WordClasses
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -51,15 +52,31 @@ def test_held_out_text_beats_the_unigrams_and_its_own_shuffle(spark):
     assert natural.score / natural.n_tokens > math.log10(1 / 12)
 
 
-def test_the_chances_of_all_slots_add_up_to_one():
+@pytest.mark.parametrize("size", [1, 2, 16, 17, 256, 5000])
+def test_the_chances_start_as_unigrams_and_always_add_up_to_one(size):
     draw = np.random.default_rng(0)
-    model = MaxEnt.untrained(((1,), (1, 2)), draw.dirichlet(np.ones(SLOTS)), hash_bits=8)
+    shares = draw.dirichlet(np.ones(size))
+    model = MaxEnt.untrained(((1,), (1, 2)), WordClasses.by_mass(shares), hash_bits=8)
+    words = np.c_[np.zeros((size, 2), int), np.arange(size)].ravel()
+    tokens = Tokens(words, words.astype(np.uint32) + 7, np.tile([0, 1, 2], size))
+    assert 10 ** model.log10_chances(tokens)[2::3] == pytest.approx(shares, rel=1e-5)
     model.weights[:] = draw.normal(size=model.weights.shape)
-    slots = np.c_[np.full((SLOTS, 2), 7), np.arange(SLOTS)].ravel()
-    tokens = Tokens(slots, slots.astype(np.uint32), np.tile([0, 1, 2], SLOTS))
     assert (10 ** model.log10_chances(tokens)[2::3]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_context_tells_apart_words_far_down_the_vocabulary(spark):
+    def echoes(seed: int) -> str:
+        """A made-up language of 1,000 equally rare words, in which each call has one answer."""
+        calls = random.Random(seed).choices(range(500), k=200)
+        return " ".join(f"call{call} answer{call}" for call in calls)
+
+    model = train_language_model(documents(spark, [(seed, echoes(seed)) for seed in range(1000)]))
+    right = [(call, f"call{call} answer{call}") for call in range(500)]
+    wrong = [(500 + call, f"call{call} answer{(call + 1) % 500}") for call in range(500)]
+    scores = [row.score for row in sorted(model.score(documents(spark, right + wrong)).collect())]
+    assert np.mean(np.greater(scores[:500], scores[500:])) > 0.98
+
+
 def test_a_model_of_no_documents_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]

@@ -1,14 +1,13 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are words with A-Z in lower case, and one end per document. All of them are counted exactly.
-The commonest have a slot of the model to themselves; the others share slots by frequency, and
-split them by their counts plus one. One more count stands for all unseen words.
+The commonest are each an outcome of the model; the others share one outcome, and split it by their
+counts plus one. One more count stands for all unseen words.
 
 Training is iterative parameter mixing (McDonald et al., 2010). In each wave, every task runs
 gradient steps over its own documents, and Spark adds up the tasks' changes.
 """
 
-import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.batches import Words, as_list, lists_of, ranges, slices, split_words
 from tripmill.llm.columns import doc_id, whole_text
-from tripmill.llm.maxent import FANOUT, SLOTS, MaxEnt, Tokens
+from tripmill.llm.maxent import MaxEnt, Tokens
 from tripmill.llm.vocabulary import FREQUENT_ENTRIES, add_rare_entries, frequent_entries
+from tripmill.llm.word_classes import FANOUT, WordClasses
 from tripmill.session import materialize
 
 # No word is empty, so the empty entry can stand for the end of a document.
 _END = b""
-_OWN_SLOTS = SLOTS - 2 * FANOUT
 # Each distinct word of a slice is looked up once, so larger slices save work.
 _SLICE_BYTES = 6 << 20
 _BLOCKS = 64
@@ -40,12 +39,15 @@ class Training:
     """How the model is shaped and trained. Every document is learnt from once, in one of `waves`.
 
     The default `contexts` are the bigram, the trigram and two skips. The `context_words` commonest
-    words appear in contexts as themselves, the others as their slot.
+    words appear in contexts as themselves, the others as their band of frequency. The
+    `predicted_words` commonest are told apart by their context; more of them, up to all `frequent`
+    ones, take more time and want more `hash_bits`.
     """
 
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 15
     context_words: int = 2048
+    predicted_words: int = 4096
     waves: int = 2
     learning_rate: float = 0.1
     frequent: int = FREQUENT_ENTRIES
@@ -53,12 +55,16 @@ class Training:
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent entries by rank. The arrays end with one more element, for all other entries."""
+    """The frequent entries by rank. The arrays end with one more element, for all other entries.
+
+    `shares` is by outcome instead: its part of all counts plus one.
+    """
 
     entries: pa.BinaryArray
-    occurrences: np.ndarray
-    slots: np.ndarray
+    log_counts: np.ndarray
+    outcomes: np.ndarray
     context_ids: np.ndarray
+    shares: np.ndarray
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of documents with their `Words`, the rank of each token, and their `Tokens`."""
@@ -68,7 +74,7 @@ class _Lexicon:
             words, rare = _tokenize(batch["text"]), len(self.entries)
             distinct = [rank_of.get(entry, rare) for entry in as_list(words.distinct)]
             ranks = np.array(distinct, np.int32)[words.codes]
-            tokens = Tokens(self.slots[ranks], self.context_ids[ranks], ranges(0, words.counts))
+            tokens = Tokens(self.outcomes[ranks], self.context_ids[ranks], ranges(0, words.counts))
             yield batch, words, ranks, tokens
 
 
@@ -126,11 +132,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         .agg(F.sum("occurrences").alias("occurrences"))
     )
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(occurrences), 0)", "count(*)").first()
-    lexicon = _lexicon(frequent_entries(vocabulary, training.frequent), training.context_words)
-    masses = np.bincount(lexicon.slots[:-1], lexicon.occurrences[:-1] + 1, SLOTS)
-    masses[-1] = tokens + distinct + 1 - masses.sum()
+    frequent = frequent_entries(vocabulary, training.frequent)
+    lexicon = _lexicon(frequent, tokens + distinct + 1, training)
+    classes = WordClasses.by_mass(lexicon.shares)
 
-    model = MaxEnt.untrained(training.contexts, masses / masses.sum(), training.hash_bits)
+    model = MaxEnt.untrained(training.contexts, classes, training.hash_bits)
     for wave in range(training.waves):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.waves)) == wave)
         _learn_wave(model, lexicon, own, training.learning_rate)
@@ -149,17 +155,17 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"entry": words.distinct, "occurrences": np.bincount(words.codes)})
 
 
-def _lexicon(frequent: pa.Table, context_words: int) -> _Lexicon:
-    """Beyond the entries with a slot of their own, each doubling of the rank has three slots."""
-    ranks = np.arange(len(frequent))
-    shared = _OWN_SLOTS + (3 * np.log2(np.maximum(ranks / _OWN_SLOTS, 1))).astype(np.int64)
-    slots = np.r_[np.minimum(ranks, shared).clip(max=SLOTS - 2), SLOTS - 1]
-    context_ids = np.r_[np.where(ranks < context_words, SLOTS + ranks, slots[:-1]), SLOTS - 1] + 1
+def _lexicon(frequent: pa.Table, total_mass: int, training: Training) -> _Lexicon:
+    """Beyond the `context_words`, each doubling of the rank makes three bands of frequency."""
+    ranks, masses = np.arange(1, len(frequent) + 2), frequent["occurrences"].to_numpy() + 1
+    bands = np.ceil(3 * np.log2(np.maximum(ranks / max(training.context_words, 1), 1)))
+    outcomes = np.minimum(ranks - 1, training.predicted_words)
     return _Lexicon(
         frequent["entry"].combine_chunks(),
-        np.r_[frequent["occurrences"].to_numpy(), 0],
-        slots.astype(np.int16),
-        context_ids.astype(np.uint32),
+        np.r_[np.log10(masses), 0],
+        outcomes.astype(np.min_scalar_type(training.predicted_words)),
+        (np.minimum(ranks, training.context_words) + bands + 1).astype(np.uint32),
+        np.bincount(outcomes, np.r_[masses, total_mass - masses.sum()]) / total_mass,
     )
 
 
@@ -169,7 +175,7 @@ def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float)
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = None
         for *_, tokens in lexicon.read(batches):
-            own = own or copy.deepcopy(model)
+            own = own or model.copy()
             own.learn(tokens, rate)
         if own:
             seen = own.squared_gradients - model.squared_gradients
@@ -209,7 +215,7 @@ def _tally(
 ) -> pa.RecordBatch:
     """Each document's sums over its frequent tokens, and the model's lift over the unigrams."""
     firsts, is_rare = np.cumsum(words.counts) - words.counts, ranks == len(lexicon.entries)
-    lifts = model.log10_chances(tokens) - np.log10(model.shares[tokens.slots])
+    lifts = model.log10_chances(tokens) - np.log10(lexicon.shares)[tokens.words]
     rare_in = np.repeat(np.arange(len(batch)), words.counts)[is_rare]
     pairs, frequencies = np.unique(rare_in << 32 | words.codes[is_rare], return_counts=True)
     per_document = np.bincount(pairs >> 32, minlength=len(batch))
@@ -218,7 +224,7 @@ def _tally(
             "doc_id": batch["doc_id"],
             "n_tokens": words.counts,
             "n_known": words.counts - np.bincount(rare_in, minlength=len(batch)),
-            "log_counts": np.add.reduceat(np.log10(lexicon.occurrences[ranks] + 1), firsts),
+            "log_counts": np.add.reduceat(lexicon.log_counts[ranks], firsts),
             "lift": np.add.reduceat(lifts, firsts),
             "rare_entries": lists_of(words.distinct.take(pairs & 0xFFFFFFFF), per_document),
             "rare_frequencies": lists_of(frequencies, per_document),

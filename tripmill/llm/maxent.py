@@ -1,114 +1,123 @@
 """A hashed maximum-entropy model with a class-factored softmax (after Mikolov et al., 2011).
 
-Every token falls into one of 256 slots, and 16 slots form a class. The model predicts the class,
-then the slot within it. Each n-gram or skip context is hashed to a row of 16 weights for either
-step, so the model has a fixed size. With all weights at 0 it is the unigram distribution.
+The model finds a word by choosing one of 16 members in each of its nested classes. Each n-gram or
+skip context is hashed, together with the class, to a row of 16 weights, so the model has a fixed
+size. With all weights at 0 it is the unigram distribution.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 
-from tripmill.llm.batches import mix
+from tripmill.llm.word_classes import FANOUT, Choices, WordClasses
 
-FANOUT = 16
-SLOTS = FANOUT * FANOUT
-
-_BATCH_TOKENS = 8192
+_BATCH_TOKENS = 4096
+_STEPS_PER_GROWTH = 2
+_MAX_BATCHES_PER_STEP = 48
+_CACHED_ROWS = 2048
 _ODD_MULTIPLIER = 0x9E3779B1
 # Keeps every sum of weights within the range of a 32-bit exponential.
 _MAX_LOGIT = 40.0
 
 
 class Tokens(NamedTuple):
-    """Consecutive tokens: each one's slot, its id as a context, and its place in its document."""
+    """Consecutive tokens: each one's word, its id as a context, and its place in its document."""
 
-    slots: np.ndarray
+    words: np.ndarray
     context_ids: np.ndarray
     places: np.ndarray
 
 
 @dataclass
 class MaxEnt:
-    """Weights for `contexts`, each a tuple of distances back, on top of the slots' `shares`."""
+    """Weights for `contexts`, each a tuple of distances back, on top of the `classes`' shares."""
 
     contexts: tuple[tuple[int, ...], ...]
-    shares: np.ndarray
+    classes: WordClasses
     weights: np.ndarray
     squared_gradients: np.ndarray
+    steps: int = 0
 
     @classmethod
     def untrained(
-        cls, contexts: tuple[tuple[int, ...], ...], shares: np.ndarray, hash_bits: int
+        cls, contexts: tuple[tuple[int, ...], ...], classes: WordClasses, hash_bits: int
     ) -> "MaxEnt":
         """A model with 2 ** `hash_bits` rows for each kind of context."""
         rows = len(contexts) << hash_bits
         weights = np.zeros((rows, FANOUT), np.float32)
-        return cls(contexts, shares, weights, np.ones(rows, np.float32))
+        return cls(contexts, classes, weights, np.ones(rows, np.float32))
+
+    def copy(self) -> "MaxEnt":
+        """A model that can learn without changing this one."""
+        weights, squared_gradients = self.weights.copy(), self.squared_gradients.copy()
+        return replace(self, weights=weights, squared_gradients=squared_gradients)
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
-        """The log10 probability of each token's slot, given the tokens before it."""
+        """The log10 probability of each token's word, given the tokens before it."""
         logs = [np.empty(0)]
-        for _, outcomes, chances in self._predict(tokens):
-            steps = np.log10(chances[np.arange(len(outcomes)), outcomes], dtype=np.float64)
-            logs.append(steps.reshape(2, -1).sum(axis=0))
+        for _, choices, chances in self._predict(tokens):
+            steps = np.log10(chances[np.arange(len(chances)), choices.members], dtype=np.float64)
+            logs.append(np.bincount(choices.places, steps))
         return np.concatenate(logs)
 
     def learn(self, tokens: Tokens, rate: float) -> None:
-        """Take one AdaGrad step per batch of tokens, on the rows that the batch touches."""
+        """Take AdaGrad steps over `tokens`; later ones span more batches (Smith et al., 2018)."""
+        batches = self._predict(tokens)
+        for first in batches:
+            size = min(1 + self.steps // _STEPS_PER_GROWTH, _MAX_BATCHES_PER_STEP)
+            sums = np.zeros((FANOUT // 2, len(self.weights)), np.complex64)
+            for rows, choices, errors in chain([first], islice(batches, size - 1)):
+                errors[np.arange(len(errors)), choices.members] -= 1
+                _add_by_row(sums, errors, rows)
+            self._step(sums, rate)
+
+    def _step(self, sums: np.ndarray, rate: float) -> None:
         limit = _MAX_LOGIT / len(self.contexts)
-        compact = np.empty(len(self.weights), np.intp)
-        for rows, outcomes, errors in self._predict(tokens):
-            errors[np.arange(len(outcomes)), outcomes] -= 1
-            is_touched = np.zeros(len(self.weights), bool)
-            is_touched[rows] = True
-            touched = np.flatnonzero(is_touched)
-            compact[touched] = np.arange(len(touched))
-            gradients = _sum_by_row(errors, compact[rows], len(touched))
-            self.squared_gradients[touched] += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
-            gradients *= (rate / np.sqrt(self.squared_gradients[touched]))[:, None]
-            updated = self.weights.take(touched, axis=0)
-            updated -= gradients
-            self.weights[touched] = updated.clip(-limit, limit, out=updated)
-
-    def _predict(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch, for all class steps and then all slot steps: rows, outcome and softmax."""
-        by_class = self.shares.reshape(FANOUT, FANOUT)
-        priors = np.vstack([by_class.sum(axis=1), by_class]).astype(np.float32)
+        for first in range(0, len(self.weights), _CACHED_ROWS):
+            block = slice(first, first + _CACHED_ROWS)
+            weights, squares = self.weights[block], self.squared_gradients[block]
+            gradients = np.ascontiguousarray(sums[:, block].T).view(np.float32)
+            squares += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
+            gradients *= (rate / np.sqrt(squares))[:, None]
+            weights -= gradients
+            weights.clip(-limit, limit, out=weights)
+        self.steps += 1
+
+    def _predict(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, Choices, np.ndarray]]:
+        """Per batch of tokens: each context's rows of weights, the choices, and their softmax."""
         table_rows = len(self.weights) // len(self.contexts)
         tables = table_rows * np.arange(len(self.contexts))[:, None]
         hashes = np.array([_hash_context(tokens, context) for context in self.contexts])
         hashes >>= 33 - table_rows.bit_length()
-        for first in range(0, len(tokens.slots), _BATCH_TOKENS):
+        for first in range(0, len(tokens.words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            classes, members = np.divmod(tokens.slots[batch], FANOUT)
-            # A context's row for the class is followed by its rows for the slots of each class.
-            steps = np.r_[np.zeros_like(classes), classes + 1].astype(np.uint32)
-            rows = tables + ((np.tile(hashes[:, batch], 2) + steps) & (table_rows - 1))
+            choices = self.classes.choices(tokens.words[batch])
+            # A context's rows for the commonest classes lie side by side.
+            offsets = hashes.take(first + choices.places, axis=1) + choices.classes
+            rows = tables + (offsets & (table_rows - 1))
             chances = self.weights.take(rows[0], axis=0)
             for more in rows[1:]:
                 chances += self.weights.take(more, axis=0)
             np.exp(chances, out=chances)
-            chances *= priors.take(steps, axis=0)
+            chances *= self.classes.shares.take(choices.classes, axis=0)
             chances /= np.einsum("ij->i", chances)[:, None]
-            yield rows, np.r_[classes, members], chances
+            yield rows, choices, chances
 
 
 def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
     """A hash, good in its high bits, at each token. Before a document's start stands the id 0."""
-    hashes = np.zeros(len(tokens.slots), np.uint32)
+    hashes = np.zeros(len(tokens.words), np.uint32)
     for distance in context:
         hashes += np.roll(tokens.context_ids, distance) * (tokens.places >= distance)
         hashes *= _ODD_MULTIPLIER
     return hashes
 
 
-def _sum_by_row(errors: np.ndarray, targets: np.ndarray, rows: int) -> np.ndarray:
-    """Add each row of `errors` to all its `targets`; as complex numbers, two columns go at once."""
-    sums = np.zeros((FANOUT // 2, rows), np.complex64)
+def _add_by_row(sums: np.ndarray, errors: np.ndarray, rows: np.ndarray) -> None:
+    """Add each error to its `rows`, held column by column; as complex numbers, two go at once."""
     for column, values in zip(sums, np.ascontiguousarray(errors.view(np.complex64).T)):
-        for target in targets:
-            np.add.at(column, target, values)
-    return np.ascontiguousarray(sums.T).view(np.float32)
+        for own in rows:
+            np.add.at(column, own, values)
