@@ -166,13 +166,17 @@ def test_each_row_lands_once_in_the_accepted_or_the_quarantine_table(
     ]
 
 
-def test_batches_share_the_partition_of_their_day_and_rewrite_nothing(warehouse, deliver):
+def test_batches_share_the_partition_of_their_day_and_can_be_compacted(warehouse, deliver):
     started = datetime.now(UTC).date()
     deliver(intake.flag_and_quarantine, trip())
     first_files = set(warehouse.read(intake.ACCEPTED).inputFiles())
     deliver(intake.flag_and_quarantine, trip())
     assert first_files < set(warehouse.read(intake.ACCEPTED).inputFiles())
     assert set(warehouse.stored_dates(intake.ACCEPTED)) <= {started, datetime.now(UTC).date()}
+
+    assert cli.main(["compact", "accepted", "--warehouse", warehouse.root]) == cli.DONE
+    days = warehouse.stored_dates(intake.ACCEPTED)
+    assert len(warehouse.read(intake.ACCEPTED).inputFiles()) == len(days)
     assert rows_of(warehouse.read(intake.ACCEPTED), "batch_id") == [(0,), (1,)]
 
 

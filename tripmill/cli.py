@@ -50,7 +50,10 @@ _STREAMS = {
     "spells": live_tables.track_busy_spells,
 }
 
-_MONTHLY_TABLES = {table.name: table for table in (tables.FLAGGED, tables.ENRICHED, tables.FACTS)}
+_DATED_TABLES = {
+    table.name: table
+    for table in (tables.FLAGGED, tables.ENRICHED, tables.FACTS, intake.ACCEPTED, intake.QUARANTINE)
+}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -161,9 +164,9 @@ def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge the small files of a stored table."""
-    table, target_bytes = _MONTHLY_TABLES[args.table], args.target_mib << 20
-    months = compaction.compact_table(_warehouse(spark, args), table, target_bytes)
-    print(f"{len(months)} month(s) rewritten")
+    table, target_bytes = _DATED_TABLES[args.table], args.target_mib << 20
+    rewritten = compaction.compact_table(_warehouse(spark, args), table, target_bytes)
+    print(f"{len(rewritten)} partition(s) rewritten")
     return DONE
 
 
@@ -231,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     command(verify, storage).add_argument("--file", help="also show this file's stored quality")
     command(refresh_marts, storage)
     compacted = command(compact, storage)
-    compacted.add_argument("table", choices=list(_MONTHLY_TABLES))
+    compacted.add_argument("table", choices=list(_DATED_TABLES))
     compacted.add_argument("--target-mib", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
     command(show_report, storage, settings)
     streams = command(stream, storage, settings)
