@@ -77,6 +77,34 @@ def test_context_tells_apart_words_far_down_the_vocabulary(spark):
     assert np.mean(np.greater(scores[:500], scores[500:])) > 0.98
 
 
+def common_words() -> list[str]:
+    """Made-up texts in which each of 5,000 words occurs 40 times."""
+    words = [f"common{number}" for number in range(5000)]
+    return [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(40)]
+
+
+def share_of_wins(spark, model, right: list[str], wrong: list[str]) -> float:
+    """How often a `right` text scores clearly higher than the `wrong` one at its place."""
+    rows = sorted(model.score(documents(spark, enumerate(right + wrong))).collect())
+    lifts = np.array([row.score - row.base_score for row in rows])
+    return np.mean(lifts[: len(right)] > lifts[len(right) :] + 0.01)
+
+
+def test_a_rare_word_is_a_context_of_its_own(spark):
+    right = [f"call{call} answer{call % 10}" for call in range(200)]
+    wrong = [f"call{call} answer{(call + 1) % 10}" for call in range(200)]
+    model = train_language_model(documents(spark, enumerate(common_words() + right * 30)))
+    assert share_of_wins(spark, model, right, wrong) > 0.95
+
+
+def test_the_tables_grow_with_the_corpus(spark):
+    def table_rows(texts: int) -> int:
+        docs = documents(spark, enumerate(["a b " * 5000] * texts))
+        return len(train_language_model(docs).maxent.weights)
+
+    assert table_rows(300) > table_rows(1)
+
+
 def test_a_model_of_no_documents_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]

@@ -11,10 +11,12 @@ gradient steps over its own documents, and Spark adds up the tasks' changes.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +32,25 @@ from tripmill.session import materialize
 _END = b""
 # Each distinct word of a slice is looked up once, so larger slices save work.
 _SLICE_BYTES = 6 << 20
-_BLOCKS = 64
+_BLOCK_ROWS = 2048
 _FAN_IN = 128
+_MIN_HASH_BITS = 15
+# The seed of Spark's `xxhash64`.
+_SEED = 42
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is shaped and trained. Every document is learnt from once, in one of `waves`.
 
-    The default `contexts` are the bigram, the trigram and two skips. The `context_words` commonest
-    words appear in contexts as themselves, the others as their band of frequency. The
+    The default `contexts` are the bigram, the trigram and two skips. Every word appears in them as
+    the hash of its own bytes. Unless `hash_bits` is given, the tables grow with the corpus. The
     `predicted_words` commonest are told apart by their context; more of them, up to all `frequent`
     ones, take more time and want more `hash_bits`.
     """
 
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    hash_bits: int = 15
-    context_words: int = 2048
+    hash_bits: int | None = None
     predicted_words: int = 4096
     waves: int = 2
     learning_rate: float = 0.1
@@ -63,7 +67,6 @@ class _Lexicon:
     entries: pa.BinaryArray
     log_counts: np.ndarray
     outcomes: np.ndarray
-    context_ids: np.ndarray
     shares: np.ndarray
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -72,15 +75,16 @@ class _Lexicon:
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
             rank_of = rank_of or {entry: rank for rank, entry in enumerate(as_list(self.entries))}
             words, rare = _tokenize(batch["text"]), len(self.entries)
-            distinct = [rank_of.get(entry, rare) for entry in as_list(words.distinct)]
-            ranks = np.array(distinct, np.int32)[words.codes]
-            tokens = Tokens(self.outcomes[ranks], self.context_ids[ranks], ranges(0, words.counts))
+            distinct = as_list(words.distinct)
+            ranks = np.fromiter(map(rank_of.get, distinct, repeat(rare)), np.int32)[words.codes]
+            context_ids = _hashes(distinct).view(np.uint64)[words.codes]
+            tokens = Tokens(self.outcomes[ranks], context_ids, ranges(0, words.counts))
             yield batch, words, ranks, tokens
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of all training tokens, as a table, and the parts of fixed size that tasks get."""
+    """The counts of all training tokens, as a table, and the parts that every task gets."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -95,11 +99,11 @@ class LanguageModel:
         unigrams. A null or empty text is its end token alone. Null ids and repeated rows each get
         their own row. Other columns are ignored.
         """
-        lexicon, maxent = self.lexicon, self.maxent
+        lexicon, maxent = self.lexicon, docs.sparkSession.sparkContext.broadcast(self.maxent)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for read in lexicon.read(batches):
-                yield _tally(lexicon, maxent, *read)
+                yield _tally(lexicon, maxent.value, *read)
 
         tallies = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(
             tally,
@@ -123,7 +127,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     A null text is an end token alone, and repeated rows count as often as they occur. Without rows,
     every token is unseen and has probability 1. The counts are exact; the weights also depend a
-    little on how the rows are partitioned and ordered.
+    little on how the rows are partitioned and ordered, and on the number of cores.
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     vocabulary = materialize(
@@ -136,13 +140,28 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     lexicon = _lexicon(frequent, tokens + distinct + 1, training)
     classes = WordClasses.by_mass(lexicon.shares)
 
-    model = MaxEnt.untrained(training.contexts, classes, training.hash_bits)
+    hash_bits = _hash_bits(tokens) if training.hash_bits is None else training.hash_bits
+    model = MaxEnt.untrained(training.contexts, classes, hash_bits)
+    # A task hands back all weights, so it should learn from as many tokens, unless cores stay idle.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, tokens // max(training.waves * model.weights.size, 1))
     for wave in range(training.waves):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.waves)) == wave)
-        _learn_wave(model, lexicon, own, training.learning_rate)
+        _learn_wave(model, lexicon, own.coalesce(tasks), training.learning_rate)
     return LanguageModel(vocabulary, tokens, distinct, lexicon, model)
 
 
+def _hash_bits(tokens: int) -> int:
+    """Every task holds the tables, so they grow with the root of the tokens: 32 rows for each."""
+    return max(round(math.log2(32 * math.sqrt(tokens + 1))), _MIN_HASH_BITS)
+
+
+def _hashes(entries: list[bytes]) -> np.ndarray:
+    """What Spark's `xxhash64` gives for each entry."""
+    digests = map(xxhash.xxh64_intdigest, entries, repeat(_SEED))
+    return np.fromiter(digests, np.uint64, len(entries)).view(np.int64)
+
+
 def _tokenize(texts: pa.StringArray) -> Words:
     words = split_words(pc.ascii_lower(texts))
     codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
@@ -156,33 +175,32 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicon(frequent: pa.Table, total_mass: int, training: Training) -> _Lexicon:
-    """Beyond the `context_words`, each doubling of the rank makes three bands of frequency."""
     ranks, masses = np.arange(1, len(frequent) + 2), frequent["occurrences"].to_numpy() + 1
-    bands = np.ceil(3 * np.log2(np.maximum(ranks / max(training.context_words, 1), 1)))
     outcomes = np.minimum(ranks - 1, training.predicted_words)
     return _Lexicon(
         frequent["entry"].combine_chunks(),
         np.r_[np.log10(masses), 0],
         outcomes.astype(np.min_scalar_type(training.predicted_words)),
-        (np.minimum(ranks, training.context_words) + bands + 1).astype(np.uint32),
         np.bincount(outcomes, np.r_[masses, total_mass - masses.sum()]) / total_mass,
     )
 
 
 def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float) -> None:
     """Move each row of weights by the tasks' changes, weighted by the gradient that each saw."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = None
+        start, own, task = shared.value, None, TaskContext.get().partitionId()
         for *_, tokens in lexicon.read(batches):
-            own = own or model.copy()
+            own = own or start.copy()
             own.learn(tokens, rate)
         if own:
-            seen = own.squared_gradients - model.squared_gradients
-            change = np.c_[(own.weights - model.weights) * seen[:, None], seen, seen > 0]
-            sums = [block.tobytes() for block in np.array_split(change, _BLOCKS)]
-            task = np.full(_BLOCKS, TaskContext.get().partitionId())
-            yield pa.record_batch({"block": np.arange(_BLOCKS), "task": task, "sums": sums})
+            for block in range(0, len(own.weights), _BLOCK_ROWS):
+                rows = slice(block, block + _BLOCK_ROWS)
+                seen = own.squared_gradients[rows] - start.squared_gradients[rows]
+                moves = (own.weights[rows] - start.weights[rows]) * seen[:, None]
+                sums = np.c_[moves, seen, seen > 0].tobytes()
+                yield pa.record_batch({"block": [block], "task": [task], "sums": [sums]})
 
     def add_up(group: pa.Table) -> pa.Table:
         group = group.sort_by("task")
@@ -195,14 +213,13 @@ def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float)
         merged *= _FAN_IN
         teams = changes.groupBy("block", F.expr(f"task div {merged}"))
         changes = teams.applyInArrow(add_up, changes.schema)
-    total = np.zeros((len(model.weights), FANOUT + 2), np.float32)
-    blocks = np.array_split(total, _BLOCKS)
-    for block, _, sums in changes.collect():
-        blocks[block] += np.frombuffer(sums, np.float32).reshape(-1, FANOUT + 2)
-
-    seen, learners = total[:, FANOUT], total[:, FANOUT + 1]
-    model.weights += total[:, :FANOUT] / np.where(seen > 0, seen, 1)[:, None]
-    model.squared_gradients += seen / np.maximum(learners, 1)
+    for block, _, sums in changes.toLocalIterator(prefetchPartitions=True):
+        rows = slice(block, block + _BLOCK_ROWS)
+        total = np.frombuffer(sums, np.float32).reshape(-1, FANOUT + 2)
+        seen, learners = total[:, FANOUT], total[:, FANOUT + 1]
+        model.weights[rows] += total[:, :FANOUT] / np.where(seen > 0, seen, 1)[:, None]
+        model.squared_gradients[rows] += seen / np.maximum(learners, 1)
+    shared.destroy()
 
 
 def _tally(

@@ -7,18 +7,16 @@ size. With all weights at 0 it is the unigram distribution.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 
+from tripmill.llm.batches import mix
 from tripmill.llm.word_classes import FANOUT, Choices, WordClasses
 
 _BATCH_TOKENS = 4096
-_STEPS_PER_GROWTH = 2
-_MAX_BATCHES_PER_STEP = 48
-_CACHED_ROWS = 2048
-_ODD_MULTIPLIER = 0x9E3779B1
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_WHOLE_ROW = np.dtype((np.void, 4 * FANOUT))
 # Keeps every sum of weights within the range of a 32-bit exponential.
 _MAX_LOGIT = 40.0
 
@@ -39,7 +37,6 @@ class MaxEnt:
     classes: WordClasses
     weights: np.ndarray
     squared_gradients: np.ndarray
-    steps: int = 0
 
     @classmethod
     def untrained(
@@ -64,40 +61,38 @@ class MaxEnt:
         return np.concatenate(logs)
 
     def learn(self, tokens: Tokens, rate: float) -> None:
-        """Take AdaGrad steps over `tokens`; later ones span more batches (Smith et al., 2018)."""
-        batches = self._predict(tokens)
-        for first in batches:
-            size = min(1 + self.steps // _STEPS_PER_GROWTH, _MAX_BATCHES_PER_STEP)
-            sums = np.zeros((FANOUT // 2, len(self.weights)), np.complex64)
-            for rows, choices, errors in chain([first], islice(batches, size - 1)):
-                errors[np.arange(len(errors)), choices.members] -= 1
-                _add_by_row(sums, errors, rows)
-            self._step(sums, rate)
-
-    def _step(self, sums: np.ndarray, rate: float) -> None:
+        """Take an AdaGrad step for each batch of `tokens`, on the rows that the batch uses."""
+        scratch = np.empty(len(self.weights), np.int32)
+        for rows, choices, errors in self._predict(tokens):
+            errors[np.arange(len(errors)), choices.members] -= 1
+            for own in rows:
+                self._step(*_sum_by_row(errors, own, scratch), rate)
+
+    def _step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
         limit = _MAX_LOGIT / len(self.contexts)
-        for first in range(0, len(self.weights), _CACHED_ROWS):
-            block = slice(first, first + _CACHED_ROWS)
-            weights, squares = self.weights[block], self.squared_gradients[block]
-            gradients = np.ascontiguousarray(sums[:, block].T).view(np.float32)
-            squares += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
-            gradients *= (rate / np.sqrt(squares))[:, None]
-            weights -= gradients
-            weights.clip(-limit, limit, out=weights)
-        self.steps += 1
+        squares = self.squared_gradients.take(rows)
+        squares += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
+        self.squared_gradients[rows] = squares
+        gradients *= (rate / np.sqrt(squares))[:, None]
+        weights = self.weights.take(rows, axis=0)
+        weights -= gradients
+        weights.clip(-limit, limit, out=weights)
+        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW))
 
     def _predict(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, Choices, np.ndarray]]:
         """Per batch of tokens: each context's rows of weights, the choices, and their softmax."""
         table_rows = len(self.weights) // len(self.contexts)
         tables = table_rows * np.arange(len(self.contexts))[:, None]
         hashes = np.array([_hash_context(tokens, context) for context in self.contexts])
-        hashes >>= 33 - table_rows.bit_length()
+        # Each class hashes in its own way: two contexts that collide in one are apart in others.
+        multipliers = mix(np.arange(1, len(self.classes.shares) + 1, dtype=np.uint64)) | 1
         for first in range(0, len(tokens.words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
             choices = self.classes.choices(tokens.words[batch])
-            # A context's rows for the commonest classes lie side by side.
-            offsets = hashes.take(first + choices.places, axis=1) + choices.classes
-            rows = tables + (offsets & (table_rows - 1))
+            offsets = hashes.take(first + choices.places, axis=1)
+            offsets *= multipliers.take(choices.classes)
+            offsets >>= 65 - table_rows.bit_length()
+            rows = tables + offsets.view(np.int64)
             chances = self.weights.take(rows[0], axis=0)
             for more in rows[1:]:
                 chances += self.weights.take(more, axis=0)
@@ -109,15 +104,25 @@ class MaxEnt:
 
 def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
     """A hash, good in its high bits, at each token. Before a document's start stands the id 0."""
-    hashes = np.zeros(len(tokens.words), np.uint32)
+    hashes = np.ones(len(tokens.words), np.uint64)
     for distance in context:
         hashes += np.roll(tokens.context_ids, distance) * (tokens.places >= distance)
         hashes *= _ODD_MULTIPLIER
     return hashes
 
 
-def _add_by_row(sums: np.ndarray, errors: np.ndarray, rows: np.ndarray) -> None:
-    """Add each error to its `rows`, held column by column; as complex numbers, two go at once."""
-    for column, values in zip(sums, np.ascontiguousarray(errors.view(np.complex64).T)):
-        for own in rows:
-            np.add.at(column, own, values)
+def _sum_by_row(
+    errors: np.ndarray, rows: np.ndarray, scratch: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows` and the sum of each one's errors. `scratch` has a cell for every row."""
+    places = np.arange(len(rows), dtype=np.int32)
+    scratch[rows] = places
+    is_kept = scratch.take(rows) == places
+    kept, repeats = np.flatnonzero(is_kept), np.flatnonzero(~is_kept)
+    distinct, sums = rows.take(kept), errors.take(kept, axis=0)
+    scratch[distinct] = places[: len(kept)]
+    # As complex numbers, two columns are added at once.
+    cells = scratch.take(rows.take(repeats))[:, None] * (FANOUT // 2) + np.arange(FANOUT // 2)
+    more = errors.take(repeats, axis=0)
+    np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), more.view(np.complex64).ravel())
+    return distinct, sums
