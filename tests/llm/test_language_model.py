@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import cluttered, documents, odd_rows, prose
@@ -97,6 +98,29 @@ def test_a_rare_word_is_a_context_of_its_own(spark):
     assert share_of_wins(spark, model, right, wrong) > 0.95
 
 
+@pytest.mark.parametrize("training", [Training(), Training(frequent=50)], ids=["named", "hashed"])
+def test_context_predicts_which_rare_word_follows(spark, training):
+    right = [f"call{answer % 50} answer{answer}" for answer in range(200)]
+    wrong = [f"call{answer % 50} answer{(answer + 1) % 200}" for answer in range(200)]
+    model = train_language_model(documents(spark, enumerate(common_words() + right * 30)), training)
+    assert share_of_wins(spark, model, right, wrong) > 0.95
+
+
+def test_named_hashed_and_unseen_words_add_up_to_one(spark):
+    words = [f"word{number}" for number in range(40)]
+    texts = [word for times, word in enumerate(words, 1) for _ in range(times)]
+    model = train_language_model(documents(spark, enumerate(texts)), Training(frequent=20))
+    counts = Counter(texts) + Counter({"": len(texts)})
+    batch = pa.record_batch({"text": list(counts)})
+    [(*_, tokens)] = model.lexicon.read([batch])
+    shares, named = model.lexicon.shares, len(model.lexicon.entries)
+    outcomes = tokens.words[tokens.places == 0]
+    masses = np.bincount(outcomes, [count + 1 for count in counts.values()], len(shares))
+    masses[named:] += 1 / (len(shares) - named)
+    assert 0 < named < len(shares) - 1
+    assert shares == pytest.approx(masses / (counts.total() + len(counts) + 1))
+
+
 def test_the_tables_grow_with_the_corpus(spark):
     def table_rows(texts: int) -> int:
         docs = documents(spark, enumerate(["a b " * 5000] * texts))

@@ -1,8 +1,9 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are words with A-Z in lower case, and one end per document. All of them are counted exactly.
-The commonest are each an outcome of the model; the others share one outcome, and split it by their
-counts plus one. One more count stands for all unseen words.
+Every frequent entry is an outcome of the model. The others are dealt by their hash into further
+outcomes, whose number grows with the vocabulary; entries that meet in one split it by their counts
+plus one. One more count stands for all unseen words, and is spread evenly over the hashed outcomes.
 
 Training is iterative parameter mixing (McDonald et al., 2010). In each wave, every task runs
 gradient steps over its own documents, and Spark adds up the tasks' changes.
@@ -35,6 +36,7 @@ _SLICE_BYTES = 6 << 20
 _BLOCK_ROWS = 2048
 _FAN_IN = 128
 _MIN_HASH_BITS = 15
+_MANY_RARE_ENTRIES = 1 << 16
 # The seed of Spark's `xxhash64`.
 _SEED = 42
 
@@ -45,13 +47,11 @@ class Training:
 
     The default `contexts` are the bigram, the trigram and two skips. Every word appears in them as
     the hash of its own bytes. Unless `hash_bits` is given, the tables grow with the corpus. The
-    `predicted_words` commonest are told apart by their context; more of them, up to all `frequent`
-    ones, take more time and want more `hash_bits`.
+    `frequent` entries are known to every task by name, the others by their hash.
     """
 
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int | None = None
-    predicted_words: int = 4096
     waves: int = 2
     learning_rate: float = 0.1
     frequent: int = FREQUENT_ENTRIES
@@ -59,14 +59,13 @@ class Training:
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent entries by rank. The arrays end with one more element, for all other entries.
+    """The frequent entries by rank. `log_counts` ends with one more element, for all other entries.
 
-    `shares` is by outcome instead: its part of all counts plus one.
+    `shares` is each outcome's part of all counts plus one: first the ranks, then the hashed ones.
     """
 
     entries: pa.BinaryArray
     log_counts: np.ndarray
-    outcomes: np.ndarray
     shares: np.ndarray
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -76,10 +75,12 @@ class _Lexicon:
             rank_of = rank_of or {entry: rank for rank, entry in enumerate(as_list(self.entries))}
             words, rare = _tokenize(batch["text"]), len(self.entries)
             distinct = as_list(words.distinct)
-            ranks = np.fromiter(map(rank_of.get, distinct, repeat(rare)), np.int32)[words.codes]
-            context_ids = _hashes(distinct).view(np.uint64)[words.codes]
-            tokens = Tokens(self.outcomes[ranks], context_ids, ranges(0, words.counts))
-            yield batch, words, ranks, tokens
+            ranks = np.fromiter(map(rank_of.get, distinct, repeat(rare)), np.int32)
+            hashes = _hashes(distinct)
+            hashed = rare + hashes % (len(self.shares) - rare)
+            outcomes = np.where(ranks < rare, ranks, hashed).astype(np.uint32)[words.codes]
+            tokens = Tokens(outcomes, hashes.view(np.uint64)[words.codes], ranges(0, words.counts))
+            yield batch, words, ranks[words.codes], tokens
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     )
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(occurrences), 0)", "count(*)").first()
     frequent = frequent_entries(vocabulary, training.frequent)
-    lexicon = _lexicon(frequent, tokens + distinct + 1, training)
+    lexicon = _lexicon(vocabulary, frequent, distinct - len(frequent))
     classes = WordClasses.by_mass(lexicon.shares)
 
     hash_bits = _hash_bits(tokens) if training.hash_bits is None else training.hash_bits
@@ -174,15 +175,19 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"entry": words.distinct, "occurrences": np.bincount(words.codes)})
 
 
-def _lexicon(frequent: pa.Table, total_mass: int, training: Training) -> _Lexicon:
-    ranks, masses = np.arange(1, len(frequent) + 2), frequent["occurrences"].to_numpy() + 1
-    outcomes = np.minimum(ranks - 1, training.predicted_words)
-    return _Lexicon(
-        frequent["entry"].combine_chunks(),
-        np.r_[np.log10(masses), 0],
-        outcomes.astype(np.min_scalar_type(training.predicted_words)),
-        np.bincount(outcomes, np.r_[masses, total_mass - masses.sum()]) / total_mass,
+def _lexicon(vocabulary: DataFrame, frequent: pa.Table, rare: int) -> _Lexicon:
+    """The `rare` entries get as many hashed outcomes or, if they are many, one for every 16."""
+    size = max(min(rare, _MANY_RARE_ENTRIES), rare // FANOUT, 1)
+    sums = (
+        vocabulary.groupBy(F.pmod(F.xxhash64("entry"), F.lit(size)).alias("outcome"))
+        .agg(F.sum(F.col("occurrences") + 1).alias("mass"))
+        .toArrow()
     )
+    entries, masses = frequent["entry"].combine_chunks(), frequent["occurrences"].to_numpy() + 1
+    hashed = np.bincount(sums["outcome"].to_numpy(), sums["mass"].to_numpy(), size)
+    named = np.bincount(_hashes(as_list(entries)) % size, masses, size)
+    outcomes = np.r_[masses, hashed - named + 1 / size]
+    return _Lexicon(entries, np.r_[np.log10(masses), 0], outcomes / outcomes.sum())
 
 
 def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float) -> None:

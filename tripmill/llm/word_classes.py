@@ -4,7 +4,6 @@ Every class has 16 members, each a word or a smaller class. Common words sit nea
 average token takes only a few choices of 16.
 """
 
-import heapq
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -38,14 +37,22 @@ class WordClasses:
         """Classes for words of positive `masses`. Spare seats stay empty, with a share of 0."""
         count = max(math.ceil((len(masses) - 1) / (FANOUT - 1)), 1)
         padded = np.pad(masses, (0, count * (FANOUT - 1) + 1 - len(masses)))
-        waiting = sorted((mass, node) for node, mass in enumerate(padded.tolist(), count))
+        waiting, nodes = padded, count + np.arange(len(padded))
         seats = np.zeros(count + len(padded), np.uint32)
         shares = np.empty((count, FANOUT), np.float32)
-        for own in reversed(range(count)):
-            parts, members = zip(*(heapq.heappop(waiting) for _ in range(FANOUT)))
-            seats[list(members)] = FANOUT * own + np.arange(FANOUT)
-            shares[own] = np.divide(parts, sum(parts))
-            heapq.heappush(waiting, (sum(parts), own))
+        unmade = count
+        while unmade:
+            order = np.argsort(waiting, kind="stable")
+            waiting, nodes = waiting[order], nodes[order]
+            # All nodes that weigh no more than the next class can be seated at once.
+            made = np.searchsorted(waiting, waiting[:FANOUT].sum(), "right") // FANOUT
+            unmade, seated = unmade - made, made * FANOUT
+            parts = waiting[:seated].reshape(made, FANOUT)
+            sums = parts.sum(axis=1)
+            seats[nodes[:seated]] = FANOUT * unmade + np.arange(seated)
+            shares[unmade : unmade + made] = parts / sums[:, None]
+            waiting = np.r_[waiting[seated:], sums]
+            nodes = np.r_[nodes[seated:], unmade + np.arange(made)]
         return cls(seats[count : count + len(masses)], seats[:count], shares)
 
     def choices(self, words: np.ndarray) -> Choices:
