@@ -47,7 +47,7 @@ def digest(data: bytes) -> str:
 
 def test_secret_scan(results):
     for row, text in results(queries.secret_scan):
-        spans = [":".join(map(str, span)) for span in plain_scan(text)]
+        spans = [":".join(map(str, span)) for span in plain_scan(text, whole_kinds=("assign",))]
         base = ",".join(span for span in spans if re.match("assign|access|hex", span))
         counts = map(base.count, ("assign", "access", "hex"))
         assert row[1:] == (*counts, digest(base.encode()), ",".join(spans))

@@ -1,5 +1,7 @@
 """The corpus operators on the table `documents`, each as a function of `(spark, data_dir)`."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tripmill.llm.language_model import train_language_model
 from tripmill.llm.mixing import plan_mix
 from tripmill.llm.near_dedup import near_duplicate_groups
 from tripmill.llm.quality_rules import assess_quality
-from tripmill.llm.secret_scan import BASE_RULES, find_secrets
+from tripmill.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from tripmill.llm.sharding import Packing, assign_shards
 from tripmill.llm.suffix_dedup import remove_repeats
 from tripmill.llm.token_counts import count_tokens
@@ -32,7 +34,10 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds.
+
+    The span of a base kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -42,7 +47,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_documents(spark, data_dir).select(doc_id(), "text")).select(
+    rules = [*(replace(rule, with_lead=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_documents(spark, data_dir).select(doc_id(), "text"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -24,12 +24,14 @@ class SecretRule:
 
     Matches are leftmost and do not overlap; those whose value has fewer than `min_length`
     characters are then dropped. `lead` must capture nothing, and `value` must not match nothing.
+    The span of a secret is its value or, `with_lead`, the whole match.
     """
 
     kind: str
     value: str
     lead: str = ""
     min_length: int = 1
+    with_lead: bool = False
 
     @property
     def pattern(self) -> str:
@@ -133,24 +135,23 @@ def _search(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | Non
 
 def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Where `rule` matches. Spark reports no offsets, so gaps and matches are added up."""
-    values = F.regexp_extract_all(text, F.lit(rule.pattern), 1)
+    matches, values = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, 1))
     strides = F.zip_with(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, F.lit(rule.pattern), 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
     ends = F.filter(running(F.array_compact(strides), operator.add), lambda end: end > 0)
+    found = F.arrays_zip(matches.alias("whole"), values.alias("value"))
 
-    def span(value: Column, end: Column) -> Column:
+    def span(match: Column, end: Column) -> Column:
         fields = F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - F.length(match["whole" if rule.with_lead else "value"])).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
         )
-        return F.when(F.length(value) >= rule.min_length, fields)
+        return F.when(F.length(match["value"]) >= rule.min_length, fields)
 
-    return F.array_compact(F.zip_with(values, ends, span))
+    return F.array_compact(F.zip_with(found, ends, span))
 
 
 def _blank_out(text: Column, secrets: Column, marker: str) -> Column:
