@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.trips import month_of_trips, raw_of, rows_of, trip, write_trips
+from tests.work import measured
 from tripmill import Warehouse, cli, schemas, session
 from tripmill.plans import monthly
 from tripmill.plans.withdrawal import withdraw_files
@@ -91,6 +92,24 @@ def test_compaction_meets_its_target_and_leaves_compact_months_alone(warehouse):
     assert rows_of(warehouse.read(NOTES)) == rows and warehouse.files(NOTES, FEBRUARY) == february
 
 
+def test_each_month_is_merged_by_a_task_of_its_own_without_shuffle_or_sort(spark, warehouse):
+    for month in (JANUARY, FEBRUARY):
+        scatter(warehouse, month, 30, files=3)
+    rows = rows_of(warehouse.read(NOTES))
+    with measured(spark) as work:
+        assert compact_table(warehouse, NOTES) == [JANUARY, FEBRUARY]
+    # A file is named after the job and the task that wrote it.
+    assert len({file.name for file in all_files(warehouse)}) == 2 == len(all_files(warehouse))
+    assert (work.shuffled_bytes, work.writer_memory) == (0, 0)
+    assert rows_of(warehouse.read(NOTES)) == rows
+
+
+def test_compaction_splits_a_file_that_is_too_large(warehouse):
+    scatter(warehouse, JANUARY, 40_000, files=1)
+    assert compact_table(warehouse, NOTES, 100_000) == [JANUARY]
+    assert len(warehouse.files(NOTES, JANUARY)) == 3
+
+
 @pytest.mark.parametrize("deleted", ["nothing", "one file", "the month"])
 def test_a_compaction_that_stops_during_the_swap_loses_no_row(warehouse, monkeypatch, deleted):
     scatter(warehouse, JANUARY, 30, files=3)

@@ -44,6 +44,19 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def write_partitions_unsorted(spark: SparkSession) -> None:
+    """Let a task keep a year's months open as files, unless the session sets a number itself.
+
+    By default a task sorts all its rows before a partitioned write, even into one partition.
+    """
+    _set_default(spark, "spark.sql.maxConcurrentOutputFileWriters", "13")
+
+
+def _set_default(spark: SparkSession, key: str, value: str) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

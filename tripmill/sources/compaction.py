@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import union_all
 from tripmill.sources.filesystem import DataFile
 from tripmill.sources.tables import Table
 from tripmill.sources.warehouse import Warehouse
@@ -46,10 +45,19 @@ def _better_file_count(files: list[DataFile], target_bytes: int) -> int | None:
 
 
 def _rewrite(warehouse: Warehouse, table: Table, file_counts: Mapping[date, int]) -> None:
-    def dealt_evenly(rows: DataFrame) -> DataFrame:
-        return union_all(
-            rows.where(F.col(table.partition_column) == value).repartition(count)
+    # Each partition gets a job of its own: Spark runs a union of one-task frames as a single task.
+    def by_partition(rows: DataFrame) -> list[DataFrame]:
+        return [
+            _in_files(rows.where(F.col(table.partition_column) == value), count)
             for value, count in file_counts.items()
-        )
+        ]
 
-    warehouse.rewrite_partitions(table, warehouse.read(table, file_counts), dealt_evenly)
+    warehouse.rewrite_partitions(table, warehouse.read(table, file_counts), by_partition)
+
+
+def _in_files(rows: DataFrame, count: int) -> DataFrame:
+    """Pieces are strung together as they are read, unless they are too few to share out evenly."""
+    pieces = rows.select(F.spark_partition_id()).distinct()
+    if count == 1 or pieces.count() >= 2 * count:
+        return rows.coalesce(count)
+    return rows.repartition(count)

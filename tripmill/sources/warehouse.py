@@ -21,7 +21,12 @@ from tripmill.functions.literals import among_dates, literal_rows, quoted
 from tripmill.months import as_month
 from tripmill.operators.combine import union_all
 from tripmill.schemas import ddl
-from tripmill.session import on_leaving_scratch_space, run_together, scratch_folder
+from tripmill.session import (
+    on_leaving_scratch_space,
+    run_together,
+    scratch_folder,
+    write_partitions_unsorted,
+)
 from tripmill.sources import filesystem
 from tripmill.sources.tables import ALL, IMPORTED_TRIPS, RAW_TRIPS, Table
 
@@ -57,6 +62,7 @@ class Warehouse:
         self._ready_layers: set[str] = set()
         self._ready_tables: set[Table] = set()
         self._creation_lock = threading.Lock()
+        write_partitions_unsorted(spark)
 
     @classmethod
     def scratch(
@@ -170,13 +176,17 @@ class Warehouse:
         self._insert_overwrite(table, rows)
 
     def rewrite_partitions(
-        self, table: Table, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        arrange: Callable[[DataFrame], Iterable[DataFrame]] | None = None,
     ) -> None:
         """`replace_partitions` for months or days whose rows could not be derived a second time.
 
         Spark swaps a partition by deleting the old folder and renaming the new one. To survive a
         stop in between, `rows` are first saved as a spare copy, from which whoever opens the table
-        next completes the swap. `arrange` deals the rows into the files that the table is to get.
+        next completes the swap. `arrange` deals the rows into the files that the table is to get:
+        it returns frames that share no partition, and these are written side by side.
         """
         self.ensure_tables([table])
         self._finish_rewrite(table)
@@ -184,7 +194,9 @@ class Warehouse:
         try:
             writer.parquet(self._spare_folder(table), "overwrite", table.partition_column)
             spare = self._spare_rows(table)
-            self._insert_overwrite(table, arrange(spare) if arrange else spare)
+            parts = arrange(spare) if arrange else [spare]
+            swaps = (partial(self._insert_overwrite, table, part) for part in parts)
+            run_together(self.spark, *swaps)
         except BaseException:
             self._ready_tables.discard(table)
             raise
