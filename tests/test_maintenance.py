@@ -14,7 +14,7 @@ from tripmill import Warehouse, cli, schemas, session
 from tripmill.plans import monthly
 from tripmill.plans.withdrawal import withdraw_files
 from tripmill.quality.verification import verify_warehouse
-from tripmill.sources import tables
+from tripmill.sources import filesystem, tables
 from tripmill.sources.compaction import compact_table
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -132,6 +132,25 @@ def test_a_compaction_that_stops_during_the_swap_loses_no_row(warehouse, monkeyp
     assert rows_of(restarted.read(NOTES)) == rows and len(all_files(restarted)) == 1
 
 
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_rewrite_that_stops_while_its_files_move_in_is_completed(warehouse, monkeypatch, moves):
+    scatter(warehouse, JANUARY, 30, files=3)
+    numbers = warehouse.spark.range(8, numPartitions=4)
+    rows, move, done = numbers.select(F.lit(JANUARY), "id").toDF(*NOTES.schema), filesystem.move, []
+
+    def move_and_stop(*arguments) -> None:
+        if len(done) < moves:
+            done.append(move(*arguments))
+        if len(done) == moves:
+            raise OSError("the machine went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "move", move_and_stop)
+        warehouse.rewrite_partitions(NOTES, rows)
+    assert rows_of(warehouse.reopened().read(NOTES)) == rows_of(rows)
+    assert len(all_files(warehouse)) == 4
+
+
 def test_a_scratch_space_takes_its_folders_and_databases_with_it(spark):
     outside = session.materialize(spark.range(3))
     with session.scratch_space():

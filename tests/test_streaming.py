@@ -8,13 +8,17 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.trips import raw_of, raw_zones_of, rows_of, trip, write_trips
+from tests.work import measured, one_shuffle_of, varied_trips
 from tripmill import Warehouse, cli, schemas
+from tripmill.model.facts import facts_from_raw
 from tripmill.plans import corrections, monthly
 from tripmill.sources import tables
 from tripmill.streaming import intake, journal, live_tables
-from tripmill.streaming.arrivals import read_raw_stream
+from tripmill.streaming.arrivals import read_raw_stream, replay
 
 ORIGINAL = trip(_loaded_at=datetime(2025, 2, 1), tip_amount=3.0, payment_type=1)
 RESENT = trip(_loaded_at=datetime(2025, 5, 1), tip_amount=0.0, payment_type=2)
@@ -83,6 +87,16 @@ def test_new_trips_rewrite_no_facts_and_the_journal_is_compacted(warehouse, deli
     assert warehouse.files(remembered, date(2025, 1, 16)) == other_day
 
 
+def test_trips_without_a_copy_are_shuffled_once_on_their_way_to_the_facts(spark, warehouse):
+    originals = varied_trips(spark, 40).withColumn("_loaded_at", F.expr("TIMESTAMP_NTZ '2025-01'"))
+    raw = varied_trips(spark, 20_000).union(originals)
+    with measured(spark) as work:
+        replay(raw, lambda stream: live_tables.upsert_facts(stream, warehouse), deliveries=2)
+    assert work.shuffled_bytes < 2 * one_shuffle_of(raw)
+    assert_same_rows(warehouse.read(tables.FACTS), facts_from_raw(raw))
+    assert warehouse.read(live_tables.FACT_JOURNAL.table).count() == 20_000
+
+
 def test_facts_that_were_stored_before_the_stream_stay(spark, warehouse, deliver):
     published = [ORIGINAL | {"total_amount": 20.75 + n} for n in range(50)]
     warehouse.append(tables.RAW_TRIPS, raw_of(spark, published))

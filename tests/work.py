@@ -5,7 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tests.trips import raw_of, trip
 
 
 @dataclass
@@ -36,3 +39,18 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.shuffled_bytes += stage.shuffleWriteBytes()
         if stage.outputRecords():
             work.writer_memory = max(work.writer_memory, stage.peakExecutionMemory())
+
+
+def varied_trips(spark: SparkSession, count: int) -> DataFrame:
+    """Distinct valid raw trips of one day. Their amounts are made up so as not to compress."""
+    amounts = "fare_amount extra mta_tax tip_amount tolls_amount total_amount airport_fee".split()
+    values = {name: F.expr(f"1 + pmod(xxhash64(id, '{name}'), 999983) / 1e4") for name in amounts}
+    numbers = spark.range(count, numPartitions=1)
+    return numbers.crossJoin(F.broadcast(raw_of(spark, [trip()]))).withColumns(values).drop("id")
+
+
+def one_shuffle_of(rows: DataFrame) -> int:
+    """The bytes that it takes to shuffle `rows` once."""
+    with measured(rows.sparkSession) as work:
+        rows.repartition(2).write.format("noop").mode("overwrite").save()
+    return work.shuffled_bytes

@@ -1,6 +1,7 @@
 """Stacking frames, joining small ones, and narrowing a large one to the keys that matter."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,20 +27,66 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def _with_fingerprint_in(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
-    """Pass `rows` through a Bloom filter of the `wanted` fingerprints, without shuffling them.
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter on `keys`, which parts a frame in two without shuffling it.
 
     The filter is a table of at most `_FILTER_WORDS` longs, so it can always be broadcast. As it
-    fills up, from some ten million keys on, it merely lets more surplus rows through.
+    fills up, from some ten million keys on, it merely takes more surplus keys for its own. All rows
+    of a key, nulls equal, fall on the same side.
     """
-    word = f"pmod(shiftright(_fingerprint, 24), {_FILTER_WORDS})"
+
+    keys: Sequence[str]
+    words: DataFrame
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key was put into the filter, and possibly some more."""
+        return self._sift(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not `inside`."""
+        return self._sift(rows, "left_anti")
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bits = _word_and_bits()
+        passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
+        marked = rows.withColumn("_fingerprint", fingerprint(self.keys))
+        return marked.join(F.broadcast(self.words), passes, how).drop("_fingerprint")
+
+
+def _word_and_bits() -> tuple[str, str]:
     places = (f"int(shiftright(_fingerprint, {shift}) & 63)" for shift in (0, 6, 12, 18))
     bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
-    marked = rows.withColumn("_fingerprint", fingerprint(keys))
+    return f"pmod(shiftright(_fingerprint, 24), {_FILTER_WORDS})", bits
+
+
+def _fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(fingerprint(keys).alias("_fingerprint"))
+
+
+def _filter_of(fingerprints: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    word, bits = _word_and_bits()
+    words = fingerprints.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     # Stored first, because Spark gives a broadcast only a few minutes to be computed.
-    return marked.join(F.broadcast(materialize(words)), passes, "left_semi").drop("_fingerprint")
+    return KeyFilter(keys, materialize(words))
+
+
+def keys_of(rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    """The filter of the keys that occur in `rows`."""
+    return _filter_of(_fingerprints(rows, keys), keys)
+
+
+def shared_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    """The filter of the keys that occur in both frames. Only their fingerprints are shuffled."""
+    ours, theirs = (_fingerprints(side, keys).distinct() for side in (rows, others))
+    return _filter_of(ours.join(theirs, "_fingerprint", "left_semi"), keys)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str], or_any: Column | None = None) -> KeyFilter:
+    """The filter of the keys that occur twice or more, or in a row that meets `or_any`."""
+    weight = F.lit(1) if or_any is None else F.when(or_any, 2).otherwise(1)
+    counts = rows.groupBy(fingerprint(keys).alias("_fingerprint")).agg(F.sum(weight).alias("_n"))
+    return _filter_of(counts.where("_n > 1").drop("_n"), keys)
 
 
 def narrow_to_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +95,7 @@ def narrow_to_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -
     This is a cheap first pass ahead of an exact grouping: it never loses a row, and a surplus key
     gets through with all of its rows or with none.
     """
-    return _with_fingerprint_in(rows, keys, others.select(fingerprint(keys).alias("_fingerprint")))
+    return keys_of(others, keys).inside(rows)
 
 
 def narrow_to_repeated_keys(
@@ -58,6 +105,4 @@ def narrow_to_repeated_keys(
 
     A key is also kept if one of its rows meets `or_any`.
     """
-    weight = F.lit(1) if or_any is None else F.when(or_any, 2).otherwise(1)
-    counts = rows.groupBy(fingerprint(keys).alias("_fingerprint")).agg(F.sum(weight).alias("_n"))
-    return _with_fingerprint_in(rows, keys, counts.where("_n > 1").drop("_n"))
+    return repeated_keys(rows, keys, or_any).inside(rows)

@@ -108,7 +108,9 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Like `cut_lineage`, but as Parquet, so that Spark knows the true size of the result.
 
     A later join broadcasts the result if that size is under Spark's broadcast threshold, which
@@ -116,7 +118,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     the session `reader`, by default that of `rows`.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

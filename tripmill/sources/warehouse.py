@@ -30,6 +30,9 @@ from tripmill.session import (
 from tripmill.sources import filesystem
 from tripmill.sources.tables import ALL, IMPORTED_TRIPS, RAW_TRIPS, Table
 
+# Spark's default codec cannot shrink the hexadecimal trip keys, the larger half of a fact.
+COMPRESSION = "zstd"
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make `rows` available to SQL in this session under `name`, without storing them."""
@@ -146,7 +149,7 @@ class Warehouse:
         # Hadoop commits all finished tasks that it finds under a job's attempt number. With the
         # usual number 0, those would include the leftovers of a job that was killed.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = _in_table_order(table, rows).write.options(**attempt)
+        writer = _in_table_order(table, rows).write.options(compression=COMPRESSION, **attempt)
         writer.parquet(self.location(table), mode="append", partitionBy=table.partition_column)
         self._notice_files(table)
 
@@ -192,11 +195,14 @@ class Warehouse:
         self._finish_rewrite(table)
         writer = _in_table_order(table, rows).write.option("partitionOverwriteMode", "dynamic")
         try:
-            writer.parquet(self._spare_folder(table), "overwrite", table.partition_column)
-            spare = self._spare_rows(table)
-            parts = arrange(spare) if arrange else [spare]
-            swaps = (partial(self._insert_overwrite, table, part) for part in parts)
-            run_together(self.spark, *swaps)
+            folder = self._spare_folder(table)
+            writer.parquet(folder, "overwrite", table.partition_column, COMPRESSION)
+            if arrange:
+                parts = arrange(self._spare_rows(table))
+                swaps = (partial(self._insert_overwrite, table, part) for part in parts)
+                run_together(self.spark, *swaps)
+            else:
+                self._swap_in_spare(table)
         except BaseException:
             self._ready_tables.discard(table)
             raise
@@ -236,6 +242,41 @@ class Warehouse:
     def _spare_rows(self, table: Table) -> DataFrame:
         return self.spark.read.schema(ddl(table.schema)).parquet(self._spare_folder(table))
 
+    def _spare_files(self, table: Table) -> dict[str, list[str]]:
+        """The files of each partition folder of the spare copy, the smallest first."""
+        spare = self._spare_folder(table)
+
+        def by_size(folder: str) -> list[str]:
+            files = filesystem.data_files(self.spark, f"{spare}/{folder}")
+            return [path for _, path in sorted((file.size, file.path) for file in files)]
+
+        folders = (name for name in filesystem.names_in(self.spark, spare) if "=" in name)
+        return {folder: paths for folder in folders if (paths := by_size(folder))}
+
+    def _swapped_mark(self, table: Table) -> str:
+        return f"{self._spare_folder(table)}/_swapped"
+
+    def _swap_in_spare(self, table: Table) -> None:
+        """Have Spark replace each partition by its smallest spare file, and move the others in.
+
+        So nearly all rows are written once. Until the mark is set the spare copy is whole; after
+        that, what it still has beyond those smallest files is just what the table lacks.
+        """
+        smallest = [paths[0] for paths in self._spare_files(table).values()]
+        reader = self.spark.read.option("basePath", self._spare_folder(table))
+        self._insert_overwrite(table, reader.schema(ddl(table.schema)).parquet(*smallest))
+        filesystem.make_folder(self.spark, self._swapped_mark(table))
+        self._move_in_spare(table)
+
+    def _move_in_spare(self, table: Table) -> None:
+        for folder, (_, *others) in self._spare_files(table).items():
+            for path in others:
+                target = f"{self.location(table)}/{folder}/{path.rpartition('/')[2]}"
+                # An object store moves by copying, so a stop can leave a file in both places.
+                if not filesystem.exists(self.spark, target):
+                    filesystem.move(self.spark, path, target)
+        self.spark.catalog.refreshTable(self.sql_name(table))
+
     def _empty_spare(self, table: Table) -> None:
         nothing = literal_rows(self.spark, [], table.schema).write
         nothing.option("partitionOverwriteMode", "static").parquet(
@@ -244,6 +285,9 @@ class Warehouse:
 
     def _finish_rewrite(self, table: Table) -> None:
         """Restore the partitions that a stopped rewrite left with fewer rows than their spare."""
+        if filesystem.exists(self.spark, self._swapped_mark(table)):
+            self._move_in_spare(table)
+            self._empty_spare(table)
         if not _partition_dates(self.spark, self._spare_folder(table)):
             return
         name, column, spare = self.sql_name(table), table.partition_column, self._spare_rows(table)
@@ -272,8 +316,8 @@ class Warehouse:
         was_stored = filesystem.exists(self.spark, folder)
         filesystem.make_folder(self.spark, folder)
         column = table.partition_column
-        dynamic = "OPTIONS (partitionOverwriteMode 'dynamic')"
-        partitioning = f"{dynamic} PARTITIONED BY ({column})" if column else ""
+        options = f"OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic')"
+        partitioning = f"{options} PARTITIONED BY ({column})" if column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}"
             f" COMMENT {quoted(table.comment)} LOCATION {quoted(folder)}"

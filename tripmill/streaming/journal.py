@@ -1,8 +1,9 @@
 """What a stream remembers of the trips that it has seen: one row per trip, stored by pickup day.
 
 A batch is compared with the rows of its own keys on its own days, so it shuffles what it brings and
-not what is stored. New trips are appended. A day is only rewritten if one of its rows has to give
-way, or to merge its files.
+not what is stored. Its rows are gathered by day once; after that only trips that have a copy move.
+New trips are appended. A day is only rewritten if one of its rows has to give way, or to merge its
+files.
 """
 
 from collections.abc import Sequence
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.literals import among_dates
 from tripmill.model.facts import PRECEDENCE
-from tripmill.operators.combine import narrow_to_keys_of
+from tripmill.operators.combine import KeyFilter, keys_of, repeated_keys
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.schemas import BUSINESS_KEY, Schema
 from tripmill.session import materialize
 from tripmill.sources.tables import Table
-from tripmill.sources.warehouse import Warehouse
+from tripmill.sources.warehouse import COMPRESSION, Warehouse
 
 DAY = "pickup_date"
 MAX_FILES_PER_DAY = 32
@@ -29,10 +30,11 @@ _KEY = tuple(dict.fromkeys(["pickup_at", *BUSINESS_KEY]))
 
 
 class Arrival(NamedTuple):
-    """The `days` that a batch touched, and the journal's row for each of its `trips`."""
+    """The `days` that a batch touched, the journal's row for each of its `trips`, their `keys`."""
 
     days: list[date]
     trips: DataFrame
+    keys: KeyFilter
 
 
 @dataclass(frozen=True)
@@ -54,14 +56,15 @@ class Journal:
     def take_in(self, warehouse: Warehouse, flagged: DataFrame) -> Arrival:
         """Add the valid rows of a batch. Taking the same batch in again changes nothing."""
         valid = flagged.where("rejection_reason IS NULL").withColumn(DAY, F.expr("date(pickup_at)"))
-        distinct = dedup_keep_first(valid.select(*self.table.schema), _KEY, self._precedence)
+        by_day = valid.select(*self.table.schema).hint("rebalance", DAY)
         # A batch comes with a session of its own, which does not notice the warehouse's writes.
-        incoming = materialize(distinct, reader=warehouse.spark)
-        days = _days_of(incoming)
-        known = narrow_to_keys_of(
-            warehouse.read(self.table, days), incoming, ["pickup_at", "dropoff_at"]
-        )
-        both = incoming.selectExpr("*", "true AS is_incoming").union(known.selectExpr("*", "false"))
+        incoming = materialize(by_day, reader=warehouse.spark, compression=COMPRESSION)
+        days, keys = _days_of(incoming), keys_of(incoming, _KEY)
+        stored = warehouse.read(self.table, days)
+        copied = repeated_keys(incoming.union(keys.inside(stored)), _KEY)
+        sent = dedup_keep_first(copied.inside(incoming), _KEY, self._precedence)
+        known = copied.inside(stored)
+        both = sent.selectExpr("*", "true AS is_incoming").union(known.selectExpr("*", "false"))
         same_trip = Window.partitionBy(*_KEY)
         met = both.withColumns(
             {
@@ -69,22 +72,34 @@ class Journal:
                 "is_new": F.bool_and("is_incoming").over(same_trip),
             }
         ).where("was_sent")
-        winners = materialize(dedup_keep_first(met, _KEY, [*self._precedence, "is_incoming"]))
-        self._store(warehouse, winners.where("is_incoming"), days)
-        return Arrival(days, winners.select(*self.table.schema))
-
-    def _store(self, warehouse: Warehouse, changes: DataFrame, days: list[date]) -> None:
+        winners = dedup_keep_first(met, _KEY, [*self._precedence, "is_incoming"])
+        singles = copied.outside(incoming).selectExpr("*", "true AS is_incoming", "true AS is_new")
+        trips = singles.unionByName(materialize(winners.drop("was_sent").hint("rebalance", DAY)))
+        self._store(warehouse, trips.where("is_incoming"), days, copied)
+        return Arrival(days, trips.select(*self.table.schema), keys)
+
+    def _store(
+        self, warehouse: Warehouse, changes: DataFrame, days: list[date], copied: KeyFilter
+    ) -> None:
         def is_scattered(day: date) -> bool:
             files = warehouse.files(self.table, day)
             return sum(file.size < _SMALL_FILE_BYTES for file in files) >= MAX_FILES_PER_DAY
 
-        rewritten = {*_days_of(changes.where("NOT is_new")), *filter(is_scattered, days)}
+        scattered = set(filter(is_scattered, days))
+        rewritten = {*_days_of(changes.where("NOT is_new")), *scattered}
         changes, is_rewritten = changes.select(*self.table.schema), among_dates(DAY, rewritten)
-        warehouse.append(self.table, changes.where(~is_rewritten).hint("rebalance", DAY))
-        if rewritten:
-            rows = warehouse.read(self.table, rewritten).union(changes.where(is_rewritten))
-            rows = dedup_keep_first(rows, _KEY, self._precedence)
-            warehouse.rewrite_partitions(self.table, rows.hint("rebalance", DAY))
+        warehouse.append(self.table, changes.where(~is_rewritten))
+
+        def settled(some_days: set[date]) -> DataFrame:
+            added = changes.where(among_dates(DAY, some_days))
+            rows = warehouse.read(self.table, some_days).union(added)
+            winners = dedup_keep_first(copied.inside(rows), _KEY, self._precedence)
+            return copied.outside(rows).union(winners.hint("rebalance", DAY))
+
+        if changed := rewritten - scattered:
+            warehouse.rewrite_partitions(self.table, settled(changed))
+        if scattered:
+            warehouse.rewrite_partitions(self.table, settled(scattered).hint("rebalance", DAY))
 
 
 def _days_of(rows: DataFrame) -> list[date]:

@@ -20,7 +20,7 @@ from tripmill.model.facts import PRECEDENCE, fct_trips, with_derived_columns
 from tripmill.model.marts import mart_daily_revenue
 from tripmill.model.staging import raw_of_months, stage_trips, stage_zones
 from tripmill.months import as_month
-from tripmill.operators.combine import narrow_to_keys_of
+from tripmill.operators.combine import shared_keys, union_all
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.schemas import BUSINESS_KEY, FLAGGED_TRIPS
 from tripmill.session import materialize, scratch_space
@@ -146,11 +146,19 @@ def _replace_days(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 
 def _upsert(warehouse: Warehouse, arrival: Arrival) -> None:
     """Append the new trips. Only a month in which a stored fact gives way is written again."""
-    sent, months = with_derived_columns(arrival.trips), set(map(as_month, arrival.days))
+    months = set(map(as_month, arrival.days))
+
+    def of_days(table: Table) -> DataFrame:
+        return warehouse.read(table, months).where(among_dates(DAY, arrival.days))
+
+    # Only trips that are stored already take part in the joins; all others pass by unshuffled.
+    layers = (of_days(table).select(*BUSINESS_KEY) for table in (tables.ENRICHED, tables.FACTS))
+    met = shared_keys(arrival.trips, arrival.keys.inside(union_all(layers)), list(BUSINESS_KEY))
+    sent = with_derived_columns(met.inside(arrival.trips))
+    unseen = fct_trips(with_derived_columns(met.outside(arrival.trips)))
 
     def stored_twins(table: Table) -> DataFrame:
-        of_days = warehouse.read(table, months).where(among_dates(DAY, arrival.days))
-        return narrow_to_keys_of(of_days, arrival.trips, ["pickup_at", "dropoff_at"])
+        return met.inside(of_days(table))
 
     if warehouse.stored_months(tables.ENRICHED, months):
         published = stored_twins(tables.ENRICHED).join(sent, "trip_sk", "left_semi")
@@ -169,8 +177,11 @@ def _upsert(warehouse: Warehouse, arrival: Arrival) -> None:
     replaced = materialize(changes.where("replaces").select("trip_sk", MONTH))
     rewritten = [month for (month,) in replaced.select(MONTH).distinct().collect()]
     changes, is_rewritten = changes.drop("replaces"), among_dates(MONTH, rewritten)
-    warehouse.append(tables.FACTS, changes.where(~is_rewritten).hint("rebalance", MONTH))
+    appended = changes.where(~is_rewritten).hint("rebalance", MONTH)
+    warehouse.append(tables.FACTS, unseen.where(~is_rewritten).unionByName(appended))
     if rewritten:
-        kept = warehouse.read(tables.FACTS, rewritten).join(replaced, "trip_sk", "left_anti")
-        added = changes.where(is_rewritten).hint("rebalance", MONTH)
-        warehouse.rewrite_partitions(tables.FACTS, kept.unionByName(added))
+        facts = warehouse.read(tables.FACTS, rewritten)
+        kept = met.inside(facts).join(replaced, "trip_sk", "left_anti")
+        settled = kept.unionByName(changes.where(is_rewritten)).hint("rebalance", MONTH)
+        rows = union_all([met.outside(facts), unseen.where(is_rewritten), settled])
+        warehouse.rewrite_partitions(tables.FACTS, rows)
