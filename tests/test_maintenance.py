@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.trips import month_of_trips, raw_of, rows_of, trip, write_trips
-from tests.work import measured
+from tests.work import measured, one_shuffle_of, varied_trips
 from tripmill import Warehouse, cli, schemas, session
+from tripmill.model.facts import facts_from_raw
 from tripmill.plans import monthly
 from tripmill.plans.withdrawal import withdraw_files
 from tripmill.quality.verification import verify_warehouse
-from tripmill.sources import filesystem, tables
+from tripmill.sources import filesystem, loader, tables
 from tripmill.sources.compaction import compact_table
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -76,6 +77,15 @@ def test_a_withdrawal_leaves_what_the_other_files_alone_would_give(spark, tmp_pa
         assert_same_rows(whole.read(table), clean.read(table))
 
 
+def test_rebuilding_the_layers_shuffles_only_keys_and_copies(spark, warehouse):
+    raw = varied_trips(spark, 20_000).union(varied_trips(spark, 40))
+    loader.import_raw(warehouse, raw)
+    with measured(spark) as work:
+        monthly.rebuild_without_gates(warehouse)
+    assert work.shuffled_bytes < one_shuffle_of(raw) / 2
+    assert_same_rows(warehouse.read(tables.FACTS), facts_from_raw(raw))
+
+
 def scatter(warehouse: Warehouse, month: date, rows: int, files: int) -> None:
     numbers = F.expr("if(id % 7 = 0, NULL, xxhash64(id)) AS n")
     notes = warehouse.spark.range(rows, numPartitions=files)

@@ -12,6 +12,7 @@ from tripmill.functions.keys import surrogate_key
 from tripmill.model.cleaning import flag_trips, valid_trips
 from tripmill.model.dimensions import CARD, VENDOR_WITH_FEES_IN_EXTRA
 from tripmill.model.staging import stage_trips
+from tripmill.operators.combine import repeated_keys
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.schemas import BUSINESS_KEY, ENRICHED_TRIPS, FACTS, STAGED_TRIPS
 
@@ -84,6 +85,18 @@ def enrich_trips(flagged: DataFrame, precedence: Sequence[str] = PRECEDENCE) ->
     return with_derived_columns(dedup_keep_first(valid_trips(flagged), DEDUP_KEY, precedence))
 
 
+def enrich_stored_trips(flagged: DataFrame) -> DataFrame:
+    """The rows of `enrich_trips`, for a stored table that is cheap to read several times.
+
+    The keys are counted at once. Only trips that have a copy are then shuffled; all others stay
+    with their month as they were read.
+    """
+    valid = valid_trips(flagged)
+    copied = repeated_keys(valid, DEDUP_KEY)
+    winners = enrich_trips(copied.inside(flagged)).hint("rebalance", "source_file_month")
+    return with_derived_columns(copied.outside(valid)).union(winners)
+
+
 def fct_trips(enriched: DataFrame) -> DataFrame:
     """The fact table of the star schema."""
     return enriched.withColumn("surcharges_amount", total_surcharges()).selectExpr(*FACTS)

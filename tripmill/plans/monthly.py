@@ -19,7 +19,7 @@ from tripmill.config import DEFAULTS, Settings
 from tripmill.functions.literals import among_dates, literal_rows
 from tripmill.model import dimensions, marts, staging
 from tripmill.model.cleaning import flag_trips
-from tripmill.model.facts import enrich_trips, fct_trips
+from tripmill.model.facts import enrich_stored_trips, enrich_trips, fct_trips
 from tripmill.months import as_month, month_label, month_range
 from tripmill.operators.combine import union_all
 from tripmill.plans.fact_marts import FACT_MARTS, QUALITY_MART, Mart, refresh_marts
@@ -195,9 +195,12 @@ def rebuild_without_gates(warehouse: Warehouse, settings: Settings = DEFAULTS) -
     _stage(warehouse)
     _rebuild_dimensions(warehouse, settings)
     staged = staging.stage_trips(warehouse.read(tables.RAW_TRIPS))
-    warehouse.rebuild_table(tables.FLAGGED, flag_trips(staged, settings))
-    warehouse.rebuild_table(tables.ENRICHED, enrich_trips(warehouse.read(tables.FLAGGED)))
-    warehouse.rebuild_table(tables.FACTS, fct_trips(warehouse.read(tables.ENRICHED)))
+    # Each layer is read by file or month, as the next one is stored. Only an archive may be mixed.
+    is_mixed = warehouse.archive(tables.RAW_TRIPS) is not None
+    warehouse.rebuild_table(tables.FLAGGED, flag_trips(staged, settings), gather=is_mixed)
+    enriched = enrich_stored_trips(warehouse.read(tables.FLAGGED))
+    warehouse.rebuild_table(tables.ENRICHED, enriched, gather=False)
+    warehouse.rebuild_table(tables.FACTS, fct_trips(warehouse.read(tables.ENRICHED)), gather=False)
     refresh_marts(warehouse)
 
 

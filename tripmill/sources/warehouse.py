@@ -153,15 +153,15 @@ class Warehouse:
         writer.parquet(self.location(table), mode="append", partitionBy=table.partition_column)
         self._notice_files(table)
 
-    def rebuild_table(self, table: Table, rows: DataFrame) -> None:
-        """Replace all of the table by `rows`."""
+    def rebuild_table(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
+        """Replace all of the table by `rows`. Rows that come by partition need no `gather`."""
         if table in self._archive_paths:
             raise ValueError(f"{table.name} has an archive, which cannot be replaced")
         self.ensure_tables([table])
         if table.partition_column:
             listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
             # Gathered by partition, the rows make as many files as their size calls for.
-            rows = rows.hint("rebalance", table.partition_column)
+            rows = rows.hint("rebalance", table.partition_column) if gather else rows
             self._replace_exactly(table, rows, [row.partition.split("=")[1] for row in listed])
         else:
             self._replace_unpartitioned(table, rows)
