@@ -4,6 +4,7 @@ import os
 import re
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -212,6 +213,18 @@ def test_a_batch_that_is_run_again_on_a_later_day_keeps_its_first_day(
     assert rows_of(warehouse.read(intake.ACCEPTED), intake.ARRIVAL_DAY) == [(date(2001, 9, 9),)]
 
 
+def test_a_replay_deals_out_its_rows_without_holding_them(spark):
+    raw, streams = varied_trips(spark.newSession(), 100), []
+
+    def job(stream):
+        streams.append(stream)
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    with measured(spark) as work:
+        replay(raw, job, deliveries=3)
+    assert (len(streams), work.writer_memory) == (3, 0)
+
+
 def test_a_file_that_was_written_long_ago_is_still_taken_in(warehouse, deliver, tmp_path):
     deliver(intake.load_raw, trip())
     old_file = write_trips(tmp_path / "inbox" / "old.parquet", [trip()], schemas.RAW_TRIPS)

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.schemas import RAW_TRIPS, TRIP_FILE, ddl
-from tripmill.session import scratch_folder
+from tripmill.session import scratch_folder, write_partitions_unsorted
 from tripmill.sources import filesystem
-from tripmill.sources.warehouse import Warehouse
+from tripmill.sources.warehouse import COMPRESSION, Warehouse
 
 # Per lineage column: what the reader fills in if a file lacks it, and what then takes its place.
 _LINEAGE = {
@@ -68,7 +68,8 @@ def replay(raw: DataFrame, job: Callable[[DataFrame], StreamingQuery], deliverie
     spark = raw.sparkSession
     folder = scratch_folder(spark, "replay")
     dealt = raw.withColumn("delivery", F.pmod(F.xxhash64(*RAW_TRIPS), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    write_partitions_unsorted(spark)
+    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting", compression=COMPRESSION)
     for delivery in range(deliveries):
         waiting = f"{folder}/waiting/delivery={delivery}"
         if filesystem.exists(spark, waiting):
