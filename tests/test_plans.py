@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.trips import facts_of, month_of_trips, raw_of
+from tests.trips import facts_of, month_of_trips, raw_of, trip, write_trips
+from tripmill import schemas
 from tripmill.definitions import definition
 from tripmill.model.staging import raw_of_months
 from tripmill.named_queries import named_queries
@@ -44,6 +45,24 @@ def test_surplus_copies_are_dropped_before_the_only_shuffle(spark, small_dir, pl
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+@pytest.fixture
+def one_core(spark, tmp_path):
+    """A new session that plans for one core, and 24 trip files that it reckons at 4 MB each."""
+    for number in range(24):
+        file = tmp_path / "yellow_tripdata.parquet" / f"{number}.parquet"
+        write_trips(file, [trip()], schemas.RAW_TRIPS)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
+@pytest.mark.parametrize(("own_size", "tasks"), [(None, 3), ("48m", 2)])
+def test_more_trips_make_more_tasks_and_not_larger_ones(one_core, tmp_path, own_size, tasks):
+    if own_size:
+        one_core.conf.set("spark.sql.files.maxPartitionBytes", own_size)
+    assert DataFolder(one_core, str(tmp_path)).flagged().rdd.getNumPartitions() == tasks
+
+
 def test_a_month_is_read_without_touching_the_files_of_others(spark, warehouse, plan_of):
     rows = month_of_trips("2025-01", 2) + month_of_trips("2025-02", 2)
     warehouse.append(tables.RAW_TRIPS, raw_of(spark, rows))

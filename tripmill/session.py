@@ -52,6 +52,14 @@ def write_partitions_unsorted(spark: SparkSession) -> None:
     _set_default(spark, "spark.sql.maxConcurrentOutputFileWriters", "13")
 
 
+def read_in_small_splits(spark: SparkSession) -> None:
+    """Give a task 32 MB of files instead of 128, unless the session sets a size itself.
+
+    A task sorts its trips to drop their copies, and they take twelve times their size as Parquet.
+    """
+    _set_default(spark, "spark.sql.files.maxPartitionBytes", "32m")
+
+
 def _set_default(spark: SparkSession, key: str, value: str) -> None:
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)
