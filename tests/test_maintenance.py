@@ -53,6 +53,18 @@ def test_verifying_passes_after_a_backfill_and_notices_lost_and_doubled_facts(
     assert cli.main(["verify", *storage]) == cli.REFUSED
 
 
+def test_cleaning_and_verifying_shuffle_fingerprints_in_place_of_single_trips(spark, warehouse):
+    raw = varied_trips(spark, 20_000).union(varied_trips(spark, 40))
+    warehouse.append(tables.RAW_TRIPS, raw)
+    with measured(spark) as cleaning:
+        run = monthly.MonthlyRun(warehouse, [JANUARY]).clean()
+    run.publish()
+    with measured(spark) as verifying:
+        found = dict(rows_of(verify_warehouse(warehouse), "check_name", "passed"))
+    assert all(found.values()) and len(found) == 8
+    assert max(cleaning.shuffled_bytes, verifying.shuffled_bytes) < 30 * raw.count()
+
+
 def test_a_withdrawal_leaves_what_the_other_files_alone_would_give(spark, tmp_path):
     resent = {"_source_file": "inbox/resent_2025-01.parquet", "_loaded_at": datetime(2025, 9, 1)}
     wrong = [trip(), trip(vendorid=None), trip("2025-02-01"), trip(_source_file="undated")]

@@ -19,7 +19,7 @@ from tripmill.config import DEFAULTS, Settings
 from tripmill.functions.literals import among_dates, literal_rows
 from tripmill.model import dimensions, marts, staging
 from tripmill.model.cleaning import flag_trips
-from tripmill.model.facts import enrich_stored_trips, enrich_trips, fct_trips
+from tripmill.model.facts import enrich_stored_trips, fct_trips
 from tripmill.months import as_month, month_label, month_range
 from tripmill.operators.combine import union_all
 from tripmill.plans.fact_marts import FACT_MARTS, QUALITY_MART, Mart, refresh_marts
@@ -101,7 +101,7 @@ class MonthlyRun:
             verdicts = gates.check_day_coverage(warehouse.read(tables.FLAGGED), self.passing, share)
             self._apply_gate("check_day_coverage", verdicts)
         if self.passing:
-            enriched = enrich_trips(warehouse.read(tables.FLAGGED, self.passing))
+            enriched = enrich_stored_trips(warehouse.read(tables.FLAGGED, self.passing))
             warehouse.replace_months(tables.ENRICHED, enriched, self.passing)
         self._is_cleaned = True
         return self

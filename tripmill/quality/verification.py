@@ -1,6 +1,6 @@
 """Verifying a warehouse as it is stored: each layer is counted against the one before it.
 
-Nothing is derived again from raw and nothing is written, so damage to a table shows as it is.
+Nothing is derived again from raw and no table is written, so damage to a table shows as it is.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripmill.model.cleaning import valid_trips
 from tripmill.model.dimensions import join_calendar
 from tripmill.model.staging import source_month
-from tripmill.operators.combine import union_all
+from tripmill.operators.combine import repeated_keys, union_all
 from tripmill.schemas import BUSINESS_KEY
 from tripmill.sources import tables
 from tripmill.sources.tables import MONTH
@@ -52,7 +52,7 @@ def _monthly_figures(warehouse: Warehouse) -> DataFrame:
         return rows.groupBy(F.expr(month).alias(MONTH)).agg(F.expr(figure))
 
     files = read(tables.RAW_TRIPS).groupBy("_source_file").count()
-    keys = valid_trips(read(tables.FLAGGED)).select(*BUSINESS_KEY, MONTH).distinct()
+    keys = _distinct(valid_trips(read(tables.FLAGGED)).select(*BUSINESS_KEY, MONTH))
     days = read(tables.FACTS).groupBy(MONTH, "pickup_date_key").count()
     figures = [
         per_month(files, "sum(count) AS raw_rows", source_month("_source_file")),
@@ -75,7 +75,7 @@ def _overall_figures(warehouse: Warehouse) -> DataFrame:
     read = warehouse.read
     figures = [
         read(tables.FACTS).selectExpr("count(*) AS facts"),
-        read(tables.FACTS).selectExpr("count(DISTINCT trip_sk) AS fact_keys"),
+        _distinct(read(tables.FACTS).select("trip_sk")).selectExpr("count(trip_sk) AS fact_keys"),
         read(tables.ZONE_HOURLY_DEMAND).selectExpr("sum(nb_trips) AS demand_mart_trips"),
         read(tables.RAW_ZONES).selectExpr("count(*) AS raw_zones"),
         read(tables.DIM_ZONE).selectExpr("count(*) AS dim_zones"),
@@ -83,6 +83,12 @@ def _overall_figures(warehouse: Warehouse) -> DataFrame:
     return _side_by_side(figures, "'all'")
 
 
+def _distinct(keys: DataFrame) -> DataFrame:
+    """Exactly `keys.distinct()`, but a key that occurs once is shuffled as a fingerprint only."""
+    repeated = repeated_keys(keys, keys.columns)
+    return repeated.outside(keys).union(repeated.inside(keys).distinct())
+
+
 def _side_by_side(figures: list[DataFrame], scope: str) -> DataFrame:
     """One row per scope, with the last column of each frame; 0 where a frame has nothing."""
     names = [figure.columns[-1] for figure in figures]
