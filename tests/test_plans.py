@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.trips import facts_of, month_of_trips, raw_of, trip, write_trips
-from tripmill import schemas
+from tripmill import Warehouse, schemas
 from tripmill.definitions import definition
 from tripmill.model.staging import raw_of_months
 from tripmill.named_queries import named_queries
@@ -63,6 +63,12 @@ def test_more_trips_make_more_tasks_and_not_larger_ones(one_core, tmp_path, own_
     assert DataFolder(one_core, str(tmp_path)).flagged().rdd.getNumPartitions() == tasks
 
 
+def test_a_warehouse_is_read_in_small_splits_too(one_core, tmp_path):
+    archives = {tables.RAW_TRIPS: str(tmp_path / "yellow_tripdata.parquet")}
+    warehouse = Warehouse(one_core, str(tmp_path / "warehouse"), archives=archives)
+    assert warehouse.archive(tables.RAW_TRIPS).rdd.getNumPartitions() == 3
+
+
 def test_a_month_is_read_without_touching_the_files_of_others(spark, warehouse, plan_of):
     rows = month_of_trips("2025-01", 2) + month_of_trips("2025-02", 2)
     warehouse.append(tables.RAW_TRIPS, raw_of(spark, rows))

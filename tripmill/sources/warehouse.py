@@ -23,6 +23,7 @@ from tripmill.operators.combine import union_all
 from tripmill.schemas import ddl
 from tripmill.session import (
     on_leaving_scratch_space,
+    read_in_small_splits,
     run_together,
     scratch_folder,
     write_partitions_unsorted,
@@ -65,6 +66,7 @@ class Warehouse:
         self._ready_layers: set[str] = set()
         self._ready_tables: set[Table] = set()
         self._creation_lock = threading.Lock()
+        read_in_small_splits(spark)
         write_partitions_unsorted(spark)
 
     @classmethod
