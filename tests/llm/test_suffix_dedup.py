@@ -3,13 +3,14 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import Row, bag, cluttered, documents, odd_rows, prose
 from tripmill.llm.suffix_array import SuffixSorter
-from tripmill.llm.suffix_dedup import remove_repeats
+from tripmill.llm.suffix_dedup import _Routing, remove_repeats
 
 PIECES = [b"\0", b"a", b"\xff", b"ab" * 20, b"\0" * 33, b"a" * 70]
 
@@ -61,5 +62,15 @@ def test_a_phrase_in_every_document_is_dealt_again_without_loss(spark):
     assert bag(found) == bag((row[0], row[3]) for row in every_window(rows, 50))
 
 
+def test_a_task_reports_its_load_in_one_row_per_shard():
+    texts = [np.random.default_rng(seed).bytes(1000) for seed in range(40)]
+    zeros = np.zeros(len(texts), np.int64)
+    columns = [np.arange(len(texts)), zeros, zeros.astype(np.int32), pa.array(texts)]
+    pieces = pa.record_batch(columns, ["owner", "variant", "offset", "data"])
+    loads = pa.Table.from_batches(_Routing(50, shards=4).loads(iter([pieces[:9], pieces[9:]])))
+    assert loads["shard"].to_pylist() == [0, 1, 2, 3]
+    assert sum(loads["suffixes"].to_pylist()) == 40 * 951
+
+
 def test_no_documents_repeat_nothing(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

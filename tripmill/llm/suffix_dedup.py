@@ -62,6 +62,16 @@ class _Routing:
             if not len(stretches := stretches.filter(moves_on)):
                 return
 
+    def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many `suffixes` each `shard` gets from a task's stretches, in one row per shard."""
+        totals = np.zeros(len(self.anchor_lengths) * self.shards, np.int64)
+        for batch in slices(batches, "data", _ROUTED_BYTES):
+            for stretches, shards, _ in self.deal(batch):
+                suffixes = np.diff(flat_bytes(stretches["data"])[1]) - self.window + 1
+                np.add.at(totals, shards, suffixes)
+        used = np.flatnonzero(totals)
+        yield pa.record_batch({"shard": used, "suffixes": totals[used]})
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 << 20) -> DataFrame:
     """Cut out each `min_bytes`-byte string that a document with a smaller id also has.
@@ -160,15 +170,10 @@ def _avoid_crowds(routing: _Routing, pieces: DataFrame, total_bytes: int) -> _Ro
     sample = materialize(pieces.sample(rate, seed=0))
     limit = _CROWDED_TIMES_MEAN * rate * total_bytes / routing.shards
 
-    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data", _ROUTED_BYTES):
-            for stretches, shards, _ in routing.deal(batch):
-                suffixes = np.diff(flat_bytes(stretches["data"])[1]) - routing.window + 1
-                yield pa.record_batch({"shard": shards, "suffixes": suffixes})
-
     for _ in routing.anchor_lengths[:-1]:
-        by_shard = sample.mapInArrow(loads, "shard long, suffixes int").groupBy("shard")
-        crowded = by_shard.agg(F.sum("suffixes").alias("load")).where(F.col("load") > limit)
+        loads = sample.mapInArrow(routing.loads, "shard long, suffixes long")
+        totals = loads.groupBy("shard").agg(F.sum("suffixes").alias("load"))
+        crowded = totals.where(F.col("load") > limit)
         if not len(shards := crowded.toArrow()["shard"].to_numpy()):
             break
         routing = replace(routing, crowded=(*routing.crowded, shards))
