@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import Row, bag, cluttered, documents, odd_rows, prose
+from tripmill.llm import near_dedup
 from tripmill.llm.chosen_path import NearSearch
 from tripmill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tripmill.operators.graph import connected_components
 
 
 def every_pair(rows: list[Row], width: int) -> list[tuple]:
@@ -54,6 +56,22 @@ def test_groups_equal_those_of_every_pair(spark, block_size):
     assert bag(found) == bag(every_pair(rows, 2))
 
 
+@pytest.mark.parametrize(("leaf_size", "links_each"), [(8, 1), (1000, 3)])
+def test_a_crowd_takes_a_few_links_for_each_member(spark, monkeypatch, leaf_size, links_each):
+    counts = []
+
+    def counted(links):
+        counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", counted)
+    rows = [(seed, edited(prose(1, 100), 2, seed)) for seed in range(200)]
+    search = NearSearch(shingle_words=2, leaf_size=leaf_size)
+    found = near_duplicate_groups(documents(spark, rows), search)
+    assert bag(found.select("component_id")) == {(0,): 200}
+    assert sum(counts) <= 200 * links_each
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     stay = list(dict.fromkeys(odd_rows()))
     go = [(None, prose(901, 70)), (5000, edited(prose(906, 60_000), 500, 0)), (5001, "ONE")]

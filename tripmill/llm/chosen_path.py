@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.batches import flat_bytes, lists_of, mix, ranges, run_starts, slices, whole_groups
 from tripmill.llm.shingles import SIGNATURE_LENGTH, TOKEN
-from tripmill.operators.combine import narrow_to_repeated_keys, union_all
+from tripmill.operators.combine import broadcast_if_small, narrow_to_repeated_keys, union_all
 from tripmill.session import materialize
 
 # Nodes are counted, which takes a shuffle, only after this many levels.
@@ -110,10 +110,30 @@ def first_nodes(vertices: DataFrame, search: NearSearch) -> DataFrame:
     return materialize(members.join(nodes, "node"))
 
 
-def pivot_candidates(members: DataFrame, search: NearSearch) -> DataFrame:
-    """Each member of a large node against its pivot: this links a crowd in linear time."""
+def pivot_meetings(members: DataFrame, search: NearSearch) -> DataFrame:
+    """Each `vertex` of a large node with each `pivot` that it meets, and in how many `nodes`."""
     crowd = members.where(f"size > {search.leaf_size} AND vertex != pivot")
-    return crowd.select("vertex", F.array("pivot").alias("partners"))
+    return materialize(crowd.groupBy("vertex", "pivot").agg(F.expr("count(*) AS nodes")))
+
+
+def closest_pivots(meetings: DataFrame) -> DataFrame:
+    """Each vertex against the one pivot that it meets most: this links a crowd in linear time.
+
+    A larger crowd has more pivots, so holding all members against all theirs would not be linear.
+    """
+    closest = F.expr("array(min_by(pivot, struct(-nodes, pivot))) AS partners")
+    return meetings.groupBy("vertex").agg(closest)
+
+
+def unlinked_pivots(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each vertex against those of its pivots that it is not yet connected to."""
+    pivots = meetings.select("pivot").distinct().join(labels.toDF("pivot", "pivot_label"), "pivot")
+    return materialize(
+        meetings.join(labels, "vertex")
+        .join(broadcast_if_small(materialize(pivots)), "pivot")
+        .where("label != pivot_label")
+        .select("vertex", F.array("pivot").alias("partners"))
+    )
 
 
 def leaf_candidates(

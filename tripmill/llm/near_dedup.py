@@ -9,12 +9,21 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.chosen_path import NearSearch, first_nodes, leaf_candidates, pivot_candidates
+from tripmill.llm.chosen_path import (
+    NearSearch,
+    closest_pivots,
+    first_nodes,
+    leaf_candidates,
+    pivot_meetings,
+    unlinked_pivots,
+)
 from tripmill.llm.columns import doc_id, text_key, whole_text
 from tripmill.llm.shingles import confirm_links, sketch_texts
 from tripmill.operators.graph import connected_components
 from tripmill.session import materialize
 
+_FIRST_PARTNERS = 3
+
 
 def near_duplicate_groups(docs: DataFrame, search: NearSearch = NearSearch()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, the smallest id it is connected to, and whether that is it.
@@ -76,13 +85,30 @@ def _with_winners(docs: DataFrame, search: NearSearch) -> DataFrame:
             .drop("component")
         )
 
+    def unlinked_pairs(known: DataFrame) -> DataFrame:
+        return leaf_candidates(members, vertices, known.select("vertex", "label"), search)
+
     members = first_nodes(vertices, search)
     groups = vertices.selectExpr("vertex", "vertex AS label", "n_shingles", "identity")
-    groups = relabel(pivot_candidates(members, search), groups)
-    labels = groups.select("vertex", "label")
-    groups = relabel(leaf_candidates(members, vertices, labels, search), groups)
+    if not (meetings := pivot_meetings(members, search)).isEmpty():
+        groups = relabel(closest_pivots(meetings), groups)
+        if not (others := unlinked_pivots(meetings, groups.select("vertex", "label"))).isEmpty():
+            groups = relabel(others, groups)
+    # A few links for each text connect most of a loose crowd, whose pairs grow with its square.
+    # If any text has more partners, all pairs that are still unconnected are compared afterwards.
+    few = materialize(_first_partners(unlinked_pairs(groups), _FIRST_PARTNERS + 1))
+    groups = relabel(few.withColumn("partners", F.slice("partners", 1, _FIRST_PARTNERS)), groups)
+    if not few.where(F.size("partners") > _FIRST_PARTNERS).isEmpty():
+        groups = relabel(unlinked_pairs(groups), groups)
     winners = materialize(groups.groupBy("label").agg(F.min("identity").alias("winner")))
     by_text = groups.join(winners, "label").select("identity.text_key", "n_shingles", "winner")
     return texts.join(by_text, F.expr("identity.text_key = text_key"), "left").selectExpr(
         "identity", "coalesce(n_shingles, 0) AS n_shingles", "coalesce(winner, identity) AS winner"
     )
+
+
+def _first_partners(candidates: DataFrame, count: int) -> DataFrame:
+    """Each `vertex` once, with `count` of its `partners`, or all if it has no more."""
+    merged = F.array_distinct(F.flatten(F.collect_set(F.slice("partners", 1, count))))
+    first = F.slice(F.sort_array(merged), 1, count)
+    return candidates.groupBy("vertex").agg(first.alias("partners"))

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     others take the natural order, which finishes a star around its smallest node at once.
     """
     merges = []
-    remaining = materialize(links.where("a != b").select("a", "b"))
+    remaining = materialize(links.where("a != b").select("a", "b").distinct())
     while (left := remaining.count()) or not merges:
         # The graph shrinks quickly, and a step should not have more tasks than it has work for.
         tasks = 1 + left // _LINKS_PER_TASK
