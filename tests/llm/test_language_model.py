@@ -2,16 +2,19 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import cluttered, documents, odd_rows, prose
-from tripmill.llm.language_model import Training, train_language_model
+from tripmill.llm.language_model import Training, _Lexicon, train_language_model
 from tripmill.llm.maxent import MaxEnt, Tokens
 from tripmill.llm.word_classes import WordClasses
+from tripmill.session import small_arrow_batches
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -133,3 +136,51 @@ def test_a_model_of_no_documents_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).collect() == []
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def one_document(words: np.ndarray) -> Tokens:
+    return Tokens(words, words.astype(np.uint64) + 1, np.arange(len(words)))
+
+
+def test_the_memory_for_learning_does_not_grow_with_the_text():
+    model = MaxEnt.untrained(Training().contexts, WordClasses.by_mass(np.ones(16)), hash_bits=8)
+    short, long = (one_document(np.arange(size) % 16) for size in (20_000, 400_000))
+    needed = peak_bytes(lambda: model.learn(short, 0.1))
+    assert peak_bytes(lambda: model.learn(long, 0.1)) < 1.5 * needed
+
+
+def test_a_task_makes_no_copy_of_the_frequent_entries():
+    entries = pa.array([b"word%d" % rank for rank in range(200_000)])
+    lexicon = _Lexicon(entries, np.zeros(len(entries) + 1), np.ones(len(entries) + 1))
+    batches = [pa.record_batch({"text": ["word199999 other WORD7"]})]
+    [(_, _, ranks, _)] = lexicon.read(batches)
+    assert ranks.tolist() == [199_999, 200_000, 7, 200_000]
+    assert peak_bytes(lambda: list(lexicon.read(batches))) < entries.nbytes
+
+
+def test_a_context_counts_the_same_anywhere_in_a_long_document():
+    draw = np.random.default_rng(0)
+    model = MaxEnt.untrained(Training().contexts, WordClasses.by_mass(np.ones(500)), hash_bits=8)
+    model.weights[:] = draw.normal(size=model.weights.shape)
+    words = draw.integers(500, size=10_000)
+    whole, later = (model.log10_chances(one_document(part)) for part in (words, words[1000:]))
+    assert whole[1003:] == pytest.approx(later[3:])
+
+
+def test_texts_reach_python_in_small_batches_and_the_session_is_left_as_it_was(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(2000, numPartitions=1).selectExpr("lpad(id, 10000, 'a') AS text")
+    with small_arrow_batches(spark):
+        assert max(size for (size,) in texts.mapInArrow(sizes, "size long").collect()) < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None

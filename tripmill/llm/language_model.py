@@ -12,7 +12,8 @@ gradient steps over its own documents, and Spark adds up the tasks' changes.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import partial
+from itertools import repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tripmill.llm.columns import doc_id, whole_text
 from tripmill.llm.maxent import MaxEnt, Tokens
 from tripmill.llm.vocabulary import FREQUENT_ENTRIES, add_rare_entries, frequent_entries
 from tripmill.llm.word_classes import FANOUT, WordClasses
-from tripmill.session import materialize
+from tripmill.session import materialize, small_arrow_batches
 
 # No word is empty, so the empty entry can stand for the end of a document.
 _END = b""
@@ -70,18 +71,20 @@ class _Lexicon:
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of documents with their `Words`, the rank of each token, and their `Tokens`."""
-        rank_of: dict[bytes, int] = {}
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            rank_of = rank_of or {entry: rank for rank, entry in enumerate(as_list(self.entries))}
             words, rare = _tokenize(batch["text"]), len(self.entries)
-            distinct = as_list(words.distinct)
-            ranks = np.fromiter(map(rank_of.get, distinct, repeat(rare)), np.int32)
-            hashes = _hashes(distinct)
+            ranks, hashes = self._ranks(words.distinct), _hashes(as_list(words.distinct))
             hashed = rare + hashes % (len(self.shares) - rare)
             outcomes = np.where(ranks < rare, ranks, hashed).astype(np.uint32)[words.codes]
             tokens = Tokens(outcomes, hashes.view(np.uint64)[words.codes], ranges(0, words.counts))
             yield batch, words, ranks[words.codes], tokens
 
+    def _ranks(self, distinct: pa.BinaryArray) -> np.ndarray:
+        places = pc.index_in(self.entries, value_set=distinct)
+        ranks = np.full(len(distinct), len(self.entries), np.int32)
+        ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        return ranks
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -103,8 +106,7 @@ class LanguageModel:
         lexicon, maxent = self.lexicon, docs.sparkSession.sparkContext.broadcast(self.maxent)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for read in lexicon.read(batches):
-                yield _tally(lexicon, maxent.value, *read)
+            return starmap(partial(_tally, lexicon, maxent.value), lexicon.read(batches))
 
         tallies = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(
             tally,
@@ -114,7 +116,9 @@ class LanguageModel:
         values = {"n_known": F.lit(1), "log_counts": F.log10(F.col("occurrences") + 1)}
         log_mass = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("log_counts") - F.col("n_tokens") * log_mass
-        return add_rare_entries(tallies, self.vocabulary, values).select(
+        with small_arrow_batches(docs.sparkSession):
+            sums = add_rare_entries(tallies, self.vocabulary, values)
+        return sums.select(
             "doc_id",
             "n_tokens",
             "n_known",
@@ -148,7 +152,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     tasks = max(cores, tokens // max(training.waves * model.weights.size, 1))
     for wave in range(training.waves):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.waves)) == wave)
-        _learn_wave(model, lexicon, own.coalesce(tasks), training.learning_rate)
+        with small_arrow_batches(docs.sparkSession):
+            _learn_wave(model, lexicon, own.coalesce(tasks), training.learning_rate)
     return LanguageModel(vocabulary, tokens, distinct, lexicon, model)
 
 

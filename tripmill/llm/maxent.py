@@ -15,6 +15,9 @@ from tripmill.llm.batches import mix
 from tripmill.llm.word_classes import FANOUT, Choices, WordClasses
 
 _BATCH_TOKENS = 4096
+# A batch is worked through in parts that stay in the processor's cache; that changes no result.
+_CACHED_ROWS = 4096
+_PAIR_CELLS = np.arange(_CACHED_ROWS * FANOUT // 2).reshape(_CACHED_ROWS, -1)
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _WHOLE_ROW = np.dtype((np.void, 4 * FANOUT))
 # Keeps every sum of weights within the range of a 32-bit exponential.
@@ -44,85 +47,131 @@ class MaxEnt:
     ) -> "MaxEnt":
         """A model with 2 ** `hash_bits` rows for each kind of context."""
         rows = len(contexts) << hash_bits
-        weights = np.zeros((rows, FANOUT), np.float32)
-        return cls(contexts, classes, weights, np.ones(rows, np.float32))
+        return cls(contexts, classes, _zero_rows(rows), np.ones(rows, np.float32))
 
     def copy(self) -> "MaxEnt":
         """A model that can learn without changing this one."""
-        weights, squared_gradients = self.weights.copy(), self.squared_gradients.copy()
+        weights, squared_gradients = _aligned(self.weights), self.squared_gradients.copy()
         return replace(self, weights=weights, squared_gradients=squared_gradients)
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, weights=_aligned(state["weights"]))
+
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token's word, given the tokens before it."""
-        logs = [np.empty(0)]
-        for _, choices, chances in self._predict(tokens):
-            steps = np.log10(chances[np.arange(len(chances)), choices.members], dtype=np.float64)
-            logs.append(np.bincount(choices.places, steps))
-        return np.concatenate(logs)
+        logs = np.empty(len(tokens.words))
+        for batch, rows, choices in self._batches(tokens):
+            chances = self._predict(rows, choices.classes).take(_cells_of(choices.members))
+            logs[batch] = np.bincount(choices.places, np.log10(chances, dtype=np.float64))
+        return logs
 
     def learn(self, tokens: Tokens, rate: float) -> None:
         """Take an AdaGrad step for each batch of `tokens`, on the rows that the batch uses."""
-        scratch = np.empty(len(self.weights), np.int32)
-        for rows, choices, errors in self._predict(tokens):
-            errors[np.arange(len(errors)), choices.members] -= 1
-            for own in rows:
-                self._step(*_sum_by_row(errors, own, scratch), rate)
-
-    def _step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        limit = _MAX_LOGIT / len(self.contexts)
-        squares = self.squared_gradients.take(rows)
+        for _, rows, choices in self._batches(tokens):
+            errors = self._predict(rows, choices.classes)
+            errors.ravel()[_cells_of(choices.members)] -= 1
+            for context, own in enumerate(rows):
+                for distinct, gradients in _sums_by_row(errors, own):
+                    self._step(context, distinct, gradients, rate)
+
+    @property
+    def _tables(self) -> np.ndarray:
+        return self.weights.reshape(len(self.contexts), -1, FANOUT)
+
+    def _step(self, context: int, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        table, limit = self._tables[context], _MAX_LOGIT / len(self.contexts)
+        squared_gradients = self.squared_gradients.reshape(len(self.contexts), -1)[context]
+        squares = squared_gradients.take(rows)
         squares += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
-        self.squared_gradients[rows] = squares
-        gradients *= (rate / np.sqrt(squares))[:, None]
-        weights = self.weights.take(rows, axis=0)
+        squared_gradients[rows] = squares
+        gradients *= _spread(rate / np.sqrt(squares))
+        weights = table.take(rows, axis=0)
         weights -= gradients
         weights.clip(-limit, limit, out=weights)
-        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW))
+        table.view(_WHOLE_ROW).ravel()[rows] = weights.view(_WHOLE_ROW).ravel()
 
-    def _predict(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, Choices, np.ndarray]]:
-        """Per batch of tokens: each context's rows of weights, the choices, and their softmax."""
-        table_rows = len(self.weights) // len(self.contexts)
-        tables = table_rows * np.arange(len(self.contexts))[:, None]
-        hashes = np.array([_hash_context(tokens, context) for context in self.contexts])
+    def _batches(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, Choices]]:
+        """Per batch of tokens: where it lies, each context's rows in its table, and the choices."""
+        shift = 65 - self._tables.shape[1].bit_length()
+        reach = max(max(context, default=0) for context in self.contexts)
         # Each class hashes in its own way: two contexts that collide in one are apart in others.
         multipliers = mix(np.arange(1, len(self.classes.shares) + 1, dtype=np.uint64)) | 1
-        for first in range(0, len(tokens.words), _BATCH_TOKENS):
-            batch = slice(first, first + _BATCH_TOKENS)
+        for batch in _parts(len(tokens.words), _BATCH_TOKENS):
+            lead = min(batch.start, reach)
+            near = Tokens(*(column[batch.start - lead : batch.stop] for column in tokens))
+            hashes = np.array([_hash_context(near, context)[lead:] for context in self.contexts])
             choices = self.classes.choices(tokens.words[batch])
-            offsets = hashes.take(first + choices.places, axis=1)
-            offsets *= multipliers.take(choices.classes)
-            offsets >>= 65 - table_rows.bit_length()
-            rows = tables + offsets.view(np.int64)
-            chances = self.weights.take(rows[0], axis=0)
-            for more in rows[1:]:
-                chances += self.weights.take(more, axis=0)
-            np.exp(chances, out=chances)
-            chances *= self.classes.shares.take(choices.classes, axis=0)
-            chances /= np.einsum("ij->i", chances)[:, None]
-            yield rows, choices, chances
+            rows = hashes.take(choices.places, axis=1)
+            rows *= multipliers.take(choices.classes)
+            rows >>= shift
+            yield batch, rows.view(np.int64), choices
+
+    def _predict(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The softmax over the members of each of `classes`, under its `rows` of weights."""
+        chances, tables = np.empty((len(classes), FANOUT), np.float32), self._tables
+        for part in _parts(len(classes), _CACHED_ROWS):
+            odds = tables[0].take(rows[0, part], axis=0)
+            for table, more in zip(tables[1:], rows[1:, part]):
+                odds += table.take(more, axis=0)
+            np.exp(odds, out=odds)
+            odds *= self.classes.shares.take(classes[part], axis=0)
+            np.divide(odds, _spread(np.einsum("ij->i", odds)), out=chances[part])
+        return chances
+
+
+def _zero_rows(count: int) -> np.ndarray:
+    """Rows that each fill one cache line. Where numpy puts them, each would straddle two."""
+    size = _WHOLE_ROW.itemsize
+    space = np.zeros((count + 1) * size, np.uint8)
+    start = -space.ctypes.data % size
+    return space[start : start + count * size].view(np.float32).reshape(count, FANOUT)
+
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    rows = _zero_rows(len(weights))
+    rows[:] = weights
+    return rows
+
+
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
+def _spread(values: np.ndarray) -> np.ndarray:
+    """A whole row of each value. Broadcasting over such short rows is slower."""
+    return values.repeat(FANOUT).reshape(-1, FANOUT)
+
+
+def _cells_of(members: np.ndarray) -> np.ndarray:
+    """Where each row's member lies if the rows are put end to end."""
+    return np.arange(0, FANOUT * len(members), FANOUT) + members
 
 
 def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
     """A hash, good in its high bits, at each token. Before a document's start stands the id 0."""
     hashes = np.ones(len(tokens.words), np.uint64)
     for distance in context:
-        hashes += np.roll(tokens.context_ids, distance) * (tokens.places >= distance)
+        later = hashes[distance:]
+        later += tokens.context_ids[: len(later)] * (tokens.places[distance:] >= distance)
         hashes *= _ODD_MULTIPLIER
     return hashes
 
 
-def _sum_by_row(
-    errors: np.ndarray, rows: np.ndarray, scratch: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `rows` and the sum of each one's errors. `scratch` has a cell for every row."""
-    places = np.arange(len(rows), dtype=np.int32)
-    scratch[rows] = places
-    is_kept = scratch.take(rows) == places
-    kept, repeats = np.flatnonzero(is_kept), np.flatnonzero(~is_kept)
-    distinct, sums = rows.take(kept), errors.take(kept, axis=0)
-    scratch[distinct] = places[: len(kept)]
-    # As complex numbers, two columns are added at once.
-    cells = scratch.take(rows.take(repeats))[:, None] * (FANOUT // 2) + np.arange(FANOUT // 2)
-    more = errors.take(repeats, axis=0)
-    np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), more.view(np.complex64).ravel())
-    return distinct, sums
+def _sums_by_row(errors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In ascending parts: the distinct `rows`, and the sum of each one's errors."""
+    bits = len(rows).bit_length()
+    keys = rows << bits | np.arange(len(rows))
+    keys.sort()
+    rows, places = keys >> bits, keys & ((1 << bits) - 1)
+    is_last = np.ones(len(rows), bool)
+    is_last[:-1] = rows[1:] != rows[:-1]
+    lasts, repeats = np.flatnonzero(is_last), np.flatnonzero(~is_last)
+    distinct, kept, repeated = rows.take(lasts), places.take(lasts), places.take(repeats)
+    targets = repeats - np.arange(len(repeats))
+    for part in _parts(len(distinct), _CACHED_ROWS):
+        own = slice(*targets.searchsorted((part.start, part.stop)))
+        sums, more = errors.take(kept[part], axis=0), errors.take(repeated[own], axis=0)
+        # As complex numbers, two columns are added at once.
+        cells = _PAIR_CELLS.take(targets[own] - part.start, axis=0)
+        np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), more.view(np.complex64).ravel())
+        yield distinct[part], sums

@@ -57,12 +57,13 @@ class WordClasses:
 
     def choices(self, words: np.ndarray) -> Choices:
         """All choices that lead to `words`: first those in the top class, in order."""
-        tops, levels = self.word_seats[words], []
+        tops, levels = self.word_seats.take(words), []
         places = np.flatnonzero(tops >= FANOUT)
         while len(places):
-            seats = tops[places]
+            seats = tops.take(places)
             levels.append((places, seats))
-            tops[places] = above = self.class_seats[seats // FANOUT]
-            places = places[above >= FANOUT]
+            tops[places] = above = self.class_seats.take(seats // FANOUT)
+            places = places.compress(above >= FANOUT)
         places, seats = map(np.concatenate, zip((np.arange(len(words)), tops), *levels))
-        return Choices(places, seats // FANOUT, seats % FANOUT)
+        classes = (seats // FANOUT).astype(np.intp)
+        return Choices(places, classes, seats - FANOUT * classes)

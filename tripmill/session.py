@@ -60,6 +60,20 @@ def read_in_small_splits(spark: SparkSession) -> None:
     _set_default(spark, "spark.sql.files.maxPartitionBytes", "32m")
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Inside, hand rows to Python 4 MB at a time, unless the session sets a size itself.
+
+    Every running task holds a batch several times over, outside the executor's heap.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with ExitStack() as changed:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, "4m")
+            changed.callback(spark.conf.unset, key)
+        yield
+
+
 def _set_default(spark: SparkSession, key: str, value: str) -> None:
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)
