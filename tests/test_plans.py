@@ -69,6 +69,48 @@ def test_a_warehouse_is_read_in_small_splits_too(one_core, tmp_path):
     assert warehouse.archive(tables.RAW_TRIPS).rdd.getNumPartitions() == 3
 
 
+@pytest.fixture
+def heavy_trips(one_core, tmp_path, monkeypatch) -> str:
+    """The folder of those 24 trip files, each of which now fills a shuffle partition."""
+    folder = tmp_path / "yellow_tripdata.parquet"
+    size = (folder / "0.parquet").stat().st_size
+    monkeypatch.setattr("tripmill.session._STORED_BYTES_PER_PARTITION", size)
+    return str(folder)
+
+
+def shuffle_width(plan: str) -> int:
+    return min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan)))
+
+
+@pytest.mark.parametrize(
+    ("settings", "width"),
+    [
+        ({}, 24),
+        ({"spark.sql.shuffle.partitions": 50}, 50),
+        ({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 5}, 5),
+    ],
+)
+def test_more_trips_are_shuffled_to_more_tasks(
+    one_core, heavy_trips, tmp_path, plan_of, settings, width
+):
+    for key, value in settings.items():
+        one_core.conf.set(key, value)
+    assert shuffle_width(plan_of(named_queries()["enrich_trips"](one_core, str(tmp_path)))) == width
+
+
+def test_a_large_archive_widens_shuffles_too(one_core, heavy_trips, tmp_path, plan_of):
+    archives = {tables.RAW_TRIPS: heavy_trips}
+    warehouse = Warehouse(one_core, str(tmp_path / "warehouse"), archives=archives)
+    assert shuffle_width(plan_of(warehouse.archive(tables.RAW_TRIPS).distinct())) == 24
+
+
+def test_a_small_table_does_not_narrow_shuffles_again(one_core, heavy_trips, tmp_path, plan_of):
+    facts = DataFolder(one_core, str(tmp_path)).facts()
+    write_trips(tmp_path / "few" / "yellow_tripdata.parquet", [trip()], schemas.RAW_TRIPS)
+    DataFolder(one_core, str(tmp_path / "few"))
+    assert shuffle_width(plan_of(facts)) == 24
+
+
 def test_a_month_is_read_without_touching_the_files_of_others(spark, warehouse, plan_of):
     rows = month_of_trips("2025-01", 2) + month_of_trips("2025-02", 2)
     warehouse.append(tables.RAW_TRIPS, raw_of(spark, rows))

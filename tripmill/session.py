@@ -1,5 +1,6 @@
 """Session set-up, shared scratch storage and concurrent Spark actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_STORED_BYTES_PER_PARTITION = 16 << 20
 
 T = TypeVar("T")
 
@@ -60,6 +62,24 @@ def read_in_small_splits(spark: SparkSession) -> None:
     _set_default(spark, "spark.sql.files.maxPartitionBytes", "32m")
 
 
+def widen_shuffles_for(spark: SparkSession, path: str) -> None:
+    """Start shuffles with at least one partition for every 16 MB that is stored at `path`.
+
+    At a fixed width, what a task sorts or groups after a shuffle grows with the table. Adaptive
+    execution merges the partitions of small shuffles again. The width is never lowered, and a
+    session that names its own initial number of partitions keeps that.
+    """
+    key, note = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "tripmill.shuffleWidth"
+    earlier = spark.conf.get(key, None)
+    if earlier not in (None, spark.conf.get(note, None)) or not filesystem.exists(spark, path):
+        return
+    needed = math.ceil(filesystem.size_in_bytes(spark, path) / _STORED_BYTES_PER_PARTITION)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if earlier or needed > usual:
+        for name in (note, key):
+            spark.conf.set(name, max(needed, usual, int(earlier or 0)))
+
+
 @contextmanager
 def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """Inside, hand rows to Python 4 MB at a time, unless the session sets a size itself.

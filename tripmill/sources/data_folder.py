@@ -9,7 +9,7 @@ from tripmill.model.cleaning import flag_trips
 from tripmill.model.dimensions import dim_zone
 from tripmill.model.facts import facts_from_raw
 from tripmill.model.staging import raw_of_months, stage_trips, stage_zones
-from tripmill.session import read_in_small_splits
+from tripmill.session import read_in_small_splits, widen_shuffles_for
 from tripmill.sources import tables
 from tripmill.sources.files import Inbox
 from tripmill.sources.warehouse import Warehouse
@@ -33,6 +33,7 @@ class DataFolder:
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
         read_in_small_splits(spark)
+        widen_shuffles_for(spark, self.path(tables.RAW_TRIPS.name))
 
     def path(self, name: str) -> str:
         """Where the table `name` is stored."""

@@ -26,6 +26,7 @@ from tripmill.session import (
     read_in_small_splits,
     run_together,
     scratch_folder,
+    widen_shuffles_for,
     write_partitions_unsorted,
 )
 from tripmill.sources import filesystem
@@ -127,6 +128,7 @@ class Warehouse:
     def archive(self, table: Table) -> DataFrame | None:
         """The archived part of the table, if it has one."""
         if table in self._archive_paths and table not in self._archives:
+            widen_shuffles_for(self.spark, self._archive_paths[table])
             archived = self.spark.read.parquet(self._archive_paths[table])
             self._archives[table] = archived.selectExpr(*table.schema)
         return self._archives.get(table)
