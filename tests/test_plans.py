@@ -16,6 +16,7 @@ from tripmill.quality import gates
 from tripmill.session import cut_lineage
 from tripmill.sources import tables
 from tripmill.sources.data_folder import DataFolder
+from tripmill.streaming.arrivals import read_raw_stream
 
 
 @pytest.fixture
@@ -111,6 +112,11 @@ def test_a_small_table_does_not_narrow_shuffles_again(one_core, heavy_trips, tmp
     assert shuffle_width(plan_of(facts)) == 24
 
 
+def test_a_stream_with_many_trips_waiting_shuffles_to_more_tasks(one_core, heavy_trips, plan_of):
+    read_raw_stream(one_core, heavy_trips)
+    assert shuffle_width(plan_of(one_core.read.parquet(heavy_trips).distinct())) == 24
+
+
 def test_a_month_is_read_without_touching_the_files_of_others(spark, warehouse, plan_of):
     rows = month_of_trips("2025-01", 2) + month_of_trips("2025-02", 2)
     warehouse.append(tables.RAW_TRIPS, raw_of(spark, rows))

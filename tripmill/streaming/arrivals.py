@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.schemas import RAW_TRIPS, TRIP_FILE, ddl
-from tripmill.session import scratch_folder, write_partitions_unsorted
+from tripmill.session import scratch_folder, widen_shuffles_for, write_partitions_unsorted
 from tripmill.sources import filesystem
 from tripmill.sources.warehouse import COMPRESSION, Warehouse
 
@@ -38,6 +38,7 @@ def read_raw_stream(spark: SparkSession, folder: str, max_batch_bytes: int = 64
     schema = StructType.fromDDL(ddl(RAW_TRIPS))
     for name, (absent, _) in _LINEAGE.items():
         schema[name].metadata = {"EXISTS_DEFAULT": absent}
+    widen_shuffles_for(spark, folder)
     rows = spark.readStream.schema(schema).options(**options).parquet(folder)
     lineage = (
         f"if({name} = {absent}, {from_file}, {name}) AS {name}"
