@@ -5,15 +5,17 @@ import random
 import tracemalloc
 from collections import Counter
 from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpus import cluttered, documents, odd_rows, prose
 from tripmill.llm.language_model import Training, _Lexicon, train_language_model
 from tripmill.llm.maxent import MaxEnt, Tokens
-from tripmill.llm.word_classes import WordClasses
+from tripmill.llm.word_classes import FANOUT, WordClasses
 from tripmill.session import small_arrow_batches
 
 
@@ -184,3 +186,54 @@ def test_texts_reach_python_in_small_batches_and_the_session_is_left_as_it_was(s
     with small_arrow_batches(spark):
         assert max(size for (size,) in texts.mapInArrow(sizes, "size long").collect()) < 5 << 20
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_only_rare_words_are_hashed_while_reading(monkeypatch):
+    entries = pa.array([b"", *(b"word%d" % rank for rank in range(1, 50_000))])
+    lexicon = _Lexicon(entries, np.zeros(len(entries) + 1), np.ones(len(entries) + 1))
+    hashed, digest = [], xxhash.xxh64_intdigest
+
+    def noting(entry: bytes, seed: int) -> int:
+        hashed.append(entry)
+        return digest(entry, seed)
+
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", noting)
+    texts = ["\t word49999 other\n\nWORD7 ", "", " \r", "other word49999"]
+    [(_, _, ranks, tokens)] = lexicon.read([pa.record_batch({"text": texts})])
+    expected = [b"word49999", b"other", b"word7", b"", b"", b"", b"other", b"word49999", b""]
+    assert ranks.tolist() == [49_999, 50_000, 7, 0, 0, 0, 50_000, 49_999, 0]
+    assert tokens.context_ids.tolist() == [digest(entry, 42) for entry in expected]
+    assert hashed == [b"other"]
+
+
+@pytest.mark.parametrize("hash_bits, rate", [(4, 0.1), (16, 0.1), (16, 20.0)])
+def test_a_batch_is_one_plain_adagrad_step(hash_bits, rate):
+    draw = np.random.default_rng(0)
+    model = MaxEnt.untrained(Training().contexts, WordClasses.by_mass(np.ones(3000)), hash_bits)
+    model.weights[:] = draw.normal(size=model.weights.shape)
+    tokens = one_document(draw.zipf(1.2, 4000) % 3000)
+    [(_, rows, choices)] = model._batches(tokens)
+
+    odds = np.exp(model.weights[rows].sum(axis=0, dtype=float))
+    odds *= model.classes.shares[choices.classes]
+    errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(FANOUT)[choices.members]
+    gradients = np.zeros(model.weights.shape)
+    for own in rows:
+        np.add.at(gradients, own, errors)
+    squares = 1 + np.mean(gradients**2, axis=1)
+    weights = np.clip(model.weights - rate * gradients / np.sqrt(squares)[:, None], -10, 10)
+
+    model.learn(tokens, rate)
+    np.testing.assert_allclose(model.squared_gradients, squares, rtol=1e-4)
+    np.testing.assert_allclose(model.weights, weights, atol=1e-4 * rate)
+
+
+def test_the_changes_of_a_wave_do_not_stay_on_disk(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {file for top in folders for file in Path(top.getPath()).rglob("shuffle_*.data")}
+
+    earlier = shuffle_files()
+    model = train_language_model(documents(spark, enumerate(common_words())))
+    left = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert left < model.maxent.weights.nbytes

@@ -11,7 +11,7 @@ gradient steps over its own documents, and Spark adds up the tasks' changes.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import repeat, starmap
 
@@ -23,17 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.batches import Words, as_list, lists_of, ranges, slices, split_words
+from tripmill.llm.batches import Words, as_list, lists_of, ranges, slices
 from tripmill.llm.columns import doc_id, whole_text
-from tripmill.llm.maxent import MaxEnt, Tokens
+from tripmill.llm.maxent import MaxEnt, Scorer, Tokens
 from tripmill.llm.vocabulary import FREQUENT_ENTRIES, add_rare_entries, frequent_entries
 from tripmill.llm.word_classes import FANOUT, WordClasses
 from tripmill.session import materialize, small_arrow_batches
 
-# No word is empty, so the empty entry can stand for the end of a document.
-_END = b""
-# Each distinct word of a slice is looked up once, so larger slices save work.
+# Each slice sets up a hash table of entries, so larger slices save work.
 _SLICE_BYTES = 6 << 20
+_COMMON_ENTRIES = 1 << 15
 _BLOCK_ROWS = 2048
 _FAN_IN = 128
 _MIN_HASH_BITS = 15
@@ -58,7 +57,7 @@ class Training:
     frequent: int = FREQUENT_ENTRIES
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Lexicon:
     """The frequent entries by rank. `log_counts` ends with one more element, for all other entries.
 
@@ -68,21 +67,41 @@ class _Lexicon:
     entries: pa.BinaryArray
     log_counts: np.ndarray
     shares: np.ndarray
+    hashes: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.hashes = np.r_[_hashes(self.entries), 0]
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Slices of documents with their `Words`, the rank of each token, and their `Tokens`."""
+        """Slices of documents with their rare `Words`, each token's rank, and their `Tokens`."""
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            words, rare = _tokenize(batch["text"]), len(self.entries)
-            ranks, hashes = self._ranks(words.distinct), _hashes(as_list(words.distinct))
-            hashed = rare + hashes % (len(self.shares) - rare)
-            outcomes = np.where(ranks < rare, ranks, hashed).astype(np.uint32)[words.codes]
-            tokens = Tokens(outcomes, hashes.view(np.uint64)[words.codes], ranges(0, words.counts))
-            yield batch, words, ranks[words.codes], tokens
-
-    def _ranks(self, distinct: pa.BinaryArray) -> np.ndarray:
-        places = pc.index_in(self.entries, value_set=distinct)
-        ranks = np.full(len(distinct), len(self.entries), np.int32)
-        ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+            yield batch, *self._look_up(*_tokenize(batch["text"]))
+
+    def _look_up(self, entries: pa.BinaryArray, counts: np.ndarray) -> tuple:
+        named, ranks = len(self.entries), self._ranks(entries)
+        places = np.flatnonzero(ranks == named)
+        encoded = entries.take(places).dictionary_encode()
+        rare_counts = np.diff(places.searchsorted(np.cumsum(counts)), prepend=0)
+        rare = Words(encoded.dictionary, encoded.indices.to_numpy(), rare_counts)
+        outcomes, hashes = ranks.astype(np.uint32), self.hashes[ranks]
+        hashes[places] = rare_hashes = _hashes(rare.distinct)[rare.codes]
+        outcomes[places] = named + rare_hashes % (len(self.shares) - named)
+        return rare, ranks, Tokens(outcomes, hashes.view(np.uint64), ranges(0, counts))
+
+    def _ranks(self, entries: pa.BinaryArray) -> np.ndarray:
+        """Most tokens are among a few common entries; the other entries are sought among the rest.
+
+        That takes two small hash tables, which are quicker to set up than one of all entries.
+        """
+        named, common = len(self.entries), self.entries[:_COMMON_ENTRIES]
+        ranks = np.array(pc.index_in(entries, value_set=common).fill_null(named))
+        places = np.flatnonzero(ranks == named)
+        rest = entries.take(places)
+        sought = pa.chunked_array([rest, self.entries[len(common) :]])
+        firsts = pc.index_in(sought, value_set=rest).fill_null(len(rest)).to_numpy()
+        found = np.full(len(rest) + 1, named, np.int32)
+        found[firsts[len(rest) :]] = np.arange(len(common), named, dtype=np.int32)
+        ranks[places] = found[firsts[: len(rest)]]
         return ranks
 
 
@@ -103,10 +122,11 @@ class LanguageModel:
         unigrams. A null or empty text is its end token alone. Null ids and repeated rows each get
         their own row. Other columns are ignored.
         """
-        lexicon, maxent = self.lexicon, docs.sparkSession.sparkContext.broadcast(self.maxent)
+        lexicon = self.lexicon
+        scorer = docs.sparkSession.sparkContext.broadcast(self.maxent.scorer())
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return starmap(partial(_tally, lexicon, maxent.value), lexicon.read(batches))
+            return starmap(partial(_tally, lexicon, scorer.value), lexicon.read(batches))
 
         tallies = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(
             tally,
@@ -162,22 +182,26 @@ def _hash_bits(tokens: int) -> int:
     return max(round(math.log2(32 * math.sqrt(tokens + 1))), _MIN_HASH_BITS)
 
 
-def _hashes(entries: list[bytes]) -> np.ndarray:
+def _hashes(entries: pa.BinaryArray) -> np.ndarray:
     """What Spark's `xxhash64` gives for each entry."""
-    digests = map(xxhash.xxh64_intdigest, entries, repeat(_SEED))
+    digests = map(xxhash.xxh64_intdigest, as_list(entries), repeat(_SEED))
     return np.fromiter(digests, np.uint64, len(entries)).view(np.int64)
 
 
-def _tokenize(texts: pa.StringArray) -> Words:
-    words = split_words(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
-    return Words(pa.concat_arrays([words.distinct, pa.array([_END])]), codes, words.counts + 1)
+def _tokenize(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The tokens of all texts in a row, and their number in each text.
+
+    No word is empty, so the empty piece behind a closing blank can stand for a document's end.
+    """
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
+    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+    return tokens.flatten().cast(pa.binary()), tokens.value_lengths().to_numpy().astype(np.int64)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
-        words = _tokenize(batch["text"])
-        yield pa.record_batch({"entry": words.distinct, "occurrences": np.bincount(words.codes)})
+        counted = _tokenize(batch["text"])[0].value_counts()
+        yield pa.record_batch(counted.flatten(), names=["entry", "occurrences"])
 
 
 def _lexicon(vocabulary: DataFrame, frequent: pa.Table, rare: int) -> _Lexicon:
@@ -190,7 +214,7 @@ def _lexicon(vocabulary: DataFrame, frequent: pa.Table, rare: int) -> _Lexicon:
     )
     entries, masses = frequent["entry"].combine_chunks(), frequent["occurrences"].to_numpy() + 1
     hashed = np.bincount(sums["outcome"].to_numpy(), sums["mass"].to_numpy(), size)
-    named = np.bincount(_hashes(as_list(entries)) % size, masses, size)
+    named = np.bincount(_hashes(entries) % size, masses, size)
     outcomes = np.r_[masses, hashed - named + 1 / size]
     return _Lexicon(entries, np.r_[np.log10(masses), 0], outcomes / outcomes.sum())
 
@@ -223,37 +247,41 @@ def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float)
         merged *= _FAN_IN
         teams = changes.groupBy("block", F.expr(f"task div {merged}"))
         changes = teams.applyInArrow(add_up, changes.schema)
-    for block, _, sums in changes.toLocalIterator(prefetchPartitions=True):
+    totals = changes.rdd
+    for block, _, sums in totals.toLocalIterator(prefetchPartitions=True):
         rows = slice(block, block + _BLOCK_ROWS)
         total = np.frombuffer(sums, np.float32).reshape(-1, FANOUT + 2)
         seen, learners = total[:, FANOUT], total[:, FANOUT + 1]
         model.weights[rows] += total[:, :FANOUT] / np.where(seen > 0, seen, 1)[:, None]
         model.squared_gradients[rows] += seen / np.maximum(learners, 1)
+    # The tasks' changes would otherwise stay on disk until some later garbage collection.
+    totals.cleanShuffleDependencies(blocking=True)
     shared.destroy()
 
 
 def _tally(
     lexicon: _Lexicon,
-    model: MaxEnt,
+    scorer: Scorer,
     batch: pa.RecordBatch,
-    words: Words,
+    rare: Words,
     ranks: np.ndarray,
     tokens: Tokens,
 ) -> pa.RecordBatch:
     """Each document's sums over its frequent tokens, and the model's lift over the unigrams."""
-    firsts, is_rare = np.cumsum(words.counts) - words.counts, ranks == len(lexicon.entries)
-    lifts = model.log10_chances(tokens) - np.log10(lexicon.shares)[tokens.words]
-    rare_in = np.repeat(np.arange(len(batch)), words.counts)[is_rare]
-    pairs, frequencies = np.unique(rare_in << 32 | words.codes[is_rare], return_counts=True)
+    firsts = np.flatnonzero(tokens.places == 0)
+    counts = np.diff(firsts, append=len(ranks))
+    lifts = scorer.log10_chances(tokens) - np.log10(lexicon.shares)[tokens.words]
+    rare_in = np.repeat(np.arange(len(batch)), rare.counts)
+    pairs, frequencies = np.unique(rare_in << 32 | rare.codes, return_counts=True)
     per_document = np.bincount(pairs >> 32, minlength=len(batch))
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_tokens": words.counts,
-            "n_known": words.counts - np.bincount(rare_in, minlength=len(batch)),
+            "n_tokens": counts,
+            "n_known": counts - rare.counts,
             "log_counts": np.add.reduceat(lexicon.log_counts[ranks], firsts),
             "lift": np.add.reduceat(lifts, firsts),
-            "rare_entries": lists_of(words.distinct.take(pairs & 0xFFFFFFFF), per_document),
+            "rare_entries": lists_of(rare.distinct.take(pairs & 0xFFFFFFFF), per_document),
             "rare_frequencies": lists_of(frequencies, per_document),
         }
     )

@@ -15,9 +15,10 @@ from tripmill.llm.batches import mix
 from tripmill.llm.word_classes import FANOUT, Choices, WordClasses
 
 _BATCH_TOKENS = 4096
+_SCORED_TOKENS = 8192
 # A batch is worked through in parts that stay in the processor's cache; that changes no result.
-_CACHED_ROWS = 4096
-_PAIR_CELLS = np.arange(_CACHED_ROWS * FANOUT // 2).reshape(_CACHED_ROWS, -1)
+_CACHED_CHOICES = 4096
+_ONES = np.ones(FANOUT, np.float32)
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _WHOLE_ROW = np.dtype((np.void, 4 * FANOUT))
 # Keeps every sum of weights within the range of a 32-bit exponential.
@@ -33,12 +34,58 @@ class Tokens(NamedTuple):
 
 
 @dataclass
-class MaxEnt:
-    """Weights for `contexts`, each a tuple of distances back, on top of the `classes`' shares."""
+class _Tables:
+    """A hashed table for each of the `contexts`, one after the other in `weights`."""
 
     contexts: tuple[tuple[int, ...], ...]
     classes: WordClasses
     weights: np.ndarray
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, weights=_aligned(state["weights"]))
+
+    def _batches(
+        self, tokens: Tokens, size: int = _BATCH_TOKENS
+    ) -> Iterator[tuple[slice, np.ndarray, Choices]]:
+        """Per batch of tokens: where it lies, each context's rows of `weights`, and the choices."""
+        table_rows = len(self.weights) // len(self.contexts)
+        tables = np.arange(0, len(self.weights), table_rows, dtype=np.uint64)[:, None]
+        reach = max(max(context, default=0) for context in self.contexts)
+        # Each class hashes in its own way: two contexts that collide in one are apart in others.
+        multipliers = mix(np.arange(1, len(self.classes.shares) + 1, dtype=np.uint64)) | 1
+        for batch in _parts(len(tokens.words), size):
+            lead = min(batch.start, reach)
+            near = Tokens(*(column[batch.start - lead : batch.stop] for column in tokens))
+            hashes = np.array([_hash_context(near, context)[lead:] for context in self.contexts])
+            choices = self.classes.choices(tokens.words[batch])
+            rows = hashes.take(choices.places, axis=1, mode="clip")
+            rows *= _take(multipliers, choices.classes)
+            rows >>= 65 - table_rows.bit_length()
+            rows += tables
+            yield batch, rows.view(np.int64), choices
+
+
+class Scorer(_Tables):
+    """A finished model. Its `weights` are factors, so scoring takes no exponentials."""
+
+    def log10_chances(self, tokens: Tokens) -> np.ndarray:
+        """The log10 probability of each token's word, given the tokens before it."""
+        logs = np.empty(len(tokens.words))
+        for batch, rows, choices in self._batches(tokens, _SCORED_TOKENS):
+            chances, cells = np.empty(len(choices.places), np.float32), _cells_of(choices.members)
+            for part in _parts(len(chances), _CACHED_CHOICES):
+                odds = _take(self.classes.shares, choices.classes[part])
+                for own in rows[:, part]:
+                    odds *= _take(self.weights, own)
+                np.divide(odds.take(cells[part]), odds.dot(_ONES), out=chances[part])
+            logs[batch] = np.bincount(choices.places, np.log(chances)) / np.log(10)
+        return logs
+
+
+@dataclass
+class MaxEnt(_Tables):
+    """Weights for `contexts`, each a tuple of distances back, on top of the `classes`' shares."""
+
     squared_gradients: np.ndarray
 
     @classmethod
@@ -54,69 +101,88 @@ class MaxEnt:
         weights, squared_gradients = _aligned(self.weights), self.squared_gradients.copy()
         return replace(self, weights=weights, squared_gradients=squared_gradients)
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state, weights=_aligned(state["weights"]))
+    def scorer(self) -> Scorer:
+        """The model as it stands, for scoring many texts."""
+        return Scorer(self.contexts, self.classes, np.exp(self.weights))
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
-        """The log10 probability of each token's word, given the tokens before it."""
-        logs = np.empty(len(tokens.words))
-        for batch, rows, choices in self._batches(tokens):
-            chances = self._predict(rows, choices.classes).take(_cells_of(choices.members))
-            logs[batch] = np.bincount(choices.places, np.log10(chances, dtype=np.float64))
-        return logs
+        """The log10 probability of each token's word, by a `scorer` that is used once."""
+        return self.scorer().log10_chances(tokens)
 
     def learn(self, tokens: Tokens, rate: float) -> None:
-        """Take an AdaGrad step for each batch of `tokens`, on the rows that the batch uses."""
+        """Take an AdaGrad step for each batch of `tokens`, on the rows that the batch uses.
+
+        Most rows serve one choice of a batch. No other choice reads them, so they are moved at
+        once, while they are in the cache. The shared rows wait for the sum of their errors.
+        """
+        marks = np.empty(len(self.weights) // len(self.contexts), np.int32)
         for _, rows, choices in self._batches(tokens):
-            errors = self._predict(rows, choices.classes)
-            errors.ravel()[_cells_of(choices.members)] -= 1
-            for context, own in enumerate(rows):
-                for distinct, gradients in _sums_by_row(errors, own):
-                    self._step(context, distinct, gradients, rate)
-
-    @property
-    def _tables(self) -> np.ndarray:
-        return self.weights.reshape(len(self.contexts), -1, FANOUT)
-
-    def _step(self, context: int, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        table, limit = self._tables[context], _MAX_LOGIT / len(self.contexts)
-        squared_gradients = self.squared_gradients.reshape(len(self.contexts), -1)[context]
-        squares = squared_gradients.take(rows)
-        squares += np.einsum("ij,ij->i", gradients, gradients) / FANOUT
-        squared_gradients[rows] = squares
-        gradients *= _spread(rate / np.sqrt(squares))
-        weights = table.take(rows, axis=0)
-        weights -= gradients
+            groups = [_SharedRows.among(own, marks) for own in rows]
+            is_alone = np.array([group.is_alone for group in groups], np.float32)
+            errors = np.empty((len(choices.places), FANOUT), np.float32)
+            squares, cells = _take(self.squared_gradients, rows), _cells_of(choices.members)
+            for part in _parts(len(errors), _CACHED_CHOICES):
+                own, moving = rows[:, part].copy(), is_alone[:, part]
+                weights = _take(self.weights, own)
+                odds = np.exp(weights.sum(axis=0))
+                odds *= _take(self.classes.shares, choices.classes[part])
+                gradients = np.multiply(odds, _spread(1 / odds.dot(_ONES)), out=errors[part])
+                gradients.ravel()[cells[part]] -= 1
+                squares[:, part] += _mean_squares(gradients) * moving
+                self._move(own, weights, gradients, rate * moving / np.sqrt(squares[:, part]))
+            self.squared_gradients[rows.ravel()] = squares.ravel()
+            for group in groups:
+                self._step(group.rows, group.sums(errors), rate)
+
+    def _step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        squares = _take(self.squared_gradients, rows) + _mean_squares(gradients)
+        self.squared_gradients[rows] = squares
+        self._move(rows, _take(self.weights, rows), gradients, rate / np.sqrt(squares))
+
+    def _move(
+        self, rows: np.ndarray, weights: np.ndarray, gradients: np.ndarray, rates: np.ndarray
+    ) -> None:
+        moves, limit = _spread(rates), _MAX_LOGIT / len(self.contexts)
+        moves *= gradients
+        weights -= moves
         weights.clip(-limit, limit, out=weights)
-        table.view(_WHOLE_ROW).ravel()[rows] = weights.view(_WHOLE_ROW).ravel()
+        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW), mode="clip")
 
-    def _batches(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, Choices]]:
-        """Per batch of tokens: where it lies, each context's rows in its table, and the choices."""
-        shift = 65 - self._tables.shape[1].bit_length()
-        reach = max(max(context, default=0) for context in self.contexts)
-        # Each class hashes in its own way: two contexts that collide in one are apart in others.
-        multipliers = mix(np.arange(1, len(self.classes.shares) + 1, dtype=np.uint64)) | 1
-        for batch in _parts(len(tokens.words), _BATCH_TOKENS):
-            lead = min(batch.start, reach)
-            near = Tokens(*(column[batch.start - lead : batch.stop] for column in tokens))
-            hashes = np.array([_hash_context(near, context)[lead:] for context in self.contexts])
-            choices = self.classes.choices(tokens.words[batch])
-            rows = hashes.take(choices.places, axis=1)
-            rows *= multipliers.take(choices.classes)
-            rows >>= shift
-            yield batch, rows.view(np.int64), choices
 
-    def _predict(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The softmax over the members of each of `classes`, under its `rows` of weights."""
-        chances, tables = np.empty((len(classes), FANOUT), np.float32), self._tables
-        for part in _parts(len(classes), _CACHED_ROWS):
-            odds = tables[0].take(rows[0, part], axis=0)
-            for table, more in zip(tables[1:], rows[1:, part]):
-                odds += table.take(more, axis=0)
-            np.exp(odds, out=odds)
-            odds *= self.classes.shares.take(classes[part], axis=0)
-            np.divide(odds, _spread(np.einsum("ij->i", odds)), out=chances[part])
-        return chances
+class _SharedRows(NamedTuple):
+    """The `rows` that several places use: each has one of the `leaders` and some `followers`."""
+
+    rows: np.ndarray
+    leaders: np.ndarray
+    followers: np.ndarray
+    followed: np.ndarray
+    is_alone: np.ndarray
+
+    @classmethod
+    def among(cls, rows: np.ndarray, marks: np.ndarray) -> "_SharedRows":
+        """Find the equal `rows` of one table without a sort; `marks` is scratch space of its size.
+
+        Every place writes its number at its row, and the one whose number stays is the leader.
+        """
+        slots = rows & len(marks) - 1
+        marks[slots] = places = np.arange(len(rows), dtype=marks.dtype)
+        leader_of = _take(marks, slots)
+        is_follower, is_leader = leader_of != places, np.zeros(len(rows), bool)
+        followers = np.flatnonzero(is_follower)
+        followed = _take(leader_of, followers).astype(np.intp)
+        is_leader[followed] = True
+        leaders = np.flatnonzero(is_leader)
+        places[leaders] = np.arange(len(leaders))
+        is_alone = ~(is_follower | is_leader)
+        return cls(_take(rows, leaders), leaders, followers, _take(places, followed), is_alone)
+
+    def sums(self, errors: np.ndarray) -> np.ndarray:
+        """The sum of the `errors` at the places of each row."""
+        sums, more = _take(errors, self.leaders), _take(errors, self.followers)
+        # As complex numbers, two columns are added at once.
+        cells = _take(np.arange(sums.size // 2).reshape(-1, FANOUT // 2), self.followed)
+        np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), more.view(np.complex64).ravel())
+        return sums
 
 
 def _zero_rows(count: int) -> np.ndarray:
@@ -137,14 +203,19 @@ def _parts(count: int, size: int) -> Iterator[slice]:
     return (slice(first, first + size) for first in range(0, count, size))
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to be in range, which is quicker."""
+    return values.take(places, axis=0, mode="clip")
+
+
 def _spread(values: np.ndarray) -> np.ndarray:
     """A whole row of each value. Broadcasting over such short rows is slower."""
-    return values.repeat(FANOUT).reshape(-1, FANOUT)
+    return values.repeat(FANOUT).reshape(*values.shape, FANOUT)
 
 
 def _cells_of(members: np.ndarray) -> np.ndarray:
-    """Where each row's member lies if the rows are put end to end."""
-    return np.arange(0, FANOUT * len(members), FANOUT) + members
+    """Where each row's member lies if the rows of each cached part are put end to end."""
+    return np.resize(np.arange(0, FANOUT * _CACHED_CHOICES, FANOUT), len(members)) + members
 
 
 def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
@@ -157,21 +228,5 @@ def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
     return hashes
 
 
-def _sums_by_row(errors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In ascending parts: the distinct `rows`, and the sum of each one's errors."""
-    bits = len(rows).bit_length()
-    keys = rows << bits | np.arange(len(rows))
-    keys.sort()
-    rows, places = keys >> bits, keys & ((1 << bits) - 1)
-    is_last = np.ones(len(rows), bool)
-    is_last[:-1] = rows[1:] != rows[:-1]
-    lasts, repeats = np.flatnonzero(is_last), np.flatnonzero(~is_last)
-    distinct, kept, repeated = rows.take(lasts), places.take(lasts), places.take(repeats)
-    targets = repeats - np.arange(len(repeats))
-    for part in _parts(len(distinct), _CACHED_ROWS):
-        own = slice(*targets.searchsorted((part.start, part.stop)))
-        sums, more = errors.take(kept[part], axis=0), errors.take(repeated[own], axis=0)
-        # As complex numbers, two columns are added at once.
-        cells = _PAIR_CELLS.take(targets[own] - part.start, axis=0)
-        np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), more.view(np.complex64).ravel())
-        yield distinct[part], sums
+def _mean_squares(gradients: np.ndarray) -> np.ndarray:
+    return np.square(gradients).dot(_ONES) / FANOUT
