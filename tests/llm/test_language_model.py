@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 
@@ -237,3 +238,25 @@ def test_the_changes_of_a_wave_do_not_stay_on_disk(spark):
     model = train_language_model(documents(spark, enumerate(common_words())))
     left = sum(file.stat().st_size for file in shuffle_files() - earlier)
     assert left < model.maxent.weights.nbytes
+
+
+def test_a_slice_does_not_go_through_all_frequent_entries_again(monkeypatch):
+    entries = pa.array([b"word%d" % rank for rank in range(200_000)])
+    lexicon = _Lexicon(entries, np.zeros(len(entries) + 1), np.ones(len(entries) + 1))
+    hashed, index_in = [], pc.index_in
+
+    def noting(values: pa.Array, value_set: pa.Array) -> pa.Array:
+        hashed.append(len(values) + len(value_set))
+        return index_in(values, value_set=value_set)
+
+    monkeypatch.setattr(pc, "index_in", noting)
+    [(_, _, ranks, _)] = lexicon.read([pa.record_batch({"text": ["word199999 other WORD7"]})])
+    assert ranks.tolist() == [199_999, 200_000, 7, 200_000]
+    assert sum(hashed) < len(entries) / 3
+
+
+def test_the_memory_for_learning_does_not_grow_with_the_tables():
+    classes, tokens = WordClasses.by_mass(np.ones(16)), one_document(np.arange(2000) % 16)
+    small, large = (MaxEnt.untrained(((1,),), classes, hash_bits) for hash_bits in (8, 20))
+    needed = peak_bytes(lambda: small.learn(tokens, 0.1))
+    assert peak_bytes(lambda: large.learn(tokens, 0.1)) < 1.5 * needed

@@ -12,7 +12,7 @@ gradient steps over its own documents, and Spark adds up the tasks' changes.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from itertools import repeat, starmap
 
 import numpy as np
@@ -28,11 +28,11 @@ from tripmill.llm.columns import doc_id, whole_text
 from tripmill.llm.maxent import MaxEnt, Scorer, Tokens
 from tripmill.llm.vocabulary import FREQUENT_ENTRIES, add_rare_entries, frequent_entries
 from tripmill.llm.word_classes import FANOUT, WordClasses
+from tripmill.llm.word_ranks import WordRanks
 from tripmill.session import materialize, small_arrow_batches
 
 # Each slice sets up a hash table of entries, so larger slices save work.
 _SLICE_BYTES = 6 << 20
-_COMMON_ENTRIES = 1 << 15
 _BLOCK_ROWS = 2048
 _FAN_IN = 128
 _MIN_HASH_BITS = 15
@@ -68,9 +68,15 @@ class _Lexicon:
     log_counts: np.ndarray
     shares: np.ndarray
     hashes: np.ndarray = field(init=False)
+    ranks: WordRanks = field(init=False)
 
     def __post_init__(self) -> None:
         self.hashes = np.r_[_hashes(self.entries), 0]
+        self.ranks = WordRanks(self.entries)
+
+    @cached_property
+    def log_shares(self) -> np.ndarray:
+        return np.log10(self.shares)
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of documents with their rare `Words`, each token's rank, and their `Tokens`."""
@@ -78,7 +84,7 @@ class _Lexicon:
             yield batch, *self._look_up(*_tokenize(batch["text"]))
 
     def _look_up(self, entries: pa.BinaryArray, counts: np.ndarray) -> tuple:
-        named, ranks = len(self.entries), self._ranks(entries)
+        named, ranks = len(self.entries), self.ranks.of(entries)
         places = np.flatnonzero(ranks == named)
         encoded = entries.take(places).dictionary_encode()
         rare_counts = np.diff(places.searchsorted(np.cumsum(counts)), prepend=0)
@@ -88,22 +94,6 @@ class _Lexicon:
         outcomes[places] = named + rare_hashes % (len(self.shares) - named)
         return rare, ranks, Tokens(outcomes, hashes.view(np.uint64), ranges(0, counts))
 
-    def _ranks(self, entries: pa.BinaryArray) -> np.ndarray:
-        """Most tokens are among a few common entries; the other entries are sought among the rest.
-
-        That takes two small hash tables, which are quicker to set up than one of all entries.
-        """
-        named, common = len(self.entries), self.entries[:_COMMON_ENTRIES]
-        ranks = np.array(pc.index_in(entries, value_set=common).fill_null(named))
-        places = np.flatnonzero(ranks == named)
-        rest = entries.take(places)
-        sought = pa.chunked_array([rest, self.entries[len(common) :]])
-        firsts = pc.index_in(sought, value_set=rest).fill_null(len(rest)).to_numpy()
-        found = np.full(len(rest) + 1, named, np.int32)
-        found[firsts[len(rest) :]] = np.arange(len(common), named, dtype=np.int32)
-        ranks[places] = found[firsts[: len(rest)]]
-        return ranks
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -122,11 +112,11 @@ class LanguageModel:
         unigrams. A null or empty text is its end token alone. Null ids and repeated rows each get
         their own row. Other columns are ignored.
         """
-        lexicon = self.lexicon
-        scorer = docs.sparkSession.sparkContext.broadcast(self.maxent.scorer())
+        shared = docs.sparkSession.sparkContext.broadcast((self.lexicon, self.maxent.scorer()))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return starmap(partial(_tally, lexicon, scorer.value), lexicon.read(batches))
+            lexicon, scorer = shared.value
+            return starmap(partial(_tally, lexicon, scorer), lexicon.read(batches))
 
         tallies = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(
             tally,
@@ -221,11 +211,11 @@ def _lexicon(vocabulary: DataFrame, frequent: pa.Table, rare: int) -> _Lexicon:
 
 def _learn_wave(model: MaxEnt, lexicon: _Lexicon, texts: DataFrame, rate: float) -> None:
     """Move each row of weights by the tasks' changes, weighted by the gradient that each saw."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, model))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, own, task = shared.value, None, TaskContext.get().partitionId()
-        for *_, tokens in lexicon.read(batches):
+        (reader, start), own, task = shared.value, None, TaskContext.get().partitionId()
+        for *_, tokens in reader.read(batches):
             own = own or start.copy()
             own.learn(tokens, rate)
         if own:
@@ -270,7 +260,7 @@ def _tally(
     """Each document's sums over its frequent tokens, and the model's lift over the unigrams."""
     firsts = np.flatnonzero(tokens.places == 0)
     counts = np.diff(firsts, append=len(ranks))
-    lifts = scorer.log10_chances(tokens) - np.log10(lexicon.shares)[tokens.words]
+    lifts = scorer.log10_chances(tokens) - lexicon.log_shares[tokens.words]
     rare_in = np.repeat(np.arange(len(batch)), rare.counts)
     pairs, frequencies = np.unique(rare_in << 32 | rare.codes, return_counts=True)
     per_document = np.bincount(pairs >> 32, minlength=len(batch))

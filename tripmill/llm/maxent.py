@@ -7,6 +7,7 @@ size. With all weights at 0 it is the unigram distribution.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,8 @@ from tripmill.llm.word_classes import FANOUT, Choices, WordClasses
 _BATCH_TOKENS = 4096
 _SCORED_TOKENS = 8192
 # A batch is worked through in parts that stay in the processor's cache; that changes no result.
-_CACHED_CHOICES = 4096
+_CACHED_CHOICES = 2048
+_FIRST_CELLS = FANOUT * np.arange(_CACHED_CHOICES)
 _ONES = np.ones(FANOUT, np.float32)
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _WHOLE_ROW = np.dtype((np.void, 4 * FANOUT))
@@ -64,20 +66,30 @@ class _Tables:
             rows += tables
             yield batch, rows.view(np.int64), choices
 
+    def _fetch(self, rows: np.ndarray, space: np.ndarray) -> np.ndarray:
+        """The weights of `rows`, copied to the start of `space`.
+
+        Copying whole rows waits for memory a few rows at a time. Reading one number of each first
+        lets many of those waits overlap, and leaves the rows in the processor's cache.
+        """
+        _ = self.weights[:, 0][rows]
+        return _take(self.weights, rows, space[: len(rows)])
+
 
 class Scorer(_Tables):
     """A finished model. Its `weights` are factors, so scoring takes no exponentials."""
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token's word, given the tokens before it."""
-        logs = np.empty(len(tokens.words))
+        logs, space = np.empty(len(tokens.words)), _zero_rows(_CACHED_CHOICES)
         for batch, rows, choices in self._batches(tokens, _SCORED_TOKENS):
-            chances, cells = np.empty(len(choices.places), np.float32), _cells_of(choices.members)
+            chances = np.empty(len(choices.places), np.float32)
             for part in _parts(len(chances), _CACHED_CHOICES):
                 odds = _take(self.classes.shares, choices.classes[part])
                 for own in rows[:, part]:
-                    odds *= _take(self.weights, own)
-                np.divide(odds.take(cells[part]), odds.dot(_ONES), out=chances[part])
+                    odds *= self._fetch(own, space)
+                chosen = _take(odds.ravel(), _cells_of(choices.members[part]))
+                np.divide(chosen, odds.dot(_ONES), out=chances[part])
             logs[batch] = np.bincount(choices.places, np.log(chances)) / np.log(10)
         return logs
 
@@ -115,73 +127,84 @@ class MaxEnt(_Tables):
         Most rows serve one choice of a batch. No other choice reads them, so they are moved at
         once, while they are in the cache. The shared rows wait for the sum of their errors.
         """
-        marks = np.empty(len(self.weights) // len(self.contexts), np.int32)
+        spaces = [_zero_rows(_CACHED_CHOICES) for _ in self.contexts]
         for _, rows, choices in self._batches(tokens):
-            groups = [_SharedRows.among(own, marks) for own in rows]
-            is_alone = np.array([group.is_alone for group in groups], np.float32)
+            squares, shared = self._claim(rows)
+            shared_rows, shared_squares = rows.take(shared.leaders), squares.take(shared.leaders)
+            # An infinite sum of squares makes a step of 0.
+            squares.ravel()[shared.leaders] = squares.ravel()[shared.followers] = np.inf
             errors = np.empty((len(choices.places), FANOUT), np.float32)
-            squares, cells = _take(self.squared_gradients, rows), _cells_of(choices.members)
             for part in _parts(len(errors), _CACHED_CHOICES):
-                own, moving = rows[:, part].copy(), is_alone[:, part]
-                weights = _take(self.weights, own)
-                odds = np.exp(weights.sum(axis=0))
+                odds = errors[part]
+                weights = list(map(self._fetch, rows[:, part], spaces))
+                np.exp(reduce(partial(np.add, out=odds), weights), out=odds)
                 odds *= _take(self.classes.shares, choices.classes[part])
-                gradients = np.multiply(odds, _spread(1 / odds.dot(_ONES)), out=errors[part])
-                gradients.ravel()[cells[part]] -= 1
-                squares[:, part] += _mean_squares(gradients) * moving
-                self._move(own, weights, gradients, rate * moving / np.sqrt(squares[:, part]))
+                gradients = np.multiply(odds, _spread(1 / odds.dot(_ONES)), out=odds)
+                gradients.ravel()[_cells_of(choices.members[part])] -= 1
+                squares[:, part] += _mean_squares(gradients)
+                for table in zip(rows[:, part], weights, rate / np.sqrt(squares[:, part])):
+                    self._move(*table, gradients)
             self.squared_gradients[rows.ravel()] = squares.ravel()
-            for group in groups:
-                self._step(group.rows, group.sums(errors), rate)
+            sums = shared.sums(errors)
+            for part in _parts(len(sums), _CACHED_CHOICES):
+                own, total = shared_rows[part], shared_squares[part] + _mean_squares(sums[part])
+                self.squared_gradients[own] = total
+                self._move(own, self._fetch(own, spaces[0]), rate / np.sqrt(total), sums[part])
+
+    def _claim(self, rows: np.ndarray) -> tuple[np.ndarray, "_SharedRows"]:
+        """Take out the squared gradients of `rows`, to be put back, and find the equal rows.
 
-    def _step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        squares = _take(self.squared_gradients, rows) + _mean_squares(gradients)
-        self.squared_gradients[rows] = squares
-        self._move(rows, _take(self.weights, rows), gradients, rate / np.sqrt(squares))
+        Every place leaves its number where it took from, and the one whose number stays leads the
+        row. That needs neither a sort nor any memory that is not in the cache by then.
+        """
+        marks = self.squared_gradients.view(np.int32)
+        places = np.arange(rows.size, dtype=np.int32).reshape(rows.shape)
+        squares, leader_of = np.empty(rows.shape, np.float32), np.empty_like(places)
+        for table, own in enumerate(rows):
+            _take(self.squared_gradients, own, squares[table])
+            marks[own] = places[table]
+            _take(marks, own, leader_of[table])
+        return squares, _SharedRows.among(places.ravel(), leader_of.ravel())
 
     def _move(
-        self, rows: np.ndarray, weights: np.ndarray, gradients: np.ndarray, rates: np.ndarray
+        self, rows: np.ndarray, weights: np.ndarray, rates: np.ndarray, gradients: np.ndarray
     ) -> None:
         moves, limit = _spread(rates), _MAX_LOGIT / len(self.contexts)
         moves *= gradients
         weights -= moves
         weights.clip(-limit, limit, out=weights)
-        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW), mode="clip")
+        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW), mode="wrap")
 
 
 class _SharedRows(NamedTuple):
-    """The `rows` that several places use: each has one of the `leaders` and some `followers`."""
+    """The rows that several places use: each has one of the `leaders` and some `followers`.
+
+    Places are numbered through all tables, so each choice has one in every table.
+    """
 
-    rows: np.ndarray
     leaders: np.ndarray
     followers: np.ndarray
     followed: np.ndarray
-    is_alone: np.ndarray
 
     @classmethod
-    def among(cls, rows: np.ndarray, marks: np.ndarray) -> "_SharedRows":
-        """Find the equal `rows` of one table without a sort; `marks` is scratch space of its size.
-
-        Every place writes its number at its row, and the one whose number stays is the leader.
-        """
-        slots = rows & len(marks) - 1
-        marks[slots] = places = np.arange(len(rows), dtype=marks.dtype)
-        leader_of = _take(marks, slots)
-        is_follower, is_leader = leader_of != places, np.zeros(len(rows), bool)
-        followers = np.flatnonzero(is_follower)
+    def among(cls, places: np.ndarray, leader_of: np.ndarray) -> "_SharedRows":
+        """Group all `places` by their leader, and leave out those that only lead themselves."""
+        followers, is_leader = np.flatnonzero(leader_of != places), np.zeros(len(places), bool)
         followed = _take(leader_of, followers).astype(np.intp)
         is_leader[followed] = True
-        leaders = np.flatnonzero(is_leader)
-        places[leaders] = np.arange(len(leaders))
-        is_alone = ~(is_follower | is_leader)
-        return cls(_take(rows, leaders), leaders, followers, _take(places, followed), is_alone)
+        leaders, numbers = np.flatnonzero(is_leader), np.empty_like(places)
+        numbers[leaders] = places[: len(leaders)]
+        return cls(leaders, followers, _take(numbers, followed))
 
     def sums(self, errors: np.ndarray) -> np.ndarray:
-        """The sum of the `errors` at the places of each row."""
-        sums, more = _take(errors, self.leaders), _take(errors, self.followers)
+        """The sum of the choices' `errors` at the places of each row."""
+        sums = _take(errors, self.leaders)
         # As complex numbers, two columns are added at once.
-        cells = _take(np.arange(sums.size // 2).reshape(-1, FANOUT // 2), self.followed)
-        np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), more.view(np.complex64).ravel())
+        pairs, totals = errors.view(np.complex64), sums.view(np.complex64).ravel()
+        cells = np.arange(len(totals)).reshape(-1, FANOUT // 2)
+        for part in _parts(len(self.followers), _CACHED_CHOICES):
+            more = _take(pairs, self.followers[part])
+            np.add.at(totals, _take(cells, self.followed[part]).ravel(), more.ravel())
         return sums
 
 
@@ -203,9 +226,9 @@ def _parts(count: int, size: int) -> Iterator[slice]:
     return (slice(first, first + size) for first in range(0, count, size))
 
 
-def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """`values[places]` for places that are known to be in range, which is quicker."""
-    return values.take(places, axis=0, mode="clip")
+def _take(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`values[places % len(values)]`, which is quicker than checking the range of `places`."""
+    return values.take(places, 0, out, "wrap")
 
 
 def _spread(values: np.ndarray) -> np.ndarray:
@@ -214,16 +237,16 @@ def _spread(values: np.ndarray) -> np.ndarray:
 
 
 def _cells_of(members: np.ndarray) -> np.ndarray:
-    """Where each row's member lies if the rows of each cached part are put end to end."""
-    return np.resize(np.arange(0, FANOUT * _CACHED_CHOICES, FANOUT), len(members)) + members
+    """Where each row's member lies if the rows of a cached part are put end to end."""
+    return _FIRST_CELLS[: len(members)] + members
 
 
 def _hash_context(tokens: Tokens, context: tuple[int, ...]) -> np.ndarray:
     """A hash, good in its high bits, at each token. Before a document's start stands the id 0."""
     hashes = np.ones(len(tokens.words), np.uint64)
     for distance in context:
-        later = hashes[distance:]
-        later += tokens.context_ids[: len(later)] * (tokens.places[distance:] >= distance)
+        later, is_inside = hashes[distance:], tokens.places[distance:] >= distance
+        np.add(later, tokens.context_ids[: len(later)], out=later, where=is_inside)
         hashes *= _ODD_MULTIPLIER
     return hashes
 
